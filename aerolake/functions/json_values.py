@@ -1,56 +1,69 @@
-"""Typed values out of JSON whose elements can be of any type, held as Spark variants."""
+"""Typed values out of JSON arrays whose elements can be of any type.
+
+Spark can read any JSON value as a string, but then ``123`` and ``"123"`` look alike. Variants tell them
+apart at about twice the cost. Instead, ``mark_strings`` makes every JSON string start with a space
+before parsing. An element read that way is called a token here; its first character gives its type.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolake.functions.numeric import finite, whole
+from aerolake.functions.numeric import finite
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_TYPE_BY_FIRST_CHARACTER = {" ": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
-def text_at(value: Column, path: str = "$") -> Column:
-    """The element at ``path`` as text: a string's content, or the JSON of anything else."""
-    return F.try_variant_get(value, path, "string")
-
-
-def is_string(value: Column, path: str = "$") -> Column:
-    """Whether the element is a JSON string, the one type that casts to binary."""
-    return F.try_variant_get(value, path, "binary").isNotNull()
 
+def mark_strings(document: Column) -> Column:
+    """Put a space at the start of every string in a JSON text, keys included.
 
-def is_array(value: Column) -> Column:
-    """Whether a variant is a JSON array, found without copying its elements."""
-    return F.try_variant_get(value, "$[0]", "variant").isNotNull() | elements(value).isNotNull()
+    Escaped backslashes and quotes are first rewritten as code points, so that every quote left is a
+    delimiter. A space after a closing quote is mere layout.
+    """
+    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')):
+        document = F.replace(document, F.lit(old), F.lit(new))
+    return document
 
 
-def elements(value: Column, path: str = "$") -> Column:
-    """The elements of a JSON array as variants; null for any other type."""
-    return F.try_variant_get(value, path, "array<variant>")
+def is_string(token: Column) -> Column:
+    return token.startswith(" ")
 
 
-def json_type(value: Column) -> Column:
-    """One of ``null``, ``string``, ``boolean``, ``array``, ``object`` and ``number``."""
-    by_prefix = {"VOI": "null", "STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
-    lookup = F.create_map(*(F.lit(part) for entry in by_prefix.items() for part in entry))
-    return F.coalesce(lookup[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("number"))
+def json_type(token: Column) -> Column:
+    """One of ``null``, ``string``, ``array``, ``object``, ``boolean`` and ``number``."""
+    kind = F.when(token.isNull(), "null")
+    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
+        kind = kind.when(token.startswith(character), name)
+    return kind.otherwise("number")
 
 
-def convert(text: Column, kind: T.DataType) -> Column:
-    """Convert the text of an element, or an array of such texts, to ``kind``; null if it does not fit.
+def convert(token: Column, kind: T.DataType) -> Column:
+    """A token as a value of ``kind``; null if it does not convert.
 
-    This is stricter than a cast, which reads ``NaN`` and ``3D`` as doubles and ``no`` as a boolean.
+    Quoted numbers and whole doubles such as ``5.0`` convert. This is stricter than a cast, which reads
+    ``NaN`` and ``3D`` as doubles, ``5.5`` as an integer and ``no`` as a boolean.
     """
     if isinstance(kind, T.StringType):
-        return text
+        is_scalar = ~token.startswith("[") & ~token.startswith("{")
+        return F.when(is_string(token), F.substr(token, F.lit(2))).when(is_scalar, token)
     if isinstance(kind, T.BooleanType):
-        return F.when(text == "true", True).when(text == "false", False)
+        return F.when(F.ltrim(token) == "false", False).when(F.ltrim(token) == "true", True)
     if isinstance(kind, T.DoubleType):
-        ends_in_digit = F.substring(F.rtrim(text), -1, 1).between("0", "9")
-        return finite(F.when(ends_in_digit, text).try_cast(kind))
+        # The cast accepts one type suffix after a number. Supplying it rules out words and suffixed text.
+        return finite(F.concat(F.rtrim(token), F.lit("d")).try_cast(kind))
     if isinstance(kind, T.IntegralType):
-        return F.coalesce(text.try_cast(kind), whole(convert(text, T.DoubleType()), kind))
+        number = convert(token, T.DoubleType())
+        exact = F.when(F.abs(number) < 2.0**53, number.try_cast(kind)).otherwise(token.try_cast(kind))
+        return F.when(number == F.rint(number), exact)
     if isinstance(kind, T.ArrayType):
-        all_fit = F.forall(text, lambda item: item.isNull() | convert(item, kind.elementType).isNotNull())
-        return F.when(all_fit, F.transform(text, lambda item: convert(item, kind.elementType)))
+        # Passing the parsed items through a one-element array names them, so they are parsed only once.
+        parsed = F.array(F.from_json(F.when(token.startswith("["), token), "array<string>"))
+        return F.transform(parsed, lambda items: _convert_all(items, kind.elementType))[0]
     raise TypeError(f"no conversion from JSON to {kind.simpleString()}")
+
+
+def _convert_all(tokens: Column, kind: T.DataType) -> Column:
+    all_fit = F.forall(tokens, lambda token: token.isNull() | convert(token, kind).isNotNull())
+    return F.when(all_fit, F.transform(tokens, lambda token: convert(token, kind)))

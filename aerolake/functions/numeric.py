@@ -32,8 +32,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """Turn NaN and the infinities into null. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+    """Turn NaN and the infinities into null: both are NaN when multiplied by 0.
+
+    Unlike a ``when``, this form lets Spark compute an expensive ``value`` once, in a method of its own.
+    """
+    return F.nanvl(value + value * 0.0, F.lit(None).cast("double"))
 
 
 def whole(value: Column, kind: DataType | str = "long") -> Column:
@@ -44,11 +47,14 @@ def whole(value: Column, kind: DataType | str = "long") -> Column:
 def exact_mean(value: Column, precision: int, digits: int) -> Column:
     """Aggregate: the mean of values taken to ``precision`` decimals, rounded half away to ``digits``.
 
-    A floating-point sum depends on the order of its terms, which flips means that lie on a half, so
-    the values are summed as integers. Only a group too large for 64 bits gets the floating-point mean.
+    A floating-point sum depends on the order of its terms, which flips means that lie on a half. So each
+    value is split into two small whole numbers, whose sums stay exact over a trillion rows. That is much
+    faster than summing decimals and cannot overflow; an absurdly large value merely loses the exactness.
     """
-    units = round_half_away(value * 10**precision).try_cast("long")
-    divisor = F.count(value).cast("decimal(19,0)") * 10**precision
-    exact = F.round(F.try_divide(F.try_sum(units).cast("decimal(19,0)"), divisor), digits)
-    fits = F.max(F.abs(value)) < 2.0**62 / 10**precision
-    return F.coalesce(F.when(fits, exact.cast("double")), round_half_away(F.avg(value), digits))
+    split = 4096
+    units = round_half_away(value * 10**precision)
+    high = F.rint(units / split)
+    highs, lows, divisor = F.sum(high), F.sum(units - high * split), F.count(value) * 10**precision
+    total = highs.try_cast("decimal(16,0)") * split + lows.try_cast("decimal(16,0)")
+    exact = F.round(F.try_divide(total, divisor), digits).cast("double")
+    return F.coalesce(exact, round_half_away(F.try_divide(highs * split + lows, divisor), digits))

@@ -7,37 +7,41 @@ to the satellite altitude itself.
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.numeric import clamp
+from aerolake.models.condense import condense
 
-# What each input can physically be. Pulling faulty readings into range limits their leverage.
+# What each input can physically be, and the step in which training tells its values apart. Pulling faulty
+# readings into range limits their leverage.
 INPUT_RANGES = {
-    "geo_altitude": (-500.0, 20_000.0),
-    "velocity": (0.0, 400.0),
-    "vertical_rate": (-50.0, 50.0),
-    "latitude": (-90.0, 90.0),
-    "longitude": (-180.0, 180.0),
+    "geo_altitude": (-500.0, 20_000.0, 500.0),
+    "velocity": (0.0, 400.0, 100.0),
+    "vertical_rate": (-50.0, 50.0, 10.0),
+    "latitude": (-90.0, 90.0, 10.0),
+    "longitude": (-180.0, 180.0, 10.0),
 }
 
+_DIFFERENCE_STEP_M = 50.0
 _LARGEST_DIFFERENCE_M = 5_000.0
 # Tukey's usual cut-off of 4.685 standard deviations, in median absolute errors.
 _OUTLIER_CUTOFF = 7.0
 
 
 def train(states: DataFrame) -> LinearRegressionModel:
-    """Fit states that have both altitudes, by least squares in two passes.
+    """Fit states that have both altitudes, by least squares, twice.
 
-    The second fit weighs each state by how well the first explained it, which takes out altitude spikes.
+    The second fit weighs examples by how well the first explained them, which takes out altitude spikes.
     """
     difference = clamp(F.expr("baro_altitude - geo_altitude"), -_LARGEST_DIFFERENCE_M, _LARGEST_DIFFERENCE_M)
-    examples = _with_features(states).select("features", difference.alias("label"))
-    regression = LinearRegression(solver="normal", regParam=1e-3, predictionCol="correction")
-    rough = regression.fit(examples).transform(examples).selectExpr("features", "label", "abs(label - correction) AS error")
-    typical_error = max(rough.agg(F.percentile_approx("error", 0.5, 200)).first()[0], 1.0)
-    weight = F.pow(1 - F.pow(F.least(F.col("error") / (_OUTLIER_CUTOFF * typical_error), F.lit(1.0)), 2), 2)
-    return regression.setWeightCol("weight").fit(rough.withColumn("weight", weight))
+    cell = [F.floor(clamp(F.col(name), low, high) / step) for name, (low, high, step) in INPUT_RANGES.items()]
+    examples = condense(states, [*cell, F.floor(difference / _DIFFERENCE_STEP_M)], _features(), difference)
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight", predictionCol="correction")
+    judged = regression.fit(examples).transform(examples).withColumn("error", F.expr("abs(label - correction)"))
+    typical_error = max(judged.agg(F.percentile(F.ceil("error"), 0.5, F.col("weight"))).first()[0], 1.0)
+    trust = F.pow(1 - F.pow(F.least(F.col("error") / (_OUTLIER_CUTOFF * typical_error), F.lit(1.0)), 2), 2)
+    return regression.fit(judged.select("features", "label", (F.col("weight") * trust).alias("weight")))
 
 
 def load(path: str) -> LinearRegressionModel:
@@ -48,7 +52,7 @@ def predict(states: DataFrame, model: LinearRegressionModel | None) -> DataFrame
     """Add ``predicted_m`` to states that have a satellite altitude. Any other input may be null."""
     if model is None:
         return states.withColumn("predicted_m", F.col("geo_altitude"))
-    corrected = model.transform(_with_features(states))
+    corrected = model.transform(states.withColumn("features", array_to_vector(F.array(*_features()))))
     return corrected.select(*states.columns, F.expr("geo_altitude + correction AS predicted_m"))
 
 
@@ -61,9 +65,9 @@ def median_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(states: DataFrame) -> DataFrame:
-    values = {name: F.coalesce(clamp(F.col(name), *limits), F.lit(0.0)) for name, limits in INPUT_RANGES.items()}
+def _features() -> list[Column]:
+    """The inputs, flags for those that are null, and height times place."""
+    values = {name: F.coalesce(clamp(F.col(name), low, high), F.lit(0.0)) for name, (low, high, _) in INPUT_RANGES.items()}
     absent = {name: F.col(name).isNull().cast("double") for name in INPUT_RANGES if name != "geo_altitude"}
     place = [terms[name] for terms in (values, absent) for name in ("latitude", "longitude")]
-    features = F.array(*values.values(), *absent.values(), *(values["geo_altitude"] * term for term in place))
-    return states.withColumn("features", array_to_vector(features))
+    return [*values.values(), *absent.values(), *(values["geo_altitude"] * term for term in place)]

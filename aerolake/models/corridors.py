@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import EARTH_RADIUS_KM
+from aerolake.functions.numeric import clamp
 from aerolake.operators.graph import connected_components
 from aerolake.operators.tracks import leg_pieces
 from aerolake.sources.scratch import materialize
@@ -56,10 +57,18 @@ def track_shapes(silver: DataFrame) -> DataFrame:
 
 
 def assign_corridors(shapes: DataFrame, radius: float = 0.75) -> DataFrame:
-    """Add a ``corridor_id`` to every shape. Shapes are neighbours if no two waypoints are over ``radius`` degrees apart."""
+    """Add a ``corridor_id`` to every shape.
+
+    Two shapes are neighbours if each waypoint is within ``radius`` degrees of its counterpart. Short
+    tracks get a smaller tolerance, or all movements around a hub would merge whatever their direction.
+    """
+    # Bundles are cut on a grid as fine as the tolerance, in steps of a power of two.
+    side = radius / F.pow(2, F.ceil(F.log2(radius / _tolerance(F.col("distance_km"), radius))))
     outline = [*_ENDS, *_POINTS[WAYPOINTS // 3], *_POINTS[2 * WAYPOINTS // 3]]
-    shapes = materialize(shapes.withColumn("node", F.xxhash64(*(F.floor(F.col(axis) / radius) for axis in outline))))
-    bundles = materialize(shapes.groupBy("node").agg(F.count("*").alias("legs"), *(F.avg(axis).alias(axis) for axis in _SHAPE)))
+    bundle = F.xxhash64(side, *(F.floor(F.col(axis) / side) for axis in outline))
+    shapes = materialize(shapes.withColumn("node", bundle))
+    means = [F.avg(name).alias(name) for name in ("distance_km", *_SHAPE)]
+    bundles = materialize(shapes.groupBy("node").agg(F.count("*").alias("legs"), *means))
     neighbours = materialize(_neighbours(bundles, radius))
     density = neighbours.groupBy(F.col("a").alias("b")).agg(F.sum("legs").alias("density"))
     uphill = neighbours.join(density, "b").groupBy("a").agg(F.max(F.struct("density", "b"))["b"].alias("b"))
@@ -89,8 +98,13 @@ def describe_corridors(assigned: DataFrame, min_flights: int = 5) -> DataFrame:
     )
 
 
+def _tolerance(length_km: Column, radius: float) -> Column:
+    """A third of a track's length in degrees, but no more than ``radius`` and no less than an eighth of it."""
+    return clamp(F.degrees(length_km / EARTH_RADIUS_KM) / 3, radius / 8, radius)
+
+
 def _neighbours(bundles: DataFrame, radius: float) -> DataFrame:
-    """Pairs of bundles ``a`` and ``b`` within ``radius``, each also paired with itself, with the ``legs`` of ``b``.
+    """Pairs of bundles ``a`` and ``b`` that are neighbours, each also paired with itself, with the ``legs`` of ``b``.
 
     Only bundles whose starts and ends lie in adjacent grid cells are compared. A cell is two radii
     wide, so on each axis the neighbours are in its own cell or the nearer one beside it.
@@ -105,6 +119,6 @@ def _neighbours(bundles: DataFrame, radius: float) -> DataFrame:
     return (
         probes.alias("a")
         .join(homes.alias("b").hint("merge"), cells)
-        .where(F.expr(f"greatest({widest})") <= radius)
+        .where(F.expr(f"greatest({widest})") <= _tolerance(F.least("a.distance_km", "b.distance_km"), radius))
         .selectExpr("a.node AS a", "b.node AS b", "b.legs AS legs")
     )

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.concurrency import map_concurrently
-from aerolake.sources.scratch import materialize
+from aerolake.functions.numeric import finite
+from aerolake.models.condense import condense
 
 MEASURES = ("altitude_m", "velocidade_kmh", "taxa_vertical_ms")
 
@@ -47,22 +47,24 @@ def train(rows: DataFrame, clusters: int = 5, restarts: int = 6) -> PhaseModel:
     The second pass condenses the rows into small cells, each weighted by its count. The iterations and
     restarts of k-means then run on some thousands of cells, whatever the size of the input.
     """
-    spreads = rows.agg(*(F.stddev_pop(name) for name in MEASURES)).first()
+    spreads = rows.agg(*(_deviation(F.col(name)) for name in MEASURES)).first()
     deviations = [spread or 1.0 for spread in spreads]
     scaled = [F.col(name) / deviation for name, deviation in zip(MEASURES, deviations)]
-    cells = _condense(rows, scaled, [F.floor(value * _CELLS_PER_DEVIATION) for value in scaled])
-    found = cells.count()
-    if found == 0:
-        return PhaseModel(deviations, [[0.0] * len(MEASURES)])
-    if found < clusters:
+    cells = condense(rows, [F.floor(value * _CELLS_PER_DEVIATION) for value in scaled], scaled)
+    if len(cells.head(clusters)) < clusters:
         # Huge outliers have squeezed everything else into too few cells to give each cluster one.
-        cells = _condense(rows, scaled, scaled)
+        cells = condense(rows, scaled, scaled)
 
-    def fit(seed: int):
-        return KMeans(k=clusters, weightCol="weight", maxIter=25, tol=0.01, seed=seed).fit(cells)
+    def fit(seed: int) -> KMeansModel:
+        # One step of seeding can find as little as a single far outlier, hence as many steps as clusters.
+        return KMeans(k=clusters, weightCol="weight", initSteps=clusters, maxIter=25, tol=0.01, seed=seed).fit(cells)
 
-    best = min(map_concurrently(rows.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
-    return PhaseModel(deviations, sorted((centre * deviations).tolist() for centre in best.clusterCenters()))
+    centres = [cell.features.toArray() for cell in cells.head(clusters + 1)]
+    if len(centres) > clusters:
+        attempts = map_concurrently(rows.sparkSession, fit, range(restarts))
+        centres = min(attempts, key=lambda model: model.summary.trainingCost).clusterCenters()
+    in_original_units = sorted((centre * deviations).tolist() for centre in centres)
+    return PhaseModel(deviations, in_original_units or [[0.0] * len(MEASURES)])
 
 
 def describe(model: PhaseModel, clustered: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def from_description(description: DataFrame) -> PhaseModel:
     return PhaseModel(clusters[0].deviations, [[row[name] for name in MEASURES] for row in clusters])
 
 
-def _condense(rows: DataFrame, scaled: list[Column], cell: list[Column]) -> DataFrame:
-    means = F.array(*map(F.avg, scaled))
-    cells = rows.groupBy(*cell).agg(array_to_vector(means).alias("features"), F.count("*").alias("weight"))
-    return materialize(cells.select("features", "weight"))
+def _deviation(measure: Column) -> Column:
+    """The standard deviation, taken on a smaller scale if an outlier is too large to be squared."""
+    scale = 2.0**600
+    return F.coalesce(finite(F.stddev_pop(measure)), F.stddev_pop(measure / scale) * scale)

@@ -6,22 +6,28 @@ the speeds that taxiing aircraft have, and that their altitude and climb rate te
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.flight import looks_grounded
 from aerolake.functions.numeric import clamp
+from aerolake.models.condense import condense
 
 INPUTS = ("velocity", "baro_altitude", "geo_altitude", "vertical_rate", "latitude", "longitude")
 
 _FAR_OUTSIDE_ANY_MEASURE = 1e9
+_CELLS_PER_FACTOR_E = 3
 
 
 def train(states: DataFrame, max_depth: int = 6) -> DecisionTreeRegressionModel:
     """Fit a tree to states with a reported flag. A leaf's value is the share of its states on the ground."""
-    examples = _with_features(states).select("features", F.col("on_ground").cast("double").alias("label"))
-    tree = DecisionTreeRegressor(maxDepth=max_depth, maxBins=128, minInstancesPerNode=5, predictionCol="p_ground", seed=0)
-    return tree.fit(examples)
+    features, label = _features(), F.col("on_ground").cast("double")
+    # Cells grow with the value, so they are finest at the low speeds and heights where the answer changes.
+    cell = [F.floor(F.asinh(name) * _CELLS_PER_FACTOR_E) for name in INPUTS]
+    tree = DecisionTreeRegressor(
+        maxDepth=max_depth, maxBins=128, minInstancesPerNode=5, weightCol="weight", predictionCol="p_ground", seed=0
+    )
+    return tree.fit(condense(states, [*cell, label], features, label))
 
 
 def load(path: str) -> DecisionTreeRegressionModel:
@@ -34,7 +40,7 @@ def predict(states: DataFrame, model: DecisionTreeRegressionModel | None) -> Dat
     if model is None:
         scored = states.withColumn("p_ground", F.col("rule_ground").cast("double"))
     else:
-        scored = model.transform(_with_features(states)).drop("features")
+        scored = model.transform(states.withColumn("features", array_to_vector(F.array(*_features())))).drop("features")
     return scored.withColumn("predicted_ground", F.col("p_ground") >= 0.5)
 
 
@@ -47,9 +53,8 @@ def error_rates(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(states: DataFrame) -> DataFrame:
+def _features() -> list[Column]:
     """Each input twice: as a value, with nulls sorting below all others, and as a flag for being null."""
     limit = _FAR_OUTSIDE_ANY_MEASURE
     values = [F.coalesce(clamp(F.col(name), -limit, limit), F.lit(-2 * limit)) for name in INPUTS]
-    absent = [F.col(name).isNull().cast("double") for name in INPUTS]
-    return states.withColumn("features", array_to_vector(F.array(*values, *absent)))
+    return values + [F.col(name).isNull().cast("double") for name in INPUTS]

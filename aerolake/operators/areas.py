@@ -1,11 +1,11 @@
 """Point-in-polygon lookups against GeoJSON outlines, and the analyses built on them.
 
-Outlines are indexed on a grid of thin, wide cells. A cell lists, for each polygon that reaches it, only
-the few edges that a ray going east from inside the cell could meet. Locating a point is then one
-equi-join and a handful of edge tests, however many vertices the polygons have.
+Each polygon is cut into thin strips of latitude. Within a strip, its border runs through a few narrow
+zones, and between those the strip is wholly inside or wholly outside. Locating a point is one equi-join
+on a grid cell, and only a point within a zone is tested against edges, and only against that zone's.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import EARTH_RADIUS_KM, MACRO_REGIONS
@@ -15,11 +15,11 @@ from aerolake.sources.scratch import materialize
 AREA_COLUMNS = ("area_id", "area_name", "macro_region")
 
 _ROWS_PER_DEGREE = 16
-_COLUMNS_PER_DEGREE = 0.5
+_COLUMNS_PER_DEGREE = 1
 
-# Upper bounds on what an edge and a polygon's entry, without its names, take in a broadcast table.
+# Upper bounds on what an edge and a zone, without its names, take in a broadcast table.
 _EDGE_BYTES = 56
-_ENTRY_BYTES = 200
+_ZONE_BYTES = 200
 
 
 class AreaIndex:
@@ -31,8 +31,8 @@ class AreaIndex:
 
     def __init__(self, shapes: DataFrame, max_broadcast_bytes: int = 128 * 2**20):
         cells = materialize(_index_cells(shapes))
-        entry_bytes = f"{_ENTRY_BYTES}L + {_EDGE_BYTES}L * size(edges) + octet_length(area.area_name || area.macro_region)"
-        size = cells.select(F.inline("candidates")).agg(F.sum(F.expr(entry_bytes))).first()[0] or 0
+        zone_bytes = f"{_ZONE_BYTES}L + {_EDGE_BYTES}L * size(edges) + octet_length(area.area_name || area.macro_region)"
+        size = cells.select(F.inline("zones")).agg(F.sum(F.expr(zone_bytes))).first()[0] or 0
         self._cells = cells.hint("broadcast" if size <= max_broadcast_bytes else "merge")
 
     def locate(
@@ -44,7 +44,7 @@ class AreaIndex:
         """
         x, y = F.col(longitude), F.col(latitude)
         in_cell = (F.col("cell_row") == _cell_row(y)) & (F.col("cell_column") == _cell_column(x))
-        holders = F.filter("candidates", lambda candidate: _encloses(candidate["edges"], x, y))
+        holders = F.filter("zones", lambda zone: _holds(zone, x, y))
         return (
             rows.join(self._cells, in_cell, "left")
             .select(*rows.columns, F.get(holders, 0)["area"].alias("_area"))
@@ -130,39 +130,54 @@ def _edges(shapes: DataFrame) -> DataFrame:
 
 
 def _index_cells(shapes: DataFrame) -> DataFrame:
-    """One row per grid cell, with the ``candidates`` that may hold its points in order of area id."""
-    rows_crossed = F.sequence(_cell_row(F.col("y1")), _cell_row(F.col("y2")))
-    not_to_the_west = F.filter("edges", lambda edge: _cell_column(F.greatest(edge.x1, edge.x2)) >= F.col("cell_column"))
-    candidate = F.struct(F.struct(*AREA_COLUMNS).alias("area"), not_to_the_west.alias("edges"))
+    """One row per grid cell, with the ``zones`` that bear on its points in order of area id.
+
+    A zone is a set of a strip's edges whose longitudes overlap, from ``west`` to ``east``. ``crossed``
+    counts the edges west of it that cut the strip's southern line; if that is odd, the strip is inside
+    the polygon there. ``reach`` extends a zone up to the next one when the stretch between is inside.
+    """
+    strip = [*AREA_COLUMNS, "polygon", "cell_row"]
+    eastward = Window.partitionBy(*strip).orderBy("west")
+    westward = eastward.rowsBetween(Window.unboundedPreceding, -1)
+    south = F.col("cell_row") / _ROWS_PER_DEGREE
+    opens_zone = F.coalesce(F.col("west") > F.max("east").over(westward), F.lit(True))
+    ends_inside = (F.col("crossed") + F.col("cuts")) % 2 == 1
+    zone = F.struct(F.struct(*AREA_COLUMNS).alias("area"), "west", "east", "reach", "crossed", "edges")
     return (
         _edges(shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism, "area_id"))
-        .withColumn("cell_row", F.explode(rows_crossed))
-        .groupBy(*AREA_COLUMNS, "polygon", "cell_row")
+        .withColumns({"west": F.least("x1", "x2"), "east": F.greatest("x1", "x2")})
+        .withColumn("cell_row", F.explode(F.sequence(_cell_row(F.col("y1")), _cell_row(F.col("y2")))))
+        .withColumn("opening", F.when(opens_zone, F.col("west")))
+        .withColumn("west", F.max("opening").over(eastward))
+        .groupBy(*strip, "west")
         .agg(
+            F.max("east").alias("east"),
+            F.count_if((F.col("y1") > south) != (F.col("y2") > south)).alias("cuts"),
             F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-            _cell_column(F.min(F.least("x1", "x2"))).alias("west"),
-            _cell_column(F.max(F.greatest("x1", "x2"))).alias("east"),
         )
-        .withColumn("cell_column", F.explode(F.sequence("west", "east")))
+        .withColumn("crossed", F.coalesce(F.sum("cuts").over(westward), F.lit(0)))
+        .withColumn("reach", F.coalesce(F.when(ends_inside, F.lead("west").over(eastward)), F.col("east")))
+        .withColumn("cell_column", F.explode(F.sequence(_cell_column(F.col("west")), _cell_column(F.col("reach")))))
         .groupBy("cell_row", "cell_column")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
+        .agg(F.sort_array(F.collect_list(zone)).alias("zones"))
     )
 
 
-def _encloses(edges: Column, x: Column, y: Column) -> Column:
-    """Whether a point is on one of the edges, or has an odd number of them to its east."""
+def _holds(zone: Column, x: Column, y: Column) -> Column:
+    """Whether a point is in the inside stretch after a zone, on its edges, or east of an odd number of edges."""
 
-    def advance(crossings: Column, edge: Column) -> Column:
+    def advance(crossed: Column, edge: Column) -> Column:
         side = (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
         return (
-            F.when((edge.y1 - y) * (edge.y2 - y) > 0, crossings)
+            F.when((edge.y1 - y) * (edge.y2 - y) > 0, crossed)
             .when((side == 0) & ((edge.x1 - x) * (edge.x2 - x) <= 0), None)
-            .when(((edge.y1 > y) != (edge.y2 > y)) & ((side > 0) == (edge.y2 > y)), crossings + 1)
-            .otherwise(crossings)
+            .when(((edge.y1 > y) != (edge.y2 > y)) & ((side < 0) == (edge.y2 > y)), crossed + 1)
+            .otherwise(crossed)
         )
 
     # The count turns null, and stays null, once the point is found on an edge.
-    return F.coalesce(F.aggregate(edges, F.lit(0), advance) % 2 == 1, F.lit(True))
+    by_edges = F.coalesce(F.aggregate(zone.edges, zone.crossed, advance) % 2 == 1, F.lit(True))
+    return x.between(zone.west, zone.reach) & ((x > zone.east) | by_edges)
 
 
 def _cell_row(latitude: Column) -> Column:

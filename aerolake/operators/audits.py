@@ -1,8 +1,9 @@
 """Audits of the pipeline: where rows went, what was rewritten, what was missed and how good the feed is."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,38 +127,36 @@ def ground_rule_audit(bronze: DataFrame, regions: RegionMap = MACRO_REGIONS) ->
 def profile_columns(rows: DataFrame, by: str = "ingest_date") -> DataFrame:
     """Nulls, blanks, exact distinct values and numeric extremes of every other column, per value of ``by``.
 
-    All columns share one scan: they are unpivoted, and each value is counted once per task before the
-    shuffle. Values keep a slot of their own type, so large integers are not blurred into doubles.
+    Columns of one type are unpivoted together, which keeps values exact and aggregation keys narrow.
+    Each column is read once, and each of its values leaves a task once.
     """
-    fields = [field for field in rows.schema if field.name != by]
-    numeric = [place for place, field in enumerate(fields) if isinstance(field.dataType, T.NumericType)]
-
-    def slots(place: int, field: T.StructField) -> str:
-        name = f"`{field.name}`"
-        if isinstance(field.dataType, T.IntegralType | T.BooleanType):
-            return f"{place}, string(NULL), bigint({name}), double(NULL)"
-        if isinstance(field.dataType, T.NumericType):
-            return f"{place}, string(NULL), bigint(NULL), double({name})"
-        return f"{place}, string({name}), bigint(NULL), double(NULL)"
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    cells = ", ".join(slots(place, field) for place, field in enumerate(fields))
-    is_null = F.expr("text IS NULL AND whole IS NULL AND real IS NULL")
-    number = F.when(F.col("place").isin(numeric), F.coalesce("real", F.col("whole").cast("double")))
+    by_type = defaultdict(list)
+    for field in rows.schema:
+        if field.name != by:
+            by_type[field.dataType].append(field.name)
+
+    def distinct_values(kind: T.DataType, names: list[str]) -> DataFrame:
+        value = F.col("value")
+        counted = rows.unpivot(by, names, "column_name", "value").groupBy(by, "column_name", value).count()
+        return counted.select(
+            by,
+            "column_name",
+            "count",
+            value.isNull().alias("is_null"),
+            (value == "" if isinstance(kind, T.StringType) else F.lit(False)).alias("is_blank"),
+            (value if isinstance(kind, T.NumericType) else F.lit(None)).cast("double").alias("number"),
+        )
+
     return (
-        rows.selectExpr(by, f"stack({len(fields)}, {cells}) AS (place, text, whole, real)")
-        .groupBy(by, "place", "text", "whole", "real")
-        .count()
-        .groupBy(by, F.lit([field.name for field in fields])[F.col("place")].alias("column_name"))
+        union_all(distinct_values(kind, names) for kind, names in by_type.items())
+        .groupBy(by, "column_name")
         .agg(
             F.sum("count").alias("row_count"),
-            rows_where(is_null).alias("nulls"),
-            rows_where(F.col("text") == "").alias("blanks"),
-            F.count_if(~is_null).alias("distinct_values"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
+            F.expr("sum(IF(is_null, count, 0)) AS nulls"),
+            F.expr("sum(IF(is_blank, count, 0)) AS blanks"),
+            F.expr("count_if(NOT is_null) AS distinct_values"),
+            F.min("number").alias("min_value"),
+            F.max("number").alias("max_value"),
         )
     )
 

@@ -1,67 +1,64 @@
 """From landed payloads to typed states, entirely in the JVM and without a shuffle.
 
-A payload is ``{"time": epoch seconds, "states": [[17 values], ...]}``. The inner arrays mix types,
-so they are parsed as variants and converted field by field.
+A payload is ``{"time": epoch seconds, "states": [[17 values], ...]}``. The inner arrays mix types, so
+they are parsed into tokens (see ``json_values``) and converted field by field.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import StructField
 
 from aerolake.functions import json_values
 from aerolake.functions.clock import utc_date, utc_hour
 from aerolake.functions.text import strip_blanks
 from aerolake.schemas import BRONZE, LONG, STATE
 
-_ANSWERS = "array<struct<time: variant, states: variant, end_of_payload: variant>>"
+# Spark stops reading after the first JSON value. Putting the payload in an array, before an end mark,
+# makes it notice trailing text. The payload's own keys start with the space that marks strings.
+_BEFORE, _AFTER = '{"answers":[', ',{"end":true}]}'
+_WRAPPED = "answers array<struct<` time`: string, ` states`: array<array<string>>, end: boolean>>, fault string"
 
 
 def parse_snapshots(landed: DataFrame) -> DataFrame:
-    """Add ``well_formed``, ``api_time`` and ``states``, an array of variants, to landed snapshots.
+    """Add ``well_formed``, ``api_time`` and ``states``, arrays of tokens, to landed snapshots.
 
     A payload is well-formed if it is a JSON object whose ``states`` is absent, null or an array of
     arrays. ``states`` is null exactly for the others.
     """
-    # Spark stops reading after the first JSON value. Following the payload with an end mark inside an
-    # array makes the parser notice any text that trails it.
-    marked = F.concat(F.lit("["), F.col("payload"), F.lit(',{"end_of_payload":true}]'))
-    answers = F.col("answers")
-    answer, end_mark = F.get(answers, 0), F.get(answers, 1)["end_of_payload"]
-    is_object = (F.size(answers) == 2) & answer.isNotNull() & end_mark.isNotNull()
-    no_states = answer["states"].isNull() | F.is_variant_null(answer["states"])
-    listed = F.when(no_states, F.array().cast("array<variant>")).otherwise(json_values.elements(answer["states"]))
+    wrapped = F.concat(F.lit(_BEFORE), json_values.mark_strings(F.col("payload")), F.lit(_AFTER))
+    parsed = F.from_json(wrapped, _WRAPPED, {**json_values.STRICT_JSON, "columnNameOfCorruptRecord": "fault"})
+    answer, end_mark = F.get("parsed.answers", 0), F.get("parsed.answers", 1)["end"]
+    states = F.coalesce(answer[" states"], F.array())
+    well_formed = F.col("parsed.fault").isNull() & end_mark & answer.isNotNull() & F.forall(states, F.isnotnull)
     return (
-        landed.withColumn("answers", F.from_json(marked, _ANSWERS, json_values.STRICT_JSON))
-        .withColumns({"listed": F.when(is_object, listed), "time": json_values.text_at(answer["time"])})
-        .withColumn("well_formed", F.coalesce(F.forall("listed", json_values.is_array), F.lit(False)))
+        landed.withColumn("parsed", parsed)
+        .withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
         .select(
             *landed.columns,
             "well_formed",
-            F.when(F.col("well_formed"), json_values.convert(F.col("time"), LONG)).alias("api_time"),
-            F.when(F.col("well_formed"), F.col("listed")).alias("states"),
+            F.when(F.col("well_formed"), json_values.convert(answer[" time"], LONG)).alias("api_time"),
+            F.when(F.col("well_formed"), states).alias("states"),
         )
     )
 
 
-def decode_states(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per state of parsed snapshots, with ``state_no`` (from 1) and the 17 typed fields.
+def explode_states(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per ``state``, an array of tokens, with ``state_no``, its place in the payload from 1.
 
-    Extra elements are ignored; missing and unconvertible ones are null. With ``keep_empty``, a
-    snapshot without states gives one row whose ``state_no`` is null.
+    With ``keep_empty``, a snapshot without states gives one row in which both are null.
     """
     carried = [name for name in snapshots.columns if name not in ("payload", "states")]
     # From exploding a bare column Spark infers a filter, and evaluates the whole parse again to apply it.
-    states = F.coalesce("states", F.array().cast("array<variant>"))
+    states = F.coalesce("states", F.array())
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return (
-        snapshots.select(*carried, explode(states).alias("index", "state"))
-        .select(
-            *carried,
-            (F.col("index") + 1).alias("state_no"),
-            *(_element_text(place, field).alias(field.name) for place, field in enumerate(STATE)),
-        )
-        .withColumns({field.name: json_values.convert(F.col(field.name), field.dataType) for field in STATE})
-    )
+    numbered = snapshots.select(*carried, explode(states).alias("state_no", "state"))
+    return numbered.withColumn("state_no", F.col("state_no") + 1)
+
+
+def decode_states(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Like ``explode_states``, with the 17 typed fields. Missing and unconvertible elements are null."""
+    fields = {field.name: _decode(F.get("state", place), field) for place, field in enumerate(STATE)}
+    return explode_states(snapshots, keep_empty).withColumns(fields).drop("state")
 
 
 def stamp_partitions(rows: DataFrame) -> DataFrame:
@@ -75,11 +72,7 @@ def to_bronze(snapshots: DataFrame) -> DataFrame:
     return decode_states(stamp_partitions(snapshots)).select(*BRONZE.names)
 
 
-def _element_text(place: int, field: StructField) -> Column:
-    state, path = F.col("state"), f"$[{place}]"
-    if isinstance(field.dataType, ArrayType):
-        return F.try_variant_get(state, path, "array<string>")
-    text = json_values.text_at(state, path)
+def _decode(token: Column, field: StructField) -> Column:
     if field.name == "callsign":
-        return F.when(json_values.is_string(state, path), strip_blanks(text))
-    return text
+        return F.when(json_values.is_string(token), strip_blanks(token))
+    return json_values.convert(token, field.dataType)

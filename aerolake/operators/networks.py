@@ -46,10 +46,7 @@ def ground_sites(silver: DataFrame, cells_per_degree: int = 64, min_rows: int =
         .groupBy(grid.cell().alias("node"), "icao24")
         .agg(F.count("*").alias("rows"), F.sum("latitude").alias("latitudes"), F.sum("longitude").alias("longitudes"))
     )
-    dense = visits.groupBy("node").agg(F.sum("rows").alias("total")).where(F.col("total") >= min_rows).select("node")
-    ahead = F.array(*(F.col("node") + step for step in (1, grid.width - 1, grid.width, grid.width + 1)))
-    touching = dense.select(F.col("node").alias("a"), F.explode(ahead).alias("b")).join(dense.toDF("b"), "b")
-    sites = _with_component(dense, connected_components(touching))
+    sites = _label_dense_cells(visits, grid, min_rows)
     return (
         visits.join(sites, "node")
         .groupBy(grid.y("component").alias("site_y"), grid.x("component").alias("site_x"))
@@ -63,6 +60,34 @@ def ground_sites(silver: DataFrame, cells_per_degree: int = 64, min_rows: int =
     )
 
 
+def airfield_movements(silver: DataFrame, cells_per_degree: int = 64, min_rows: int = 3) -> DataFrame:
+    """Take-offs and landings per date at each of the ``ground_sites``.
+
+    A movement is a change of the ground flag between two consecutive fixes. It takes the place and date
+    of the fix on the ground. Movements outside every site are counted under a null site.
+    """
+    grid = _Grid(cells_per_degree)
+    cells = silver.where(F.col("on_ground") & GLOBE.holds()).groupBy(grid.cell().alias("node"))
+    sites = _label_dense_cells(materialize(cells.agg(F.count("*").alias("rows"))), grid, min_rows)
+    return (
+        steps(fixes(silver).withColumn("node", grid.cell()), "node", "ingest_date", "on_ground")
+        .where("on_ground != previous.on_ground")
+        .groupBy(
+            F.expr("IF(on_ground, node, previous.node) AS node"),
+            F.expr("IF(on_ground, ingest_date, previous.ingest_date) AS ingest_date"),
+            "icao24",
+        )
+        .agg(F.count_if(~F.col("on_ground")).alias("takeoffs"), F.count_if("on_ground").alias("landings"))
+        .join(sites, "node", "left")
+        .groupBy(grid.y("component").alias("site_y"), grid.x("component").alias("site_x"), "ingest_date")
+        .agg(
+            F.sum("takeoffs").alias("takeoffs"),
+            F.sum("landings").alias("landings"),
+            F.count_distinct("icao24").alias("aircraft"),
+        )
+    )
+
+
 def callsign_groups(silver: DataFrame) -> DataFrame:
     """Fleets: aircraft linked, directly or through others, by having used the same callsign.
 
@@ -94,5 +119,13 @@ def rank_cells(silver: DataFrame, cells_per_degree: int = 4, iterations: int = 2
     )
 
 
+def _label_dense_cells(counts: DataFrame, grid: _Grid, min_rows: int) -> DataFrame:
+    """The cells whose ``rows`` add up to ``min_rows``, each with the smallest cell of its patch as ``component``."""
+    dense = counts.groupBy("node").agg(F.sum("rows").alias("total")).where(F.col("total") >= min_rows).select("node")
+    ahead = F.array(*(F.col("node") + step for step in (1, grid.width - 1, grid.width, grid.width + 1)))
+    touching = dense.select(F.col("node").alias("a"), F.explode(ahead).alias("b")).join(dense.toDF("b"), "b")
+    return _with_component(dense, connected_components(touching))
+
+
 def _with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

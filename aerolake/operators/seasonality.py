@@ -1,15 +1,13 @@
 """What a given hour usually brings, from the hourly traffic fact. It has one row per hour and region."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import weekday_number
-from aerolake.functions.geo import MACRO_REGIONS
+from aerolake.functions.geo import MACRO_REGIONS, RegionMap
 
 
-def fill_quiet_regions(traffic: DataFrame, regions: Sequence[str] = tuple(MACRO_REGIONS.labels)) -> DataFrame:
+def fill_quiet_regions(traffic: DataFrame, regions: RegionMap = MACRO_REGIONS) -> DataFrame:
     """``observations`` and ``aircraft`` for every collected hour and each of the regions that ever has traffic.
 
     A region without rows in a collected hour counts 0. An hour that was never collected stays absent,
@@ -19,7 +17,7 @@ def fill_quiet_regions(traffic: DataFrame, regions: Sequence[str] = tuple(MACRO_
     return (
         traffic.groupBy("ingest_date", "hour")
         .agg(F.map_from_entries(F.collect_list(F.struct("regiao_aprox", counts))).alias("by_region"))
-        .withColumn("regiao_aprox", F.explode(F.array_union(F.lit(list(regions)), F.map_keys("by_region"))))
+        .withColumn("regiao_aprox", F.explode(F.array_union(F.lit(regions.labels), F.map_keys("by_region"))))
         .withColumn("counts", F.expr("by_region[regiao_aprox]"))
         .withColumn("hours_with_traffic", F.count("counts").over(Window.partitionBy("regiao_aprox")))
         .where("hours_with_traffic > 0")
@@ -28,10 +26,10 @@ def fill_quiet_regions(traffic: DataFrame, regions: Sequence[str] = tuple(MACRO_
     )
 
 
-def weekday_hour_profile(hours: DataFrame) -> DataFrame:
-    """The typical week: mean and peak traffic per weekday, hour and region, from ``fill_quiet_regions``."""
+def weekday_hour_profile(traffic: DataFrame, regions: RegionMap = MACRO_REGIONS) -> DataFrame:
+    """The typical week: mean and peak traffic per weekday, hour and region, over the collected hours."""
     weekday = weekday_number(F.col("ingest_date")).alias("dia_semana_num")
-    return hours.groupBy(weekday, "hour", "regiao_aprox").agg(
+    return fill_quiet_regions(traffic, regions).groupBy(weekday, "hour", "regiao_aprox").agg(
         F.count("*").alias("days"),
         F.avg("observations").alias("mean_observations"),
         F.avg("aircraft").alias("mean_aircraft"),
@@ -39,8 +37,8 @@ def weekday_hour_profile(hours: DataFrame) -> DataFrame:
     )
 
 
-def traffic_anomalies(hours: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """The rows of ``fill_quiet_regions`` whose aircraft count is far from the median for that hour of the day.
+def traffic_anomalies(traffic: DataFrame, deviations: float = 3.0, regions: RegionMap = MACRO_REGIONS) -> DataFrame:
+    """The collected hours whose aircraft count in a region is far from the median for that hour of the day.
 
     Distance is measured in median absolute deviations, which the anomalies themselves barely move. It
     is taken as at least one aircraft, or any change in a perfectly steady series would be flagged.
@@ -48,7 +46,8 @@ def traffic_anomalies(hours: DataFrame, deviations: float = 3.0) -> DataFrame:
     same_hour = Window.partitionBy("regiao_aprox", "hour")
     excess = F.expr("aircraft - median_aircraft")
     return (
-        hours.drop("observations")
+        fill_quiet_regions(traffic, regions)
+        .drop("observations")
         .withColumn("median_aircraft", F.median("aircraft").over(same_hour))
         .withColumn("mad", F.median(F.abs(excess)).over(same_hour))
         .where(F.abs(excess) > F.greatest("mad", F.lit(1.0)) * deviations)

@@ -15,6 +15,7 @@ KEY = ("icao24", "time_position")
 
 # These follow from the ingestion time and the position, so they need not travel through a shuffle.
 _DERIVED = ("ingest_date", "hour", "regiao_aprox")
+_MEASURES = ("altitude_m", "velocidade_kmh", "rumo_graus", "taxa_vertical_ms", "on_ground")
 _TIE_BREAKS = [name for name in SILVER.names if name not in (*KEY, "ingestion_ts", *_DERIVED)]
 
 
@@ -54,20 +55,25 @@ def keep_latest(states: DataFrame, within: Sequence[str] = (), then_by: Sequence
     repeated, it sends at most one row from each task.
     """
     # Time leads the key because its values are distinct enough for the sort to decide on the prefix alone.
-    newest_first = Window.partitionBy(*reversed(KEY), *within).orderBy(
-        F.desc("ingestion_ts"), *map(F.asc_nulls_last, _TIE_BREAKS), *then_by
-    )
+    same_key = Window.partitionBy(*reversed(KEY), *within)
+    tie_breaks = [F.asc_nulls_last(name) for name in _TIE_BREAKS if name in states.columns]
+    newest_first = same_key.orderBy(F.desc("ingestion_ts"), *tie_breaks, *then_by)
     return states.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def to_silver(bronze: DataFrame, regions: RegionMap = MACRO_REGIONS) -> DataFrame:
+def to_silver(bronze: DataFrame, regions: RegionMap = MACRO_REGIONS, measures: bool = True) -> DataFrame:
     """Silver from bronze, in one shuffle.
 
     Rows without a position go first, so they never displace one. The deduplication spans all history:
     a position reported again moves to the hour of its latest ingestion.
+
+    Spark cannot prune columns that break ties. The five flight measures break them last, so with
+    ``measures=False`` they are not even read, and all other columns still come out the same.
     """
-    latest = keep_latest(normalize(positioned(bronze)).drop(*_DERIVED))
-    return stamp_partitions(latest).withColumn("regiao_aprox", regions.label()).select(*SILVER.names)
+    left_out = () if measures else _MEASURES
+    latest = keep_latest(normalize(positioned(bronze)).drop(*_DERIVED, *left_out))
+    labelled = stamp_partitions(latest).withColumn("regiao_aprox", regions.label())
+    return labelled.select(*(name for name in SILVER.names if name not in left_out))
 
 
 def join_on_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -77,17 +83,12 @@ def join_on_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, same_key, how).drop("_icao24", "_time_position")
 
 
-def winning_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming silver rows that add a key or beat its stored row.
-
-    ``previous_date`` is the date that holds the beaten row, and null for a new key.
-    """
-    rivals = join_on_key(stored, incoming.select(*KEY), "left_semi").withColumn("stored_on", F.col("ingest_date"))
-    contest = rivals.unionByName(incoming, allowMissingColumns=True).withColumn(
-        "previous_date", F.max("stored_on").over(Window.partitionBy(*reversed(KEY)))
+def successful_challengers(stored: DataFrame, challengers: DataFrame) -> DataFrame:
+    """The new silver rows that beat the stored row of their key. One that equals it does not."""
+    contest = stored.withColumn("_new", F.lit(False)).unionByName(
+        challengers.withColumn("_new", F.lit(True)), allowMissingColumns=True
     )
-    winners = keep_latest(contest, then_by=[F.asc_nulls_last("stored_on")])
-    return winners.where("stored_on IS NULL").drop("stored_on")
+    return keep_latest(contest, then_by=[F.asc("_new")]).where("_new").drop("_new")
 
 
 def label_changes(silver: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.clock import week_start
 
+TEXT_COLUMNS = ("icao24", "callsign", "origin_country", "squawk")
+
 
 def aircraft_sketches(silver: DataFrame, precision_bits: int = 14) -> DataFrame:
     """A HyperLogLog sketch of the aircraft per date, hour and region: 8 KB at most, with a typical error of 0.8%."""
@@ -74,7 +76,7 @@ def flight_quantiles(silver: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
+def frequent_values(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, min_share: float = 0.005) -> DataFrame:
     """The values that make up at least ``min_share`` of the non-null values of each text column.
 
     A first pass keeps a Misra-Gries summary of ``1.25 / min_share`` counters per column, which cannot

@@ -9,7 +9,7 @@ from aerolake.functions.clock import epoch_to_iso
 from aerolake.functions.flight import speed_kmh
 from aerolake.functions.numeric import round_half_even
 from aerolake.functions.text import short_label
-from aerolake.operators.decode import decode_states
+from aerolake.operators.decode import decode_states, explode_states
 from aerolake.schemas import STATE
 
 _JSON_TYPES = {T.StringType: "string", T.BooleanType: "boolean", T.ArrayType: "array"}
@@ -93,24 +93,27 @@ def payload_digests(landed: DataFrame) -> DataFrame:
 def schema_drift(snapshots: DataFrame) -> DataFrame:
     """Per state field, how many arrays lack it, hold null there, or hold another JSON type than expected.
 
-    A last row, ``extra``, counts the arrays with more elements than there are fields.
+    A last row, ``extra``, counts the arrays with more elements than there are fields. Every row also has
+    the number of ``malformed_payloads``, which could not be examined.
     """
     place, kind = F.col("place"), F.col("kind")
     extra = len(STATE)
     expected = F.lit([_JSON_TYPES.get(type(field.dataType), "number") for field in STATE])
     whole_places = [index for index, field in enumerate(STATE) if isinstance(field.dataType, T.IntegralType)]
-    has_fraction = F.try_variant_get("element", "$", "double") % 1 != 0
+    has_fraction = F.col("token").try_cast("double") % 1 != 0
     mistyped = (kind != F.get(expected, place)) | (place.isin(whole_places) & has_fraction)
     verdict = F.when(place == extra, "mistyped").when(kind == "null", "null").when(mistyped, "mistyped")
 
-    # Arrays without elements are tallied under place -1, so places -1 and 0 together count all arrays.
-    states = F.coalesce("states", F.array().cast("array<variant>"))
-    values = F.slice(json_values.elements(F.col("state")), 1, extra + 1)
+    # Whatever has no elements is tallied under a place of its own, so that one pass counts everything.
+    empty_array, malformed = -1, -2
+    stand_in = F.when(F.col("well_formed"), empty_array).otherwise(malformed)
     tallies = (
-        snapshots.select(F.explode(states).alias("state"))
-        .select(F.posexplode_outer(values).alias("place", "element"))
-        .withColumn("kind", json_values.json_type(F.col("element")))
-        .select(F.coalesce(place, F.lit(-1)).alias("place"), verdict.alias("verdict"))
+        explode_states(snapshots, keep_empty=True)
+        .where("state IS NOT NULL OR NOT well_formed")
+        .select("well_formed", F.posexplode_outer("state").alias("place", "token"))
+        .where(place.isNull() | (place <= extra))
+        .withColumn("kind", json_values.json_type(F.col("token")))
+        .select(F.coalesce(place, stand_in).alias("place"), verdict.alias("verdict"))
         .groupBy("place")
         .agg(
             F.count("*").alias("present"),
@@ -124,7 +127,7 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
     def tally(at, name):
         return F.coalesce(F.col("tallies")[at][name], F.lit(0))
 
-    checked = tally(-1, "present") + tally(0, "present")
+    checked = tally(empty_array, "present") + tally(0, "present")
     return (
         tallies.select("tallies", F.posexplode(F.lit([*STATE.names, "extra"])).alias("place", "field_name"))
         .select(
@@ -134,6 +137,7 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
             F.when(place == extra, 0).otherwise(checked - tally(place, "present")).alias("missing"),
             tally(place, "nulls").alias("nulls"),
             tally(place, "mistyped").alias("mistyped"),
+            tally(malformed, "present").alias("malformed_payloads"),
         )
         .withColumn("passed", F.expr("missing = 0 AND mistyped = 0"))
     )

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.functions.clock import DAY, HOUR, MICROS
+from aerolake.functions.clock import DAY, HOUR, MICROS, PLAUSIBLE_UNTIL, epoch_date
 from aerolake.functions.flight import is_emergency
 from aerolake.functions.geo import EARTH_RADIUS_KM, GLOBE, great_circle_km
 from aerolake.functions.numeric import floor_div
@@ -103,6 +103,26 @@ def leg_pieces(silver: DataFrame, *columns: str, max_gap: int = MAX_GAP_S) -> Da
     )
 
 
+def daily_utilization(legs: DataFrame) -> DataFrame:
+    """Per aircraft and UTC day of position time: the legs begun, and the seconds and distance flown.
+
+    A leg that crosses midnight is shared between its days in proportion to time. Legs of a single fix,
+    and those timed by a clock that is before 1970 or after 2100, do not count.
+    """
+    start, end, day = F.col("start_time"), F.col("end_time"), F.col("day")
+    seconds = F.least(end, (day + 1) * DAY) - F.greatest(start, day * DAY)
+    return (
+        legs.where((start >= 0) & (start < end) & (end <= PLAUSIBLE_UNTIL))
+        .withColumn("day", F.explode(F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))))
+        .groupBy("icao24", epoch_date(day * DAY).alias("flight_date"))
+        .agg(
+            F.count_if(day == floor_div(start, DAY)).alias("legs"),
+            F.sum(seconds).alias("airborne_s"),
+            F.sum(F.col("distance_km") * seconds / (end - start)).alias("distance_km"),
+        )
+    )
+
+
 def callsign_history(silver: DataFrame) -> DataFrame:
     """The callsigns of each aircraft as validity intervals that neither overlap nor leave holes."""
     named = silver.where("icao24 IS NOT NULL AND time_position IS NOT NULL AND callsign IS NOT NULL")

@@ -10,6 +10,7 @@ from aerolake.plans.collect import not_yet_stored
 from aerolake.schemas import LANDED_SNAPSHOT
 from aerolake.sources.files import Location
 from aerolake.sources.landing import read_landing
+from aerolake.sources.scratch import materialize
 from aerolake.sources.staging import staged_update
 from aerolake.sources.table import Table
 
@@ -37,7 +38,7 @@ def probe_feed(spark: SparkSession, landing_path: str, archive_path: str, layout
 
 def check_feed_schema(landed: DataFrame) -> tuple[DataFrame, int]:
     """The drift per state field, and the number of malformed payloads, which could not be examined."""
-    snapshots = parse_snapshots(landed)
-    malformed = snapshots.selectExpr("count_if(NOT well_formed)").first()[0]
+    drift = materialize(schema_drift(parse_snapshots(landed)))
+    malformed = drift.first().malformed_payloads
     log.info("%d malformed payloads", malformed)
-    return schema_drift(snapshots), malformed
+    return drift.drop("malformed_payloads"), malformed

@@ -9,7 +9,7 @@ from aerolake.concurrency import run_concurrently
 from aerolake.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
 from aerolake.sources.scratch import materialize
 from aerolake.sources.staging import complete_pending, staged_update
-from aerolake.sources.table import FILE_NUMBER, Table
+from aerolake.sources.table import FILE_NUMBER, Table, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def file_inventory(table: Table) -> DataFrame:
     keys = {name: table.schema[name].dataType for name in table.partition_by}
     schema = schema_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY, **keys)
     reader = table.spark.read.format("binaryFile").schema(schema).option("pathGlobFilter", "*.parquet")
-    files = reader.load(str(table.location))
+    files = reader.load(str(table.location)) if table.has_data_files() else no_rows(table.spark, schema)
     return files.groupBy(*keys).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

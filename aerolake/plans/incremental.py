@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerolake.concurrency import run_concurrently
 from aerolake.functions.clock import DAY, period_number
 from aerolake.operators import gold
-from aerolake.operators.silver import KEY, join_on_key, positioned, to_silver, winning_changes
+from aerolake.operators.silver import KEY, join_on_key, positioned, successful_challengers, to_silver
 from aerolake.plans.refresh import rebuild_gold
 from aerolake.schemas import COUNTRIES, DATE, DATES, DENSITY, LONG, REGIONS, STRING, TRAFFIC, schema_of
 from aerolake.sources.lake import Lake
@@ -35,19 +35,14 @@ def merge_batch(
     """
     with staged_update(lake.silver) as update:
         incoming = update.keep(to_silver(bronze_rows))
-        if lake.silver.exists():
-            nearby = lake.silver.read().where(_same_times_as(incoming))
-            contested = lake.silver.partitions_of(join_on_key(nearby, incoming.select(*KEY), "left_semi"))
-            changes = update.keep(winning_changes(lake.silver.read_partitions(contested), incoming))
-        else:
-            changes = incoming.withColumn("previous_date", F.lit(None).cast(DATE))
-        touched = F.explode(F.array_compact(F.array("ingest_date", "previous_date"))).alias("ingest_date")
+        inserts, updates = _find_changes(update, lake.silver, incoming)
+        changes = updates.unionByName(inserts, allowMissingColumns=True)
+        touched = F.explode(F.array("ingest_date", F.coalesce("previous_date", "ingest_date"))).alias("ingest_date")
         dates = lake.silver.partitions_of(changes.select(touched))
         if change_log:
             update.overwrite(change_log, changes.select(*CHANGE_LOG.names))
         if dates:
-            beaten = changes.where("previous_date IS NOT NULL").select(*KEY)
-            survivors = join_on_key(lake.silver.read_partitions(dates), beaten, "left_anti")
+            survivors = join_on_key(lake.silver.read_partitions(dates), updates.select(*KEY), "left_anti")
             _replace_dates(update, lake, survivors.unionByName(changes.drop("previous_date")), dates, update_gold)
     log.info("Merge changed %d dates", len(dates))
     return dates
@@ -71,6 +66,18 @@ def backfill(lake: Lake, first: dt.date, last: dt.date) -> None:
     log.info("Backfilled %s to %s", first, last)
 
 
+def _find_changes(update: StagedUpdate, silver: Table, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The incoming rows with a new key, and those that beat a stored row, with that row's ``previous_date``."""
+    if not silver.exists():
+        return incoming, incoming.limit(0).withColumn("previous_date", F.col("ingest_date"))
+    stored_keys = silver.read().where(_same_times_as(incoming)).select(*KEY, "ingest_date")
+    contested = update.keep(join_on_key(stored_keys, incoming.select(*KEY), "left_semi"))
+    holders = join_on_key(silver.read_partitions(silver.partitions_of(contested)), contested.select(*KEY), "left_semi")
+    challengers = join_on_key(incoming, contested.withColumnRenamed("ingest_date", "previous_date"), "inner")
+    inserts = join_on_key(incoming, contested.select(*KEY), "left_anti")
+    return inserts, update.keep(successful_challengers(holders, challengers))
+
+
 def _replace_dates(
     update: StagedUpdate, lake: Lake, rows: DataFrame, dates: Sequence[dt.date], update_gold: bool
 ) -> None:

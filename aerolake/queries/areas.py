@@ -50,7 +50,7 @@ LOCATED_SILVER_SQL = holding_areas_sql(SILVER_SQL)
 def assign_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver position with the area that it lies in."""
     extracts = Extracts(spark, data_dir)
-    positions = extracts.silver().select("icao24", "time_position", "latitude", "longitude")
+    positions = extracts.silver(measures=False).select("icao24", "time_position", "latitude", "longitude")
     return AreaIndex(extracts.shapes()).locate(positions)
 
 
@@ -63,7 +63,7 @@ ASSIGNED_AREAS_SQL = f"""
 def area_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations per 1,000 square kilometres of each area."""
     extracts = Extracts(spark, data_dir)
-    return areas.area_density(extracts.silver(), extracts.shapes())
+    return areas.area_density(extracts.silver(measures=False), extracts.shapes())
 
 
 AREA_DENSITY_SQL = f"""
@@ -85,7 +85,7 @@ AREA_DENSITY_SQL = f"""
 def box_region_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the region boxes disagree with the true outlines."""
     extracts = Extracts(spark, data_dir)
-    return areas.audit_region_boxes(extracts.silver(), AreaIndex(extracts.shapes()))
+    return areas.audit_region_boxes(extracts.silver(measures=False), AreaIndex(extracts.shapes()))
 
 
 BOX_REGION_AUDIT_SQL = f"""

@@ -11,7 +11,7 @@ from aerolake.queries.extracts import Extracts
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct aircraft per day, week and all time, from stored hourly sketches."""
     extracts = Extracts(spark, data_dir)
-    return sketches.estimate_aircraft(store_sketches(extracts.empty_lake(), extracts.silver()))
+    return sketches.estimate_aircraft(store_sketches(extracts.empty_lake(), extracts.silver(measures=False)))
 
 
 def approx_flight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +21,12 @@ def approx_flight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder and dominant addresses, callsigns, countries and transponder codes."""
-    columns = ["icao24", "callsign", "origin_country", "squawk"]
-    return sketches.frequent_values(Extracts(spark, data_dir).bronze(), columns)
+    return sketches.frequent_values(Extracts(spark, data_dir).bronze())
 
 
 def approx_region_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many aircraft each pair of regions shares on each day."""
-    return sketches.region_overlap(Extracts(spark, data_dir).silver())
+    return sketches.region_overlap(Extracts(spark, data_dir).silver(measures=False))
 
 
 def stratified_silver_sample(spark: SparkSession, data_dir: str) -> DataFrame:

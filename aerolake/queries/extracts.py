@@ -32,9 +32,9 @@ class Extracts:
     def shapes(self) -> DataFrame:
         return self.spark.read.schema(schemas.AREA_SHAPE).parquet(self.path("area_shapes"))
 
-    def silver(self) -> DataFrame:
-        """Silver computed on the fly, for analyses that store nothing."""
-        return to_silver(self.bronze())
+    def silver(self, measures: bool = True) -> DataFrame:
+        """Silver computed on the fly, for analyses that store nothing. See ``to_silver`` for ``measures``."""
+        return to_silver(self.bronze(), measures=measures)
 
     def landing_folder(self) -> str:
         """The landed snapshots as a folder of JSON files."""

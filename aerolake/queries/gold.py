@@ -74,7 +74,7 @@ REGION_DENSITY_SQL = f"{LAYERS_SQL} FROM densidade_por_regiao"
 def country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored country fact."""
     extracts = Extracts(spark, data_dir)
-    return _stored(extracts, COUNTRIES, gold.country_ranking(extracts.silver()))
+    return _stored(extracts, COUNTRIES, gold.country_ranking(extracts.silver(measures=False)))
 
 
 COUNTRY_RANKING_SQL = f"{LAYERS_SQL} FROM ranking_paises"
@@ -82,7 +82,7 @@ COUNTRY_RANKING_SQL = f"{LAYERS_SQL} FROM ranking_paises"
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates in silver, with their weekday."""
-    return gold.date_dimension(Extracts(spark, data_dir).silver())
+    return gold.date_dimension(Extracts(spark, data_dir).silver(measures=False))
 
 
 DATE_DIMENSION_SQL = f"{LAYERS_SQL} FROM dim_data"
@@ -90,7 +90,7 @@ DATE_DIMENSION_SQL = f"{LAYERS_SQL} FROM dim_data"
 
 def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions in silver."""
-    return gold.region_dimension(Extracts(spark, data_dir).silver())
+    return gold.region_dimension(Extracts(spark, data_dir).silver(measures=False))
 
 
 REGION_DIMENSION_SQL = f"{LAYERS_SQL} FROM dim_regiao"
@@ -210,7 +210,7 @@ REGION_TOTALS_SQL = _totals_sql(REGION_DENSITY_SQL, "regiao_aprox")
 
 def top_countries_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with most observations in the country fact."""
-    return star.top_countries(gold.country_ranking(Extracts(spark, data_dir).silver()))
+    return star.top_countries(gold.country_ranking(Extracts(spark, data_dir).silver(measures=False)))
 
 
 TOP_COUNTRIES_GOLD_SQL = _totals_sql(COUNTRY_RANKING_SQL, "origin_country") + " QUALIFY row_no <= 10"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import networks
 from aerolake.queries.extracts import Extracts
+from aerolake.sources.scratch import materialize
 
 
 def ground_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,11 +12,17 @@ def ground_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.ground_sites(Extracts(spark, data_dir).silver())
 
 
+def airfield_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily take-offs and landings at each discovered airfield."""
+    columns = ("icao24", "time_position", "latitude", "longitude", "on_ground", "ingest_date")
+    return networks.airfield_movements(materialize(Extracts(spark, data_dir).silver().select(*columns)))
+
+
 def aircraft_callsign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleets, as groups of aircraft linked by shared callsigns."""
-    return networks.callsign_groups(Extracts(spark, data_dir).silver())
+    return networks.callsign_groups(Extracts(spark, data_dir).silver(measures=False))
 
 
 def airspace_cell_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter-degree cells ranked by how much of the traffic flow converges on them."""
-    return networks.rank_cells(Extracts(spark, data_dir).silver())
+    return networks.rank_cells(Extracts(spark, data_dir).silver(measures=False))

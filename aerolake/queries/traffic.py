@@ -22,8 +22,8 @@ TRAFFIC_CUBE_SQL = f"""
 """
 
 
-def _collected_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.fill_quiet_regions(gold.hourly_traffic(Extracts(spark, data_dir).silver()))
+def _hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.hourly_traffic(Extracts(spark, data_dir).silver())
 
 
 COLLECTED_HOURS_SQL = f"""
@@ -39,7 +39,7 @@ COLLECTED_HOURS_SQL = f"""
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean traffic per weekday, hour and region."""
-    return seasonality.weekday_hour_profile(_collected_hours(spark, data_dir))
+    return seasonality.weekday_hour_profile(_hourly_traffic(spark, data_dir))
 
 
 WEEKDAY_HOUR_PROFILE_SQL = f"""
@@ -51,7 +51,7 @@ WEEKDAY_HOUR_PROFILE_SQL = f"""
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours whose regional traffic is far from what that hour of the day usually brings."""
-    return seasonality.traffic_anomalies(_collected_hours(spark, data_dir))
+    return seasonality.traffic_anomalies(_hourly_traffic(spark, data_dir))
 
 
 TRAFFIC_ANOMALIES_SQL = f"""
@@ -67,7 +67,7 @@ TRAFFIC_ANOMALIES_SQL = f"""
 
 def daily_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's busiest hour of each day."""
-    return traffic.daily_peak_hours(Extracts(spark, data_dir).silver())
+    return traffic.daily_peak_hours(Extracts(spark, data_dir).silver(measures=False))
 
 
 DAILY_PEAK_HOURS_SQL = f"""
@@ -85,7 +85,7 @@ DAILY_PEAK_HOURS_SQL = f"""
 
 def rolling_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, seven-day and cumulative distinct aircraft per region, and newcomers."""
-    return traffic.rolling_active_aircraft(Extracts(spark, data_dir).silver())
+    return traffic.rolling_active_aircraft(Extracts(spark, data_dir).silver(measures=False))
 
 
 ROLLING_ACTIVE_AIRCRAFT_SQL = f"""
@@ -107,7 +107,7 @@ ROLLING_ACTIVE_AIRCRAFT_SQL = f"""
 
 def country_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily ranking of countries, with their share and their previous place."""
-    return traffic.country_share_trend(Extracts(spark, data_dir).silver())
+    return traffic.country_share_trend(Extracts(spark, data_dir).silver(measures=False))
 
 
 COUNTRY_SHARE_TREND_SQL = f"""
@@ -128,7 +128,7 @@ COUNTRY_SHARE_TREND_SQL = f"""
 
 def operator_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest operators of each region."""
-    return traffic.operator_ranking(Extracts(spark, data_dir).silver())
+    return traffic.operator_ranking(Extracts(spark, data_dir).silver(measures=False))
 
 
 OPERATOR_RANKING_SQL = f"""

@@ -48,7 +48,7 @@ class StagedUpdate:
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Returns the staged rows."""
-        return materialize(rows, self._add_step("overwrite", table, staged_schema=rows.schema.jsonValue()))
+        return self._replace("overwrite", table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows into an unpartitioned table, replacing those with the same non-null key."""
@@ -57,7 +57,7 @@ class StagedUpdate:
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the partitions that occur in ``rows``. Returns the staged rows."""
-        return materialize(rows, self._add_step("overwrite_partitions", table, staged_schema=rows.schema.jsonValue()))
+        return self._replace("overwrite_partitions", table, rows)
 
     def empty_partitions(self, table: Table, partitions: Iterable) -> None:
         """Leave partitions without rows, which overwriting with rows cannot express."""
@@ -69,6 +69,12 @@ class StagedUpdate:
         staged = self.overwrite_partitions(table, rows)
         self.empty_partitions(table, set(partitions) - set(table.partitions_of(staged)))
 
+    def _replace(self, action: str, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.has_data_files():
+            # With nothing to replace, the files can be moved into place instead of being written twice.
+            return self.append(table, rows).read_or_empty()
+        return materialize(rows, self._add_step(action, table, staged_schema=rows.schema.jsonValue()))
+
     def _add_step(self, action: str, table: Table, **details) -> Location:
         name = uuid.uuid4().hex
         target = {

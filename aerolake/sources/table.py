@@ -128,11 +128,9 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if FILE_NUMBER in rows.columns:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartition(tasks, *self.partition_by, FILE_NUMBER).select(*self.schema.names)
+            rows = rows.repartition(self._shuffle_partitions(), *self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
         else:
-            rows = self._spread(rows.select(*self.schema.names))
-        rows = rows.to(self.schema)
+            rows = self._spread(rows.select(*self.schema.names).to(self.schema))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *sort_order(self.sort_by))
         return rows.write.partitionBy(*self.partition_by)
@@ -143,9 +141,15 @@ class Table:
         Rebalancing would hand a small write to a single task, which then creates hundreds of folders
         one after another. So input known to be small is dealt out over all cores instead.
         """
-        if self.partition_by and _estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
+        if not self.partition_by:
+            return rows.hint("rebalance")
+        cores = self.spark.sparkContext.defaultParallelism
+        if _estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+            return rows.repartition(cores, *self.partition_by)
+        return rows.hint("rebalance", max(self._shuffle_partitions(), 4 * cores), *self.partition_by)
+
+    def _shuffle_partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
