@@ -4,9 +4,10 @@ A payload is ``{"time": epoch seconds, "states": [[17 values], ...]}``. The inne
 they are parsed into tokens (see ``json_values``) and converted field by field.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from aerolake.functions import json_values
 from aerolake.functions.clock import utc_date, utc_hour
@@ -55,10 +56,23 @@ def explode_states(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
     return numbered.withColumn("state_no", F.col("state_no") + 1)
 
 
-def decode_states(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Like ``explode_states``, with the 17 typed fields. Missing and unconvertible elements are null."""
-    fields = {field.name: _decode(F.get("state", place), field) for place, field in enumerate(STATE)}
-    return explode_states(snapshots, keep_empty).withColumns(fields).drop("state")
+def state_field(state: Column, name: str) -> Column:
+    """One typed field of a state's tokens. Null if the element is missing or does not convert."""
+    token = F.get(state, STATE.names.index(name))
+    if name == "callsign":
+        return F.when(json_values.is_string(token), strip_blanks(token))
+    return json_values.convert(token, STATE[name].dataType)
+
+
+def count_states(condition: Callable[[Column], Column] | None = None) -> Column:
+    """How many of a parsed snapshot's states meet a condition on their tokens. Null if it is malformed."""
+    return F.array_size(F.filter("states", condition) if condition else "states").cast("long")
+
+
+def decode_states(snapshots: DataFrame) -> DataFrame:
+    """Like ``explode_states``, with the 17 typed fields in place of the tokens."""
+    fields = {name: state_field(F.col("state"), name) for name in STATE.names}
+    return explode_states(snapshots).withColumns(fields).drop("state")
 
 
 def stamp_partitions(rows: DataFrame) -> DataFrame:
@@ -70,9 +84,3 @@ def stamp_partitions(rows: DataFrame) -> DataFrame:
 def to_bronze(snapshots: DataFrame) -> DataFrame:
     """The bronze rows of parsed snapshots. Repeats and states without a position are kept."""
     return decode_states(stamp_partitions(snapshots)).select(*BRONZE.names)
-
-
-def _decode(token: Column, field: StructField) -> Column:
-    if field.name == "callsign":
-        return F.when(json_values.is_string(token), strip_blanks(token))
-    return json_values.convert(token, field.dataType)

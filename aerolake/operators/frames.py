@@ -1,4 +1,4 @@
-"""Small helpers for assembling reports."""
+"""Small helpers for combining DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -19,6 +19,17 @@ def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
+def look_up(rows: DataFrame, aggregates: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join one aggregated row per key back onto many rows, of which one key may hold a large part.
+
+    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle, and an
+    aggregation on the join key does not. Joining on a hash of the key as well gives it that shuffle.
+    """
+    route = F.hash(*keys)
+    routed = rows.withColumn("_route", route).join(aggregates.withColumn("_route", route), [*keys, "_route"], how)
+    return routed.drop("_route")
+
+
 def numbered(rows: DataFrame, order: Sequence[str], limit: int | None = None) -> DataFrame:
     """Put ``row_no`` in front. One task numbers the rows, so without a limit they must be few by nature."""
     keys = sort_order(order)

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.operators.frames import look_up
 from aerolake.operators.kernels import smallest_connected
 from aerolake.sources.scratch import LoopState, materialize
 
@@ -36,15 +37,18 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the smallest neighbour of its target."""
-    parents = links.groupBy(F.col("node").alias("target")).agg(F.min("component").alias("parent"))
-    relinked = links.join(parents, F.expr("component = target"), "left")
-    return relinked.select("node", F.coalesce("parent", "component").alias("component"))
+    relinked = look_up(links, _parents(links).withColumnRenamed("node", "component"), "component", how="left")
+    return relinked.selectExpr("node", "coalesce(parent, component) AS component")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its smaller neighbours, to the smallest of them."""
-    parents = links.groupBy("node").agg(F.min("component").alias("parent"))
-    return links.join(parents, "node").selectExpr("IF(component = parent, node, component) AS node", "parent AS component")
+    relinked = look_up(links, _parents(links), "node")
+    return relinked.selectExpr("IF(component = parent, node, component) AS node", "parent AS component")
+
+
+def _parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("component").alias("parent"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.geo import GLOBE, grid_index
 from aerolake.functions.numeric import floor_div
+from aerolake.operators.frames import look_up
 from aerolake.operators.graph import connected_components, pagerank
 from aerolake.operators.tracks import fixes, steps
 from aerolake.sources.scratch import materialize
@@ -48,7 +49,7 @@ def ground_sites(silver: DataFrame, cells_per_degree: int = 64, min_rows: int =
     )
     sites = _label_dense_cells(visits, grid, min_rows)
     return (
-        visits.join(sites, "node")
+        look_up(visits, sites, "node")
         .groupBy(grid.y("component").alias("site_y"), grid.x("component").alias("site_x"))
         .agg(
             F.count_distinct("node").alias("cells"),
@@ -69,7 +70,7 @@ def airfield_movements(silver: DataFrame, cells_per_degree: int = 64, min_rows:
     grid = _Grid(cells_per_degree)
     cells = silver.where(F.col("on_ground") & GLOBE.holds()).groupBy(grid.cell().alias("node"))
     sites = _label_dense_cells(materialize(cells.agg(F.count("*").alias("rows"))), grid, min_rows)
-    return (
+    movements = (
         steps(fixes(silver).withColumn("node", grid.cell()), "node", "ingest_date", "on_ground")
         .where("on_ground != previous.on_ground")
         .groupBy(
@@ -78,7 +79,9 @@ def airfield_movements(silver: DataFrame, cells_per_degree: int = 64, min_rows:
             "icao24",
         )
         .agg(F.count_if(~F.col("on_ground")).alias("takeoffs"), F.count_if("on_ground").alias("landings"))
-        .join(sites, "node", "left")
+    )
+    return (
+        look_up(movements, sites, "node", how="left")
         .groupBy(grid.y("component").alias("site_y"), grid.x("component").alias("site_x"), "ingest_date")
         .agg(
             F.sum("takeoffs").alias("takeoffs"),
@@ -96,11 +99,11 @@ def callsign_groups(silver: DataFrame) -> DataFrame:
     """
     usage = materialize(silver.where("icao24 IS NOT NULL").select("icao24", "callsign").distinct())
     first_users = usage.groupBy("callsign").agg(F.min("icao24").alias("b"))
-    links = usage.join(first_users, "callsign").withColumnRenamed("icao24", "a")
+    links = look_up(usage, first_users, "callsign").withColumnRenamed("icao24", "a")
     labels = connected_components(links)
     sizes = labels.groupBy("component").agg((F.count("*") + 1).alias("members"))
     aircraft = _with_component(usage.select(F.col("icao24").alias("node")).distinct(), labels)
-    return aircraft.join(sizes, "component", "left").selectExpr(
+    return look_up(aircraft, sizes, "component", how="left").selectExpr(
         "node AS icao24", "component AS group_icao24", "coalesce(members, 1) AS group_size"
     )
 

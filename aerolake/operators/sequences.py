@@ -6,6 +6,7 @@ distinct in time for their key, so a slice of a day holds at most 86,400 of them
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,13 +21,28 @@ LANE = "_lane"
 Measure = tuple[Callable[[Column], Column], Column]
 
 
+@dataclass(frozen=True)
+class RunRule:
+    """A run goes on while a key's ``same`` columns keep their values and no gap in time exceeds ``max_gap``.
+
+    Rows are instants, or intervals from ``time`` to ``until`` that each stay within one slice.
+    """
+
+    keys: Sequence[str]
+    time: str
+    same: Sequence[str] = ()
+    max_gap: int | None = None
+    until: str | None = None
+    slice_length: int = DAY
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], max_gap: int
 ) -> DataFrame:
     """Add ``previous``: the time and ``columns`` of the key's preceding row, or null if over ``max_gap`` ago.
 
     Rows near the end of a slice are copied into the next one, just to be looked back on. The result
-    stays partitioned by key and slice, so a following ``run_pieces`` or ``runs`` reuses the shuffle.
+    stays partitioned by key and slice, so a following ``runs`` or ``cut_pieces`` reuses the shuffle.
     """
     length = max(DAY, 4 * max_gap)
     now = F.col(time)
@@ -41,93 +57,68 @@ def with_previous(
     )
 
 
-def run_pieces(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    aggregates: Sequence[Column],
-    *,
-    same: Sequence[str] = (),
-    max_gap: int | None = None,
-    until: str | None = None,
-    slice_length: int = DAY,
-) -> DataFrame:
-    """Find maximal runs of rows, and aggregate the piece of each run that lies in one slice.
-
-    A run goes on while the ``same`` columns keep their values and no gap exceeds ``max_gap``. Rows are
-    instants, or intervals from ``time`` to ``until`` that stay within a slice. A piece has
-    ``piece_start`` and ``piece_end``, the ``run_start`` of its whole run, and ``next_start``, where the
-    key's next piece begins. All pieces of a run share their value of ``LANE`` and their partition.
+def runs(rows: DataFrame, rule: RunRule, measures: Mapping[str, Measure]) -> DataFrame:
+    """One row per maximal run, with its measures.
 
-    Only the first and last piece of a slice can continue in another. So only those are brought together
-    per key, which makes at most two rows a day.
+    ``run_start`` and ``run_end`` bound the run, and ``next_start`` is where the key's next run begins.
     """
+    partial = [aggregate(value).alias(name) for name, (aggregate, value) in measures.items()]
+    return (
+        stitch_pieces(cut_pieces(rows, rule, partial), rule)
+        .groupBy(*rule.keys, LANE, "run_start", *rule.same)
+        .agg(
+            F.max("piece_end").alias("run_end"),
+            F.max_by("next_start", "piece_start").alias("next_start"),
+            *(aggregate(F.col(name)).alias(name) for name, (aggregate, _) in measures.items()),
+        )
+        .drop(LANE)
+    )
 
-    def continues(order: WindowSpec, start: str, end: str) -> Column:
-        reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-        close = reached.isNotNull() if max_gap is None else F.try_subtract(F.col(start), reached) <= max_gap
-        for name in same:
-            close &= F.lag(name).over(order).eqNullSafe(F.col(name))
-        return F.coalesce(close, F.lit(False))
-
-    def latest_opening(order: WindowSpec, start: str) -> Column:
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.max(F.when(~F.col("_continues"), F.col(start))).over(so_far)
 
+def cut_pieces(rows: DataFrame, rule: RunRule, aggregates: Sequence[Column]) -> DataFrame:
+    """Aggregate the piece of each run that lies in one slice, from ``piece_start`` to ``piece_end``."""
     if SLICE not in rows.columns:
-        rows = rows.withColumn(SLICE, floor_div(F.col(time), slice_length))
-    rows_in_slice = Window.partitionBy(*keys, SLICE).orderBy(time)
-    pieces = (
-        rows.withColumn("_continues", continues(rows_in_slice, time, until or time))
-        .withColumn("piece_start", latest_opening(rows_in_slice, time))
-        .groupBy(*keys, SLICE, "piece_start", *same)
-        .agg(F.max(until or time).alias("piece_end"), *aggregates)
+        rows = rows.withColumn(SLICE, floor_div(F.col(rule.time), rule.slice_length))
+    in_slice, end = Window.partitionBy(*rule.keys, SLICE).orderBy(rule.time), rule.until or rule.time
+    return (
+        rows.withColumn("_continues", _continues(rule, in_slice, rule.time, end))
+        .withColumn("piece_start", _latest_opening(in_slice, rule.time))
+        .groupBy(*rule.keys, SLICE, "piece_start", *rule.same)
+        .agg(F.max(end).alias("piece_end"), *aggregates)
     )
 
-    pieces_in_slice = Window.partitionBy(*keys, SLICE).orderBy("piece_start")
-    pieces_in_lane = Window.partitionBy(*keys, LANE).orderBy("piece_start")
+
+def stitch_pieces(pieces: DataFrame, rule: RunRule) -> DataFrame:
+    """Add to each piece the ``run_start`` of its whole run, and ``next_start``, where the key's next piece begins.
+
+    Only the first and last piece of a slice can continue in another. Those share the null ``LANE`` and
+    are brought together per key, at most two rows for each slice. The others stay in a lane per slice.
+    """
+    in_slice = Window.partitionBy(*rule.keys, SLICE).orderBy("piece_start")
+    in_lane = Window.partitionBy(*rule.keys, LANE).orderBy("piece_start")
+    first, following = F.col("_first"), F.lead("piece_start")
     return (
-        pieces.withColumns(
-            {
-                "_first": F.row_number().over(pieces_in_slice) == 1,
-                "next_start": F.lead("piece_start").over(pieces_in_slice),
-            }
-        )
-        .withColumn(LANE, F.when(~F.col("_first") & F.col("next_start").isNotNull(), F.col(SLICE)))
+        pieces.withColumns({"_first": F.row_number().over(in_slice) == 1, "next_start": following.over(in_slice)})
+        .withColumn(LANE, F.when(~first & F.col("next_start").isNotNull(), F.col(SLICE)))
         .withColumns(
             {
-                "_continues": F.col("_first") & continues(pieces_in_lane, "piece_start", "piece_end"),
-                "next_start": F.coalesce("next_start", F.lead("piece_start").over(pieces_in_lane)),
+                "_continues": first & _continues(rule, in_lane, "piece_start", "piece_end"),
+                "next_start": F.coalesce("next_start", following.over(in_lane)),
             }
         )
-        .withColumn("run_start", latest_opening(pieces_in_lane, "piece_start"))
+        .withColumn("run_start", _latest_opening(in_lane, "piece_start"))
         .drop(SLICE, "_first", "_continues")
     )
 
 
-def runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    measures: Mapping[str, Measure],
-    *,
-    same: Sequence[str] = (),
-    max_gap: int | None = None,
-    until: str | None = None,
-    slice_length: int = DAY,
-) -> DataFrame:
-    """One row per maximal run, as defined in ``run_pieces``, with its measures.
+def _continues(rule: RunRule, order: WindowSpec, start: str, end: str) -> Column:
+    reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    close = reached.isNotNull() if rule.max_gap is None else F.try_subtract(F.col(start), reached) <= rule.max_gap
+    for name in rule.same:
+        close &= F.lag(name).over(order).eqNullSafe(F.col(name))
+    return F.coalesce(close, F.lit(False))
 
-    ``run_start`` and ``run_end`` bound the run, and ``next_start`` is where the key's next run begins.
-    """
-    partial = [aggregate(value).alias(name) for name, (aggregate, value) in measures.items()]
-    pieces = run_pieces(rows, keys, time, partial, same=same, max_gap=max_gap, until=until, slice_length=slice_length)
-    return (
-        pieces.groupBy(*keys, LANE, "run_start", *same)
-        .agg(
-            F.max("piece_end").alias("run_end"),
-            F.max_by("next_start", "piece_start").alias("next_start"),
-            *(aggregate(F.col(name)).alias(name) for name, (aggregate, _) in measures.items()),
-        )
-        .drop(LANE)
-    )
+
+def _latest_opening(order: WindowSpec, start: str) -> Column:
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.max(F.when(~F.col("_continues"), F.col(start))).over(so_far)

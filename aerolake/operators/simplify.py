@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.numeric import clamp
-from aerolake.operators.frames import union_all
+from aerolake.operators.frames import look_up, union_all
 from aerolake.operators.kernels import douglas_peucker
 from aerolake.operators.tracks import leg_pieces
 from aerolake.sources.scratch import LoopState, materialize
@@ -24,7 +24,7 @@ _RESULT = "icao24 string, start_time bigint, time_position bigint, latitude doub
 
 def simplify_tracks(silver: DataFrame, tolerance: float = 0.02, max_task_fixes: int = 250_000) -> DataFrame:
     """The fixes that keep each leg's shape to within ``tolerance`` degrees. Ties go to the earliest fix."""
-    pieces = materialize(leg_pieces(silver, "latitude", "longitude").select(*_LEG, "fixes", "points"))
+    pieces = leg_pieces(silver, "latitude", "longitude").select(*_LEG, "fixes", "points")
     fits = F.col("fixes") <= max_task_fixes
     in_one_piece = F.col("fixes") == F.size("points")
     joined = F.sort_array(F.flatten(F.collect_list("points"))).alias("points")
@@ -62,7 +62,7 @@ def _split_long_legs(pieces: DataFrame, tolerance: float, max_fixes: int) -> Ite
     """
     points = pieces.select(*_LEG, F.explode("points").alias("point"))
     ends = points.groupBy(*_LEG).agg(F.min("point").alias("head"), F.max("point").alias("tail"))
-    remaining = points.join(ends, _LEG).where("point < tail").withColumn("ends_leg", F.lit(True))
+    remaining = look_up(points, ends, *_LEG).where("point < tail").withColumn("ends_leg", F.lit(True))
     span, state = ["icao24", "head_time"], LoopState()
     while not (remaining := state.advance(remaining)).isEmpty():
         keyed = remaining.withColumn("head_time", F.col("head.time_position"))

@@ -1,6 +1,6 @@
 """Checks on the feed itself, over parsed snapshots and their decoded states."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -9,37 +9,29 @@ from aerolake.functions.clock import epoch_to_iso
 from aerolake.functions.flight import speed_kmh
 from aerolake.functions.numeric import round_half_even
 from aerolake.functions.text import short_label
-from aerolake.operators.decode import decode_states, explode_states
+from aerolake.operators.decode import count_states, decode_states, explode_states, state_field
 from aerolake.schemas import STATE
 
 _JSON_TYPES = {T.StringType: "string", T.BooleanType: "boolean", T.ArrayType: "array"}
-_LOCATED = "latitude IS NOT NULL"
-_LOCATED_AND_FLYING = f"{_LOCATED} AND on_ground IS NOT TRUE"
 
 
 def airborne_positioned(states: DataFrame) -> DataFrame:
-    """States with a latitude that do not claim to be on the ground. A null flag counts as airborne."""
-    return states.where(_LOCATED_AND_FLYING)
+    """Decoded states with a latitude that do not claim to be on the ground. A null flag counts as airborne."""
+    return states.where(_is_airborne(F.col("latitude"), F.col("on_ground")))
 
 
 def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot: its source time and its states, in all, positioned and airborne.
+    """One row per snapshot, without a shuffle: its source time and its states, in all, positioned and airborne.
 
     A snapshot without states reports zeros, and a malformed one nulls.
     """
-    counts = (
-        decode_states(snapshots, keep_empty=True)
-        .groupBy("snapshot_id", "well_formed", "api_time")
-        .agg(
-            F.count("state_no").alias("states"),
-            F.count_if(F.expr(_LOCATED)).alias("with_position"),
-            F.count_if(F.expr(_LOCATED_AND_FLYING)).alias("airborne"),
-        )
-        .withColumn("api_time_iso", epoch_to_iso(F.col("api_time")))
-    )
-    figures = ("api_time_iso", "states", "with_position", "airborne")
-    return counts.select(
-        "snapshot_id", "well_formed", *(F.when(counts.well_formed, counts[name]).alias(name) for name in figures)
+    return snapshots.select(
+        "snapshot_id",
+        "well_formed",
+        F.when(F.col("well_formed"), epoch_to_iso(F.col("api_time"))).alias("api_time_iso"),
+        count_states().alias("states"),
+        count_states(lambda state: state_field(state, "latitude").isNotNull()).alias("with_position"),
+        count_states(_has_airborne_tokens).alias("airborne"),
     )
 
 
@@ -47,7 +39,7 @@ def top_countries(states: DataFrame, k: int = 5) -> DataFrame:
     """Each snapshot's ``k`` commonest countries among states with a latitude. The first seen wins a tie."""
     ranking = Window.partitionBy("snapshot_id").orderBy(F.desc("states"), "first_seen")
     return (
-        states.where(_LOCATED)
+        states.where("latitude IS NOT NULL")
         .groupBy("snapshot_id", "origin_country")
         .agg(F.count("*").alias("states"), F.min("state_no").alias("first_seen"))
         .select("snapshot_id", F.row_number().over(ranking).alias("place"), "origin_country", "states")
@@ -55,22 +47,20 @@ def top_countries(states: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def first_airborne(states: DataFrame, k: int = 5) -> DataFrame:
-    """Each snapshot's first ``k`` airborne states, with short labels and measures rounded half to even."""
-    payload_order = Window.partitionBy("snapshot_id").orderBy("state_no")
-    return (
-        airborne_positioned(states)
-        .withColumn("place", F.row_number().over(payload_order))
-        .where(F.col("place") <= k)
-        .select(
-            "snapshot_id",
-            "place",
-            "icao24",
-            short_label(F.col("callsign"), 8, if_null="").alias("callsign"),
-            short_label(F.col("origin_country"), 13, if_null="None").alias("origin_country"),
-            round_half_even(F.col("baro_altitude")).alias("alt_m"),
-            speed_kmh(F.col("velocity"), round_half_even).alias("vel_kmh"),
-        )
+def first_airborne(snapshots: DataFrame, k: int = 5) -> DataFrame:
+    """Each snapshot's first ``k`` airborne states, with short labels and measures rounded half to even.
+
+    They are picked within the payload, so no other state is decoded in full and nothing is shuffled.
+    """
+    chosen = snapshots.withColumn("states", F.slice(F.filter("states", _has_airborne_tokens), 1, k))
+    return decode_states(chosen).select(
+        "snapshot_id",
+        F.col("state_no").alias("place"),
+        "icao24",
+        short_label(F.col("callsign"), 8, if_null="").alias("callsign"),
+        short_label(F.col("origin_country"), 13, if_null="None").alias("origin_country"),
+        round_half_even(F.col("baro_altitude")).alias("alt_m"),
+        speed_kmh(F.col("velocity"), round_half_even).alias("vel_kmh"),
     )
 
 
@@ -141,3 +131,11 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
         )
         .withColumn("passed", F.expr("missing = 0 AND mistyped = 0"))
     )
+
+
+def _is_airborne(latitude: Column, on_ground: Column) -> Column:
+    return latitude.isNotNull() & ~F.coalesce(on_ground, F.lit(False))
+
+
+def _has_airborne_tokens(state: Column) -> Column:
+    return _is_airborne(state_field(state, "latitude"), state_field(state, "on_ground"))

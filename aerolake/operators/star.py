@@ -1,6 +1,6 @@
 """Reading the star schema the way a dashboard does. ``gold`` maps each table's name to its rows.
 
-Dimensions are broadcast: one has a row per calendar date, the other a row per region label.
+Stored dimensions have a row per date or region label, so Spark broadcasts them on their measured size.
 """
 
 from collections.abc import Collection, Mapping
@@ -86,7 +86,7 @@ def join_dimensions(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact row with the attributes of its date and region."""
     wide = stack_facts(gold)
     for name, key in DIMENSION_KEYS.items():
-        wide = wide.join(F.broadcast(gold[name]), key)
+        wide = wide.join(gold[name], key)
     return wide.select("fact", *FACT_COLUMNS, *DATE_COLUMNS)
 
 
@@ -101,7 +101,7 @@ def slice_facts(
     facts = {name: gold[name] for name in FACTS}
     for dimension, condition in conditions.items():
         if condition is not None:
-            chosen, key = F.broadcast(gold[dimension].where(condition)), DIMENSION_KEYS[dimension]
+            chosen, key = gold[dimension].where(condition), DIMENSION_KEYS[dimension]
             facts = {name: rows.join(chosen, key, "left_semi").select(rows.columns) for name, rows in facts.items()}
     return facts
 

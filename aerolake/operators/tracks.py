@@ -13,7 +13,8 @@ from aerolake.functions.clock import DAY, HOUR, MICROS, PLAUSIBLE_UNTIL, epoch_d
 from aerolake.functions.flight import is_emergency
 from aerolake.functions.geo import EARTH_RADIUS_KM, GLOBE, great_circle_km
 from aerolake.functions.numeric import floor_div
-from aerolake.operators.sequences import LANE, SLICE, run_pieces, runs, with_previous
+from aerolake.operators.sequences import LANE, SLICE, RunRule, cut_pieces, runs, stitch_pieces, with_previous
+from aerolake.sources.scratch import materialize
 
 # Seconds of silence after which two fixes are no longer taken as one movement.
 MAX_GAP_S = 1_800
@@ -58,7 +59,7 @@ def flight_legs(silver: DataFrame, max_gap: int = MAX_GAP_S) -> DataFrame:
         "max_altitude_m": (F.max, F.col("altitude_m")),
         "distance_km": (F.sum, F.col("step_km")),
     }
-    legs = runs(_flown(silver, max_gap), ["icao24"], "time_position", measures, same=["on_ground"], max_gap=max_gap)
+    legs = runs(_flown(silver, max_gap), _leg_rule(max_gap), measures)
     return legs.where("NOT on_ground").selectExpr(
         "icao24",
         "run_start AS start_time",
@@ -81,25 +82,38 @@ def leg_pieces(silver: DataFrame, *columns: str, max_gap: int = MAX_GAP_S) -> Da
     silver's, these can be ``previous``, ``step_km`` and ``odometer_km``; adding the piece's
     ``offset_km`` to the last gives the distance flown since the start of the leg. ``start_time``,
     ``fixes`` and ``distance_km`` describe the whole leg.
+
+    The arrays are stored where they are made. Only their outlines travel to be joined up across
+    midnight, so the fixes of a leg that never ends do not meet in one task.
     """
-    so_far = (Window.unboundedPreceding, Window.currentRow)
+    so_far, rule = (Window.unboundedPreceding, Window.currentRow), _leg_rule(max_gap)
     in_slice = Window.partitionBy("icao24", SLICE).orderBy("time_position").rowsBetween(*so_far)
     flown = _flown(silver, max_gap).withColumn("odometer_km", F.sum("step_km").over(in_slice))
+    point = F.when(~F.col("on_ground"), F.struct("time_position", *columns))
     aggregates = [
-        F.sort_array(F.collect_list(F.struct("time_position", *columns))).alias("points"),
-        F.sum("step_km").alias("piece_km"),
-        F.max("odometer_km").alias("final_odometer_km"),
+        F.count("*").alias("fixes"),
+        F.sum("step_km").alias("distance_km"),
+        (F.sum("step_km") - F.max("odometer_km")).alias("offset_km"),
+        F.sort_array(F.collect_list(point)).alias("points"),
     ]
-    pieces = run_pieces(flown, ["icao24"], "time_position", aggregates, same=["on_ground"], max_gap=max_gap)
+    pieces = materialize(cut_pieces(flown, rule, aggregates))
+
     leg = Window.partitionBy("icao24", LANE, "run_start")
-    flown_km = F.sum("piece_km").over(leg.orderBy("piece_start").rowsBetween(*so_far))
-    return pieces.where("NOT on_ground").select(
-        "icao24",
+    earlier_km = F.sum("distance_km").over(leg.orderBy("piece_start").rowsBetween(*so_far)) - F.col("distance_km")
+    whole_leg = F.struct(
         F.col("run_start").alias("start_time"),
-        F.sum(F.size("points")).over(leg).alias("fixes"),
-        F.sum("piece_km").over(leg).alias("distance_km"),
-        (flown_km - F.col("final_odometer_km")).alias("offset_km"),
-        "points",
+        F.sum("fixes").over(leg).alias("fixes"),
+        F.sum("distance_km").over(leg).alias("distance_km"),
+        (F.col("offset_km") + earlier_km).alias("offset_km"),
+    )
+    outlines = stitch_pieces(pieces.drop("points"), rule).where(F.col(LANE).isNull() & ~F.col("on_ground"))
+    overnight = outlines.withColumn("leg", whole_leg).where("leg.fixes > fixes").select("icao24", "piece_start", "leg")
+    by_itself = F.struct(F.col("piece_start").alias("start_time"), "fixes", "distance_km", "offset_km")
+    return (
+        pieces.where("NOT on_ground")
+        .join(materialize(overnight), ["icao24", "piece_start"], "left")
+        .withColumn("leg", F.coalesce("leg", by_itself))
+        .select("icao24", "leg.*", "points")
     )
 
 
@@ -126,8 +140,8 @@ def daily_utilization(legs: DataFrame) -> DataFrame:
 def callsign_history(silver: DataFrame) -> DataFrame:
     """The callsigns of each aircraft as validity intervals that neither overlap nor leave holes."""
     named = silver.where("icao24 IS NOT NULL AND time_position IS NOT NULL AND callsign IS NOT NULL")
-    periods = runs(named, ["icao24"], "time_position", {"observations": (F.sum, F.lit(1))}, same=["callsign"])
-    return periods.selectExpr(
+    same_callsign = RunRule(["icao24"], "time_position", same=["callsign"])
+    return runs(named, same_callsign, {"observations": (F.sum, F.lit(1))}).selectExpr(
         "icao24",
         "callsign",
         "run_start AS valid_from",
@@ -200,15 +214,8 @@ def emergency_episodes(bronze: DataFrame, max_gap: int = 2 * HOUR) -> DataFrame:
         .select("icao24", "squawk", F.unix_micros("ingestion_ts").alias("instant"))
         .distinct()
     )
-    episodes = runs(
-        alarms,
-        ["icao24", "squawk"],
-        "instant",
-        {"collections": (F.sum, F.lit(1))},
-        max_gap=max_gap * MICROS,
-        slice_length=DAY * MICROS,
-    )
-    return episodes.select(
+    episode = RunRule(["icao24", "squawk"], "instant", max_gap=max_gap * MICROS, slice_length=DAY * MICROS)
+    return runs(alarms, episode, {"collections": (F.sum, F.lit(1))}).select(
         "icao24",
         "squawk",
         F.timestamp_micros("run_start").alias("first_seen"),
@@ -218,6 +225,10 @@ def emergency_episodes(bronze: DataFrame, max_gap: int = 2 * HOUR) -> DataFrame:
     )
 
 
+def _leg_rule(max_gap: int) -> RunRule:
+    return RunRule(["icao24"], "time_position", same=["on_ground"], max_gap=max_gap)
+
+
 def _flown(silver: DataFrame, max_gap: int) -> DataFrame:
     """Fixes with ``step_km``, the distance from the previous fix of the same leg, or 0."""
     within_leg = ~F.col("on_ground") & ~F.col("previous.on_ground")

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators.decode import parse_snapshots, to_bronze
+from aerolake.concurrency import map_concurrently
+from aerolake.operators.decode import count_states, parse_snapshots, state_field, to_bronze
 from aerolake.schemas import BOOLEAN, LANDED_SNAPSHOT, LONG, TIMESTAMP, schema_of
 from aerolake.sources.files import Location
 from aerolake.sources.lake import bronze_table
@@ -16,7 +17,7 @@ from aerolake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-LEDGER = schema_of(snapshot_id=LONG, ingestion_ts=TIMESTAMP, well_formed=BOOLEAN, states=LONG)
+LEDGER = schema_of(snapshot_id=LONG, ingestion_ts=TIMESTAMP, well_formed=BOOLEAN, states=LONG, airborne=LONG)
 
 
 @dataclass(frozen=True)
@@ -77,12 +78,15 @@ def not_yet_stored(landed: DataFrame, stored: Table) -> DataFrame:
 
 
 def _stage(update: StagedUpdate, snapshots: DataFrame, bronze: Table, quarantine: Table) -> CollectionReport:
-    entries = snapshots.withColumn("states", F.coalesce(F.array_size("states"), F.lit(0)))
-    count, malformed, rows = entries.agg(F.count("*"), F.count_if(~F.col("well_formed")), F.sum("states")).first()
-    if not count:
-        return CollectionReport()
-    update.append(ledger_table(bronze), entries)
-    if malformed:
-        update.append(quarantine, snapshots.where("NOT well_formed"))
-    airborne = update.append(bronze, to_bronze(snapshots)).read().where("NOT on_ground").count() if rows else 0
-    return CollectionReport(count, malformed, rows, airborne)
+    airborne = count_states(lambda state: ~state_field(state, "on_ground"))
+    entries = snapshots.withColumns({"states": count_states(), "airborne": airborne})
+    totals = entries.selectExpr("count(*)", "count_if(NOT well_formed)", "sum(states)", "sum(airborne)").first()
+    report = CollectionReport(*(total or 0 for total in totals))
+    additions = [
+        (report.snapshots, ledger_table(bronze), entries),
+        (report.malformed, quarantine, snapshots.where("NOT well_formed")),
+        (report.rows, bronze, to_bronze(snapshots)),
+    ]
+    needed = [(table, rows) for count, table, rows in additions if count]
+    map_concurrently(bronze.spark, lambda addition: update.append(*addition), needed)
+    return report

@@ -13,6 +13,9 @@ from aerolake.sources.table import FILE_NUMBER, Table, no_rows
 
 log = logging.getLogger(__name__)
 
+# Publishing about a month of hours at a time bounds the staging space, and the work that a stop can undo.
+_PARTITIONS_PER_UPDATE = 750
+
 
 class CompactionError(RuntimeError):
     """The rewritten rows do not match the stored ones. Nothing was replaced."""
@@ -37,7 +40,9 @@ def compact(table: Table, target_bytes: int = 256 * 2**20) -> DataFrame:
     before = inventory = materialize(file_inventory(table))
     wanted = F.ceil(F.col("bytes") / target_bytes)
     while partitions := table.partitions_of(inventory.where(F.col("files") > wanted)):
-        _rewrite(table, partitions, inventory.select(*table.partition_by, wanted.alias("wanted")))
+        plan = inventory.select(*table.partition_by, wanted.alias("wanted"))
+        for start in range(0, len(partitions), _PARTITIONS_PER_UPDATE):
+            _rewrite(table, partitions[start : start + _PARTITIONS_PER_UPDATE], plan)
         log.info("Compacted %d partitions of %s", len(partitions), table.location)
         inventory = materialize(file_inventory(table))
     return before.selectExpr(*table.partition_by, "files AS files_before").join(

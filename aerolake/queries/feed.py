@@ -169,7 +169,7 @@ TOP_COUNTRIES_SNAPSHOT_SQL = f"""
 
 def snapshot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's first five airborne aircraft."""
-    return snapshots.first_airborne(_states(spark, data_dir))
+    return snapshots.first_airborne(parse_snapshots(Extracts(spark, data_dir).landed()))
 
 
 SNAPSHOT_SAMPLE_SQL = f"""

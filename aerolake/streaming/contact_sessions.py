@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake.functions.clock import DAY, period_number
 from aerolake.functions.geo import has_position
 from aerolake.functions.numeric import floor_div
-from aerolake.operators.sequences import runs
+from aerolake.operators.frames import stack
+from aerolake.operators.sequences import RunRule, runs
 from aerolake.schemas import BOOLEAN, LONG, STRING, schema_of
 from aerolake.sources.lake import Lake
 from aerolake.sources.staging import staged_update
@@ -47,18 +48,15 @@ def fold(events: DataFrame, lake: Lake) -> None:
             .agg(F.count("*").alias("events"), F.count_if("located").alias("with_position"))
             .withColumn("end_time", F.col("start_time"))
         )
-        reach = arrivals.rows.groupBy("icao24").agg(
-            (F.min("last_contact").cast("decimal(20,0)") - MAX_SILENCE_S).alias("earliest"),
-            (F.max("last_contact").cast("decimal(20,0)") + MAX_SILENCE_S).alias("latest"),
-        )
-        stored = sessions.read_or_empty().where(F.col("period") >= arrivals.partitions[0] - 1)
-        near = (stored.icao24 == reach.icao24) & F.expr("end_time >= earliest AND start_time <= latest")
-        reopened = update.keep(stored.join(reach, near, "left_semi"))
+        candidates = sessions.read_or_empty().where(F.col("period") >= arrivals.partitions[0] - 1)
+        reopened = _within_reach(candidates, arrivals.rows)
         merged = merge_intervals(reopened.drop("period").unionByName(instants))
-        merged = update.keep(merged.withColumn("period", period_number(F.col("end_time"), PERIOD_S)))
-        changed = sessions.partitions_of(merged.unionByName(reopened))
-        standing = stored.where(F.col("period").isin(changed)).join(reach, near, "left_anti")
-        update.replace_partitions(sessions, changed, standing.unionByName(merged))
+        merged = merged.withColumn("period", period_number(F.col("end_time"), PERIOD_S))
+        revision = update.keep(stack({"old": reopened, "new": merged}, "version"))
+        changed = sessions.partitions_of(revision)
+        standing = sessions.read_partitions(changed).join(revision, ["icao24", "start_time"], "left_anti")
+        revised = revision.where("version = 'new'").drop("version")
+        update.replace_partitions(sessions, changed, standing.unionByName(revised))
 
 
 def merge_intervals(intervals: DataFrame) -> DataFrame:
@@ -75,5 +73,24 @@ def merge_intervals(intervals: DataFrame) -> DataFrame:
         *(F.when(day == first_day, F.col(name)).otherwise(0).alias(name) for name in _COUNTS),
     )
     totals = {name: (F.sum, F.col(name)) for name in _COUNTS}
-    merged = runs(parts, ["icao24"], "since", totals, max_gap=MAX_SILENCE_S, until="until")
+    merged = runs(parts, RunRule(["icao24"], "since", until="until", max_gap=MAX_SILENCE_S), totals)
     return merged.selectExpr("icao24", "run_start AS start_time", "run_end AS end_time", *_COUNTS)
+
+
+def _within_reach(sessions: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The sessions that new contacts may extend or bridge.
+
+    Contacts are summed up per aircraft and day, so a stale one does not reopen everything since.
+    """
+    first, last = F.col("first_contact"), F.col("last_contact")
+    reach = contacts.groupBy("icao24", floor_div(F.col("last_contact"), DAY).alias("day")).agg(
+        F.min("last_contact").alias("first_contact"), F.max("last_contact").alias("last_contact")
+    )
+    days_around = F.sequence(floor_div(F.col("start_time"), DAY) - 1, floor_div(F.col("end_time"), DAY) + 1)
+    return (
+        sessions.withColumn("day", F.explode(days_around))
+        .join(reach, ["icao24", "day"])
+        .where((first - F.col("end_time") <= MAX_SILENCE_S) & (F.col("start_time") - last <= MAX_SILENCE_S))
+        .select(*sessions.columns)
+        .distinct()
+    )

@@ -1,11 +1,10 @@
 """Hourly counts of malformed, empty and repeated snapshots in the landing folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolake.functions.geo import has_position
-from aerolake.operators.decode import decode_states, parse_snapshots, stamp_partitions
+from aerolake.operators.decode import count_states, parse_snapshots, stamp_partitions, state_field
 from aerolake.schemas import BOOLEAN, DATE, LONG, STRING, schema_of
 from aerolake.sources.lake import DAILY, Lake
 from aerolake.sources.staging import staged_update
@@ -24,8 +23,9 @@ HEALTH = schema_of(
     no_position=LONG,
     healthy=BOOLEAN,
 )
-_SNAPSHOT = {"snapshot_id": LONG, "ingest_date": DATE, "hour": STRING, "digest": STRING, "well_formed": BOOLEAN}
-_JOURNAL = schema_of(**_SNAPSHOT, states=LONG, located=LONG)
+_JOURNAL = schema_of(
+    snapshot_id=LONG, ingest_date=DATE, hour=STRING, digest=STRING, well_formed=BOOLEAN, states=LONG, located=LONG
+)
 
 
 def table(lake: Lake) -> Table:
@@ -50,12 +50,13 @@ def fold(landed: DataFrame, lake: Lake) -> None:
 
 def assess_snapshots(landed: DataFrame) -> DataFrame:
     """Per snapshot, its states and a SHA-256 digest that stands in for the payload when finding repeats."""
-    snapshots = parse_snapshots(stamp_partitions(landed).withColumn("digest", F.sha2("payload", 256)))
-    return (
-        decode_states(snapshots, keep_empty=True)
-        .groupBy(*_SNAPSHOT)
-        .agg(F.count("state_no").alias("states"), F.count_if(has_position()).alias("located"))
-    )
+
+    def is_located(state: Column) -> Column:
+        return state_field(state, "latitude").isNotNull() & state_field(state, "longitude").isNotNull()
+
+    figures = {"digest": F.sha2("payload", 256), "states": count_states(), "located": count_states(is_located)}
+    assessed = stamp_partitions(parse_snapshots(landed)).withColumns(figures)
+    return assessed.select(*_JOURNAL.names).fillna(0, ["states", "located"])
 
 
 def hourly_health(assessed: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def record(update: StagedUpdate, journal: Table, batch: DataFrame, key: str) ->
     partitions = journal.partitions_of(batch)
     if not partitions:
         return Arrivals(batch, partitions)
-    fresh = batch.distinct().join(journal.read_partitions(partitions).select(key), key, "left_anti")
+    fresh = batch.dropDuplicates([key]).join(journal.read_partitions(partitions).select(key), key, "left_anti")
     return Arrivals(update.append(journal, fresh).read_or_empty(), partitions)
 
 

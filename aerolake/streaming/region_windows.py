@@ -13,7 +13,7 @@ from aerolake.schemas import DATE, LONG, STATE_EVENT, STRING, schema_of, types_o
 from aerolake.sources.lake import DAILY, Lake
 from aerolake.sources.staging import staged_update
 from aerolake.sources.table import Table
-from aerolake.streaming.journal import PERIOD_S, create_missing, record
+from aerolake.streaming.journal import create_missing, record
 from aerolake.streaming.runner import each_batch
 
 WINDOW_S = HOUR
@@ -25,7 +25,7 @@ _JOURNAL = schema_of(event_id=LONG, icao24=STRING, regiao_aprox=STRING, time_pos
 
 
 def table(lake: Lake) -> Table:
-    """One row per window and region, including windows that are still open."""
+    """One row per window and region, including those still open, under the hour in which it starts."""
     return lake.table("live/region_windows", WINDOWS, ["period"])
 
 
@@ -47,7 +47,7 @@ def fold(events: DataFrame, lake: Lake) -> None:
     is_late = time < F.unix_seconds("ingestion_ts") - LATE_AFTER_S
     late = usable.where(is_late).withColumn("ingest_date", utc_date(F.col("ingestion_ts")))
     timely = usable.where(~is_late).withColumns(
-        {"regiao_aprox": MACRO_REGIONS.label(), "period": period_number(time, PERIOD_S)}
+        {"regiao_aprox": MACRO_REGIONS.label(), "period": period_number(time, WINDOW_S)}
     )
     with staged_update(windows) as update:
         arrivals, _ = run_concurrently(
@@ -59,7 +59,7 @@ def fold(events: DataFrame, lake: Lake) -> None:
             # A period's last windows reach into the next period.
             changed = {period - back for period in arrivals.partitions for back in (0, 1)}
             counted = journal.read_partitions(changed | {period + 1 for period in changed}).unionByName(arrivals.rows)
-            counts = count_windows(counted).withColumn("period", period_number(F.col("window_start"), PERIOD_S))
+            counts = count_windows(counted).withColumn("period", period_number(F.col("window_start"), WINDOW_S))
             update.overwrite_partitions(windows, counts.where(F.col("period").isin(changed)))
 
 

@@ -116,7 +116,7 @@ def test_a_tie_between_countries_goes_to_the_first_counted(spark):
 
 def test_the_snapshot_sample_rounds_half_to_even(spark):
     odd = state(callsign=None, origin_country=None, on_ground=None, longitude=None, baro_altitude=10.5, velocity=0.125)
-    sample = snapshots.first_airborne(decode_states(parse(spark, [[state(on_ground=True), odd]])))
+    sample = snapshots.first_airborne(parse(spark, [[state(on_ground=True), odd]]))
     assert sample.collect() == [(0, 1, "e40001", "", "None", 10.0, 0.4)]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import star, tracks
 from aerolake.operators.decode import parse_snapshots, to_bronze
+from aerolake.operators.frames import look_up
 from aerolake.queries import areas, bronze, estimates, feed, quality, traffic
 from aerolake.queries import tracks as track_queries
 from aerolake.queries.extracts import Extracts
@@ -92,3 +93,19 @@ def test_one_address_with_all_rows_is_spread_over_many_tasks(spark):
     linked = [row[1] for row in per_task.agg(F.count("previous.latitude")).collect()]
     assert sum(linked) == 2_000_000 - 1
     assert max(linked) < sum(linked) / 3
+
+
+def test_joining_aggregates_back_onto_a_hot_key_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    rows = session.range(200_000, numPartitions=8).selectExpr("IF(id % 20 = 0, id, 1) AS key", "hash(id) AS value")
+    joined = look_up(rows, rows.groupBy("key").count(), "key").agg(F.max("value"), F.max("count"))
+    assert joined.collect()[0][1] == 190_000
+    assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("query", [feed.probe_snapshots, feed.snapshot_sample], ids=lambda query: query.__name__)
+def test_figures_per_snapshot_need_no_shuffle(spark, extracts, query):
+    assert "Exchange" not in plan_of(query(spark, extracts.data_dir))
