@@ -12,6 +12,7 @@ from aerolake.operators import star
 from aerolake.plans import aircraft, archive, compaction, end_to_end, incremental, inspection, legacy, validation
 from aerolake.plans.analyses import ANALYSES, Inputs
 from aerolake.plans.collect import collect_snapshots
+from aerolake.plans.export import export_gold
 from aerolake.plans.refresh import STAGES, refresh
 from aerolake.session import create_session
 from aerolake.sources.lake import Lake
@@ -152,6 +153,12 @@ def _quarantine(lake: Lake, args: Arguments) -> None:
     _show(args, rejected.groupBy("reasons").count())
 
 
+@_command("export")
+def _export(lake: Lake, args: Arguments) -> None:
+    """copy gold to flat, sorted files for a desktop dashboard"""
+    print(*export_gold(lake), sep="\n")
+
+
 @_command(
     "slice",
     ("--dates", {"help": "SQL condition on the date dimension, such as 'dia_semana_num IN (0, 6)'"}),
@@ -195,7 +202,7 @@ def _stream_layers(lake: Lake, args: Arguments) -> None:
 )
 def _stream_events(lake: Lake, args: Arguments) -> None:
     """run a streaming job on state events"""
-    job, arriving = EVENT_STREAMS[args.job], stream_events(lake.spark, args.inbox, files_per_batch=args.files_per_batch)
+    job, arriving = EVENT_STREAMS[args.job], stream_events(lake.spark, args.inbox, args.files_per_batch)
     options = {"shapes": Inputs(lake, args.shapes).shapes} if job is emergency_alerts else {}
     job.start(arriving, lake, args.every, **options).awaitTermination()
 

@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sort_order(keys: Iterable[str]) -> list[Column]:
-    """Sort columns for names, descending where a name starts with ``-``. Nulls come last."""
-    return [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in keys]
+def sort_order(keys: Iterable[str], only_where: Column | None = None) -> list[Column]:
+    """Sort columns for names, descending where a name starts with ``-``. Nulls come last.
+
+    Rows that do not meet ``only_where`` all tie.
+    """
+    order = []
+    for key in keys:
+        value = F.col(key.removeprefix("-"))
+        if only_where is not None:
+            value = F.when(only_where, value)
+        order.append(value.desc_nulls_last() if key.startswith("-") else value.asc_nulls_last())
+    return order

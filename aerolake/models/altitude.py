@@ -67,7 +67,9 @@ def median_errors(predictions: DataFrame) -> DataFrame:
 
 def _features() -> list[Column]:
     """The inputs, flags for those that are null, and height times place."""
-    values = {name: F.coalesce(clamp(F.col(name), low, high), F.lit(0.0)) for name, (low, high, _) in INPUT_RANGES.items()}
+    values = {
+        name: F.coalesce(clamp(F.col(name), low, high), F.lit(0.0)) for name, (low, high, _) in INPUT_RANGES.items()
+    }
     absent = {name: F.col(name).isNull().cast("double") for name in INPUT_RANGES if name != "geo_altitude"}
     place = [terms[name] for terms in (values, absent) for name in ("latitude", "longitude")]
     return [*values.values(), *absent.values(), *(values["geo_altitude"] * term for term in place)]

@@ -24,15 +24,13 @@ class PhaseModel:
 
     def cluster(self) -> Column:
         """The number of the centre nearest to the row's measures."""
-        distances = [
-            " + ".join(
-                f"pow(({name} - {value!r}D) / {deviation!r}D, 2)"
-                for name, value, deviation in zip(MEASURES, centre, self.deviations)
-            )
-            for centre in self.centres
-        ]
-        choices = ", ".join(f"struct({distance} AS distance, {number} AS number)" for number, distance in enumerate(distances))
-        return F.expr(f"array_min(array({choices})).number")
+
+        def distance(centre: list[float]) -> Column:
+            terms = zip(MEASURES, centre, self.deviations)
+            return sum(F.pow((F.col(name) - value) / deviation, 2) for name, value, deviation in terms)
+
+        distances = F.array(*map(distance, self.centres))
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def measured_in_flight(silver: DataFrame) -> DataFrame:

@@ -12,4 +12,5 @@ def split_on_latest_date(rows: DataFrame, label: str, dated_by: DataFrame) -> tu
     latest = F.lit(dated_by.agg(F.max("ingest_date")).first()[0])
     date, unlabelled = F.col("ingest_date"), F.col(label).isNull()
     split = F.when(unlabelled, "missing").otherwise("test")
-    return rows.where(~unlabelled & (date < latest)), rows.where(unlabelled | (date == latest)).withColumn("split", split)
+    wanted = rows.where(unlabelled | (date == latest)).withColumn("split", split)
+    return rows.where(~unlabelled & (date < latest)), wanted

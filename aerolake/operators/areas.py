@@ -31,8 +31,9 @@ class AreaIndex:
 
     def __init__(self, shapes: DataFrame, max_broadcast_bytes: int = 128 * 2**20):
         cells = materialize(_index_cells(shapes))
-        zone_bytes = f"{_ZONE_BYTES}L + {_EDGE_BYTES}L * size(edges) + octet_length(area.area_name || area.macro_region)"
-        size = cells.select(F.inline("zones")).agg(F.sum(F.expr(zone_bytes))).first()[0] or 0
+        names = F.octet_length(F.concat("area.area_name", "area.macro_region"))
+        zone_bytes = F.size("edges").cast("long") * _EDGE_BYTES + names + _ZONE_BYTES
+        size = cells.select(F.inline("zones")).agg(F.sum(zone_bytes)).first()[0] or 0
         self._cells = cells.hint("broadcast" if size <= max_broadcast_bytes else "merge")
 
     def locate(

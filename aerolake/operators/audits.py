@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolake.functions.clock import HOUR
+from aerolake.functions.clock import DAY, HOUR, MICROS
 from aerolake.functions.flight import looks_grounded
 from aerolake.functions.geo import GLOBE, MACRO_REGIONS, RegionMap, grid_index, has_position
 from aerolake.functions.numeric import floor_div
 from aerolake.operators.frames import share_of, union_all
 from aerolake.operators.quantiles import exact_percentiles
+from aerolake.operators.sequences import RunRule, runs
 from aerolake.operators.silver import KEY, join_on_key, keep_latest, normalize, positioned
 from aerolake.schemas import COUNTRIES, DENSITY, TRAFFIC
 
@@ -78,19 +79,24 @@ def gold_restatements(bronze: DataFrame, regions: RegionMap = MACRO_REGIONS) ->
 
 
 def collection_gaps(bronze: DataFrame) -> DataFrame:
-    """Outages: maximal runs of UTC hours without a bronze row. The window sees one row per collected hour."""
-    hours = bronze.groupBy(floor_div(F.unix_seconds("ingestion_ts"), HOUR).alias("hour_number")).agg(
-        F.min("ingestion_ts").alias("first_after"), F.max("ingestion_ts").alias("latest")
+    """Outages: what lies between two runs of consecutive UTC hours that each have a bronze row."""
+    hour, instant = HOUR * MICROS, F.unix_micros("ingestion_ts")
+    hours = bronze.groupBy(((floor_div(instant, hour) + 1) * hour).alias("hour_end")).agg(
+        F.min(instant).alias("first_instant"), F.max("ingestion_ts").alias("last_ts")
+    )
+    in_next_hour = RunRule([], "first_instant", until="hour_end", max_gap=hour - 1, slice_length=30 * DAY * MICROS)
+    resumed = floor_div(F.col("next_start"), hour) * hour
+    return (
+        runs(hours, in_next_hour, {"last_before": (F.max, F.col("last_ts"))})
+        .where("next_start IS NOT NULL")
+        .select(
+            F.timestamp_micros("run_end").alias("gap_start"),
+            F.timestamp_micros(resumed).alias("gap_end"),
+            floor_div(resumed - F.col("run_end"), hour).alias("missing_hours"),
+            "last_before",
+            F.timestamp_micros("next_start").alias("first_after"),
+        )
     )
-    in_order, resumed = Window.orderBy("hour_number"), F.col("hour_number")
-    stopped = F.lag(resumed).over(in_order) + 1
-    return hours.select(
-        F.timestamp_seconds(stopped * HOUR).alias("gap_start"),
-        F.timestamp_seconds(resumed * HOUR).alias("gap_end"),
-        (resumed - stopped).alias("missing_hours"),
-        F.lag("latest").over(in_order).alias("last_before"),
-        "first_after",
-    ).where("missing_hours > 0")
 
 
 def position_staleness(bronze: DataFrame, stale_after_s: int = 300) -> DataFrame:

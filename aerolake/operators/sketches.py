@@ -84,9 +84,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, min_
     Neither pass holds or shuffles a column's distinct values.
     """
     texts = rows.select(*columns)
-    # One summary per core rather than per file split keeps their final merge small.
-    per_core = texts.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    candidates = dict(zip(columns, per_core.freqItems(list(columns), 0.8 * min_share).first()))
+    # One summary per shuffle partition rather than per file split keeps their final merge small.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = dict(zip(columns, texts.coalesce(tasks).freqItems(list(columns), 0.8 * min_share).first()))
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -49,21 +49,15 @@ def in_report_order(gold: Mapping[str, DataFrame]) -> DataFrame:
     Every order starts with the date. So rows are numbered date by date in parallel, and then shifted
     by the number of rows on earlier dates.
     """
-    ranked = {}
-    for name, rows in gold.items():
-        date = ["ingest_date"] if "ingest_date" in rows.columns else []
-        within_date = Window.partitionBy(*date).orderBy(*sort_order(REPORT_ORDER[name]))
-        ranked[name] = rows.withColumn("place", F.row_number().over(within_date))
-    up_to_date = Window.partitionBy("gold_table").orderBy("ingest_date")
-    offsets = (
-        _stack(gold, "gold_table")
-        .groupBy("gold_table", "ingest_date")
-        .count()
-        .withColumn("earlier", F.sum("count").over(up_to_date) - F.col("count"))
-    )
+    tables, day = stack_tables(gold), ["gold_table", "ingest_date"]
+    own_order = [
+        key for name in gold for key in sort_order(REPORT_ORDER[name], only_where=F.col("gold_table") == name)
+    ]
+    rows_so_far = F.sum("count").over(Window.partitionBy("gold_table").orderBy("ingest_date"))
+    offsets = tables.groupBy(*day).count().withColumn("earlier", rows_so_far - F.col("count"))
     return (
-        _stack(ranked, "gold_table")
-        .join(offsets, ["gold_table", "ingest_date"], "left")
+        tables.withColumn("place", F.row_number().over(Window.partitionBy(*day).orderBy(*own_order)))
+        .join(offsets, day, "left")
         .withColumn("row_no", F.expr("coalesce(earlier, 0) + place"))
         .select("gold_table", "row_no", *FACT_COLUMNS, *DATE_COLUMNS)
     )

@@ -11,6 +11,7 @@ from aerolake.functions.geo import GLOBE, grid_index
 from aerolake.functions.numeric import floor_div
 from aerolake.functions.text import operator_code
 from aerolake.operators.frames import share_of
+from aerolake.sources.scratch import materialize
 
 
 def traffic_cube(silver: DataFrame) -> DataFrame:
@@ -62,60 +63,58 @@ def rolling_active_aircraft(silver: DataFrame, days: int = 7) -> DataFrame:
     """
     date = F.col("ingest_date")
     history = Window.partitionBy("regiao_aprox", "icao24").orderBy(date)
-    changes = (
+    known = F.col("icao24").isNotNull()
+    changes = materialize(
         silver.select("regiao_aprox", "icao24", date)
         .distinct()
         .select(
             "regiao_aprox",
             date,
-            F.col("icao24").isNotNull().cast("int").alias("known"),
-            (F.col("icao24").isNotNull() & F.lag(date).over(history).isNull()).cast("int").alias("new"),
+            known.cast("int").alias("known"),
+            (known & F.lag(date).over(history).isNull()).cast("int").alias("new"),
             F.least(F.lead(date).over(history), F.date_add(date, days)).alias("expiry"),
         )
         .selectExpr(
             "regiao_aprox",
-            "stack(2, ingest_date, true, known, new, known, expiry, false, 0, 0, -known)"
-            " AS (ingest_date, observed, seen, new, change)",
+            "stack(2, ingest_date, known, new, known, expiry, NULL, 0, -known) AS (ingest_date, seen, new, change)",
         )
         .groupBy("regiao_aprox", date)
-        .agg(F.max("observed").alias("observed"), *(F.sum(name).alias(name) for name in ("seen", "new", "change")))
+        .agg(*(F.sum(name).alias(name) for name in ("seen", "new", "change")))
     )
-
-    # From here on there is one row per region and date. Each also stands in for the empty dates after
-    # it, and a region's first row for those before it as well.
-    calendar = Window.partitionBy("regiao_aprox").orderBy(date)
-    observed_date = F.when(F.col("observed"), date)
-    first_date, last_date = (bound(observed_date).over(Window.partitionBy()) for bound in (F.min, F.max))
-    spans = changes.withColumns(
-        {
-            "since": F.when(F.lag(date).over(calendar).isNull(), first_date).otherwise(date),
-            "until": F.least(F.date_sub(F.lead(date).over(calendar), 1), last_date),
-        }
+    calendar = (
+        changes.where("seen IS NOT NULL")
+        .agg(F.collect_set("regiao_aprox").alias("regions"), F.sequence(F.min(date), F.max(date)).alias("dates"))
+        .select(F.explode("regions").alias("regiao_aprox"), "dates")
+        .select("regiao_aprox", F.explode("dates").alias("ingest_date"))
     )
-    daily = spans.where("since <= until").withColumn("day", F.explode(F.sequence("since", "until")))
-    seen, new, change = (F.when(F.col("day") == date, F.col(name)).otherwise(0) for name in ("seen", "new", "change"))
-    so_far = Window.partitionBy("regiao_aprox").orderBy("day")
-    return daily.select(
-        "regiao_aprox",
-        F.col("day").alias("ingest_date"),
-        seen.alias("active_1d"),
-        F.sum(change).over(so_far).alias(f"active_{days}d"),
-        F.sum(new).over(so_far).alias("seen_so_far"),
-        new.alias("new_aircraft"),
+    so_far = Window.partitionBy("regiao_aprox").orderBy(date)
+    return (
+        calendar.join(changes, ["regiao_aprox", "ingest_date"], "left")
+        .fillna(0)
+        .select(
+            "regiao_aprox",
+            date,
+            F.col("seen").alias("active_1d"),
+            F.sum("change").over(so_far).alias(f"active_{days}d"),
+            F.sum("new").over(so_far).alias("seen_so_far"),
+            F.col("new").alias("new_aircraft"),
+        )
     )
 
 
 def country_share_trend(silver: DataFrame) -> DataFrame:
     """Countries ranked by aircraft on each date, with their place on the previous date that has data."""
     by_aircraft = Window.partitionBy("ingest_date").orderBy(F.desc("aircraft"))
-    ranked = (
+    ranked = materialize(
         silver.groupBy("ingest_date", "origin_country")
         .agg(_aircraft(), _observations())
         .withColumns({"share": share_of("observations", "ingest_date"), "place": F.rank().over(by_aircraft)})
     )
-    # Taking the dates from the leaders, not from silver, lets Spark reuse the shuffles behind ``ranked``.
-    dates = ranked.where("place = 1 AND share > 0").select("ingest_date").distinct()
-    calendar = dates.withColumn("previous_date", F.lag("ingest_date").over(Window.orderBy("ingest_date")))
+    calendar = (
+        ranked.agg(F.sort_array(F.collect_set("ingest_date")).alias("dates"))
+        .select("dates", F.posexplode("dates").alias("number", "ingest_date"))
+        .select("ingest_date", F.get("dates", F.col("number") - 1).alias("previous_date"))
+    )
     history = Window.partitionBy("origin_country").orderBy("ingest_date")
     was_there = F.lag("ingest_date").over(history) == F.col("previous_date")
     return ranked.join(calendar, "ingest_date", "left").select(

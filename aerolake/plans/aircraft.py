@@ -1,12 +1,15 @@
 """Maintaining the aircraft dimension and the sketches that count aircraft over any period."""
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from aerolake.operators.aircraft import combine_summaries, daily_summaries
 from aerolake.operators.sketches import aircraft_sketches
 from aerolake.schemas import BINARY, DATE, LONG, STRING, TIMESTAMP, schema_of
 from aerolake.sources.lake import DAILY, Lake
-from aerolake.sources.staging import staged_update
+from aerolake.sources.staging import complete_pending, staged_update
 from aerolake.sources.table import Table
 
 AIRCRAFT = schema_of(
@@ -47,8 +50,13 @@ def load_aircraft(lake: Lake, load: DataFrame) -> None:
         update.upsert(dimension, combine_summaries(history), ["icao24"])
 
 
-def store_sketches(lake: Lake, silver: DataFrame) -> DataFrame:
-    """Replace the sketches of the dates in ``silver``, and return those of all dates."""
+def store_sketches(lake: Lake, silver: DataFrame, dates: Collection[dt.date] | None = None) -> DataFrame:
+    """Replace the sketches of all dates, or only of some, such as those that a merge changed. Returns them all."""
     table = sketch_table(lake)
-    table.overwrite_partitions(aircraft_sketches(silver))
+    if dates is None:
+        complete_pending(table)
+        table.overwrite(aircraft_sketches(silver))
+    else:
+        with staged_update(table) as update:
+            update.replace_partitions(table, dates, aircraft_sketches(silver.where(silver.ingest_date.isin(*dates))))
     return table.read()

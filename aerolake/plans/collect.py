@@ -71,8 +71,11 @@ def not_yet_stored(landed: DataFrame, stored: Table) -> DataFrame:
     Ids are looked at first. Their range narrows the lookup, and payloads are only shuffled if an id repeats.
     """
     number = F.col("snapshot_id")
-    first, last, repeats = landed.agg(F.min(number), F.max(number), F.count("*") - F.count_distinct(number)).first()
-    if repeats:
+    ids = landed.agg(F.min(number), F.max(number), F.count("*"), F.count(number), F.count_distinct(number))
+    first, last, snapshots, identified, distinct = ids.first()
+    if identified < snapshots:
+        raise ValueError(f"{snapshots - identified} landed records have no snapshot_id; is the layout right?")
+    if distinct < snapshots:
         landed = landed.dropDuplicates(["snapshot_id"])
     return landed.join(stored.read_or_empty().where(number.between(first, last)), "snapshot_id", "left_anti")
 

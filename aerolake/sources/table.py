@@ -73,9 +73,13 @@ class Table:
         return self._read_folders([self.location] if self.exists() else [])
 
     def read_partitions(self, partitions: Iterable) -> DataFrame:
-        """The rows of some partitions, without listing the files of the others."""
-        folders = map(self.partition_folder, set(partitions))
-        return self._read_folders([folder for folder in folders if folder.exists()])
+        """The rows of some partitions. Only the top-level folders that hold them are listed."""
+        wanted = set(map(_values_of, partitions))
+        folders = map(self.partition_folder, {values[0] for values in wanted})
+        rows = self._read_folders([folder for folder in folders if folder.exists()])
+        if len(self.partition_by) == 1:
+            return rows
+        return rows.where(F.concat_ws("/", *self.partition_by).isin(["/".join(map(str, values)) for values in wanted]))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` belong to, in order."""
@@ -87,8 +91,8 @@ class Table:
         return {tuple(values) if len(values) > 1 else values[0]: count for *values, count in counts}
 
     def partition_folder(self, partition) -> Location:
-        values = partition if isinstance(partition, tuple | list) else (partition,)
-        return self.location / "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
+        levels = zip(self.partition_by, _values_of(partition))
+        return self.location / "/".join(f"{name}={value}" for name, value in levels)
 
     def append(self, rows: DataFrame) -> None:
         """Add files. A job that must not add them twice after a stop uses ``staged_update`` instead."""
@@ -152,5 +156,9 @@ class Table:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _values_of(partition) -> tuple:
+    return tuple(partition) if isinstance(partition, tuple | list) else (partition,)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,6 +1,7 @@
 """Opening streams and running a function on each of their batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +11,12 @@ from aerolake.sources.landing import file_stream
 from aerolake.sources.table import Table
 
 
-def stream_events(spark: SparkSession, path: str, layout: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Decoded state events as they arrive in a folder of ``parquet`` or ``json`` files.
+def stream_events(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Decoded state events as they arrive in a folder of Parquet files.
 
     The jobs take any streaming DataFrame with these columns, so a message queue can stand in for this.
     """
-    return file_stream(spark, files_per_batch).schema(STATE_EVENT).format(layout).load(path)
+    return file_stream(spark, files_per_batch).schema(STATE_EVENT).parquet(path)
 
 
 def stream_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -38,3 +39,18 @@ def each_batch(
         fold(batch)
 
     return writer.foreachBatch(run).start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stateful query that first starts in this block ``count`` state stores for the rest of its life.
+
+    It would otherwise take the number of shuffle partitions, which is sized for the largest batch job.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -158,14 +158,22 @@ def write_extracts(folder: Path, states: list[dict]) -> str:
     legacy = []
     for number, row in enumerate(states[:60]):
         stamp = row["ingestion_ts"] - dt.timedelta(days=number % 2 * 30)
-        drifted = {"time_position": [5.0, 5.5, math.nan, 1e30][number % 4], "velocity": [1.5, math.inf, math.nan][number % 3]}
-        legacy.append(row | drifted | {"ingestion_ts": stamp.isoformat(), "ingest_date": str(stamp.date()), "hour": stamp.hour})
+        drifted = {
+            "time_position": [5.0, 5.5, math.nan, 1e30, None][number % 5],
+            "velocity": [1.5, math.inf, math.nan][number % 3],
+            "ingestion_ts": stamp.isoformat(),
+            "ingest_date": str(stamp.date()),
+            "hour": stamp.hour,
+        }
+        legacy.append(row | drifted)
     # Besides good payloads, deliberately broken and empty ones, made up for the test.
-    payloads = [states[start : start + 12] for start in (0, 0, 12, 24)] + ['{"time": 0}', '{"states": [[', "", '{"states": [[]]}']
+    payloads = [states[start : start + 12] for start in (0, 0, 12, 24)]
+    payloads += ['{"time": 0}', '{"states": [[', "", '{"states": [[]]}']
     snapshots = [snapshot(number, payload, MIDNIGHT + number // 2 * DAY) for number, payload in enumerate(payloads)]
     write_table(folder / "bronze_states.parquet", states, schemas.BRONZE)
     write_table(folder / "state_events.parquet", states, schemas.STATE_EVENT)
-    write_table(folder / "legacy_states.parquet", legacy, schemas.schema_of(**schemas.types_of(schemas.BRONZE) | legacy_types))
+    legacy_schema = schemas.schema_of(**schemas.types_of(schemas.BRONZE) | legacy_types)
+    write_table(folder / "legacy_states.parquet", legacy, legacy_schema)
     write_table(folder / "landed_snapshots.parquet", snapshots if states else [], schemas.LANDED_SNAPSHOT)
     write_table(folder / "area_shapes.parquet", AWKWARD_AREAS, schemas.AREA_SHAPE)
     return str(folder)

@@ -37,7 +37,7 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "air traffic"))
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ import pytest
 
 from aerolake import Lake
 from aerolake.cli import main
+from aerolake.concurrency import map_concurrently
 from aerolake.plans.analyses import ANALYSES
 from aerolake.queries.extracts import Extracts
 from aerolake.schemas import STATE_EVENT, TRAFFIC
@@ -41,6 +42,7 @@ def test_a_day_in_the_life_of_a_lake(lake, extracts, capsys):
         ("quarantine", "reasons"),
         ("inspect", "bronze", "total"),
         ("inspect", "gold", "top_countries"),
+        ("export", "exports/dim_data"),
         ("slice", "--dates", "dia_semana_num = 1", "--regions", "Sudeste", "2024-03-04"),
     ]:
         assert run(lake, *arguments) == 0
@@ -59,14 +61,16 @@ def test_streams_drain_and_stop(lake, extracts, tmp_path):
     assert run(lake, "stream-layers") == 0
     assert not lake.gold[TRAFFIC].read().isEmpty()
     write_table(tmp_path / "inbox" / "events.parquet", [state(event_id=1, squawk="7700")], STATE_EVENT)
-    assert run(lake, "stream-events", "emergency_alerts", str(tmp_path / "inbox"), "--shapes", extracts.path("area_shapes")) == 0
+    shapes = extracts.path("area_shapes")
+    assert run(lake, "stream-events", "emergency_alerts", str(tmp_path / "inbox"), "--shapes", shapes) == 0
     assert emergency_alerts.table(lake).read().count() == 1
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_every_analysis_runs_on_stored_layers(stocked, extracts, name):
-    assert run(stocked, "analyze", name, "--shapes", extracts.path("area_shapes"), "--events", extracts.path("state_events")) == 0
-    assert (stocked.root / "analyses" / name / "_SUCCESS").exists()
+def test_every_analysis_runs_on_stored_layers(spark, stocked, extracts):
+    extra_tables = ["--shapes", extracts.path("area_shapes"), "--events", extracts.path("state_events")]
+    statuses = map_concurrently(spark, lambda name: run(stocked, "analyze", name, *extra_tables), ANALYSES)
+    assert statuses == [0] * len(ANALYSES)
+    assert {marker.parent.name for marker in stocked.root.glob("analyses/*/_SUCCESS")} == set(ANALYSES)
 
 
 def test_an_analysis_without_its_extra_table_fails_cleanly(stocked):

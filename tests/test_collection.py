@@ -66,6 +66,13 @@ def test_raw_files_take_their_id_from_the_name_and_their_time_from_the_file(spar
     assert sorted(row[0] == 41 for row in landed) == [False, True]
 
 
+def test_raw_files_read_in_the_wrong_layout_are_refused(lake, tmp_path):
+    (tmp_path / "1.json").write_text(snapshot(1, STATES)["payload"])
+    with pytest.raises(ValueError, match="layout"):
+        collect(lake, str(tmp_path / "1.json"))
+    assert collect(lake, str(tmp_path / "1.json"), layout="raw").rows == 3
+
+
 def test_the_archive_keeps_every_byte_and_can_be_collected(spark, lake, tmp_path):
     path, landed = str(tmp_path / "archive"), landed_frame(spark, [snapshot(1, STATES), BROKEN, snapshot(3, "")])
     archive.archive_snapshots(landed.where("snapshot_id = 1"), path)

@@ -45,7 +45,13 @@ MALFORMED = [
 
 ELEMENTS = {
     "icao24": {'"e4 "': "e4 ", '""': "", "null": None, "[1]": None, r'"a\" \\\" \\"': 'a" \\" \\'},
-    "callsign": {'"\\t AB 1\\u00a0\\n"': "AB 1", '"  "': "", '"123"': "123", '"true"': "true", "123": None, "true": None},
+    "callsign": {
+        '"\\t AB 1\\u00a0\\n"': "AB 1",
+        '"  "': "",
+        '"123"': "123",
+        '"true"': "true",
+        **dict.fromkeys(["123", "true"]),
+    },
     "time_position": {
         "5.0": 5,
         "1.709511081e9": 1_709_511_081,
@@ -100,7 +106,10 @@ def test_schema_drift_is_counted_per_field(spark):
     rows = {row.field_name: row for row in drift.collect()}
     assert {(row.checked, row.malformed_payloads) for row in rows.values()} == {(3, 1)}
     faults = {name: (row.missing, row.nulls, row.mistyped) for name, row in rows.items()}
-    assert [faults[name] for name in STATE.names[:7]] == [(1, 1, 0), (1, 1, 1), (1, 2, 0), (1, 1, 0), (1, 1, 1), (1, 1, 1), (2, 1, 0)]
+    assert faults["icao24"] == faults["time_position"] == (1, 1, 0)
+    assert faults["callsign"] == faults["last_contact"] == faults["longitude"] == (1, 1, 1)
+    assert faults["origin_country"] == (1, 2, 0)
+    assert faults["latitude"] == (2, 1, 0)
     assert faults["extra"] == (0, 0, 1)
 
 
@@ -109,7 +118,8 @@ def test_schema_drift_without_states_passes_every_field(spark):
 
 
 def test_a_tie_between_countries_goes_to_the_first_counted(spark):
-    states = [state(origin_country="A", latitude=None), *(state(origin_country=name) for name in ("Z", "A", None, None))]
+    states = [state(origin_country="A", latitude=None)]
+    states += [state(origin_country=name) for name in ("Z", "A", None, None)]
     top = snapshots.top_countries(decode_states(parse(spark, [states])), k=2)
     assert sorted(top.select("place", "origin_country", "states").collect()) == [(1, None, 2), (2, "Z", 1)]
 
@@ -121,7 +131,8 @@ def test_the_snapshot_sample_rounds_half_to_even(spark):
 
 
 def test_json_events_equal_a_decoding_by_the_standard_library(spark, data_dir):
-    kinds = {"string": str, "bigint": int | float, "int": int | float, "double": int | float, "boolean": bool, "array<int>": list}
+    kinds = {"string": str, "boolean": bool, "array<int>": list}
+    kinds |= dict.fromkeys(["bigint", "int", "double"], int | float)
     expected = {}
     for landed in pq.read_table(f"{data_dir}/landed_snapshots.parquet").to_pylist():
         try:
@@ -133,7 +144,8 @@ def test_json_events_equal_a_decoding_by_the_standard_library(spark, data_dir):
                 field.name: value if isinstance(value, kinds[field.dataType.simpleString()]) else None
                 for field, value in zip(STATE, values + [None] * len(STATE))
             }
-            expected[landed["snapshot_id"], number] = event | {"callsign": event["callsign"] and event["callsign"].strip()}
+            event["callsign"] = event["callsign"] and event["callsign"].strip()
+            expected[landed["snapshot_id"], number] = event
 
     rows = records(feed.state_to_json(spark, data_dir))
     events = {(row["snapshot_id"], row["state_no"]): json.loads(row["event"]) for row in rows}

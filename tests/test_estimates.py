@@ -79,7 +79,8 @@ def test_frequent_values_are_exactly_those_above_the_share(spark, extracts):
     bronze, expected = run_sql("FROM bronze_states", extracts), []
     for name in sketches.TEXT_COLUMNS:
         values = bronze[name].drop_null().to_pylist()
-        expected += [(name, value, count, len(values)) for value, count in Counter(values).items() if count * 200 >= len(values)]
+        frequent = {value: count for value, count in Counter(values).items() if count * 200 >= len(values)}
+        expected += [(name, value, count, len(values)) for value, count in frequent.items()]
     assert_same_rows(estimates.approx_frequent_values(spark, extracts), expected)
 
 

@@ -80,16 +80,21 @@ def test_exact_mean_is_the_decimal_mean_under_any_partitioning(spark, partitions
     rows = [{"key": key, "value": float(value)} for key, values in groups.items() for value in values]
     means = frame(spark, rows, schema_of(key=LONG, value=DOUBLE)).repartition(partitions).groupBy("key")
     assert dict(means.agg(numeric.exact_mean(F.col("value"), 1, 1)).collect()) == {
-        key: float((sum(values) / len(values)).quantize(Decimal("0.1"), ROUND_HALF_UP)) for key, values in groups.items()
+        key: float((sum(values) / len(values)).quantize(Decimal("0.1"), ROUND_HALF_UP))
+        for key, values in groups.items()
     }
 
 
-@pytest.mark.parametrize("values, mean", [([None], None), ([1e200, 3e200, None], pytest.approx(2e200)), ([-1.0, -2.0], -2)])
+@pytest.mark.parametrize(
+    "values, mean", [([None], None), ([1e200, 3e200, None], pytest.approx(2e200)), ([-1.0, -2.0], -2)]
+)
 def test_exact_mean_of_nulls_and_absurd_values(spark, values, mean):
     assert apply(spark, lambda value: numeric.exact_mean(value, 3, 0), DOUBLE, values) == [mean]
 
 
-@pytest.mark.parametrize("ends", [(0, 0, 0, 0), (-23.5, -46.5, -3.1, -60), (10, 179.9, 10, -179.9), (-12, 30, 12, -150)])
+@pytest.mark.parametrize(
+    "ends", [(0, 0, 0, 0), (-23.5, -46.5, -3.1, -60), (10, 179.9, 10, -179.9), (-12, 30, 12, -150)]
+)
 def test_great_circle_distance(spark, ends):
     a, b = (dict(zip(("latitude", "longitude"), point)) for point in (ends[:2], ends[2:]))
     distance = spark.range(1).select(geo.great_circle_km(*map(F.lit, ends))).first()[0]

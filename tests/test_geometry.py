@@ -46,7 +46,8 @@ def test_points_on_edges_in_holes_on_islands_and_in_overlaps(spark, max_broadcas
         ]
         expected.append((float(x), float(y), min(holders, default=None)))
     shapes = frame(spark, [area(number, *polygons) for number, polygons in POLYGONS.items()], AREA_SHAPE)
-    points = frame(spark, [{"longitude": x, "latitude": y} for x, y, _ in expected], schema_of(longitude=DOUBLE, latitude=DOUBLE))
+    rows = [{"longitude": x, "latitude": y} for x, y, _ in expected]
+    points = frame(spark, rows, schema_of(longitude=DOUBLE, latitude=DOUBLE))
     located = AreaIndex(shapes, max_broadcast_bytes).locate(points).select("longitude", "latitude", "area_id")
     assert_same_rows(located, expected)
     assert join in located._jdf.queryExecution().executedPlan().toString()

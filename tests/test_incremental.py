@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from aerolake import Lake
 from aerolake.operators import gold
 from aerolake.operators.silver import label_changes
-from aerolake.plans.aircraft import dimension_table, load_aircraft
+from aerolake.operators.sketches import estimate_aircraft
+from aerolake.plans.aircraft import dimension_table, load_aircraft, store_sketches
 from aerolake.plans.incremental import CHANGE_LOG, backfill, merge_batch
 from aerolake.plans.refresh import rebuild_gold, refresh
 from aerolake.schemas import COUNTRIES, DATES, DENSITY, REGIONS, TRAFFIC
@@ -37,7 +38,8 @@ def files_of(lake: Lake, day: int) -> dict:
 
 
 def test_merging_batches_in_any_order_equals_a_rebuild(spark, lake):
-    states = awkward_states(300) + [state(time=week * 7 * DAY, ingested=MIDNIGHT + turn) for week in range(40) for turn in range(3)]
+    states = awkward_states(300)
+    states += [state(time=week * 7 * DAY, ingested=MIDNIGHT + turn) for week in range(40) for turn in range(3)]
     for batch in (states[2::3], states[0::3], states[1::3]):
         merge_batch(lake, frame(spark, batch))
     assert_layers_follow_from(lake, states)
@@ -97,8 +99,17 @@ def test_a_backfill_repairs_its_range_with_all_history_in_view(spark, lake):
         backfill(lake, date(3), date(1))
 
 
+def test_sketches_can_follow_the_dates_that_a_merge_changed(spark, lake):
+    for batch in ([on_day(0, "a"), on_day(1, "b")], [on_day(2, "a"), on_day(2, "b", time=1)]):
+        changed = merge_batch(lake, frame(spark, batch), update_gold=False)
+        sketches = store_sketches(lake, lake.silver.read(), changed)
+    estimates = estimate_aircraft(sketches).where("regiao_aprox IS NULL AND grain != 'week'").drop("regiao_aprox")
+    assert rows_of(estimates) == [("all", None, 3, 2), ("day", date(1), 1, 1), ("day", date(2), 2, 2)]
+
+
 def test_aircraft_loads_can_come_in_any_order_twice_or_grown(spark, lake):
-    states = [on_day(0, "a", origin_country="Norrvik"), on_day(0, "b"), on_day(1, "a", callsign="", origin_country=None)]
+    nameless = on_day(1, "a", callsign="", origin_country=None)
+    states = [on_day(0, "a", origin_country="Norrvik"), on_day(0, "b"), nameless]
     bronze = frame(spark, [*states, on_day(1, "a", callsign="NEW1", origin_country="")])
     load_aircraft(lake, frame(spark, states[2:]))
     for day in (0, 1, 1):

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,14 +12,15 @@ from aerolake.functions.geo import Box, RegionMap
 from aerolake.operators import audits, bronze, star
 from aerolake.operators.silver import to_silver
 from aerolake.plans import inspection
+from aerolake.plans.export import export_gold
 from aerolake.plans.refresh import refresh
 from aerolake.queries import bronze as bronze_queries
 from aerolake.schemas import COUNTRIES, DATES, DENSITY, GOLD, REGIONS, TRAFFIC
 from tests.builders import MIDNIGHT, awkward_states, data_files, date, frame, silver_frame, state
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 
 BEFORE, AFTER, LATER = MIDNIGHT - 3_595, MIDNIGHT + 5, MIDNIGHT + 1_805
-FIELDS = ("ingested", "icao24", "callsign", "origin_country", "time", "longitude", "latitude", "baro_altitude", "on_ground", "velocity")
+FIELDS = "ingested icao24 callsign origin_country time longitude latitude baro_altitude on_ground velocity".split()
 STATES = [
     state(**dict(zip(FIELDS, values)))
     for values in [
@@ -68,7 +70,8 @@ def test_traffic_fact(built):
 def test_dimensions_and_country_totals(built):
     assert rows_of(built.gold[DATES].read()) == [(date(-1), date(-1), 6), (date(0), date(0), 0)]
     assert built.gold[REGIONS].read().count() == 6
-    assert rows_of(star.top_countries(built.gold[COUNTRIES].read())) == [(1, "Valdoria", 7, 6), (2, "Norrvik", 2, 2), (3, None, 1, 1)]
+    totals = star.top_countries(built.gold[COUNTRIES].read())
+    assert rows_of(totals) == [(1, "Valdoria", 7, 6), (2, "Norrvik", 2, 2), (3, None, 1, 1)]
 
 
 def test_each_gold_table_stores_only_its_own_columns(spark, built):
@@ -77,7 +80,8 @@ def test_each_gold_table_stores_only_its_own_columns(spark, built):
 
 
 def test_a_tie_goes_to_the_smallest_row_with_nulls_last_and_text_by_code_point(spark):
-    rivals = [state(callsign=name, velocity=speed) for name, speed in [("", 1), ("\U0001f6e9", 2), ("Ａ", None), ("Ａ", 4)]]
+    variants = [("", 1), ("\U0001f6e9", 2), ("Ａ", None), ("Ａ", 4)]
+    rivals = [state(callsign=name, velocity=speed) for name, speed in variants]
     assert silver_frame(spark, rivals).select("callsign", "velocidade_kmh").collect() == [("Ａ", 14.4)]
 
 
@@ -96,7 +100,8 @@ def test_leaving_out_the_measures_changes_no_other_column(spark):
 def test_boxes_and_fallback_are_parameters(spark):
     regions = RegionMap({"inner": Box(0, 1, 0, 1), "outer": Box(0, 2, 0, 2)}, fallback="sea")
     states = frame(spark, [state(time=step, latitude=float(step), longitude=1.0) for step in (1, 2, 3)])
-    assert [row[-2:] for row in rows_of(bronze.classify_positions(states, regions))] == [("inner", 2), ("outer", 1), ("sea", 0)]
+    labels = [row[-2:] for row in rows_of(bronze.classify_positions(states, regions))]
+    assert labels == [("inner", 2), ("outer", 1), ("sea", 0)]
     assert bronze.inside_box(states, regions.boxes["outer"]).count() == 2
 
 
@@ -146,6 +151,13 @@ def test_a_broken_dimension_is_noticed(built, name, damage):
         star.verify_relationships(gold | {name: damage(gold[name])})
 
 
+def test_the_export_has_all_columns_in_its_files_and_is_in_report_order(built):
+    export_gold(built)
+    density = pq.read_table(str(built.root / "exports" / DENSITY))
+    assert_same_table(density, built.gold[DENSITY].read())
+    assert density["observacoes"].to_pylist() == [1] * 6 + [3, 1]
+
+
 def test_reconciliation_notices_a_fact_that_lost_rows(built):
     gold = built.read_gold()
     gold[DENSITY] = gold[DENSITY].where("regiao_aprox != 'Sul'")

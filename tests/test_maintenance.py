@@ -35,7 +35,8 @@ def write_drifted(root: Path, name: str, row: dict, **columns: pa.Array) -> None
 
 def test_compaction_merges_only_fragmented_hours_and_changes_no_row(fragmented):
     rows, whole = rows_of(fragmented.read()), data_files(fragmented.partition_folder(date(1)))
-    assert rows_of(compaction.compact_bronze(fragmented)) == [(date(0), "00", 200, 4, 4, 1), (date(1), "00", 1, 1, 1, 1)]
+    report = compaction.compact_bronze(fragmented)
+    assert rows_of(report) == [(date(0), "00", 200, 4, 4, 1), (date(1), "00", 1, 1, 1, 1)]
     assert rows_of(fragmented.read()) == rows
     assert data_files(fragmented.partition_folder(date(1))) == whole
 
@@ -62,7 +63,11 @@ def test_compaction_recovers_an_hour_that_a_stop_left_without_files(fragmented,
 
 def test_compaction_replaces_nothing_if_the_counts_differ(fragmented, monkeypatch):
     stage, files = StagedUpdate.overwrite_partitions, data_files(fragmented.location)
-    monkeypatch.setattr(StagedUpdate, "overwrite_partitions", lambda self, table, rows: stage(self, table, rows.limit(9)))
+
+    def lose_rows(update, table, rows):
+        return stage(update, table, rows.limit(9))
+
+    monkeypatch.setattr(StagedUpdate, "overwrite_partitions", lose_rows)
     with pytest.raises(compaction.CompactionError):
         compaction.compact(fragmented)
     assert data_files(fragmented.location) == files
@@ -70,7 +75,8 @@ def test_compaction_replaces_nothing_if_the_counts_differ(fragmented, monkeypatc
 
 def test_files_that_disagree_on_types_are_imported_once(spark, lake, tmp_path):
     old, held = tmp_path / "old", state("held", ingested=MIDNIGHT + 1.5)
-    rows = [state("int", ingested=MIDNIGHT + 1.500001), state("double", ingested=MIDNIGHT + 3 * 3_600, velocity=None, squawk=None), held]
+    sparse = state("double", ingested=MIDNIGHT + 3 * 3_600, velocity=None, squawk=None)
+    rows = [state("int", ingested=MIDNIGHT + 1.500001), sparse, held]
     drift = {"time_position": [float(MIDNIGHT)], "velocity": [math.nan], "squawk": pa.nulls(1, pa.int32())}
     for row, columns in zip(rows, ({}, drift, {})):
         write_drifted(old, row["icao24"], row, ingestion_ts=[row["ingestion_ts"].isoformat()], **columns)

@@ -68,7 +68,8 @@ def test_the_latest_date_never_informs_the_ground_model(spark, lake):
 def test_imputed_altitudes_beat_the_satellite_altitude(spark, data_dir):
     predictions = queries.impute_altitude(spark, data_dir)
     expected = run_sql(
-        f"""SELECT icao24, time_position, ingestion_ts, if(baro_altitude IS NULL, 'missing', 'test'), geo_altitude, baro_altitude
+        f"""SELECT icao24, time_position, ingestion_ts, if(baro_altitude IS NULL, 'missing', 'test'),
+                   geo_altitude, baro_altitude
             FROM bronze_states
             WHERE NOT on_ground AND geo_altitude IS NOT NULL AND (baro_altitude IS NULL OR {LATEST_SQL})""",
         data_dir,
@@ -79,12 +80,13 @@ def test_imputed_altitudes_beat_the_satellite_altitude(spark, data_dir):
 
 
 def test_altitude_spikes_do_not_bend_the_stored_model_and_inputs_may_be_null(spark, lake):
-    past = [state(geo_altitude=20.0 * step, baro_altitude=19.0 * step if step % 10 else 38_100.0) for step in range(500)]
+    past = [state(geo_altitude=20.0 * step, baro_altitude=19.0 * step if step % 10 else 38_100) for step in range(500)]
     held_out = [state(ingested=MIDNIGHT + DAY, geo_altitude=8_000.0, baro_altitude=9_000.0)] * 900
     learning.impute_altitudes(lake, frame(spark, past + held_out))
     bare = state(geo_altitude=8_000.0, **dict.fromkeys(["velocity", "vertical_rate", "latitude", "longitude"]))
     unseen = frame(spark, [state(geo_altitude=8_000.0), bare, state(geo_altitude=1e300, velocity=-1e300)])
-    usual, *odd = (row.predicted_m for row in altitude.predict(unseen, altitude.load(lake.model_path("altitude"))).collect())
+    model = altitude.load(lake.model_path("altitude"))
+    usual, *odd = (row.predicted_m for row in altitude.predict(unseen, model).collect())
     assert usual == pytest.approx(7_600, abs=10)
     assert all(map(math.isfinite, odd))
 
@@ -111,9 +113,15 @@ def test_the_forecast_beats_the_flat_baseline(spark, large_dir):
 
 def test_the_forecast_does_not_see_the_date_it_forecasts(spark, lake):
     def forecasts(last_day_rows: int) -> list[tuple]:
-        hours = [(day, hour, 1 + hour + day % 2) for day in range(8) for hour in range(2)] + [(8, hour, last_day_rows) for hour in range(3)]
-        states = [state(f"{day} {hour}", row, MIDNIGHT + day * DAY + hour * 3_600) for day, hour, rows in hours for row in range(rows)]
-        return rows_of(learning.forecast_traffic(lake, hourly_traffic(silver_frame(spark, states))).predictions.drop("actual"))
+        hours = [(day, hour, 1 + hour + day % 2) for day in range(8) for hour in range(2)]
+        hours += [(8, hour, last_day_rows) for hour in range(3)]
+        states = [
+            state(f"{day} {hour}", row, MIDNIGHT + day * DAY + hour * 3_600)
+            for day, hour, rows in hours
+            for row in range(rows)
+        ]
+        traffic = hourly_traffic(silver_frame(spark, states))
+        return rows_of(learning.forecast_traffic(lake, traffic).predictions.drop("actual"))
 
     quiet = forecasts(1)
     assert len(quiet) == 3 and all(row[-1] > 0 for row in quiet)
@@ -123,7 +131,8 @@ def test_the_forecast_does_not_see_the_date_it_forecasts(spark, lake):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_five_flight_phases_explain_most_of_the_variance(spark, data_root, scale):
     clustered = queries.flight_phase_clusters(spark, str(data_root / scale))
-    complete = f"SELECT icao24, time_position FROM ({SILVER_SQL}) WHERE NOT on_ground AND {' + '.join(flight_phases.MEASURES)} IS NOT NULL"
+    complete = f"""SELECT icao24, time_position FROM ({SILVER_SQL})
+                   WHERE NOT on_ground AND altitude_m + velocidade_kmh + taxa_vertical_ms IS NOT NULL"""
     assert_same_rows(clustered.select("icao24", "time_position"), run_sql(complete, data_root / scale))
     rows = clustered.toPandas()
     measures = rows[list(flight_phases.MEASURES)]
@@ -149,7 +158,8 @@ def test_planted_oddities_are_flagged_and_what_is_usual_depends_on_the_route(spa
     states += flight("slow", *trunk, step_s=1_200) + [state("blip")]
     scores = {row.icao24: row for row in learning.score_unusual_flights(lake, silver_frame(spark, states)).collect()}
     assert len(scores) == 34 and scores["blip"].score is None
-    assert {name: row.reason for name, row in scores.items() if row.reason} == {name: name for name in ("detour", "low", "slow")}
+    flagged = {name: row.reason for name, row in scores.items() if row.reason}
+    assert flagged == {"detour": "detour", "low": "low", "slow": "slow"}
 
 
 def test_waypoints_are_evenly_spaced_along_a_leg_that_crosses_midnight(spark):
@@ -161,7 +171,12 @@ def test_waypoints_are_evenly_spaced_along_a_leg_that_crosses_midnight(spark):
 
 def test_corridors_are_told_apart_by_shape_and_direction(spark, lake):
     west, east = (-51.0, -21.0), (-42.0, -21.0)
-    routes = {"direct": (west, east, 0, 30), "bowed": (west, east, 3, 12), "back": (east, west, 0, 7), "stray": (west, (-45, 0), 0, 2)}
+    routes = {
+        "direct": (west, east, 0, 30),
+        "bowed": (west, east, 3, 12),
+        "back": (east, west, 0, 7),
+        "stray": (west, (-45, 0), 0, 2),
+    }
     states = [
         fix
         for name, (start, end, bend, flights) in routes.items()

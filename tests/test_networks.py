@@ -78,15 +78,21 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, edges_per_c
     edges += [(generator.randrange(200, 400), generator.randrange(200, 400)) for _ in range(100)] * 2
     labels = smallest_reachable({node for edge in edges for node in edge}, edges)
     links = frame(spark, [{"a": a, "b": b} for a, b in edges], schema_of(a=LONG, b=LONG))
-    assert_same_rows(connected_components(links, edges_per_chunk), [pair for pair in labels.items() if pair[0] != pair[1]])
+    expected = [(node, smallest) for node, smallest in labels.items() if node != smallest]
+    assert_same_rows(connected_components(links, edges_per_chunk), expected)
 
 
 def test_text_nodes_are_ordered_by_code_point(spark):
-    links = frame(spark, [{"a": "\U0001f6e9", "b": "Ａ"}, {"a": "b", "b": ""}, {"a": "b", "b": "B"}], schema_of(a=STRING, b=STRING))
+    edges = [{"a": "\U0001f6e9", "b": "Ａ"}, {"a": "b", "b": ""}, {"a": "b", "b": "B"}]
+    links = frame(spark, edges, schema_of(a=STRING, b=STRING))
     assert dict(connected_components(links).collect()) == {"\U0001f6e9": "Ａ", "b": "", "B": ""}
 
 
-@pytest.mark.parametrize("weights", [{(0, 1): 1, (1, 2): 3, (1, 0): 1, (2, 0): 1}, {(0, 1): 2, (0, 2): 1, (3, 0): 1}], ids=["cycle", "dead ends"])
+@pytest.mark.parametrize(
+    "weights",
+    [{(0, 1): 1, (1, 2): 3, (1, 0): 1, (2, 0): 1}, {(0, 1): 2, (0, 2): 1, (3, 0): 1}],
+    ids=["cycle", "dead ends"],
+)
 def test_pagerank_of_small_graphs(spark, weights):
     rows = [{"source": source, "target": target, "weight": weight} for (source, target), weight in weights.items()]
     ranks = pagerank(frame(spark, rows, schema_of(source=LONG, target=LONG, weight=LONG)), iterations=3)
@@ -94,9 +100,11 @@ def test_pagerank_of_small_graphs(spark, weights):
 
 
 def test_airspace_cell_rank(spark, extracts):
-    moves = [(cell_of(row["previous"], 4), cell_of(row, 4)) for row in records(run_sql(f"FROM ({STEPS_SQL}) WHERE gap <= 1800", extracts))]
+    steps = records(run_sql(f"FROM ({STEPS_SQL}) WHERE gap <= 1800", extracts))
+    moves = [(cell_of(row["previous"], 4), cell_of(row, 4)) for row in steps]
     ranks = power_iteration(Counter(move for move in moves if move[0] != move[1]), 20)
-    assert_same_rows(networks.airspace_cell_rank(spark, extracts), [(*cell, arrivals, score) for cell, arrivals, score in ranks])
+    expected = [(*cell, arrivals, score) for cell, arrivals, score in ranks]
+    assert_same_rows(networks.airspace_cell_rank(spark, extracts), expected)
 
 
 def test_ground_site_clusters(spark, extracts):
@@ -117,7 +125,12 @@ def test_airfield_movements(spark, extracts):
         ground = row if row["on_ground"] else row["previous"]
         movements[*sites.get(cell_of(ground, 64), (None, None)), ground["ingest_date"]].append(row)
     expected = [
-        (*key, *(sum(row["on_ground"] == landed for row in rows) for landed in (False, True)), len({row["icao24"] for row in rows}))
+        (
+            *key,
+            sum(not row["on_ground"] for row in rows),
+            sum(row["on_ground"] for row in rows),
+            len({row["icao24"] for row in rows}),
+        )
         for key, rows in movements.items()
     ]
     assert_same_rows(networks.airfield_movements(spark, extracts), expected)
@@ -125,7 +138,9 @@ def test_airfield_movements(spark, extracts):
 
 def test_aircraft_callsign_groups(spark, extracts):
     usage = records(run_sql(f"SELECT DISTINCT icao24, callsign FROM ({SILVER_SQL}) WHERE icao24 IS NOT NULL", extracts))
-    links = [(a["icao24"], b["icao24"]) for a, b in combinations(usage, 2) if a["callsign"] and a["callsign"] == b["callsign"]]
+    named = [row for row in usage if row["callsign"] is not None]
+    links = [(a["icao24"], b["icao24"]) for a, b in combinations(named, 2) if a["callsign"] == b["callsign"]]
     groups = smallest_reachable({row["icao24"] for row in usage}, links)
     sizes = Counter(groups.values())
-    assert_same_rows(networks.aircraft_callsign_groups(spark, extracts), [(name, group, sizes[group]) for name, group in groups.items()])
+    expected = [(name, group, sizes[group]) for name, group in groups.items()]
+    assert_same_rows(networks.aircraft_callsign_groups(spark, extracts), expected)

@@ -88,7 +88,7 @@ def test_no_python_no_cross_join_and_no_repeated_parse(spark, extracts, query):
 
 
 def test_one_address_with_all_rows_is_spread_over_many_tasks(spark):
-    positions = spark.range(0, 6_000_000, 3).selectExpr("'000000' AS icao24", "id AS time_position", "rand(1) AS latitude")
+    positions = spark.range(0, 6_000_000, 3).selectExpr("'000000' AS icao24", "id AS time_position", "1.0 AS latitude")
     per_task = tracks.steps(positions, "latitude").withColumn("task", F.spark_partition_id()).groupBy("task")
     linked = [row[1] for row in per_task.agg(F.count("previous.latitude")).collect()]
     assert sum(linked) == 2_000_000 - 1

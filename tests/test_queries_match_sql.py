@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same table as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from aerolake.queries import areas, bronze, feed, gold, quality, silver, streams, tracks, traffic
@@ -85,23 +87,28 @@ STATED_IN_SQL = {
     streams.stream_emergency_alerts: streams.EMERGENCY_ALERTS_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module")
+def folders(data_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": data_dir, "awkward": write_extracts(tmp_path_factory.mktemp("awkward"), awkward_states(1_200))}
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_states(1_200))
+def results(request, spark, folders):
+    """The selected cases, already running side by side, since each one alone leaves most cores idle."""
 
+    def run(query, data: str):
+        return query(spark, folders[data]).toArrow()
 
-@each_query
-def test_on_sample_extracts(spark, data_dir, query):
-    expected = run_sql(STATED_IN_SQL[query], data_dir)
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir), expected)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_rows(spark, awkward_dir, query):
-    expected = run_sql(STATED_IN_SQL[query], awkward_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(results, folders, query, data):
+    expected = run_sql(STATED_IN_SQL[query], folders[data])
     assert expected.num_rows > 0
-    assert_same_table(query(spark, awkward_dir), expected)
+    assert_same_table(results[query, data].result(), expected)

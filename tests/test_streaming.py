@@ -24,7 +24,17 @@ from aerolake.streaming import (
 )
 from aerolake.streaming.replay import replay_rows
 from aerolake.streaming.runner import each_batch, stream_events, stream_table
-from tests.builders import DAY, MIDNIGHT, awkward_states, data_files, frame, landed_frame, snapshot, state, write_extracts, write_table
+from tests.builders import (
+    DAY,
+    MIDNIGHT,
+    awkward_states,
+    data_files,
+    frame,
+    snapshot,
+    state,
+    write_extracts,
+    write_table,
+)
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.test_incremental import assert_layers_follow_from
 
@@ -57,7 +67,7 @@ def event(number: int, seconds: int, **fields) -> dict:
 
 
 @pytest.mark.parametrize("job", EVENT_JOBS, ids=lambda job: job.__name__.rpartition(".")[2])
-def test_event_jobs_survive_restarts_a_crash_and_redelivery(spark, lake, tmp_path, extracts, stop_while_publishing, job):
+def test_event_jobs_survive_a_crash_and_redelivery(spark, lake, tmp_path, extracts, stop_while_publishing, job):
     start = partial(job.start, shapes=extracts.shapes()) if job is emergency_alerts else job.start
 
     def deliver(name: str, rows: list[dict]) -> None:
@@ -73,8 +83,9 @@ def test_event_jobs_survive_restarts_a_crash_and_redelivery(spark, lake, tmp_pat
 
 
 @pytest.mark.parametrize("job", [collect, feed_health], ids=["collect", "feed_health"])
-def test_landing_jobs_survive_restarts_a_crash_and_redelivery(spark, lake, tmp_path, extracts, stop_while_publishing, job):
-    table, sql = (lake.bronze, feed.COLLECTED_BRONZE_SQL) if job is collect else (job.table(lake), streams.FEED_HEALTH_SQL)
+def test_landing_jobs_survive_a_crash_and_redelivery(spark, lake, tmp_path, extracts, stop_while_publishing, job):
+    table = lake.bronze if job is collect else job.table(lake)
+    sql = feed.COLLECTED_BRONZE_SQL if job is collect else streams.FEED_HEALTH_SQL
 
     def deliver(*numbers: int) -> None:
         land(extracts.landed().where(f"snapshot_id IN {numbers}"), str(tmp_path / "landing"))
@@ -90,14 +101,15 @@ def test_landing_jobs_survive_restarts_a_crash_and_redelivery(spark, lake, tmp_p
         assert rows_of(quarantine_table(lake.bronze).read().select("snapshot_id")) == [(5,), (6,)]
 
 
-def test_a_scheduled_collection_keeps_running(spark, lake, tmp_path):
-    landing = str(tmp_path / "landing")
-    land(landed_frame(spark, [snapshot(1, [state()])]), landing)
-    query = collect.start(stream_landing(spark, landing), lake, every="200 milliseconds")
+def test_a_scheduled_collection_of_raw_files_keeps_running(spark, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = collect.start(stream_landing(spark, str(landing), layout="raw"), lake, every="200 milliseconds")
     try:
-        query.processAllAvailable()
-        land(landed_frame(spark, [snapshot(2, [state()])]), landing)
-        query.processAllAvailable()
+        for number in (1, 2):
+            (tmp_path / "download").write_text(snapshot(number, [state()])["payload"])
+            (tmp_path / "download").rename(landing / f"{number}.json")
+            query.processAllAvailable()
         assert query.isActive and lake.bronze.read().count() == 2
     finally:
         query.stop()
@@ -120,7 +132,8 @@ def test_a_late_event_bridges_two_sessions_across_midnight(lake):
     table = contact_sessions.table(lake)
     earliest = table.partition_folder(table.partitions_of(table.read())[0])
     untouched = data_files(earliest)
-    assert fold(contact_sessions, lake, event(3, 0), event(1, -900))[0] == ("e40001", MIDNIGHT - 900, MIDNIGHT + 900, 3, 2)
+    bridged, _other = fold(contact_sessions, lake, event(3, 0), event(1, -900))
+    assert bridged == ("e40001", MIDNIGHT - 900, MIDNIGHT + 900, 3, 2)
     assert data_files(earliest) == untouched
 
 
