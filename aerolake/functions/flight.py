@@ -10,6 +10,9 @@ from aerolake.functions.numeric import round_half_away
 # Transponder codes for hijack, radio failure and general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
 
+# No civil aircraft covers the ground faster than this, whatever the wind.
+FASTEST_KMH = 1_500.0
+
 
 def speed_kmh(metres_per_second: Column, rounding: Callable[[Column], Column] = round_half_away) -> Column:
     """Convert m/s to km/h at one decimal. Working in tenths avoids 3.6, which no double holds exactly."""

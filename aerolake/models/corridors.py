@@ -62,10 +62,11 @@ def assign_corridors(shapes: DataFrame, radius: float = 0.75) -> DataFrame:
     Two shapes are neighbours if each waypoint is within ``radius`` degrees of its counterpart. Short
     tracks get a smaller tolerance, or all movements around a hub would merge whatever their direction.
     """
-    # Bundles are cut on a grid as fine as the tolerance, in steps of a power of two.
-    side = radius / F.pow(2, F.ceil(F.log2(radius / _tolerance(F.col("distance_km"), radius))))
+    side = F.when(_tolerance(F.col("distance_km"), radius) < radius, radius / 2).otherwise(radius)
+    start_x, start_y, end_x, end_y = map(F.col, _ENDS)
+    octant = F.floor(F.degrees(F.atan2(end_y - start_y, end_x - start_x)) / 45)
     outline = [*_ENDS, *_POINTS[WAYPOINTS // 3], *_POINTS[2 * WAYPOINTS // 3]]
-    bundle = F.xxhash64(side, *(F.floor(F.col(axis) / side) for axis in outline))
+    bundle = F.xxhash64(side, octant, *(F.floor(F.col(axis) / side) for axis in outline))
     shapes = materialize(shapes.withColumn("node", bundle))
     means = [F.avg(name).alias(name) for name in ("distance_km", *_SHAPE)]
     bundles = materialize(shapes.groupBy("node").agg(F.count("*").alias("legs"), *means))
@@ -99,8 +100,8 @@ def describe_corridors(assigned: DataFrame, min_flights: int = 5) -> DataFrame:
 
 
 def _tolerance(length_km: Column, radius: float) -> Column:
-    """A third of a track's length in degrees, but no more than ``radius`` and no less than an eighth of it."""
-    return clamp(F.degrees(length_km / EARTH_RADIUS_KM) / 3, radius / 8, radius)
+    """A third of a track's length in degrees, but no more than ``radius`` and no less than a quarter of it."""
+    return clamp(F.degrees(length_km / EARTH_RADIUS_KM) / 3, radius / 4, radius)
 
 
 def _neighbours(bundles: DataFrame, radius: float) -> DataFrame:

@@ -44,6 +44,16 @@ def forecast_latest_date(hours: DataFrame) -> DataFrame:
     )
 
 
+def forecast_next_date(hours: DataFrame) -> DataFrame:
+    """Forecast all 24 hours of the day after the latest date of ``fill_quiet_regions``, from all its dates."""
+    tomorrow = (
+        hours.groupBy("regiao_aprox")
+        .agg(F.date_add(F.max("ingest_date"), 1).alias("ingest_date"))
+        .withColumn("hour", F.explode(F.lit([f"{hour:02}" for hour in range(24)])))
+    )
+    return forecast_latest_date(hours.unionByName(tomorrow, allowMissingColumns=True)).drop("actual")
+
+
 def mean_errors(forecasts: DataFrame) -> DataFrame:
     """One row: the mean absolute error of the baseline and of the forecast."""
     return forecasts.selectExpr(

@@ -42,11 +42,6 @@ def collection_log(bronze: DataFrame) -> DataFrame:
     )
 
 
-def row_count(rows: DataFrame) -> DataFrame:
-    """One row with the number of rows, ``registros``."""
-    return rows.agg(F.count("*").alias("registros"))
-
-
 def partition_counts(bronze: DataFrame) -> DataFrame:
     """Rows per ingestion hour, oldest first. There are at most 8,784 such hours in a year."""
     hours = bronze.groupBy("ingest_date", "hour").agg(F.count("*").alias("registros"))
@@ -77,9 +72,10 @@ def airborne_sample(bronze: DataFrame, k: int = 5) -> DataFrame:
 
 def overview(bronze: DataFrame) -> DataFrame:
     """The bronze report, in the sections ``total``, ``partition``, ``country`` and ``sample``."""
+    hours = partition_counts(bronze)
     sections = {
-        "partition": partition_counts(bronze),
-        "total": row_count(bronze).withColumn("row_no", F.lit(1)),
+        "partition": hours,
+        "total": hours.selectExpr("1 AS row_no", "coalesce(sum(registros), 0) AS registros"),
         "country": top_countries(bronze),
         "sample": airborne_sample(bronze),
     }

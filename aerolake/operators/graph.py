@@ -1,5 +1,6 @@
 """Graph algorithms on DataFrames of edges."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     no task gathers the neighbours of a hub. In between, each task contracts the edges it holds.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-    state = LoopState()
+    links, state = links.distinct(), LoopState()
     while True:
-        links = state.advance(_contract_locally(links.distinct(), edges_per_chunk))
-        if _is_star_forest(links):
+        links = state.advance(_contract_locally(links, edges_per_chunk))
+        size, settled = _progress(links)
+        if settled:
             return links
-        links = _small_star(_large_star(links))
+        # The more edges a task sees, the more it can contract, so tasks are filled up to a whole chunk.
+        links = _small_star(_large_star(links)).distinct().coalesce(math.ceil(size / edges_per_chunk))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -51,11 +54,11 @@ def _parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("component").alias("parent"))
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether each node has one link, to a target that has none."""
+def _progress(links: DataFrame) -> tuple[int, bool]:
+    """The number of links, and whether they form stars: each node has one link, to a target that has none."""
     roles = links.selectExpr("stack(2, node, 1, 0, component, 0, 1) AS (node, links, is_target)")
-    tally = roles.groupBy("node").agg(F.expr("sum(links) + max(is_target) AS roles"))
-    return tally.where("roles > 1").isEmpty()
+    per_node = roles.groupBy("node").agg(F.sum("links").alias("links"), F.max("is_target").alias("is_target"))
+    return per_node.selectExpr("coalesce(sum(links), 0)", "count_if(links + is_target > 1) = 0").first()
 
 
 def _contract_locally(links: DataFrame, edges_per_chunk: int) -> DataFrame:

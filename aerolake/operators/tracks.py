@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import DAY, HOUR, MICROS, PLAUSIBLE_UNTIL, epoch_date
-from aerolake.functions.flight import is_emergency
+from aerolake.functions.flight import FASTEST_KMH, is_emergency
 from aerolake.functions.geo import EARTH_RADIUS_KM, GLOBE, great_circle_km
 from aerolake.functions.numeric import floor_div
 from aerolake.operators.sequences import LANE, SLICE, RunRule, cut_pieces, runs, stitch_pieces, with_previous
@@ -30,7 +30,7 @@ def steps(positions: DataFrame, *columns: str, max_gap: int = MAX_GAP_S) -> Data
     return with_previous(positions, ["icao24"], "time_position", columns, max_gap)
 
 
-def position_jumps(silver: DataFrame, min_km: float = 10.0, max_kmh: float = 1_500.0) -> DataFrame:
+def position_jumps(silver: DataFrame, min_km: float = 10.0, max_kmh: float = FASTEST_KMH) -> DataFrame:
     """Fixes that are too far from the one before to have been flown, as decoding faults and shared addresses are."""
     # After this long even the far side of the Earth is within reach, so older fixes cannot give a jump.
     longest_jump_s = math.ceil(math.pi * EARTH_RADIUS_KM / max_kmh * HOUR)

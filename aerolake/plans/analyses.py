@@ -96,6 +96,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "learn_on_ground": lambda data: learning.learn_ground_flags(data.lake, data.bronze).predictions,
     "impute_altitude": lambda data: learning.impute_altitudes(data.lake, data.bronze).predictions,
     "forecast_hourly_traffic": lambda data: learning.forecast_traffic(data.lake, data.traffic).predictions,
+    "forecast_next_day": lambda data: learning.forecast_next_day(data.lake, data.traffic),
     "flight_phase_clusters": lambda data: learning.cluster_flight_phases(data.lake, data.silver),
     "unusual_flight_scores": lambda data: learning.score_unusual_flights(data.lake, data.silver),
     "route_corridors": lambda data: learning.discover_corridors(data.lake, data.silver),

@@ -6,6 +6,7 @@ A landing folder has one of three layouts:
 ``parquet``  Parquet files with those three columns. The raw archive has this layout.
 ``raw``      One answer per file, exactly as the feed sent it. The file's modification time is the
              ingestion time. A file named like ``1042.json`` has that id; any other name is hashed.
+             Spark passes over files of zero bytes, so an empty answer leaves no trace in this layout.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -28,6 +28,6 @@ def _deliver(rows: DataFrame, batches: int, write: Callable[[DataFrame, str], No
     """Write files that each hold a stretch of ingestion time. They are picked up in no particular order."""
     spark = rows.sparkSession
     inbox = scratch_folder(spark) / "inbox"
-    files = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
+    files = batches * spark.sparkContext.defaultParallelism
     write(rows.repartitionByRange(files, "ingestion_ts", F.xxhash64(*rows.columns)), str(inbox))
     return str(inbox), max(1, math.ceil(len(inbox.visible_children()) / batches))

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -128,6 +129,15 @@ def test_the_forecast_does_not_see_the_date_it_forecasts(spark, lake):
     assert_same_rows(forecasts(40), quiet)
 
 
+def test_the_next_day_gets_the_forecast_it_is_later_tested_with(spark, lake, data_dir):
+    traffic = hourly_traffic(Extracts(spark, data_dir).silver())
+    tested = learning.forecast_traffic(lake, traffic).predictions.drop("actual")
+    latest = tested.first().ingest_date
+    assert_same_rows(learning.forecast_next_day(lake, traffic.where(traffic.ingest_date < latest)), tested)
+    ahead = queries.forecast_next_day(spark, data_dir).where("forecast > 0")
+    assert ahead.groupBy("ingest_date").count().collect() == [(latest + timedelta(1), 24 * 6)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_five_flight_phases_explain_most_of_the_variance(spark, data_root, scale):
     clustered = queries.flight_phase_clusters(spark, str(data_root / scale))
