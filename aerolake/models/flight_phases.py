@@ -39,7 +39,7 @@ def measured_in_flight(silver: DataFrame) -> DataFrame:
     return silver.where(f"NOT on_ground AND {complete}").select("icao24", "time_position", *MEASURES)
 
 
-def train(rows: DataFrame, clusters: int = 5, restarts: int = 6) -> PhaseModel:
+def train(rows: DataFrame, clusters: int = 5, restarts: int = 4) -> PhaseModel:
     """Cluster all of ``rows`` in two passes over them.
 
     The second pass condenses the rows into small cells, each weighted by its count. The iterations and

@@ -120,5 +120,5 @@ def _continues(rule: RunRule, order: WindowSpec, start: str, end: str) -> Column
 
 
 def _latest_opening(order: WindowSpec, start: str) -> Column:
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.max(F.when(~F.col("_continues"), F.col(start))).over(so_far)
+    """The frame includes rows that start at the same time, so their order among themselves does not matter."""
+    return F.max(F.when(~F.col("_continues"), F.col(start))).over(order)

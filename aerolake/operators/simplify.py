@@ -22,12 +22,12 @@ _LEG = ["icao24", "start_time"]
 _RESULT = "icao24 string, start_time bigint, time_position bigint, latitude double, longitude double"
 
 
-def simplify_tracks(silver: DataFrame, tolerance: float = 0.02, max_task_fixes: int = 250_000) -> DataFrame:
+def simplify_tracks(silver: DataFrame, tolerance: float = 0.02, max_task_fixes: int = 1_000_000) -> DataFrame:
     """The fixes that keep each leg's shape to within ``tolerance`` degrees. Ties go to the earliest fix."""
     pieces = leg_pieces(silver, "latitude", "longitude").select(*_LEG, "fixes", "points")
     fits = F.col("fixes") <= max_task_fixes
     in_one_piece = F.col("fixes") == F.size("points")
-    joined = F.sort_array(F.flatten(F.collect_list("points"))).alias("points")
+    joined = F.flatten(F.sort_array(F.collect_list("points"))).alias("points")
     legs = pieces.where(fits & in_one_piece).drop("fixes")
     legs = legs.unionByName(pieces.where(fits & ~in_one_piece).groupBy(*_LEG).agg(joined))
     spans = [legs.withColumn("ends_leg", F.lit(True))]

@@ -14,6 +14,9 @@ from aerolake.schemas import STATE
 
 _JSON_TYPES = {T.StringType: "string", T.BooleanType: "boolean", T.ArrayType: "array"}
 
+# The place after the last field, and two under which things without elements are tallied in the same pass.
+_EXTRA, _EMPTY_ARRAY, _MALFORMED = len(STATE), -1, -2
+
 
 def airborne_positioned(states: DataFrame) -> DataFrame:
     """Decoded states with a latitude that do not claim to be on the ground. A null flag counts as airborne."""
@@ -86,50 +89,51 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
     A last row, ``extra``, counts the arrays with more elements than there are fields. Every row also has
     the number of ``malformed_payloads``, which could not be examined.
     """
+    place, figures = F.col("place"), F.struct("present", "nulls", "mistyped")
+
+    def tally(at: Column | int, name: str) -> Column:
+        return F.coalesce(F.col("by_place")[at][name], F.lit(0))
+
+    checked = tally(_EMPTY_ARRAY, "present") + tally(0, "present")
+    return (
+        _tally_elements(snapshots)
+        .agg(F.map_from_entries(F.collect_list(F.struct(place, figures))).alias("by_place"))
+        .select("by_place", F.posexplode(F.lit([*STATE.names, "extra"])).alias("place", "field_name"))
+        .select(
+            (place + 1).alias("field_no"),
+            "field_name",
+            checked.alias("checked"),
+            F.when(place == _EXTRA, 0).otherwise(checked - tally(place, "present")).alias("missing"),
+            tally(place, "nulls").alias("nulls"),
+            tally(place, "mistyped").alias("mistyped"),
+            tally(_MALFORMED, "present").alias("malformed_payloads"),
+        )
+        .withColumn("passed", F.expr("missing = 0 AND mistyped = 0"))
+    )
+
+
+def _tally_elements(snapshots: DataFrame) -> DataFrame:
+    """Per ``place`` in the state arrays, twenty at most, how many elements are present, null and mistyped."""
     place, kind = F.col("place"), F.col("kind")
-    extra = len(STATE)
     expected = F.lit([_JSON_TYPES.get(type(field.dataType), "number") for field in STATE])
     whole_places = [index for index, field in enumerate(STATE) if isinstance(field.dataType, T.IntegralType)]
     has_fraction = F.col("token").try_cast("double") % 1 != 0
     mistyped = (kind != F.get(expected, place)) | (place.isin(whole_places) & has_fraction)
-    verdict = F.when(place == extra, "mistyped").when(kind == "null", "null").when(mistyped, "mistyped")
-
-    # Whatever has no elements is tallied under a place of its own, so that one pass counts everything.
-    empty_array, malformed = -1, -2
-    stand_in = F.when(F.col("well_formed"), empty_array).otherwise(malformed)
-    tallies = (
+    verdict = F.when(place == _EXTRA, "mistyped").when(kind == "null", "null").when(mistyped, "mistyped")
+    stand_in = F.when(F.col("well_formed"), _EMPTY_ARRAY).otherwise(_MALFORMED)
+    return (
         explode_states(snapshots, keep_empty=True)
         .where("state IS NOT NULL OR NOT well_formed")
         .select("well_formed", F.posexplode_outer("state").alias("place", "token"))
-        .where(place.isNull() | (place <= extra))
+        .where(place.isNull() | (place <= _EXTRA))
         .withColumn("kind", json_values.json_type(F.col("token")))
         .select(F.coalesce(place, stand_in).alias("place"), verdict.alias("verdict"))
-        .groupBy("place")
+        .groupBy(place)
         .agg(
             F.count("*").alias("present"),
             F.count_if(F.col("verdict") == "null").alias("nulls"),
             F.count_if(F.col("verdict") == "mistyped").alias("mistyped"),
         )
-        .select(F.struct("place", F.struct("present", "nulls", "mistyped")).alias("entry"))
-        .agg(F.map_from_entries(F.collect_list("entry")).alias("tallies"))
-    )
-
-    def tally(at, name):
-        return F.coalesce(F.col("tallies")[at][name], F.lit(0))
-
-    checked = tally(empty_array, "present") + tally(0, "present")
-    return (
-        tallies.select("tallies", F.posexplode(F.lit([*STATE.names, "extra"])).alias("place", "field_name"))
-        .select(
-            (place + 1).alias("field_no"),
-            "field_name",
-            checked.alias("checked"),
-            F.when(place == extra, 0).otherwise(checked - tally(place, "present")).alias("missing"),
-            tally(place, "nulls").alias("nulls"),
-            tally(place, "mistyped").alias("mistyped"),
-            tally(malformed, "present").alias("malformed_payloads"),
-        )
-        .withColumn("passed", F.expr("missing = 0 AND mistyped = 0"))
     )
 
 

@@ -32,6 +32,7 @@ def merge_batch(
     A position can return after any delay and then leaves its earlier date. To find it, only the key
     columns of silver are searched, and only where position times match the batch's. Whole rows are
     read and rewritten just for the dates that change. ``change_log`` is replaced by the changed keys.
+    Without ``update_gold``, gold stays out of date on those dates until it is rebuilt.
     """
     with staged_update(lake.silver) as update:
         incoming = update.keep(to_silver(bronze_rows))

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has statistics, so filters on timestamps skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream runs the same few hundred generated classes on every batch; the default keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,6 +17,7 @@ from aerolake.sources.files import Location
 FILE_NUMBER = "file_number"
 
 _SMALL_WRITE_BYTES = 32 * 2**20
+_SMALL_WRITE_TASKS = 64
 
 
 class MissingTableError(FileNotFoundError):
@@ -143,13 +144,13 @@ class Table:
         """Gather each partition's rows into few files, splitting a partition that is too large for one task.
 
         Rebalancing would hand a small write to a single task, which then creates hundreds of folders
-        one after another. So input known to be small is dealt out over all cores instead.
+        one after another. So input known to be small is dealt out over several cores instead.
         """
         if not self.partition_by:
             return rows.hint("rebalance")
         cores = self.spark.sparkContext.defaultParallelism
         if _estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
-            return rows.repartition(cores, *self.partition_by)
+            return rows.repartition(min(cores, _SMALL_WRITE_TASKS), *self.partition_by)
         return rows.hint("rebalance", max(self._shuffle_partitions(), 4 * cores), *self.partition_by)
 
     def _shuffle_partitions(self) -> int:
