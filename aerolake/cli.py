@@ -130,10 +130,10 @@ def _probe(lake: Lake, args: Arguments) -> None:
 def _inspect(lake: Lake, args: Arguments) -> int:
     """print the report on a layer; fails if a fact is unreadable"""
     if args.layer == "bronze":
-        _show(args, inspection.inspect_bronze(lake).orderBy(F.col("section") == "partition", "section", "row_no"))
+        _show_sections(args, inspection.inspect_bronze(lake))
         return 0
     report = inspection.inspect_gold(lake)
-    _show(args, report.sections)
+    _show_sections(args, report.sections)
     return int(bool(report.unreadable))
 
 
@@ -208,6 +208,7 @@ def _stream_events(lake: Lake, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands, each described by the docstring of its function."""
     parser = argparse.ArgumentParser(prog="aerolake", description=__doc__)
     parser.add_argument("--root", required=True, help="folder or URI of the lake")
     parser.add_argument("--bronze", help="where bronze lies, if not in ROOT/bronze")
@@ -240,3 +241,11 @@ def _bronze_between(lake: Lake, args: Arguments) -> DataFrame:
 def _show(args: Arguments, *results: DataFrame) -> None:
     for rows in results:
         rows.show(args.rows, truncate=40)
+
+
+def _show_sections(args: Arguments, report: DataFrame) -> None:
+    """Print the first rows of each section of a report, with only the columns that the section fills."""
+    shown = report.where(F.col("row_no") <= args.rows).toPandas().convert_dtypes()
+    for section, rows in shown.sort_values("row_no").groupby("section"):
+        filled = rows.drop(columns="section").dropna(axis="columns", how="all")
+        print(section, filled.to_string(index=False), sep="\n", end="\n\n")

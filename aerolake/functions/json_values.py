@@ -28,6 +28,7 @@ def mark_strings(document: Column) -> Column:
 
 
 def is_string(token: Column) -> Column:
+    """Whether a token was a JSON string."""
     return token.startswith(" ")
 
 

@@ -45,6 +45,7 @@ def train(states: DataFrame) -> LinearRegressionModel:
 
 
 def load(path: str) -> LinearRegressionModel:
+    """A stored altitude model."""
     return LinearRegressionModel.load(path)
 
 

@@ -31,6 +31,7 @@ def train(states: DataFrame, max_depth: int = 6) -> DecisionTreeRegressionModel:
 
 
 def load(path: str) -> DecisionTreeRegressionModel:
+    """A stored ground-flag model."""
     return DecisionTreeRegressionModel.load(path)
 
 

@@ -11,7 +11,7 @@ TEXT_COLUMNS = ("icao24", "callsign", "origin_country", "squawk")
 
 
 def aircraft_sketches(silver: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """A HyperLogLog sketch of the aircraft per date, hour and region: 8 KB at most, with a typical error of 0.8%."""
+    """A HyperLogLog sketch of the aircraft per date, hour and region: 16 KB at most, typically 0.8% off."""
     return silver.groupBy("ingest_date", "hour", "regiao_aprox").agg(
         F.count("*").alias("observations"), F.hll_sketch_agg(_aircraft_id(), precision_bits).alias("sketch")
     )

@@ -12,7 +12,7 @@ from aerolake.functions.clock import DAY, period_number
 from aerolake.operators import gold
 from aerolake.operators.silver import KEY, join_on_key, positioned, successful_challengers, to_silver
 from aerolake.plans.refresh import rebuild_gold
-from aerolake.schemas import COUNTRIES, DATE, DATES, DENSITY, LONG, REGIONS, STRING, TRAFFIC, schema_of
+from aerolake.schemas import COUNTRIES, DATE, DATES, DENSITY, FACTS, LONG, REGIONS, STRING, TRAFFIC, schema_of
 from aerolake.sources.lake import Lake
 from aerolake.sources.staging import StagedUpdate, staged_update
 from aerolake.sources.table import Table
@@ -83,27 +83,36 @@ def _replace_dates(
     update: StagedUpdate, lake: Lake, rows: DataFrame, dates: Sequence[dt.date], update_gold: bool
 ) -> None:
     """Stage ``rows`` as all of silver on ``dates``, together with the gold that follows from them."""
-    silver, tables = update.overwrite_partitions(lake.silver, rows), lake.gold
+    silver = update.overwrite_partitions(lake.silver, rows, among=dates)
+    by_date = [lake.silver]
+    if update_gold:
+        _stage_gold(update, lake, silver, dates)
+        by_date += [lake.gold[name] for name in FACTS]
     emptied = set(dates) - set(lake.silver.partitions_of(silver))
-    update.empty_partitions(lake.silver, emptied)
-    if not update_gold:
-        return
-    if lake.silver.exists() and not all(table.is_complete() for table in tables.values()):
+    for table in by_date:
+        update.empty_partitions(table, emptied)
+
+
+def _stage_gold(update: StagedUpdate, lake: Lake, silver: DataFrame, dates: Sequence[dt.date]) -> None:
+    """Stage the facts of ``dates`` from their new silver rows, and both dimensions from the traffic of all dates."""
+    if lake.silver.exists() and not all(table.is_complete() for table in lake.gold.values()):
         rebuild_gold(lake)
+
+    def stage_fact(name: str, rows: DataFrame) -> DataFrame:
+        return update.overwrite_partitions(lake.gold[name], rows, among=dates)
+
     traffic, _ = run_concurrently(
         lake.spark,
-        lambda: update.overwrite_partitions(tables[TRAFFIC], gold.hourly_traffic(silver)),
-        lambda: update.overwrite_partitions(tables[COUNTRIES], gold.country_ranking(silver)),
+        lambda: stage_fact(TRAFFIC, gold.hourly_traffic(silver)),
+        lambda: stage_fact(COUNTRIES, gold.country_ranking(silver)),
     )
-    all_traffic = tables[TRAFFIC].read_or_empty().where(~F.col("ingest_date").isin(*dates)).unionByName(traffic)
+    all_traffic = lake.gold[TRAFFIC].read_or_empty().where(~F.col("ingest_date").isin(*dates)).unionByName(traffic)
     run_concurrently(
         lake.spark,
-        lambda: update.overwrite_partitions(tables[DENSITY], gold.region_density(traffic)),
-        lambda: update.overwrite(tables[DATES], gold.date_dimension(all_traffic)),
-        lambda: update.overwrite(tables[REGIONS], gold.region_dimension(all_traffic)),
+        lambda: stage_fact(DENSITY, gold.region_density(traffic)),
+        lambda: update.overwrite(lake.gold[DATES], gold.date_dimension(all_traffic)),
+        lambda: update.overwrite(lake.gold[REGIONS], gold.region_dimension(all_traffic)),
     )
-    for fact in (TRAFFIC, DENSITY, COUNTRIES):
-        update.empty_partitions(tables[fact], emptied)
 
 
 def _same_times_as(rows: DataFrame) -> Column:

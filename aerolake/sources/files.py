@@ -47,6 +47,13 @@ class Location:
         """The entries that Spark would read: those not starting with an underscore or a dot."""
         return self.glob("[^_.]*")
 
+    def holds_parquet(self) -> bool:
+        """Whether this is a Parquet file or has a visible one below it. Stops at the first."""
+        filesystem, path = self._resolve()
+        if filesystem.isFile(path):
+            return self.name.endswith(".parquet")
+        return any(child.holds_parquet() for child in self.visible_children())
+
     def read_text(self) -> str:
         filesystem, path = self._resolve()
         stream = filesystem.open(path)
@@ -88,6 +95,7 @@ class OwnFolder(Location):
         self.make_folder()
 
     def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
         filesystem, path = self._resolve()
         filesystem.delete(path, True)
 

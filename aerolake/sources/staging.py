@@ -10,7 +10,7 @@ A table takes one writer at a time, and readers may see an update while it is be
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -48,29 +48,33 @@ class StagedUpdate:
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Returns the staged rows."""
-        return self._replace("overwrite", table, rows)
+        return self._replace("overwrite", table, rows, [table.location])
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows into an unpartitioned table, replacing those with the same non-null key."""
         rows = self.keep(rows.select(*table.schema.names))
         self.overwrite(table, table.read_or_empty().join(rows, list(key), "left_anti").unionByName(rows))
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that occur in ``rows``. Returns the staged rows."""
-        return self._replace("overwrite_partitions", table, rows)
+    def overwrite_partitions(self, table: Table, rows: DataFrame, among: Iterable | None = None) -> DataFrame:
+        """Replace the partitions that occur in ``rows``. Returns the staged rows.
+
+        Naming the partitions that they are ``among`` saves a write if none of those is stored yet.
+        """
+        folders = [table.location] if among is None else map(table.partition_folder, among)
+        return self._replace("overwrite_partitions", table, rows, folders)
 
     def empty_partitions(self, table: Table, partitions: Iterable) -> None:
         """Leave partitions without rows, which overwriting with rows cannot express."""
         if stored := [partition for partition in partitions if table.partition_folder(partition).exists()]:
             self._add_step("empty_partitions", table, partitions=stored)
 
-    def replace_partitions(self, table: Table, partitions: Iterable, rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, partitions: Collection, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, even where that leaves one empty."""
-        staged = self.overwrite_partitions(table, rows)
+        staged = self.overwrite_partitions(table, rows, among=partitions)
         self.empty_partitions(table, set(partitions) - set(table.partitions_of(staged)))
 
-    def _replace(self, action: str, table: Table, rows: DataFrame) -> DataFrame:
-        if not table.has_data_files():
+    def _replace(self, action: str, table: Table, rows: DataFrame, folders: Iterable[Location]) -> DataFrame:
+        if not any(folder.holds_parquet() for folder in folders):
             # With nothing to replace, the files can be moved into place instead of being written twice.
             return self.append(table, rows).read_or_empty()
         return materialize(rows, self._add_step(action, table, staged_schema=rows.schema.jsonValue()))

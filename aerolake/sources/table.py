@@ -50,18 +50,15 @@ class Table:
         return self.location.spark
 
     def has_data_files(self) -> bool:
-        """Whether a Parquet file lies anywhere in the table. Stops at the first one."""
-
-        def holds_data(entry: Location) -> bool:
-            return entry.name.endswith(".parquet") or any(map(holds_data, entry.visible_children()))
-
-        return self.location.exists() and holds_data(self.location)
+        """Whether a Parquet file lies anywhere in the table."""
+        return self.location.holds_parquet()
 
     def is_complete(self) -> bool:
         """Whether a write has finished since the table was last replaced, even one without rows."""
         return (self.location / "_SUCCESS").exists()
 
     def exists(self) -> bool:
+        """Whether there is a table to read, even an empty one or one that another tool wrote."""
         return self.is_complete() or self.has_data_files()
 
     def read(self) -> DataFrame:
@@ -71,6 +68,7 @@ class Table:
         return self._read_folders([self.location])
 
     def read_or_empty(self) -> DataFrame:
+        """Like ``read``, but a table that has not been written yet has no rows."""
         return self._read_folders([self.location] if self.exists() else [])
 
     def read_partitions(self, partitions: Iterable) -> DataFrame:
@@ -92,6 +90,7 @@ class Table:
         return {tuple(values) if len(values) > 1 else values[0]: count for *values, count in counts}
 
     def partition_folder(self, partition) -> Location:
+        """Where a partition lies, whether or not it exists."""
         levels = zip(self.partition_by, _values_of(partition))
         return self.location / "/".join(f"{name}={value}" for name, value in levels)
 

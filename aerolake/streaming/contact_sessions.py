@@ -29,6 +29,7 @@ def table(lake: Lake) -> Table:
 
 
 def start(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep the sessions table current. A session ends after more than 15 minutes of silence."""
     create_missing(table(lake))
     return each_batch(events, lambda batch: fold(batch, lake), lake.checkpoint_path("contact_sessions"), every)
 

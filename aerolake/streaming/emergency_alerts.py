@@ -25,6 +25,7 @@ def table(lake: Lake) -> Table:
 
 
 def start(events: DataFrame, lake: Lake, every: str | None = None, *, shapes: DataFrame) -> StreamingQuery:
+    """Keep the alerts table current. The outlines in ``shapes`` are indexed once, when the query starts."""
     areas = AreaIndex(shapes)
     create_missing(table(lake))
     return each_batch(events, lambda batch: fold(batch, lake, areas), lake.checkpoint_path("emergency_alerts"), every)

@@ -18,6 +18,7 @@ def table(lake: Lake) -> Table:
 
 
 def start(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append every event once, however late it is and whenever it is delivered again."""
     create_missing(table(lake))
     return each_batch(events, lambda batch: fold(batch, lake), lake.checkpoint_path("events"), every)
 

@@ -34,6 +34,7 @@ def table(lake: Lake) -> Table:
 
 
 def start(landed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep the health table current. A late snapshot counts in the hour of its own ingestion."""
     create_missing(table(lake))
     return each_batch(landed, lambda batch: fold(batch, lake), lake.checkpoint_path("feed_health"), every)
 

@@ -38,6 +38,8 @@ def newest_positions(events: DataFrame) -> DataFrame:
 
 
 def start(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Upsert the aircraft that each batch heard from. A late event never sets a position back."""
+
     def upsert(moved: DataFrame) -> None:
         with staged_update(table(lake)) as update:
             update.upsert(table(lake), moved, ["icao24"])

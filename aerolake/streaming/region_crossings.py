@@ -28,6 +28,7 @@ def table(lake: Lake) -> Table:
 
 
 def start(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep the crossings table current. Of events with the same aircraft and time, the greatest id counts."""
     create_missing(table(lake))
     return each_batch(events, lambda batch: fold(batch, lake), lake.checkpoint_path("region_crossings"), every)
 

@@ -35,6 +35,7 @@ def late_table(lake: Lake) -> Table:
 
 
 def start(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep the windows table current, and write each late event once to the side table."""
     create_missing(table(lake), late_table(lake))
     return each_batch(events, lambda batch: fold(batch, lake), lake.checkpoint_path("region_windows"), every)
 

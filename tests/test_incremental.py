@@ -78,10 +78,11 @@ def test_a_merge_that_stopped_midway_is_completed_by_the_rerun(spark, lake, stop
 
 
 def test_a_merge_into_a_lake_without_gold_builds_all_of_it(spark, lake):
-    lake.bronze.append(frame(spark, [on_day(0, "a")]))
+    stored, batch = [on_day(0, "a"), on_day(1, "b")], [on_day(2, "b")]
+    lake.bronze.append(frame(spark, stored))
     refresh(lake, "silver")
-    merge_batch(lake, frame(spark, [on_day(1, "b")]))
-    assert_layers_follow_from(lake, [on_day(0, "a"), on_day(1, "b")])
+    merge_batch(lake, frame(spark, batch))
+    assert_layers_follow_from(lake, stored + batch)
 
 
 def test_a_backfill_repairs_its_range_with_all_history_in_view(spark, lake):

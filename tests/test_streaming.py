@@ -1,5 +1,6 @@
 """Streaming jobs under restarts, crashes, repeated deliveries and late events."""
 
+import random
 from functools import partial
 
 import pytest
@@ -153,6 +154,16 @@ def test_late_positions_add_change_and_withdraw_crossings(lake):
     assert crossings(event(5, 0, **NORTE)) == [(-600, "Sul", "Norte")]
 
 
+@pytest.mark.parametrize("job", [contact_sessions, region_crossings], ids=["sessions", "crossings"])
+def test_a_sparse_track_over_two_days_delivered_at_random(lake, tmp_path, job):
+    generator = random.Random(12)
+    times = [generator.randrange(-60, 110) * 900 + generator.choice([0, 0, -1, 1]) for _ in range(250)]
+    rows = [event(number, time, **generator.choice([SUL, NORTE])) for number, time in enumerate(times)]
+    for start in range(0, len(rows), 60):
+        stored = fold(job, lake, *rows[start : start + 70])
+    assert_same_rows(stored, run_sql(EVENT_JOBS[job], write_extracts(tmp_path, rows)))
+
+
 def test_an_event_counts_in_four_windows_unless_it_is_late(lake):
     timely, late = event(1, 0, ingested=MIDNIGHT + 7_200.9), event(2, 0, ingested=MIDNIGHT + 7_201)
     for _ in range(2):
