@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.frames import Workspace, broadcast_if_small, unwrap, wrap
-from aerolake.llm.linking import as_ratio, link_blocks
+from aerolake.llm.linking import as_ratio, block_components
 from aerolake.llm.minhash import Banding, band_keys
 from aerolake.operators.frames import look_up
 from aerolake.sources.scratch import materialize
@@ -34,7 +34,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, banding: Banding = Band
             )
         )
         sets = work.store(_distinct(occurrences.where("content IS NOT NULL")))
-        removals = materialize(_removals(occurrences, link_blocks(members, sets, ratio, banding.shingles).roots))
+        removals = materialize(_removals(occurrences, block_components(members, sets, ratio, banding.shingles)))
 
     removed = removals.selectExpr("coalesce(sum(size(removed_lines)), 0)").first()[0]
     rows = wrap(docs, doc=_document_key(), text=F.col("text")).join(broadcast_if_small(removals, removed), "doc", "left")

@@ -8,7 +8,6 @@ bounds inside the join, so the components equal those of comparing every pair in
 
 from collections.abc import Callable
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +21,7 @@ _ANCHORS_PER_NODE = 3
 _TILE_SIZE = 512
 _PARITY_WORDS = 8
 
-
-class Linked(NamedTuple):
-    """Verified ``links`` (``a``, ``b``, ``jaccard``) that span the components, and the ``roots`` of their nodes."""
-
-    links: DataFrame
-    roots: DataFrame
+Elements = Callable[[str], Column]
 
 
 def as_ratio(threshold: float) -> Fraction:
@@ -37,28 +31,27 @@ def as_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def link_blocks(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, elements: Callable[[str], Column] = F.col
-) -> Linked:
-    """Connect the candidates whose Jaccard similarity reaches ``threshold``.
+def block_components(members: DataFrame, sets: DataFrame, threshold: Fraction, elements: Elements = F.col) -> DataFrame:
+    """Connect the candidates whose Jaccard similarity reaches ``threshold``. Returns what ``union_find`` does.
 
     ``sets`` is a stored table of ``node`` and ``content``, which ``elements`` turns into an array.
     ``members`` is a stored table of ``block``, ``block_size``, ``node`` and ``vote``. In each block that it
     shares, a pair earns the higher of its two votes, and it must be decided if it earns 1 in total.
     """
-    links = materialize(_verified(_anchor_pairs(members), sets, threshold, elements))
-    roots = union_find(links)
     with Workspace(members.sparkSession) as work:
+        roots = union_find(_verified(_anchor_pairs(members), sets, threshold, elements))
         unsettled = work.store(_unsettled(members, roots))
         if unsettled.isEmpty():
-            return Linked(links, roots)
-        nodes = broadcast_if_small(work.store(unsettled.select("node").distinct()))
-        outlines = work.store(_outlines(sets.join(nodes, "node", "left_semi"), elements))
-        pairs = _pairs_across_components(unsettled.join(outlines, "node"), threshold)
-        bridges = materialize(_verified(pairs, sets, threshold, elements))
-    if bridges.isEmpty():
-        return Linked(links, roots)
-    return Linked(links.union(bridges), union_find(bridges.select("a", "b").union(roots)))
+            return roots
+        bridges = work.store(_links_across_components(unsettled, sets, threshold, elements, work))
+        return roots if bridges.isEmpty() else union_find(bridges.select("a", "b").union(roots))
+
+
+def all_links(members: DataFrame, sets: DataFrame, threshold: Fraction, elements: Elements = F.col) -> DataFrame:
+    """Like ``block_components``, but returns every link, however many: ``a``, ``b`` and their ``jaccard``."""
+    apart = members.withColumns({"root": F.col("node"), "in_main": F.lit(False)})
+    with Workspace(members.sparkSession) as work:
+        return materialize(_links_across_components(apart, sets, threshold, elements, work))
 
 
 def _anchor_pairs(members: DataFrame) -> DataFrame:
@@ -77,7 +70,7 @@ def _anchor_pairs(members: DataFrame) -> DataFrame:
     return chosen.selectExpr("least(node, anchor) AS a", "greatest(node, anchor) AS b").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, elements: Callable[[str], Column]) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, elements: Elements) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(sets.selectExpr(f"node AS {side}", f"content AS content_{side}"), side)
     arrays = pairs.select("a", "b", elements("content_a").alias("x"), elements("content_b").alias("y"))
@@ -91,7 +84,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, elements:
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of blocks that span several components, with their ``root`` and the block's ``main_root``."""
+    """The members of blocks that span several components, with their ``root`` and whether it is the main one."""
     labelled = members.join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = (
         labelled.groupBy("block", "root")
@@ -100,10 +93,10 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "root")).root.alias("main_root"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    return look_up(labelled, mixed.drop("components"), "block")
+    return look_up(labelled, mixed, "block").select(*labelled.columns, F.expr("root = main_root AS in_main"))
 
 
-def _outlines(sets: DataFrame, elements: Callable[[str], Column]) -> DataFrame:
+def _outlines(sets: DataFrame, elements: Elements) -> DataFrame:
     """Each set's size and parity bitmap. Two sets differ in at least as many elements as their bitmaps in bits."""
     spread = sets.select("node", F.explode(F.array_distinct(elements("content"))).alias("element"))
     bits = spread.selectExpr("node", f"int(pmod(xxhash64(element), {64 * _PARITY_WORDS})) AS bit")
@@ -114,22 +107,27 @@ def _outlines(sets: DataFrame, elements: Callable[[str], Column]) -> DataFrame:
     return bits.groupBy("node").agg(F.count("*").alias("size"), *words)
 
 
-def _pairs_across_components(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _links_across_components(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, elements: Elements, work: Workspace
+) -> DataFrame:
     """Scan each block, tile by tile, with its members outside the main component."""
+    nodes = broadcast_if_small(work.store(members.select("node").distinct()))
+    sets = sets.join(nodes, "node", "left_semi")
+    members = members.join(broadcast_if_small(work.store(_outlines(sets, elements))), "node")
     tiles = F.ceil(F.col("block_size") / _TILE_SIZE)
-    scanners = members.where("root != main_root").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    scanners = members.where("NOT in_main").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     scanned = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
     top, bottom = threshold.numerator, threshold.denominator
     differing = " + ".join(f"bit_count(x.parity_{word} ^ y.parity_{word})" for word in range(_PARITY_WORDS))
     possible = f"""
-        x.block = y.block AND x.tile = y.tile AND (y.root = y.main_root OR x.root < y.root) AND x.vote + y.vote > 0
+        x.block = y.block AND x.tile = y.tile AND (y.in_main OR x.root < y.root) AND x.vote + y.vote > 0
         AND greatest(abs(x.size - y.size), {differing}) * {bottom + top}L <= (x.size + y.size) * {bottom - top}L
     """
-    return (
+    pairs = (
         scanners.alias("x")
         .join(scanned.alias("y"), F.expr(possible))
         .groupBy(F.expr("least(x.node, y.node) AS a"), F.expr("greatest(x.node, y.node) AS b"))
         .agg(F.expr("sum(greatest(x.vote, y.vote)) AS votes"))
         .where("votes >= 1")
-        .select("a", "b")
     )
+    return _verified(pairs, sets, threshold, elements)

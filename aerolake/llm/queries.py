@@ -1,18 +1,28 @@
 """Ready-made runs of the operators over a folder of Parquet tables, as functions of ``(spark, data_dir)``."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.chat import rotate_perspectives
 from aerolake.llm.exact_dedup import exact_duplicates
+from aerolake.llm.jaccard_join import jaccard_components
 from aerolake.llm.line_dedup import dedup_lines
+from aerolake.llm.lm_scoring import score_documents
 from aerolake.llm.mixing import cyclic_weights, mix_sources
-from aerolake.llm.text import prose_weight, word_count
+from aerolake.llm.neighbours import nearest_neighbours
+from aerolake.llm.packing import cut_documents, place_pieces
+from aerolake.llm.text import in_fold, prose_weight, word_count
+from aerolake.llm.toxicity import learn_lexicon, score_toxicity
 from aerolake.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from aerolake.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+SEQUENCE_LENGTH = 2048
+END_OF_DOCUMENT = 1
+
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -26,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The word-level BPE vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, at three epochs at most."""
     docs = read_table(spark, data_dir, "documents")
@@ -35,22 +50,52 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "quality", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that never saw the labels of the third that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 1, 3)
+    lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all that equal it apart from white space."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under models learned from all but the tenth that is ``held_out``."""
+    return score_documents(read_table(spark, data_dir, "documents"), in_fold("doc_id", 0, 10))
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation in ChatML from the side of each participant, with the spans to train on."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link that share 85% of their four-word shingles."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_documents(docs, default_tokenizer(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return place_pieces(digests, SEQUENCE_LENGTH)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by ``URL_RULES``, or else by trees that learned from the pages those decide."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return filter_urls(pages, URL_RULES).drop("url")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is a multiple of 100."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines of which an earlier line is a copy or a near copy."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
