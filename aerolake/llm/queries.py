@@ -50,6 +50,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "quality", "copies")
 
 
+SOURCE_TARGETS_SQL = r"""
+    WITH RECURSIVE sized AS (
+        SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+    ), sources AS (
+        SELECT source, CAST(sum(size) AS BIGINT) AS source_size,
+               [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+        FROM sized GROUP BY source
+    ), sharing(pass, level) AS (
+        SELECT 0, CAST(0 AS DOUBLE)
+        UNION ALL
+        SELECT pass + 1, (
+            SELECT sum(source_size - IF(weight * level > 3 * source_size, 3 * source_size, 0))
+                   / sum(IF(weight * level > 3 * source_size, 0, weight))
+            FROM sources
+        ) FROM sharing WHERE pass < (SELECT count(*) FROM sources)
+    )
+    SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM sharing)) AS target
+    FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a lexicon that never saw the labels of the third that is ``held_out``."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 1, 3)
@@ -62,6 +83,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+EXACT_COPIES_SQL = r"""
+    SELECT doc_id, first_value(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY text_sha256) AS group_size,
+           row_number() OVER best = 1 AS kept, text_sha256
+    FROM (
+        SELECT *, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256 FROM documents
+    )
+    WINDOW best AS (PARTITION BY text_sha256 ORDER BY length(coalesce(text, '')) DESC, doc_id NULLS LAST)
+"""
+
+
 def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under models learned from all but the tenth that is ``held_out``."""
     return score_documents(read_table(spark, data_dir, "documents"), in_fold("doc_id", 0, 10))
@@ -72,6 +103,20 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+# For conversations that are short enough to be one part.
+CHAT_PERSPECTIVES_SQL = """
+    SELECT conv_id, speaker,
+           string_agg('<|im_start|>' || head || chr(10) || body || chr(10), '' ORDER BY turn, role, body) AS text,
+           CAST(sum(IF(role = speaker, length(body), 0)) AS BIGINT) AS n_loss_chars
+    FROM (
+        SELECT *, text || '<|im_end|>' AS body,
+               CASE role WHEN speaker THEN 'assistant' WHEN 'system' THEN role ELSE 'user name=' || role END AS head
+        FROM conversations
+        JOIN (SELECT DISTINCT conv_id, role AS speaker FROM conversations WHERE role != 'system') USING (conv_id)
+    ) GROUP BY conv_id, speaker
+"""
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link that share 85% of their four-word shingles."""
     return jaccard_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
@@ -91,6 +136,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, URL_RULES).drop("url")
 
 
+# The verdict is null where it is left to the trees.
+URL_RULINGS_SQL = f"""
+    SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule,
+           arg_max(ruling, length(site || prefix)) AS verdict
+    FROM (
+        SELECT page_id, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host,
+               regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    LEFT JOIN (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)}) AS rules(ruling, site, prefix)
+        ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+    GROUP BY page_id, host, path
+"""
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is a multiple of 100."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
