@@ -89,7 +89,7 @@ def learn_lexicon(
 
     It learns from the whole texts of at most ``max_examples`` labelled ids, chosen by their hash. The
     ``max_terms`` words and stems most typical of the toxic ones become candidates, and all weights are then
-    fitted together, so a word that merely accompanies toxic ones ends up with none.
+    fitted together, so a word that accompanies toxic ones but is harmless alone ends up with none.
 
     Null ids and labels are ignored. An id is toxic if any of its labels says so, and counts once, with the
     greatest of its texts. Without both toxic and clean examples, the result is ``seed``.

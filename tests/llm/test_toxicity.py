@@ -57,7 +57,7 @@ def test_no_rows_and_no_labels_leave_the_seed(spark):
 
 def test_learning_finds_new_terms_and_ignores_their_companions(spark):
     rng = random.Random(2)
-    texts = [prose(rng, 30) + " trash" * (number % 3 == 0) for number in range(300)]
+    texts = [prose(rng, 30) + " trash" * (number % 3 == 0) + " companion" * (number < 4) for number in range(300)]
     texts += [prose(rng, 30) + " zorblax" + " companion" * (number % 4 > 0) for number in range(40)]
     docs = documents(spark, [*enumerate(texts), (0, None), (None, "zorblax"), (340, None)])
     given = [(number, int(number >= 300)) for number in range(341)]
