@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from aerolake.llm.arrays import chunk_slices, list_array, offsets_of
 from aerolake.llm.bloom import BloomFilter
 from aerolake.llm.frames import Workspace, broadcast_if_small, unwrap, wrap
-from aerolake.llm.linking import all_links, as_ratio, block_components
+from aerolake.llm.linking import Sets, all_links, as_ratio, block_components
 from aerolake.llm.shingles import shingle_sets
 from aerolake.operators.frames import look_up
 from aerolake.sources.scratch import materialize
@@ -55,7 +55,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, bounda
     with Workspace(docs.sparkSession) as work:
         rows, sets, members = _candidates(docs, width, as_ratio(threshold), boundary, work)
         rows = materialize(rows.selectExpr("doc_id", "n_shingles", "IF(n_shingles > 0, node, NULL) AS set_id"))
-        return SimilarSets(rows, all_links(members, sets, as_ratio(threshold)))
+        return SimilarSets(rows, all_links(members, sets))
 
 
 def jaccard_components(
@@ -105,14 +105,14 @@ def _labelled(docs: DataFrame, width: int, threshold: float, boundary: int | Non
     """``doc_id``, ``text_key``, ``n_shingles`` and the ``root`` that names the component, stored."""
     with Workspace(docs.sparkSession) as work:
         rows, sets, members = _candidates(docs, width, as_ratio(threshold), boundary, work)
-        roots = block_components(members, sets, as_ratio(threshold))
+        roots = block_components(members, sets)
         rows = rows.join(broadcast_if_small(roots), "node", "left")
         return materialize(rows.selectExpr("doc_id", "text_key", "n_shingles", "coalesce(root, node) AS root"))
 
 
 def _candidates(
     docs: DataFrame, width: int, threshold: Fraction, boundary: int | None, work: Workspace
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+) -> tuple[DataFrame, Sets, DataFrame]:
     """Each row with the ``node`` of its set, the sets that may link, and the blocks in which those meet."""
     if threshold <= 0.5 or width < 1:
         raise ValueError("the threshold must be above 0.5, and shingles must have a word at least")
@@ -134,7 +134,7 @@ def _candidates(
     entries = _block_entries(prefixes, cheapest_boundary(prefixes) if boundary is None else boundary)
     blocks = entries.groupBy("block").agg(F.count("*").alias("block_size"), F.max("vote").alias("highest"))
     members = look_up(entries, blocks.where("block_size > 1 AND highest > 0").drop("highest"), "block")
-    return rows.drop("content"), sets, work.store(members)
+    return rows.drop("content"), Sets(sets, threshold), work.store(members)
 
 
 def _screened(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:

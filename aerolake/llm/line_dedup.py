@@ -1,15 +1,16 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame functions only.
 
-Distinct lines get MinHash signatures of their character shingles. Lines that share a band are verified
-by their exact Jaccard similarity, union-find joins the links into components, and one line of each stays.
+Distinct lines get MinHash signatures of their character shingles. Lines that share a band, and agree on
+enough of the rest, are verified by their exact Jaccard similarity. Union-find joins the links into
+components, and one line of each stays.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.frames import Workspace, broadcast_if_small, unwrap, wrap
-from aerolake.llm.linking import as_ratio, block_components
-from aerolake.llm.minhash import Banding, band_keys
+from aerolake.llm.linking import Sets, as_ratio, block_components
+from aerolake.llm.minhash import Banding, signatures
 from aerolake.operators.frames import look_up
 from aerolake.sources.scratch import materialize
 
@@ -24,20 +25,23 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, banding: Banding = Band
     """
     ratio, lines = as_ratio(threshold), _lines(docs)
     with Workspace(docs.sparkSession) as work:
-        bands = band_keys(_distinct(lines), banding, work)
-        shared = work.store(bands.groupBy("block").agg(F.count("*").alias("block_size")).where("block_size > 1"))
-        members = work.store(bands.join(broadcast_if_small(shared), "block").withColumn("vote", F.lit(1)))
-        candidates = work.store(members.select("node", F.lit(True).alias("candidate")).distinct())
-        occurrences = work.store(
-            lines.join(broadcast_if_small(candidates), "node", "left").selectExpr(
-                "doc_id", "doc", "line_no", "node", "IF(candidate, content, NULL) AS content"
-            )
+        signed = signatures(_distinct(lines), banding, work)
+        members = work.store(_shared_bands(signed, work))
+        candidates = broadcast_if_small(work.store(members.select("node", F.lit(True).alias("candidate")).distinct()))
+        marked = lines.join(candidates, "node", "left").withColumn("text", F.when(F.col("candidate"), F.col("text")))
+        occurrences = work.store(marked)
+        contents = _distinct(occurrences.where("candidate")).join(signed.join(candidates, "node"), "node")
+        sets = Sets(
+            work.store(contents.select("node", F.struct("text", "signature").alias("content"))),
+            ratio,
+            elements=lambda line: banding.shingles(line.text),
+            plausible=lambda one, other: banding.may_reach(one.signature, other.signature, threshold),
         )
-        sets = work.store(_distinct(occurrences.where("content IS NOT NULL")))
-        removals = materialize(_removals(occurrences, block_components(members, sets, ratio, banding.shingles)))
+        removals = materialize(_removals(occurrences, block_components(members, sets), work))
 
     removed = removals.selectExpr("coalesce(sum(size(removed_lines)), 0)").first()[0]
-    rows = wrap(docs, doc=_document_key(), text=F.col("text")).join(broadcast_if_small(removals, removed), "doc", "left")
+    rows = wrap(docs, doc=_document_key(), text=F.col("text"))
+    rows = rows.join(broadcast_if_small(removals, removed), "doc", "left")
     removed_lines = F.coalesce("removed_lines", F.array().cast("array<int>"))
     cleaned = F.when(F.isnull("removed_lines"), F.col("text")).otherwise(_without_removed_lines())
     results = {"text": cleaned, "n_removed": F.size(removed_lines), "removed_lines": removed_lines}
@@ -51,23 +55,31 @@ def _document_key() -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines that are not blank, each with its place and the hash that names it as a ``node``."""
     keyed = docs.select("doc_id", _document_key().alias("doc"), "text")
-    lines = keyed.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-    has_content = (F.ascii("content") > ord(" ")) | F.col("content").rlike(r"\S")
-    return lines.where(has_content).withColumn("node", F.xxhash64("content"))
+    lines = keyed.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    has_content = (F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S")
+    return lines.where(has_content).withColumn("node", F.xxhash64("text"))
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("node").agg(F.first("content").alias("content"))
+    return lines.groupBy("node").agg(F.first("text").alias("text"))
 
 
-def _removals(occurrences: DataFrame, roots: DataFrame) -> DataFrame:
+def _shared_bands(signed: DataFrame, work: Workspace) -> DataFrame:
+    bands = signed.select("node", F.explode("signature").alias("block")).where("block IS NOT NULL")
+    shared = work.store(bands.groupBy("block").agg(F.count("*").alias("block_size")).where("block_size > 1"))
+    return bands.join(broadcast_if_small(shared), "block").withColumn("vote", F.lit(1))
+
+
+def _removals(occurrences: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
     """The ``removed_lines`` of each ``doc`` that loses any."""
     places = occurrences.join(broadcast_if_small(roots), "node", "left").select(
         F.coalesce("root", "node").alias("component"),
         F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc", "line_no").alias("place"),
     )
-    firsts = places.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
-    later = look_up(places, firsts.where("lines > 1"), "component").where("place != first")
+    repeated = work.store(places.groupBy("component").count().where("count > 1"))
+    places = places.join(broadcast_if_small(repeated), "component", "left_semi")
+    firsts = places.groupBy("component").agg(F.min("place").alias("first"))
+    later = look_up(places, firsts, "component").where("place != first")
     return later.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))
 
 

@@ -7,6 +7,7 @@ bounds inside the join, so the components equal those of comparing every pair in
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +19,36 @@ from aerolake.operators.frames import look_up
 from aerolake.sources.scratch import materialize
 
 _ANCHORS_PER_NODE = 3
+_OUTLINED_BLOCK_SIZE = 32
 _TILE_SIZE = 512
 _PARITY_WORDS = 8
 
-Elements = Callable[[str], Column]
+
+@dataclass(frozen=True)
+class Sets:
+    """A stored ``table`` of ``node`` and ``content``, and the ``threshold`` from which two of them link.
+
+    ``elements`` turns a content into an array. Two contents that are not ``plausible`` are no candidates.
+    """
+
+    table: DataFrame
+    threshold: Fraction
+    elements: Callable[[Column], Column] = lambda content: content
+    plausible: Callable[[Column, Column], Column] = lambda one, other: F.lit(True)
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a`` and ``b`` that link, with their exact ``jaccard`` similarity."""
+        for side in "ab":
+            pairs = pairs.join(self.table.selectExpr(f"node AS {side}", f"content AS content_{side}"), side)
+        one, other = F.col("content_a"), F.col("content_b")
+        arrays = pairs.where(self.plausible(one, other)).withColumns({"x": self.elements(one), "y": self.elements(other)})
+        # As the output of a generator, the sizes are computed once instead of again inside the filter.
+        sizes = "inline(array(struct(size(array_intersect(x, y)) AS shared, size(array_union(x, y)) AS combined)))"
+        return (
+            arrays.selectExpr("a", "b", sizes)
+            .where(f"shared * {self.threshold.denominator}L >= combined * {self.threshold.numerator}L")
+            .selectExpr("a", "b", "shared / combined AS jaccard")
+        )
 
 
 def as_ratio(threshold: float) -> Fraction:
@@ -31,27 +58,28 @@ def as_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def block_components(members: DataFrame, sets: DataFrame, threshold: Fraction, elements: Elements = F.col) -> DataFrame:
-    """Connect the candidates whose Jaccard similarity reaches ``threshold``. Returns what ``union_find`` does.
+def block_components(members: DataFrame, sets: Sets) -> DataFrame:
+    """Connect the candidates that link. Returns ``node`` and ``root`` like ``union_find``.
 
-    ``sets`` is a stored table of ``node`` and ``content``, which ``elements`` turns into an array.
     ``members`` is a stored table of ``block``, ``block_size``, ``node`` and ``vote``. In each block that it
     shares, a pair earns the higher of its two votes, and it must be decided if it earns 1 in total.
     """
     with Workspace(members.sparkSession) as work:
-        roots = union_find(_verified(_anchor_pairs(members), sets, threshold, elements))
+        tried = work.store(_anchor_pairs(members))
+        roots = union_find(sets.verify(tried))
         unsettled = work.store(_unsettled(members, roots))
         if unsettled.isEmpty():
             return roots
-        bridges = work.store(_links_across_components(unsettled, sets, threshold, elements, work))
-        return roots if bridges.isEmpty() else union_find(bridges.select("a", "b").union(roots))
+        untried = _pairs_across_components(unsettled, sets, work).join(tried, ["a", "b"], "left_anti")
+        bridges = work.store(sets.verify(untried).select("a", "b"))
+        return roots if bridges.isEmpty() else union_find(bridges.union(roots))
 
 
-def all_links(members: DataFrame, sets: DataFrame, threshold: Fraction, elements: Elements = F.col) -> DataFrame:
+def all_links(members: DataFrame, sets: Sets) -> DataFrame:
     """Like ``block_components``, but returns every link, however many: ``a``, ``b`` and their ``jaccard``."""
     apart = members.withColumns({"root": F.col("node"), "in_main": F.lit(False)})
     with Workspace(members.sparkSession) as work:
-        return materialize(_links_across_components(apart, sets, threshold, elements, work))
+        return materialize(sets.verify(_pairs_across_components(apart, sets, work)))
 
 
 def _anchor_pairs(members: DataFrame) -> DataFrame:
@@ -64,25 +92,12 @@ def _anchor_pairs(members: DataFrame) -> DataFrame:
         .groupBy("block")
         .agg(F.max_by("node", "centrality").alias("anchor"), F.max("centrality").alias("centrality"))
     )
-    offers = look_up(members, anchors, "block").where("node != anchor").select("node", "anchor", "centrality")
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("centrality"), "anchor"))
-    chosen = offers.distinct().withColumn("place", place).where(F.col("place") <= _ANCHORS_PER_NODE)
+    offers = look_up(members, anchors, "block").where("node != anchor")
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("centrality"), "anchor"))
+    chosen = offers.withColumn("place", place).where(F.col("place") <= _ANCHORS_PER_NODE)
     return chosen.selectExpr("least(node, anchor) AS a", "greatest(node, anchor) AS b").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, elements: Elements) -> DataFrame:
-    for side in "ab":
-        pairs = pairs.join(sets.selectExpr(f"node AS {side}", f"content AS content_{side}"), side)
-    arrays = pairs.select("a", "b", elements("content_a").alias("x"), elements("content_b").alias("y"))
-    # As the output of a generator, the sizes are computed once instead of again inside the filter.
-    sizes = "inline(array(struct(size(array_intersect(x, y)) AS shared, size(array_union(x, y)) AS combined)))"
-    return (
-        arrays.selectExpr("a", "b", sizes)
-        .where(f"shared * {threshold.denominator}L >= combined * {threshold.numerator}L")
-        .selectExpr("a", "b", "shared / combined AS jaccard")
-    )
-
-
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of blocks that span several components, with their ``root`` and whether it is the main one."""
     labelled = members.join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -96,38 +111,36 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return look_up(labelled, mixed, "block").select(*labelled.columns, F.expr("root = main_root AS in_main"))
 
 
-def _outlines(sets: DataFrame, elements: Elements) -> DataFrame:
-    """Each set's size and parity bitmap. Two sets differ in at least as many elements as their bitmaps in bits."""
-    spread = sets.select("node", F.explode(F.array_distinct(elements("content"))).alias("element"))
-    bits = spread.selectExpr("node", f"int(pmod(xxhash64(element), {64 * _PARITY_WORDS})) AS bit")
-    words = [
-        F.expr(f"bit_xor(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L)) AS parity_{word}")
-        for word in range(_PARITY_WORDS)
-    ]
-    return bits.groupBy("node").agg(F.count("*").alias("size"), *words)
-
+def _pairs_across_components(members: DataFrame, sets: Sets, work: Workspace) -> DataFrame:
+    """Scan each block, tile by tile, with its members outside the main component.
 
-def _links_across_components(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, elements: Elements, work: Workspace
-) -> DataFrame:
-    """Scan each block, tile by tile, with its members outside the main component."""
-    nodes = broadcast_if_small(work.store(members.select("node").distinct()))
-    sets = sets.join(nodes, "node", "left_semi")
-    members = members.join(broadcast_if_small(work.store(_outlines(sets, elements))), "node")
+    In a large block, sizes and bitmaps rule out most of the pairs that cannot link before they are made.
+    """
+    crowded = members.where(F.col("block_size") >= _OUTLINED_BLOCK_SIZE)
+    outlines = work.store(_outlines(sets.table.join(crowded, "node", "left_semi"), sets.elements(F.col("content"))))
+    members = members.join(broadcast_if_small(outlines), "node", "left")
     tiles = F.ceil(F.col("block_size") / _TILE_SIZE)
     scanners = members.where("NOT in_main").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     scanned = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-    top, bottom = threshold.numerator, threshold.denominator
+    top, bottom = sets.threshold.numerator, sets.threshold.denominator
     differing = " + ".join(f"bit_count(x.parity_{word} ^ y.parity_{word})" for word in range(_PARITY_WORDS))
-    possible = f"""
-        x.block = y.block AND x.tile = y.tile AND (y.in_main OR x.root < y.root) AND x.vote + y.vote > 0
-        AND greatest(abs(x.size - y.size), {differing}) * {bottom + top}L <= (x.size + y.size) * {bottom - top}L
-    """
-    pairs = (
+    too_far = f"greatest(abs(x.size - y.size), {differing}) * {bottom + top}L > (x.size + y.size) * {bottom - top}L"
+    meet = "x.block = y.block AND x.tile = y.tile AND (y.in_main OR x.root < y.root) AND x.vote + y.vote > 0"
+    return (
         scanners.alias("x")
-        .join(scanned.alias("y"), F.expr(possible))
+        .join(scanned.alias("y"), F.expr(f"{meet} AND ({too_far}) IS NOT TRUE"))
         .groupBy(F.expr("least(x.node, y.node) AS a"), F.expr("greatest(x.node, y.node) AS b"))
         .agg(F.expr("sum(greatest(x.vote, y.vote)) AS votes"))
         .where("votes >= 1")
     )
-    return _verified(pairs, sets, threshold, elements)
+
+
+def _outlines(table: DataFrame, elements: Column) -> DataFrame:
+    """Each set's size and parity bitmap. Two sets differ in at least as many elements as their bitmaps in bits."""
+    spread = table.select("node", F.explode(F.array_distinct(elements)).alias("element"))
+    bits = spread.selectExpr("node", f"int(pmod(xxhash64(element), {64 * _PARITY_WORDS})) AS bit")
+    words = [
+        F.expr(f"bit_xor(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L)) AS parity_{word}")
+        for word in range(_PARITY_WORDS)
+    ]
+    return bits.groupBy("node").agg(F.count("*").alias("size"), *words)

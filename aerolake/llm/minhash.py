@@ -1,4 +1,4 @@
-"""MinHash bands of character shingles, in DataFrame functions only.
+"""MinHash signatures of character shingles, in DataFrame functions only.
 
 Hashing every shingle once per signature entry is too slow for whole corpora, so signatures follow
 Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching". In each of several laps, one hash sends a
@@ -6,17 +6,22 @@ shingle to one entry and gives it an arrival time within that lap. An entry keep
 so two texts agree on it with a probability equal to their Jaccard similarity. Nearly every entry is
 filled after a few arrivals per entry, and later ones are discarded before they reach the aggregation:
 a long text needs a fraction of a lap, and a short one needs many.
+
+Seeking to a character takes time in proportion to its position, and seeking to a byte takes none. So
+signatures cut their shingles from the UTF-8 bytes. Outside ASCII that makes them span fewer characters,
+which an edit disturbs less. Exact similarities always count characters.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.frames import Workspace
 
 _LAP = 1 << 32
-_MAX_UTF8_BYTES = 4
+_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -26,6 +31,8 @@ class Banding:
     Texts of similarity s share a band with a probability of about 1 - (1 - s ** rows) ** bands, which by
     default is 99% at 0.8 and 99.9% at 0.85. Larger corpora need more rows, and then more bands, to keep
     chance collisions rare. An entry stays empty with a probability of exp(-``arrivals_per_entry``).
+
+    A signature has one 64-bit key per band, made of an equally wide hash of each of its entries.
     """
 
     width: int = 7
@@ -33,60 +40,78 @@ class Banding:
     rows: int = 4
     arrivals_per_entry: int = 3
 
-    def shingles(self, text: str) -> Column:
-        """The shingles of a column, repeats included. A text shorter than one shingle is its own."""
+    @property
+    def entries(self) -> int:
+        return self.bands * self.rows
+
+    @property
+    def entry_masks(self) -> list[int]:
+        """The bits that each entry has in its band's key."""
+        bits = 63 // self.rows
+        return [(2**bits - 1) << bits * row for row in range(self.rows)]
+
+    def shingles(self, text: Column) -> Column:
+        """The character shingles of a text, repeats included. A text shorter than one shingle is its own."""
         every = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{self.width}}}))."), 1)
         return F.when(F.length(text) < self.width, F.array(text)).otherwise(every)
 
+    def may_reach(self, left: Column, right: Column, similarity: float) -> Column:
+        """False if two signatures agree so little that texts that similar would do so once in a thousand."""
+        error = math.sqrt(self.entries * similarity * (1 - similarity))
+
+        def differing(total: Column, difference: Column) -> Column:
+            return sum((F.when(difference.bitwiseAND(mask) != 0, 1).otherwise(0) for mask in self.entry_masks), total)
+
+        differences = F.zip_with(left, right, lambda one, other: one.bitwiseXOR(other))
+        allowed = math.ceil(self.entries * (1 - similarity) + _STANDARD_ERRORS * error)
+        return F.aggregate(differences, F.lit(0), differing) <= allowed
+
 
-def band_keys(texts: DataFrame, banding: Banding, work: Workspace) -> DataFrame:
-    """``node`` and ``block``, the hash of one of its bands, for distinct rows of ``node`` and ``content``.
+def signatures(texts: DataFrame, banding: Banding, work: Workspace) -> DataFrame:
+    """``node`` and ``signature`` for distinct rows of ``node`` and ``text``. A half-empty band has a null key.
 
-    If ``texts`` is partitioned by ``node``, nothing more is shuffled.
+    If ``texts`` is partitioned by ``node``, they are not shuffled again.
     """
     # A text's length stands in for its number of distinct shingles. Where it repeats itself so much that
     # many entries stay empty, it is sketched again from the true number.
-    first = _sketch(texts, F.greatest(F.length("content") - (banding.width - 1), F.lit(1)), banding)
-    sparse = F.col("filled") < 0.75 * banding.bands * banding.rows
-    first = work.store(texts.join(first, "node").withColumn("content", F.when(sparse, F.col("content"))))
-    shingles = first.where(sparse).select("node", F.array_distinct(banding.shingles("content")).alias("shingles"))
-    apart = shingles.select("node", F.size("shingles").alias("distinct"), F.explode("shingles").alias("content"))
-    sketches = first.where(~sparse).drop("content").unionByName(work.store(_sketch(apart, F.col("distinct"), banding)))
-    return sketches.select("node", F.explode("blocks").alias("block")).where("block IS NOT NULL")
-
-
-def _sketch(texts: DataFrame, distinct_shingles: Column, banding: Banding) -> DataFrame:
-    """Per ``node``: how many entries are ``filled``, and its ``blocks``, null for a band that is half empty."""
-    entries = banding.bands * banding.rows
-    deadline = F.ceil(float(_LAP * entries * banding.arrivals_per_entry) / distinct_shingles)
-    laps = texts.select(
-        "node",
-        F.col("content").cast("binary").alias("bytes"),
-        (F.octet_length("content") - F.octet_length(F.right("content", F.lit(banding.width))) + 1).alias("last"),
-        deadline.alias("deadline"),
-    ).withColumn("lap", F.expr(f"explode(sequence(0L, deadline - 1, {_LAP}))"))
-
-    # Seeking to a character takes time in proportion to its position, and seeking to a byte takes none.
-    # Starts inside a character are weeded out afterwards.
-    window = f"string(substring(bytes, start, {_MAX_UTF8_BYTES * banding.width}))"
+    encoded = texts.select("node", F.col("text").cast("binary").alias("bytes"))
+    last_start = F.greatest(F.length("bytes") - (banding.width - 1), F.lit(1))
+
+    def with_shingles(rows: DataFrame) -> DataFrame:
+        starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        return starts.withColumn("shingle", F.substring("bytes", F.col("start"), banding.width))
+
+    sparse = F.col("filled") < 0.75 * banding.entries
+    first = _sketch(with_shingles(_with_laps(encoded, last_start, banding)), F.col("start") == 1, banding)
+    first = work.store(encoded.join(first, "node").withColumn("bytes", F.when(sparse, F.col("bytes"))))
+    distinct = with_shingles(first.where(sparse)).select("node", "shingle").distinct()
+    counted = distinct.withColumn("shingles", F.count("*").over(Window.partitionBy("node")))
+    second = work.store(_sketch(_with_laps(counted, F.col("shingles"), banding), F.lit(False), banding))
+    return first.where(~sparse).select("node", "signature").union(second.select("node", "signature"))
+
+
+def _with_laps(rows: DataFrame, shingles: Column, banding: Banding) -> DataFrame:
+    deadline = F.ceil(float(_LAP * banding.entries * banding.arrivals_per_entry) / shingles)
+    return rows.withColumn("deadline", deadline).withColumn("lap", F.expr(f"explode(sequence(0L, deadline - 1, {_LAP}))"))
+
+
+def _sketch(shingles: DataFrame, placeholder: Column, banding: Banding) -> DataFrame:
+    """Per ``node``: the number of ``filled`` entries and the ``signature``, even if only a ``placeholder`` is left."""
     arrivals = (
-        laps.withColumn("start", F.expr("explode(sequence(1, last))"))
-        .withColumn("shingle", F.expr(f"substring({window}, 1, {banding.width})"))
-        .withColumn("arrival", F.expr("lap + shiftrightunsigned(xxhash64(lap, shingle), 32)"))
-        # A late first shingle is kept as an empty arrival, so that every text has a row.
-        .where("start = 1 OR arrival < deadline AND is_valid_utf8(shingle)")
-        .selectExpr("node", "arrival", "deadline")
+        shingles.withColumn("arrival", F.expr("lap | shiftrightunsigned(xxhash64(lap, shingle), 32)"))
+        .where(placeholder | F.expr("arrival < deadline"))
         .selectExpr(
             "node",
             "arrival",
-            f"int(arrival % {banding.bands}) AS band",
-            f"IF(arrival < deadline, int(arrival DIV {banding.bands} % {banding.rows}), -1) AS entry",
+            f"arrival % {banding.bands} AS band",
+            f"IF(arrival < deadline, arrival DIV {banding.bands} % {banding.rows}, -1) AS entry",
         )
     )
     names = [f"entry_{row}" for row in range(banding.rows)]
     earliest = [F.expr(f"min(IF(entry = {row}, arrival, NULL)) AS {name}") for row, name in enumerate(names)]
-    filled = sum(F.isnotnull(name).cast("int") for name in names)
-    block = F.when(filled * 2 > banding.rows, F.xxhash64(*names))
-    bands = arrivals.groupBy("node", "band").agg(*earliest).withColumns({"filled": filled, "block": block})
-    blocks = [F.max(F.when(F.col("band") == band, F.col("block"))) for band in range(banding.bands)]
-    return bands.groupBy("node").agg(F.sum("filled").alias("filled"), F.array(*blocks).alias("blocks"))
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in names)
+    key = " | ".join(f"(xxhash64({name}) & {mask}L)" for name, mask in zip(names, banding.entry_masks))
+    bands = arrivals.groupBy("node", "band").agg(*earliest).withColumn("filled", F.expr(filled))
+    bands = bands.withColumn("key", F.expr(f"IF(filled * 2 > {banding.rows}, {key}, NULL)"))
+    keys = [F.expr(f"max(IF(band = {band}, key, NULL))") for band in range(banding.bands)]
+    return bands.groupBy("node").agg(F.sum("filled").alias("filled"), F.array(*keys).alias("signature"))
