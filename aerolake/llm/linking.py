@@ -21,7 +21,7 @@ from aerolake.sources.scratch import materialize
 _ANCHORS_PER_NODE = 3
 _OUTLINED_BLOCK_SIZE = 32
 _TILE_SIZE = 512
-_PARITY_WORDS = 8
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
