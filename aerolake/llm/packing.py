@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aerolake.llm.arrays import binary_array, chunk_slices, offsets_of, ranges
 from aerolake.llm.cutting_stock import plan_patterns
 from aerolake.llm.frames import Workspace, broadcast_if_small, unwrap, wrap
-from aerolake.llm.tokenizing import TextEncoder
+from aerolake.llm.tokenizing import MAX_REMEMBERED_WORDS, TextEncoder
 from aerolake.sources.scratch import materialize
 
 _ENCODED_BYTES = 4 << 20
@@ -26,19 +26,22 @@ _PIECES_PER_LANE = 1_000
 _MAX_LANES = 100_000
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048, max_words: int = MAX_REMEMBERED_WORDS
+) -> DataFrame:
     """Tokenize each whole text, add ``end_id``, and cut after every ``capacity`` ids.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` for each piece. The tokenizer file is
-    read where the application runs and sent to the executors. A null or empty text is just its end id.
-    Repeated rows and null ids are documents like any other. Other columns are ignored.
+    read where the application runs and sent to the executors, whose workers each remember the ids of up to
+    ``max_words`` words. A null or empty text is just its end id. Repeated rows and null ids are documents
+    like any other. Other columns are ignored, and no rows give no rows.
     """
     # A Python worker keeps a broadcast value from task to task, and with it the words its encoder knows.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+            shared.value["encoder"] = TextEncoder(shared.value["definition"], max_words)
         for batch in batches:
             for rows in chunk_slices(batch["text"], _ENCODED_BYTES):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][rows])
@@ -46,8 +49,9 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
                 pieces = -(-tokens // capacity)
                 doc, start = np.repeat(np.arange(len(tokens)), pieces), ranges(0, pieces) * capacity
                 length = np.minimum(tokens[doc] - start, capacity)
-                columns = [batch["doc_id"][rows].take(doc), start, length, tokens[doc], binary_array(ids, offsets_of(length))]
-                yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+                columns = {"start": start, "length": length, "doc_tokens": tokens[doc]}
+                packed = binary_array(ids, offsets_of(length))
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows].take(doc), **columns, "ids": packed})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -102,7 +106,8 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) ->
 
 def _ranked_within_size(pieces: DataFrame, demand: dict[int, int], work: Workspace) -> DataFrame:
     """Number the pieces of each size from 0. A common size is split into lanes that are numbered side by side."""
-    lanes = [min(math.ceil(demand.get(size, 1) / _PIECES_PER_LANE), _MAX_LANES) for size in range(max(demand, default=0) + 1)]
+    counts = [demand.get(size, 1) for size in range(max(demand, default=0) + 1)]
+    lanes = [min(math.ceil(count / _PIECES_PER_LANE), _MAX_LANES) for count in counts]
     pieces = pieces.withColumn("lane", F.expr(f"pmod(shuffled, array({', '.join(map(str, lanes))})[int(size)])"))
     before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
     starts = work.store(pieces.groupBy("size", "lane").count().select("size", "lane", before.alias("before")))

@@ -9,7 +9,9 @@ from tokenizers import Tokenizer
 
 from aerolake.llm.arrays import binary_array, offsets_of, utf8_texts
 
-_MAX_REMEMBERED_WORDS = 1_000_000
+# A remembered word takes about 200 bytes.
+MAX_REMEMBERED_WORDS = 1_000_000
+
 # The end of the Latin, Greek and Cyrillic blocks, whose letters never merge when they are normalized.
 _SIMPLE_SCRIPTS_END = 0x530
 _PROBE = " It's  McCoy's CAFÉ,\tΟΔΟΣ Ёлка straße café...\r\n\ńx 3.14,e.g., (so).\x0b'll 東京 end. "
@@ -19,14 +21,14 @@ class TextEncoder:
     """Gives the ids that the tokenizer gives without added special tokens, but faster where it can.
 
     A tokenizer that drops white space encodes each word on its own. A corpus repeats its words, so then
-    each is encoded once and remembered. Any other tokenizer gets the whole texts.
+    each is encoded once and remembered, up to ``max_words``. Any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, max_words: int = MAX_REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordIds(self._tokenizer)
+        self._words = _WordIds(self._tokenizer, max_words)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *added])
         self.by_words = all(map(np.array_equal, self._encode_words(probe), self._encode_whole(probe)))
@@ -52,15 +54,16 @@ class TextEncoder:
 class _WordIds(dict):
     """From a word in UTF-8 to its ids as raw 32-bit integers, computed on first use."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, max_words: int):
         super().__init__()
+        self._max_words = max_words
         self._encode, self._tokenize = tokenizer.encode, tokenizer.model.tokenize
         self._spellings = _letter_spellings(tokenizer)
         letters = "".join(map(chr, self._spellings))
         self._is_plain = re.compile(f"[{letters}]+" if letters else "").fullmatch
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _MAX_REMEMBERED_WORDS:
+        if len(self) >= self._max_words:
             self.clear()
         text = word.decode()
         # Normalizing and splitting take most of the tokenizer's time, and a run of letters needs neither.
