@@ -39,7 +39,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epoch
         "source",
         "source_size",
         F.greatest("weight", F.lit(0.0)).alias("weight"),
-        (F.col("source_size") * float(max_epochs)).alias("cap"),
+        F.when(F.col("weight") > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0).alias("cap"),
     )
     # Sources fill up in this order. If all before one are full, the others share the rest at some level
     # per unit of weight, and the highest such level is the true one.
