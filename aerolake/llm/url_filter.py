@@ -16,6 +16,7 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _SHARE_BINS = 32
 _SMOOTHING = 20
+_FOLDS = 4
 
 # Each kind of suffix, with the part of the URL that it ends and the pattern that finds it.
 _SUFFIXES = {
@@ -132,18 +133,34 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _with_suffix_statistics(rows: DataFrame) -> DataFrame:
-    """Add how rare each suffix is among all URLs, and how often it is blocked, smoothed towards the mean."""
+    """Add how rare each suffix is among all URLs, and how often it is blocked, smoothed towards the mean.
+
+    A URL sees only the labels outside its own fold. Otherwise a rare suffix would give its label away, and
+    the trees would learn nothing else.
+    """
     each_kind = ", ".join(f"'{kind}', xxhash64({kind})" for kind in _SUFFIXES)
+    rows = rows.withColumn("fold", F.pmod(F.hash("url"), F.lit(_FOLDS)))
+    visible = [F.when(F.col("fold") != fold, F.col("label")) for fold in range(_FOLDS)]
+    tallies = [F.struct(F.count(label).alias("labelled"), F.count_if(label == 1).alias("blocked")) for label in visible]
     counts = materialize(
-        rows.selectExpr("label", f"explode(map({each_kind})) AS (kind, suffix)")
+        rows.selectExpr("fold", "label", f"explode(map({each_kind})) AS (kind, suffix)")
         .groupBy("kind", "suffix")
-        .agg(F.count("*").alias("urls"), F.count("label").alias("labelled"), F.expr("count_if(label = 1) AS blocked"))
+        .agg(
+            F.count("*").alias("urls"),
+            F.count("label").alias("labelled"),
+            F.sum("label").alias("blocked"),
+            F.array(*tallies).alias("by_fold"),
+        )
     )
     size, urls, mean = counts.selectExpr("count(*)", "sum(urls)", "try_divide(sum(blocked), sum(labelled))").first()
+
+    def blocked_share(tally: Column) -> Column:
+        return _share_bin((tally.blocked + _SMOOTHING * (mean or 0.0)) / (tally.labelled + _SMOOTHING))
+
     rarity = F.floor(F.log2((urls or 0) / len(_SUFFIXES) / F.col("urls"))).cast("int")
-    blocked = _share_bin((F.col("blocked") + _SMOOTHING * (mean or 0.0)) / (F.col("labelled") + _SMOOTHING))
     for kind in _SUFFIXES:
         own = counts.where(F.col("kind") == kind)
-        statistics = own.select("suffix", rarity.alias(f"{kind}_rarity"), blocked.alias(f"{kind}_blocked"))
-        rows = rows.withColumn("suffix", F.xxhash64(kind)).join(broadcast_if_small(statistics, size), "suffix")
+        own = own.select("suffix", rarity.alias(f"{kind}_rarity"), F.transform("by_fold", blocked_share).alias("shares"))
+        rows = rows.withColumn("suffix", F.xxhash64(kind)).join(broadcast_if_small(own, size), "suffix")
+        rows = rows.withColumn(f"{kind}_blocked", F.expr("shares[fold]")).drop("shares")
     return rows
