@@ -22,9 +22,9 @@ class Box:
         if self.south > self.north or self.west > self.east:
             raise ValueError(f"{self} has its edges the wrong way around")
 
-    def holds(self) -> Column:
-        """Whether the row's position is in the box. As a filter it is pushed down to Parquet."""
-        latitude, longitude = F.col("latitude"), F.col("longitude")
+    def holds(self, *position: Column) -> Column:
+        """Whether a latitude and longitude, by default the row's, are in the box. Parquet can filter by this."""
+        latitude, longitude = position or (F.col("latitude"), F.col("longitude"))
         return latitude.between(self.south, self.north) & longitude.between(self.west, self.east)
 
 

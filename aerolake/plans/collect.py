@@ -1,23 +1,34 @@
 """Collection: from landed snapshots to bronze, each snapshot exactly once."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.concurrency import map_concurrently
+from aerolake.functions.geo import Box
 from aerolake.operators.decode import count_states, parse_snapshots, state_field, to_bronze
 from aerolake.schemas import BOOLEAN, LANDED_SNAPSHOT, LONG, TIMESTAMP, schema_of
 from aerolake.sources.files import Location
 from aerolake.sources.lake import bronze_table
-from aerolake.sources.landing import read_landing
-from aerolake.sources.staging import StagedUpdate, staged_update
+from aerolake.sources.landing import LANDED_FILE, read_new_files
+from aerolake.sources.staging import StagedUpdate, complete_pending, staged_update
 from aerolake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-LEDGER = schema_of(snapshot_id=LONG, ingestion_ts=TIMESTAMP, well_formed=BOOLEAN, states=LONG, airborne=LONG)
+# ``no_position`` and ``outside`` count the states that a box left out; ``airborne`` counts among the stored.
+LEDGER = schema_of(
+    snapshot_id=LONG,
+    ingestion_ts=TIMESTAMP,
+    well_formed=BOOLEAN,
+    states=LONG,
+    no_position=LONG,
+    outside=LONG,
+    stored=LONG,
+    airborne=LONG,
+)
 
 
 @dataclass(frozen=True)
@@ -35,6 +46,11 @@ def ledger_table(bronze: Table) -> Table:
     return Table(bronze.location / "_ledger" / "snapshots", LEDGER, sort_by=["snapshot_id"])
 
 
+def file_ledger_table(bronze: Table) -> Table:
+    """One row per landed file that need not be opened again."""
+    return Table(bronze.location / "_ledger" / "files", LANDED_FILE)
+
+
 def quarantine_table(bronze: Table, path: str | None = None) -> Table:
     """Malformed snapshots, unchanged. By default they lie in ``quarantine/snapshots`` beside bronze."""
     location = Location(bronze.spark, path) if path else bronze.location.parent / "quarantine" / "snapshots"
@@ -42,23 +58,38 @@ def quarantine_table(bronze: Table, path: str | None = None) -> Table:
 
 
 def collect_snapshots(
-    spark: SparkSession, landing_path: str, bronze_path: str, quarantine_path: str | None = None, layout: str = "json"
+    spark: SparkSession,
+    landing_path: str,
+    bronze_path: str,
+    quarantine_path: str | None = None,
+    layout: str = "json",
+    box: Box | None = None,
 ) -> CollectionReport:
-    """Append the states of all landed snapshots that bronze does not hold yet."""
-    return store_snapshots(read_landing(spark, landing_path, layout), bronze_table(spark, bronze_path), quarantine_path)
-
-
-def store_snapshots(landed: DataFrame, bronze: Table, quarantine_path: str | None = None) -> CollectionReport:
-    """Decode snapshots into bronze, and set malformed ones aside.
+    """Append the states of all landed snapshots that bronze does not hold yet, opening only new files."""
+    bronze = bronze_table(spark, bronze_path)
+    complete_pending(bronze)
+    batches = read_new_files(spark, landing_path, file_ledger_table(bronze).read_or_empty(), layout)
+    reports = [store_snapshots(landed, bronze, quarantine_path, box, files) for files, landed in batches]
+    return CollectionReport(*map(sum, zip(*map(astuple, reports))))
+
+
+def store_snapshots(
+    landed: DataFrame,
+    bronze: Table,
+    quarantine_path: str | None = None,
+    box: Box | None = None,
+    files: DataFrame | None = None,
+) -> CollectionReport:
+    """Decode snapshots into bronze, and set malformed ones aside. With a ``box``, only states in it are stored.
 
-    The states, the quarantined payloads and the ledger of snapshot ids are published together. So a
-    rerun, whether after success or after a stop, skips exactly the snapshots that are already stored.
+    The states, the quarantined payloads and the ledgers of snapshots and of their ``files`` are published
+    together. So a rerun, whether after success or after a stop, skips exactly what is already stored.
     """
     with staged_update(bronze) as update:
-        snapshots = parse_snapshots(not_yet_stored(landed, ledger_table(bronze)))
+        snapshots = _within(parse_snapshots(not_yet_stored(landed, ledger_table(bronze))), box)
         snapshots = snapshots.withColumn("payload", F.when(~F.col("well_formed"), F.col("payload"))).persist()
         try:
-            report = _stage(update, snapshots, bronze, quarantine_table(bronze, quarantine_path))
+            report = _stage(update, snapshots, files, bronze, quarantine_table(bronze, quarantine_path))
         finally:
             snapshots.unpersist()
     log.info("%s", report)
@@ -66,7 +97,7 @@ def store_snapshots(landed: DataFrame, bronze: Table, quarantine_path: str | Non
 
 
 def not_yet_stored(landed: DataFrame, stored: Table) -> DataFrame:
-    """The snapshots whose id is not in ``stored``, each once.
+    """The snapshots whose id is not in ``stored``, each once. Different payloads must have different ids.
 
     Ids are looked at first. Their range narrows the lookup, and payloads are only shuffled if an id repeats.
     """
@@ -76,20 +107,45 @@ def not_yet_stored(landed: DataFrame, stored: Table) -> DataFrame:
     if identified < snapshots:
         raise ValueError(f"{snapshots - identified} landed records have no snapshot_id; is the layout right?")
     if distinct < snapshots:
+        payloads = landed.groupBy(number).agg(F.count_distinct(F.xxhash64("payload")).alias("payloads"))
+        if clash := payloads.where("payloads > 1").first():
+            raise ValueError(f"snapshot {clash.snapshot_id} landed with {clash.payloads} different payloads")
         landed = landed.dropDuplicates(["snapshot_id"])
     return landed.join(stored.read_or_empty().where(number.between(first, last)), "snapshot_id", "left_anti")
 
 
-def _stage(update: StagedUpdate, snapshots: DataFrame, bronze: Table, quarantine: Table) -> CollectionReport:
-    airborne = count_states(lambda state: ~state_field(state, "on_ground"))
-    entries = snapshots.withColumns({"states": count_states(), "airborne": airborne})
-    totals = entries.selectExpr("count(*)", "count_if(NOT well_formed)", "sum(states)", "sum(airborne)").first()
+def _within(snapshots: DataFrame, box: Box | None) -> DataFrame:
+    """Narrow ``states`` to those in the box. Adds how many were ``decoded``, and how many ``eligible`` for it."""
+    if box is None:
+        return snapshots.withColumns({"decoded": count_states(), "eligible": count_states()})
+
+    def position(state: Column) -> tuple[Column, Column]:
+        return state_field(state, "latitude"), state_field(state, "longitude")
+
+    positioned = count_states(lambda state: F.isnotnull(position(state)[0]) & F.isnotnull(position(state)[1]))
+    inside = F.filter("states", lambda state: box.holds(*position(state)))
+    return snapshots.withColumns({"decoded": count_states(), "eligible": positioned, "states": inside})
+
+
+def _stage(
+    update: StagedUpdate, snapshots: DataFrame, files: DataFrame | None, bronze: Table, quarantine: Table
+) -> CollectionReport:
+    counts = {
+        "states": F.col("decoded"),
+        "no_position": F.col("decoded") - F.col("eligible"),
+        "outside": F.col("eligible") - count_states(),
+        "stored": count_states(),
+        "airborne": count_states(lambda state: ~state_field(state, "on_ground")),
+    }
+    entries = snapshots.withColumns(counts).fillna(0, list(counts))
+    totals = entries.selectExpr("count(*)", "count_if(NOT well_formed)", "sum(stored)", "sum(airborne)").first()
     report = CollectionReport(*(total or 0 for total in totals))
     additions = [
+        (report.rows, bronze, to_bronze(snapshots)),
         (report.snapshots, ledger_table(bronze), entries),
         (report.malformed, quarantine, snapshots.where("NOT well_formed")),
-        (report.rows, bronze, to_bronze(snapshots)),
+        (files is not None, file_ledger_table(bronze), files),
     ]
-    needed = [(table, rows) for count, table, rows in additions if count]
+    needed = [(table, rows) for wanted, table, rows in additions if wanted]
     map_concurrently(bronze.spark, lambda addition: update.append(*addition), needed)
     return report

@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from aerolake.plans.collect import CollectionReport, store_snapshots
+from aerolake.functions.geo import Box
+from aerolake.plans.collect import CollectionReport, collect_snapshots
 from aerolake.plans.refresh import refresh
 from aerolake.plans.validation import ValidationReport, validate_layers
 from aerolake.sources.lake import Lake
-from aerolake.sources.landing import read_landing
 
 
 @dataclass(frozen=True)
@@ -20,10 +20,10 @@ class RunReport:
     validation: ValidationReport
 
 
-def landing_to_gold(lake: Lake, landing_path: str, layout: str = "json") -> RunReport:
+def landing_to_gold(lake: Lake, landing_path: str, layout: str = "json", box: Box | None = None) -> RunReport:
     """Append newly landed snapshots to bronze, rebuild silver and gold, and validate every layer.
 
     After a stop at any point, running it again gives the same tables as an undisturbed run.
     """
-    collection = store_snapshots(read_landing(lake.spark, landing_path, layout), lake.bronze)
+    collection = collect_snapshots(lake.spark, landing_path, str(lake.bronze.location), layout=layout, box=box)
     return RunReport(collection, refresh(lake), validate_layers(lake))

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
+def exact_paths(paths: Iterable[str]) -> list[str]:
+    """Paths in the form that Spark's readers need to take brackets and stars in them literally."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 class Location:
     """A file or folder, accessed with the session's Hadoop configuration."""
 
@@ -37,6 +44,10 @@ class Location:
         filesystem, path = self._resolve()
         return filesystem.exists(path)
 
+    def modified_millis(self) -> int:
+        filesystem, path = self._resolve()
+        return filesystem.getFileStatus(path).getModificationTime()
+
     def glob(self, pattern: str) -> list[Location]:
         """What matches a pattern below this folder, in order of path."""
         filesystem, path = (self / pattern)._resolve()

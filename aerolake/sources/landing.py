@@ -4,33 +4,77 @@ A landing folder has one of three layouts:
 
 ``json``     JSON lines, each an object with those three fields and the answer as a string.
 ``parquet``  Parquet files with those three columns. The raw archive has this layout.
-``raw``      One answer per file, exactly as the feed sent it. The file's modification time is the
-             ingestion time. A file named like ``1042.json`` has that id; any other name is hashed.
-             Spark passes over files of zero bytes, so an empty answer leaves no trace in this layout.
+``raw``      One answer per file, exactly as the feed sent it, in any subfolders. The file's modification
+             time is the ingestion time. A file like ``1042.json`` directly in the folder has that id. Any
+             other gets a hash of that time and of its path below the folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from aerolake.schemas import LANDED_SNAPSHOT
+from aerolake.schemas import LANDED_SNAPSHOT, LONG, STRING, TIMESTAMP, schema_of
+from aerolake.sources.files import Location, exact_paths
+from aerolake.sources.table import literal_rows, no_rows
 
 LAYOUTS = ("json", "parquet", "raw")
 
+# A landed file is known by its path below the landing folder, its size and its modification time.
+LANDED_FILE = schema_of(name=STRING, length=LONG, modified=TIMESTAMP)
+
 # Spark writes milliseconds by default, but collections are told apart by their microseconds.
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+
 
 def read_landing(spark: SparkSession, path: str, layout: str = "json") -> DataFrame:
     """Every snapshot that has landed so far."""
-    return _load(spark.read, path, layout)
+    landed = _load(spark.read, Location(spark, path), path, layout)
+    return landed.union(empty_answers(spark, path)) if layout == "raw" else landed
+
+
+def read_new_files(
+    spark: SparkSession, path: str, known: DataFrame, layout: str = "json", files_per_batch: int = 10_000
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """In batches, the landed files that are not among the ``known`` ones, and their snapshots.
+
+    The folder is listed, but no known file is opened.
+    """
+    root = Location(spark, path)
+    files = _listing(spark, path).selectExpr("path", "length", "modificationTime AS modified")
+    files = files.union(_empty_files(spark, path)) if layout == "raw" else files
+    new = files.withColumn("name", _name_below(root, F.col("path"))).join(known, LANDED_FILE.names, "left_anti")
+    # Spark's own listing holds every path in the same process, so the new ones fit there too.
+    found = iter(sorted(new.select(F.unix_millis("modified").alias("millis"), "name", "length", "path").collect()))
+    while batch := list(itertools.islice(found, files_per_batch)):
+        entries = literal_rows(spark, batch, schema_of(millis=LONG, name=STRING, length=LONG))
+        entries = entries.select("name", "length", F.timestamp_millis("millis").alias("modified"))
+        filled = exact_paths(file.path for file in batch if file.length)
+        landed = _load(spark.read, root, filled, layout) if filled else no_rows(spark, LANDED_SNAPSHOT)
+        if len(filled) < len(batch):
+            landed = landed.union(_raw_snapshots(entries.where("length = 0"), F.lit("")))
+        yield entries, landed
+
+
+def empty_answers(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshots of the files of zero bytes in a ``raw`` folder, which Spark's scans pass over."""
+    files = _empty_files(spark, path).withColumn("name", _name_below(Location(spark, path), F.col("path")))
+    return _raw_snapshots(files, F.lit(""))
 
 
 def stream_landing(
     spark: SparkSession, path: str, layout: str = "json", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Snapshots as they land. Files must appear whole, so write them elsewhere and move them in."""
-    return _load(file_stream(spark, files_per_batch), path, layout)
+    """Snapshots as they land. Files must appear whole, so write them elsewhere and move them in.
+
+    A file of zero bytes starts a batch but gives no row; a job on a ``raw`` folder adds ``empty_answers``.
+    """
+    return _load(file_stream(spark, files_per_batch), Location(spark, path), path, layout)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -44,18 +88,45 @@ def land(snapshots: DataFrame, path: str) -> None:
     snapshots.select(*LANDED_SNAPSHOT.names).write.options(**JSON_WRITE_OPTIONS).mode("append").json(path)
 
 
-def _load(reader, path: str, layout: str) -> DataFrame:
-    if layout == "parquet":
-        return reader.schema(LANDED_SNAPSHOT).parquet(path)
-    if layout == "json":
+def _load(reader, root: Location, paths: str | Sequence[str], layout: str) -> DataFrame:
+    if layout not in LAYOUTS:
+        raise ValueError(f"unknown landing layout {layout!r}; use one of {', '.join(LAYOUTS)}")
+    if layout != "raw":
         # A broken payload is the feed's fault and is quarantined; a broken envelope is ours and must be seen.
-        return reader.schema(LANDED_SNAPSHOT).options(mode="FAILFAST", maxStringLen=2**31 - 1).json(path)
-    if layout == "raw":
-        name, landed_at = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
-        number = F.regexp_extract(name, r"^(\d+)\.json$", 1).try_cast("long")
-        return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
-            F.coalesce(number, F.xxhash64(name, landed_at)).alias("snapshot_id"),
-            landed_at.alias("ingestion_ts"),
-            F.col("value").alias("payload"),
-        )
-    raise ValueError(f"unknown landing layout {layout!r}; use one of {', '.join(LAYOUTS)}")
+        return reader.load(paths, layout, LANDED_SNAPSHOT, mode="FAILFAST", maxStringLen=2**31 - 1)
+    # Here the path is percent-encoded, and a plus sign is not a space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    files = reader.text(paths, wholetext=True, recursiveFileLookup=True).select(
+        _name_below(root, path).alias("name"), F.col("_metadata.file_modification_time").alias("modified"), "value"
+    )
+    return _raw_snapshots(files, F.col("value"))
+
+
+def _raw_snapshots(files: DataFrame, payload: Column) -> DataFrame:
+    number = F.regexp_extract("name", r"^(0|[1-9]\d*)\.json$", 1).try_cast("long")
+    snapshots = files.select(F.coalesce(number, F.xxhash64("name", "modified")), "modified", payload)
+    return snapshots.toDF(*LANDED_SNAPSHOT.names)
+
+
+def _name_below(root: Location, path: Column) -> Column:
+    """A file's path below the landing folder, or its bare name if it was given in place of a folder."""
+    prefix = F.regexp_replace(F.lit(f"{root.absolute()}/"), _SCHEME_AND_HOST, "")
+    below = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.length(prefix) + 1)
+    return F.when(below != "", below).otherwise(F.substring_index(path, "/", -1))
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that Spark lists but does not scan."""
+    listing = _listing(spark, path)
+    # The full list goes into a DataFrame without leaving the JVM.
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    same = F.regexp_replace("value", _SCHEME_AND_HOST, "") == F.regexp_replace("file_path", _SCHEME_AND_HOST, "")
+    skipped = DataFrame(listed.toDF(), spark).join(listing.select("_metadata.file_path"), same, "left_anti")
+    files = [Location(spark, unquote(row.value)) for row in skipped.collect()]
+    rows = literal_rows(spark, [(str(file), file.modified_millis()) for file in files], schema_of(path=STRING, at=LONG))
+    return rows.selectExpr("path", "0L AS length", "timestamp_millis(at) AS modified")

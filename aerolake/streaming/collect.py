@@ -1,5 +1,8 @@
 """Appending each snapshot to bronze as it lands."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,10 +11,13 @@ from aerolake.sources.lake import Lake
 from aerolake.streaming.runner import each_batch
 
 
-def start(landed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start(
+    landed: DataFrame, lake: Lake, every: str | None = None, extra_rows: Callable[[], DataFrame] | None = None
+) -> StreamingQuery:
     """Collect a stream of landed snapshots exactly once, quarantining the malformed ones.
 
     It shares the ledger of the batch collection, so the two can take turns on one bronze table. Spark's
     own file sink could not: it hides every file that it did not write itself.
     """
-    return each_batch(landed, lambda batch: store_snapshots(batch, lake.bronze), lake.checkpoint_path("collect"), every)
+    store = partial(store_snapshots, bronze=lake.bronze)
+    return each_batch(landed, store, lake.checkpoint_path("collect"), every, extra_rows=extra_rows)

@@ -1,5 +1,7 @@
 """Hourly counts of malformed, empty and repeated snapshots in the landing folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,10 +35,13 @@ def table(lake: Lake) -> Table:
     return lake.table("live/feed_health", HEALTH, DAILY, sort_by=["hour"])
 
 
-def start(landed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start(
+    landed: DataFrame, lake: Lake, every: str | None = None, extra_rows: Callable[[], DataFrame] | None = None
+) -> StreamingQuery:
     """Keep the health table current. A late snapshot counts in the hour of its own ingestion."""
     create_missing(table(lake))
-    return each_batch(landed, lambda batch: fold(batch, lake), lake.checkpoint_path("feed_health"), every)
+    checkpoint = lake.checkpoint_path("feed_health")
+    return each_batch(landed, lambda batch: fold(batch, lake), checkpoint, every, extra_rows=extra_rows)
 
 
 def fold(landed: DataFrame, lake: Lake) -> None:

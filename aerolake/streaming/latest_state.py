@@ -15,7 +15,7 @@ from aerolake.sources.lake import Lake
 from aerolake.sources.staging import staged_update
 from aerolake.sources.table import Table
 from aerolake.streaming.journal import create_missing
-from aerolake.streaming.runner import each_batch, state_partitions
+from aerolake.streaming.runner import each_batch, with_state_partitions
 
 _SHOWN = ("callsign", "latitude", "longitude", "baro_altitude", "velocity", "true_track", "on_ground")
 LATEST_STATE = StructType([STATE_EVENT[name] for name in ("icao24", "event_id", "time_position", *_SHOWN)])
@@ -45,5 +45,5 @@ def start(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQ
             update.upsert(table(lake), moved, ["icao24"])
 
     create_missing(table(lake))
-    with state_partitions(events.sparkSession, max(lake.spark.sparkContext.defaultParallelism, 8)):
-        return each_batch(newest_positions(events), upsert, lake.checkpoint_path("latest_state"), every, mode="update")
+    events = with_state_partitions(events, max(lake.spark.sparkContext.defaultParallelism, 8))
+    return each_batch(newest_positions(events), upsert, lake.checkpoint_path("latest_state"), every, mode="update")

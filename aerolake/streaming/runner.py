@@ -1,7 +1,7 @@
 """Opening streams and running a function on each of their batches."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,28 +29,38 @@ def stream_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
 
 
 def each_batch(
-    stream: DataFrame, fold: Callable[[DataFrame], object], checkpoint: str, every: str | None, mode: str = "append"
+    stream: DataFrame,
+    fold: Callable[[DataFrame], object],
+    checkpoint: str,
+    every: str | None,
+    mode: str = "append",
+    extra_rows: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start calling ``fold`` on every batch. A batch is repeated after a stop, so ``fold`` must be idempotent."""
+    """Start calling ``fold`` on every batch. A batch is repeated after a stop, so ``fold`` must be idempotent.
+
+    ``extra_rows`` gives rows that the source cannot deliver. They are added to each batch.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
 
     def run(batch: DataFrame, _number: int) -> None:
-        fold(batch)
+        fold(batch.unionByName(extra_rows()) if extra_rows else batch)
 
     return writer.foreachBatch(run).start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a stateful query that first starts in this block ``count`` state stores for the rest of its life.
+def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
+    """The stream in a session of its own, where a stateful query gets ``count`` state stores for life.
 
     It would otherwise take the number of shuffle partitions, which is sized for the largest batch job.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for setting, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(count)}.items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(view)
