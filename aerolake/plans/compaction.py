@@ -33,10 +33,10 @@ def file_inventory(table: Table) -> DataFrame:
 def compact(table: Table, target_bytes: int = 256 * 2**20) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for, without changing any row.
 
-    Returns ``files_before`` and ``files_after`` per partition. Nothing may append to the table meanwhile.
+    Returns ``files_before`` and ``files_after`` per partition. Rows that are appended meanwhile survive.
     Merging shrinks a partition, which may then fit fewer files still, so passes repeat until none has work.
     """
-    complete_pending(table)
+    complete_pending(table, compactions=True)
     before = inventory = materialize(file_inventory(table))
     wanted = F.ceil(F.col("bytes") / target_bytes)
     while partitions := table.partitions_of(inventory.where(F.col("files") > wanted)):
@@ -64,7 +64,7 @@ def _rewrite(table: Table, partitions: list, plan: DataFrame) -> None:
     with staged_update(table) as update:
         rows = table.read_partitions(partitions).withColumn("origin", origin).join(plan, list(table.partition_by))
         rows = rows.select(*table.schema.names, F.pmod("origin", "wanted").alias(FILE_NUMBER))
-        staged = update.overwrite_partitions(table, rows)
+        staged = update.compact_partitions(table, partitions, rows)
         rewritten, stored = run_concurrently(
             table.spark,
             lambda: table.count_by_partition(staged),
@@ -72,4 +72,3 @@ def _rewrite(table: Table, partitions: list, plan: DataFrame) -> None:
         )
         if rewritten != stored:
             raise CompactionError(f"row counts in {table.location} changed during compaction")
-        update.empty_partitions(table, set(partitions) - set(stored))

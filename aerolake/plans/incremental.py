@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from aerolake.concurrency import run_concurrently
 from aerolake.functions.clock import DAY, period_number
 from aerolake.operators import gold
+from aerolake.operators.frames import union_all
 from aerolake.operators.silver import KEY, join_on_key, positioned, successful_challengers, to_silver
 from aerolake.plans.refresh import rebuild_gold
 from aerolake.schemas import COUNTRIES, DATE, DATES, DENSITY, FACTS, LONG, REGIONS, STRING, TRAFFIC, schema_of
 from aerolake.sources.lake import Lake
-from aerolake.sources.staging import StagedUpdate, staged_update
+from aerolake.sources.staging import StagedUpdate, complete_pending, staged_update
 from aerolake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -24,28 +25,49 @@ CHANGE_LOG = schema_of(icao24=STRING, time_position=LONG, ingest_date=DATE, prev
 _MAX_TIME_RANGES = 16
 
 
+class BackfillClashError(RuntimeError):
+    """The range holds reports of positions that silver stores on other dates. Nothing was changed."""
+
+
+def merge_dates(lake: Lake, first: dt.date, last: dt.date) -> list[dt.date]:
+    """Upsert the bronze rows of the ingestion dates ``first`` to ``last``. Returns the dates that changed."""
+    complete_pending(lake.bronze)
+    return merge_batch(lake, lake.bronze.read().where(F.col("ingest_date").between(first, last)))
+
+
 def merge_batch(
     lake: Lake, bronze_rows: DataFrame, update_gold: bool = True, change_log: Table | None = None
 ) -> list[dt.date]:
     """Upsert bronze rows into silver, with the result of a full rebuild. Returns the dates that changed.
 
     A position can return after any delay and then leaves its earlier date. To find it, only the key
-    columns of silver are searched, and only where position times match the batch's. Whole rows are
-    read and rewritten just for the dates that change. ``change_log`` is replaced by the changed keys.
-    Without ``update_gold``, gold stays out of date on those dates until it is rebuilt.
+    columns of silver are searched, and only where position times match the batch's. Just the segments
+    that lose a row are rewritten; all others at most gain a file. ``change_log`` is replaced by the
+    changed keys. Without ``update_gold``, gold stays out of date on those dates until it is rebuilt.
     """
-    with staged_update(lake.silver) as update:
+    silver = lake.silver
+    with staged_update(silver) as update:
         incoming = update.keep(to_silver(bronze_rows))
-        inserts, updates = _find_changes(update, lake.silver, incoming)
-        changes = updates.unionByName(inserts, allowMissingColumns=True)
-        touched = F.explode(F.array("ingest_date", F.coalesce("previous_date", "ingest_date"))).alias("ingest_date")
-        dates = lake.silver.partitions_of(changes.select(touched))
+        changes, displaced = _find_changes(update, silver, incoming)
+        gaining, losing = run_concurrently(
+            lake.spark, lambda: silver.partitions_of(changes), lambda: silver.partitions_of(displaced)
+        )
+        dates = sorted({date for date, _ in gaining + losing})
         if change_log:
             update.overwrite(change_log, changes.select(*CHANGE_LOG.names))
-        if dates:
-            survivors = join_on_key(lake.silver.read_partitions(dates), updates.select(*KEY), "left_anti")
-            _replace_dates(update, lake, survivors.unionByName(changes.drop("previous_date")), dates, update_gold)
-    log.info("Merge changed %d dates", len(dates))
+
+        new_rows, rewritten = changes.drop("previous_date"), silver.belongs_to(losing)
+        survivors = join_on_key(silver.read_partitions(losing), displaced.select(*KEY), "left_anti")
+        steps = []
+        if losing:
+            steps.append(lambda: update.replace_partitions(silver, losing, survivors.unionByName(new_rows.where(rewritten))))
+        if set(gaining) - set(losing):
+            steps.append(lambda: update.append(silver, new_rows.where(~rewritten)))
+        if dates and update_gold:
+            standing = silver.read_partitions(dates).where(~rewritten)
+            steps.append(lambda: _stage_gold(update, lake, union_all([standing, survivors, new_rows]), dates))
+        run_concurrently(lake.spark, *steps)
+    log.info("Merge changed %d dates and rewrote %d segments", len(dates), len(losing))
     return dates
 
 
@@ -53,44 +75,40 @@ def backfill(lake: Lake, first: dt.date, last: dt.date) -> None:
     """Rebuild the ingestion dates ``first`` to ``last`` in silver and the facts, and update the dimensions.
 
     A position that was ingested again after the range does not count in it, so the keys of later bronze
-    are consulted. Earlier bronze can never win against the range and is not read. Other dates are not
-    repaired: to take in new rows that displace earlier ones, use ``merge_batch``.
+    are consulted. Earlier bronze can never win against the range and is not read. Other dates are never
+    changed, so if the range would displace a row there, the backfill is refused: use ``merge_dates`` first.
     """
     if first > last:
         raise ValueError(f"the range starts on {first}, after its end on {last}")
-    bronze, date = lake.bronze.read(), F.col("ingest_date")
-    with staged_update(lake.silver) as update:
+    complete_pending(lake.bronze)
+    bronze, silver, date = lake.bronze.read(), lake.silver, F.col("ingest_date")
+    with staged_update(silver) as update:
         in_range = bronze.where(date.between(first, last))
-        later = positioned(bronze.where(date > last)).where(_same_times_as(in_range)).select(*KEY).distinct()
+        same_times = _same_times_as(in_range)
+        later = positioned(bronze.where(date > last)).where(same_times).select(*KEY).distinct()
         dates = [first + dt.timedelta(days) for days in range((last - first).days + 1)]
-        _replace_dates(update, lake, join_on_key(to_silver(in_range), later, "left_anti"), dates, update_gold=True)
+        rows = update.overwrite_partitions(silver, join_on_key(to_silver(in_range), later, "left_anti"), among=dates)
+
+        elsewhere = silver.read_or_empty().where(~date.between(first, last) & same_times)
+        if clash := join_on_key(elsewhere.select(*KEY, date), rows.select(*KEY), "left_semi").first():
+            raise BackfillClashError(f"{first} to {last} repeats a position stored on {clash.ingest_date}; merge it first")
+        emptied = set(silver.partitions_of(silver.read_partitions(dates))) - set(silver.partitions_of(rows))
+        update.empty_partitions(silver, emptied)
+        _stage_gold(update, lake, rows, dates)
     log.info("Backfilled %s to %s", first, last)
 
 
 def _find_changes(update: StagedUpdate, silver: Table, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The incoming rows with a new key, and those that beat a stored row, with that row's ``previous_date``."""
+    """The incoming rows that are new or beat a stored row, with its ``previous_date``, and where the beaten lie."""
     if not silver.exists():
-        return incoming, incoming.limit(0).withColumn("previous_date", F.col("ingest_date"))
-    stored_keys = silver.read().where(_same_times_as(incoming)).select(*KEY, "ingest_date")
+        return incoming.withColumn("previous_date", F.lit(None).cast(DATE)), incoming.limit(0)
+    stored_keys = silver.read().where(_same_times_as(incoming)).select(*KEY, "ingest_date", "ingestion_ts")
     contested = update.keep(join_on_key(stored_keys, incoming.select(*KEY), "left_semi"))
     holders = join_on_key(silver.read_partitions(silver.partitions_of(contested)), contested.select(*KEY), "left_semi")
-    challengers = join_on_key(incoming, contested.withColumnRenamed("ingest_date", "previous_date"), "inner")
+    challengers = join_on_key(incoming, contested.selectExpr(*KEY, "ingest_date AS previous_date"), "inner")
+    updates = update.keep(successful_challengers(holders, challengers))
     inserts = join_on_key(incoming, contested.select(*KEY), "left_anti")
-    return inserts, update.keep(successful_challengers(holders, challengers))
-
-
-def _replace_dates(
-    update: StagedUpdate, lake: Lake, rows: DataFrame, dates: Sequence[dt.date], update_gold: bool
-) -> None:
-    """Stage ``rows`` as all of silver on ``dates``, together with the gold that follows from them."""
-    silver = update.overwrite_partitions(lake.silver, rows, among=dates)
-    by_date = [lake.silver]
-    if update_gold:
-        _stage_gold(update, lake, silver, dates)
-        by_date += [lake.gold[name] for name in FACTS]
-    emptied = set(dates) - set(lake.silver.partitions_of(silver))
-    for table in by_date:
-        update.empty_partitions(table, emptied)
+    return union_all([updates, inserts]), join_on_key(contested, updates.select(*KEY), "left_semi")
 
 
 def _stage_gold(update: StagedUpdate, lake: Lake, silver: DataFrame, dates: Sequence[dt.date]) -> None:
@@ -106,6 +124,9 @@ def _stage_gold(update: StagedUpdate, lake: Lake, silver: DataFrame, dates: Sequ
         lambda: stage_fact(TRAFFIC, gold.hourly_traffic(silver)),
         lambda: stage_fact(COUNTRIES, gold.country_ranking(silver)),
     )
+    emptied = set(dates) - set(lake.gold[TRAFFIC].partitions_of(traffic))
+    for name in FACTS:
+        update.empty_partitions(lake.gold[name], emptied)
     all_traffic = lake.gold[TRAFFIC].read_or_empty().where(~F.col("ingest_date").isin(*dates)).unionByName(traffic)
     run_concurrently(
         lake.spark,

@@ -13,6 +13,13 @@ from aerolake.sources.table import Table
 HOURLY = ("ingest_date", "hour")
 DAILY = ("ingest_date",)
 
+# A merge rewrites one segment of a date for each row it displaces there. Reports from stuck clocks come back
+# forever, so they lie apart from the bulk, which is cut into quarters of the day.
+_SILVER_SEGMENT = """
+    IF(time_position BETWEEN unix_seconds(ingestion_ts) - 3600 AND unix_seconds(ingestion_ts) + 3600,
+       concat('q', pmod(unix_seconds(ingestion_ts), 86400) DIV 21600 + 1), 'stuck')
+"""
+
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
     """The append-only history of decoded states, under ``ingest_date`` and ``hour`` folders."""
@@ -27,7 +34,13 @@ class Lake:
         self.root = Location(spark, root)
         self.bronze = bronze_table(spark, bronze_path or str(self.root / "bronze"))
         # Sorting by position time lets a merge skip the pages that cannot hold its keys.
-        self.silver = self.table("silver/aircraft_states", schemas.SILVER, DAILY, ["time_position"])
+        self.silver = Table(
+            self.root / "silver/aircraft_states",
+            schemas.SILVER,
+            partition_by=(*DAILY, "segment"),
+            sort_by=["time_position"],
+            derived={"segment": _SILVER_SEGMENT},
+        )
         self.gold = {
             name: self.table(f"gold/{name}", schema, DAILY if name in schemas.FACTS else (), REPORT_ORDER[name])
             for name, schema in schemas.GOLD.items()

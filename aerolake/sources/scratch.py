@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from aerolake.sources.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_FOLDER = "rows"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +36,13 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute ``rows`` once, into a new scratch folder unless one is given, and read them back."""
     folder = folder or scratch_folder(rows.sparkSession)
-    rows.write.parquet(str(folder / "rows"))
+    rows.write.parquet(str(folder / ROWS_FOLDER))
     return read_materialized(folder, rows.schema)
 
 
 def read_materialized(folder: Location, schema: StructType) -> DataFrame:
     """The rows that ``materialize`` wrote to a folder."""
-    return folder.spark.read.schema(schema).parquet(str(folder / "rows"))
+    return folder.spark.read.schema(schema).parquet(str(folder / ROWS_FOLDER))
 
 
 class LoopState:

@@ -4,12 +4,15 @@ A job first writes its new rows to a staging folder, and then a manifest saying
 after that are the tables touched, by steps that can be repeated. So a job that stops before the
 manifest has changed nothing, and one that stops after it is completed by the next run.
 
-A table takes one writer at a time, and readers may see an update while it is being published.
+A table takes one writer at a time, and readers may see an update while it is being published. The
+exception is compaction, which may run beside appends: it takes along what they add while it stages, and
+nothing else may publish from when its manifest is written until it is done.
 """
 
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -19,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from aerolake.concurrency import map_concurrently
 from aerolake.sources.files import Location, OwnFolder
-from aerolake.sources.scratch import materialize, read_materialized
+from aerolake.sources.scratch import ROWS_FOLDER, materialize, read_materialized
 from aerolake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -29,6 +32,10 @@ _PENDING = "pending.json"
 _PUBLISHED = "published.json"
 
 
+class TableBusyError(RuntimeError):
+    """Another update of the table is being published, or a stopped compaction awaits its rerun."""
+
+
 class StagedUpdate:
     """Collects the changes of one ``staged_update`` block. New rows may be computed from the old ones."""
 
@@ -63,6 +70,11 @@ class StagedUpdate:
         folders = [table.location] if among is None else map(table.partition_folder, among)
         return self._replace("overwrite_partitions", table, rows, folders)
 
+    def compact_partitions(self, table: Table, partitions: Iterable, rows: DataFrame) -> DataFrame:
+        """Replace the files of ``partitions`` by ``rows``, which are the same rows. Returns the staged rows."""
+        step = self._add_step("compact", table, partitions=list(partitions), staged_schema=rows.schema.jsonValue())
+        return materialize(rows, step)
+
     def empty_partitions(self, table: Table, partitions: Iterable) -> None:
         """Leave partitions without rows, which overwriting with rows cannot express."""
         if stored := [partition for partition in partitions if table.partition_folder(partition).exists()]:
@@ -86,6 +98,7 @@ class StagedUpdate:
             "schema": table.schema.jsonValue(),
             "partition_by": list(table.partition_by),
             "sort_by": list(table.sort_by),
+            "derived": dict(table.derived),
         }
         self.steps.append({"action": action, "folder": name, "table": target, **details})
         return self._folder / name
@@ -108,31 +121,52 @@ def staged_update(table: Table) -> Iterator[StagedUpdate]:
     if update.steps:
         (folder / _DRAFT).write_text(json.dumps(update.steps, default=str))
         (folder / _DRAFT).move_to(folder / _PENDING)
+        # Each writer announces itself before it looks, so of two at once, at least one sees the other.
+        if len(_pending_manifests(table)) > 1:
+            folder.remove()
+            raise TableBusyError(f"another job is publishing to {table.location}; nothing was changed")
         _publish(folder)
     folder.remove()
 
 
-def complete_pending(table: Table) -> None:
-    """Publish what a stopped run had fully staged. Its folder stays behind, marked as published."""
-    for manifest in _staging_area(table).glob(f"*/{_PENDING}"):
+def complete_pending(table: Table, compactions: bool = False) -> None:
+    """Publish what a stopped run had fully staged. Its folder stays behind, marked as published.
+
+    A pending compaction may still be running, so only its own rerun, with ``compactions``, completes it.
+    """
+    for manifest in _pending_manifests(table):
+        if not compactions and any(step["action"] == "compact" for step in json.loads(manifest.read_text())):
+            raise TableBusyError(f"{table.location} is being compacted; wait for that, or rerun it if it stopped")
         log.warning("Completing the interrupted update in %s", manifest.parent)
         _publish(manifest.parent)
 
 
+def _pending_manifests(table: Table) -> list[Location]:
+    return _staging_area(table).glob(f"*/{_PENDING}")
+
+
 def _staging_area(table: Table) -> Location:
     return table.location.parent / "_staging" / table.location.name
 
 
 def _publish(folder: Location) -> None:
-    steps = json.loads((folder / _PENDING).read_text())
-    map_concurrently(folder.spark, lambda step: _publish_step(folder / step["folder"], step), steps)
+    """Tables are published side by side, and the steps for each in turn."""
+    by_table = defaultdict(list)
+    for step in json.loads((folder / _PENDING).read_text()):
+        by_table[step["table"]["path"]].append(step)
+
+    def publish_in_turn(steps: list[dict]) -> None:
+        for step in steps:
+            _publish_step(folder / step["folder"], step)
+
+    map_concurrently(folder.spark, publish_in_turn, by_table.values())
     (folder / _PENDING).move_to(folder / _PUBLISHED)
 
 
 def _publish_step(staged: Location, step: dict) -> None:
     target = step["table"]
     location, schema = Location(staged.spark, target["path"]), StructType.fromJson(target["schema"])
-    table = Table(location, schema, target["partition_by"], target["sort_by"])
+    table = Table(location, schema, target["partition_by"], target["sort_by"], target.get("derived", {}))
     match step["action"]:
         case "append":
             location.make_folder()
@@ -142,12 +176,26 @@ def _publish_step(staged: Location, step: dict) -> None:
             table.overwrite(read_materialized(staged, StructType.fromJson(step["staged_schema"])))
         case "overwrite_partitions":
             table.overwrite_partitions(read_materialized(staged, StructType.fromJson(step["staged_schema"])))
+        case "compact":
+            _publish_compaction(table, step["partitions"], staged, StructType.fromJson(step["staged_schema"]))
         case "empty_partitions":
             table.empty_partitions(step["partitions"])
         case unknown:
             raise ValueError(f"unknown step {unknown!r} in the manifest beside {staged}")
 
 
+def _publish_compaction(table: Table, partitions: list, staged: Location, schema: StructType) -> None:
+    """First add to the staged rows any stored ones that they lack, so that late appends survive."""
+    stored, rows = table.read_partitions(partitions), read_materialized(staged, schema)
+    if table.count_by_partition(stored) != table.count_by_partition(rows):
+        late = stored.exceptAll(rows.select(*table.schema.names))
+        late.to(schema.toNullable()).write.mode("append").parquet(str(staged / ROWS_FOLDER))
+    rows = read_materialized(staged, schema)
+    table.overwrite_partitions(rows)
+    filled = {str(table.partition_folder(partition)) for partition in table.partitions_of(rows)}
+    table.empty_partitions(each for each in partitions if str(table.partition_folder(each)) not in filled)
+
+
 def _move_files(source: Location, target: Location, depth: int) -> None:
     """Move what is still staged into the table. Spark's file names are unique, so nothing collides."""
     for entry in source.visible_children():

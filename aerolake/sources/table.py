@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -26,7 +26,7 @@ class MissingTableError(FileNotFoundError):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it vanish."""
-    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    columns = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
     return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
@@ -38,12 +38,16 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. A partition is given as its value, or as a tuple where folders are nested."""
+    """A stored table. A partition is given as its value, or as a tuple where folders are nested.
+
+    ``derived`` has the SQL for partition levels that follow from the columns but are not among them.
+    """
 
     location: Location
     schema: StructType
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -72,13 +76,17 @@ class Table:
         return self._read_folders([self.location] if self.exists() else [])
 
     def read_partitions(self, partitions: Iterable) -> DataFrame:
-        """The rows of some partitions. Only the top-level folders that hold them are listed."""
+        """The rows of some partitions, all of one depth. Only the top-level folders that hold them are listed."""
         wanted = set(map(_values_of, partitions))
         folders = map(self.partition_folder, {values[0] for values in wanted})
-        rows = self._read_folders([folder for folder in folders if folder.exists()])
-        if len(self.partition_by) == 1:
-            return rows
-        return rows.where(F.concat_ws("/", *self.partition_by).isin(["/".join(map(str, values)) for values in wanted]))
+        levels = self.partition_by[: max(map(len, wanted), default=0)]
+        within = _is_among(levels, wanted) if len(levels) > 1 else None
+        return self._read_folders([folder for folder in folders if folder.exists()], within)
+
+    def belongs_to(self, partitions: Iterable) -> Column:
+        """Whether a row, stored or not, has its place in one of some partitions."""
+        levels = (F.expr(self.derived.get(name, name)) for name in self.partition_by)
+        return _is_among(levels, map(_values_of, partitions))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` belong to, in order."""
@@ -86,7 +94,7 @@ class Table:
 
     def count_by_partition(self, rows: DataFrame) -> dict:
         """How many of ``rows`` belong to each partition. Partitions are periods of the calendar, hence few."""
-        counts = rows.groupBy(*self.partition_by).count().collect()
+        counts = self._with_derived(rows).groupBy(*self.partition_by).count().collect()
         return {tuple(values) if len(values) > 1 else values[0]: count for *values, count in counts}
 
     def partition_folder(self, partition) -> Location:
@@ -122,19 +130,23 @@ class Table:
         if not marker.exists():
             marker.write_text("")
 
-    def _read_folders(self, folders: list[Location]) -> DataFrame:
+    def _read_folders(self, folders: list[Location], within: Column | None = None) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
         if folders != [self.location]:
             reader = reader.option("basePath", str(self.location))
-        return reader.parquet(*map(str, folders)).select(*self.schema.names)
+        rows = reader.parquet(*map(str, folders))
+        return (rows if within is None else rows.where(within)).select(*self.schema.names)
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.derived.items()})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if FILE_NUMBER in rows.columns:
             rows = rows.repartition(self._shuffle_partitions(), *self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
         else:
-            rows = self._spread(rows.select(*self.schema.names).to(self.schema))
+            rows = self._spread(self._with_derived(rows.select(*self.schema.names).to(self.schema)))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *sort_order(self.sort_by))
         return rows.write.partitionBy(*self.partition_by)
@@ -160,5 +172,9 @@ def _values_of(partition) -> tuple:
     return tuple(partition) if isinstance(partition, tuple | list) else (partition,)
 
 
+def _is_among(levels: Iterable[Column | str], partitions: Iterable[tuple]) -> Column:
+    return F.concat_ws("/", *levels).isin(["/".join(map(str, values)) for values in partitions])
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

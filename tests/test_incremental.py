@@ -8,9 +8,10 @@ from aerolake.operators import gold
 from aerolake.operators.silver import label_changes
 from aerolake.operators.sketches import estimate_aircraft
 from aerolake.plans.aircraft import dimension_table, load_aircraft, store_sketches
-from aerolake.plans.incremental import CHANGE_LOG, backfill, merge_batch
+from aerolake.plans.incremental import CHANGE_LOG, BackfillClashError, backfill, merge_batch, merge_dates
 from aerolake.plans.refresh import rebuild_gold, refresh
 from aerolake.schemas import COUNTRIES, DATES, DENSITY, REGIONS, TRAFFIC
+from aerolake.sources.staging import staged_update
 from tests.builders import DAY, MIDNIGHT, awkward_states, data_files, date, frame, instant, silver_frame, state
 from tests.compare import assert_same_rows, rows_of
 
@@ -66,6 +67,41 @@ def test_a_merge_empties_the_date_it_takes_from_and_leaves_others_untouched(spar
     assert dict(changes.collect()) == {None: "updated", "steady": "kept", "tied": "updated", "fresh": "inserted"}
 
 
+def test_stuck_clocks_leave_their_old_dates_without_touching_other_files(spark, lake):
+    stored = [on_day(day, "bulk", time=MIDNIGHT + day * DAY - second) for day in range(4) for second in range(20)]
+    stored += [on_day(day, f"stuck{day}", time=time) for day, time in enumerate([None, 0, None])] + [on_day(2, "stays")]
+    batch = [on_day(3, row["icao24"], time=row["time_position"]) for row in stored[-4:-1]]
+    batch.append(on_day(3, "fresh", time=MIDNIGHT + 3 * DAY))
+    merge_batch(lake, frame(spark, stored))
+    bulk = {name: modified for name, modified in data_files(lake.silver.location).items() if "stuck" not in name}
+    assert merge_batch(lake, frame(spark, batch)) == [date(day) for day in range(4)]
+    assert len(bulk) == 4 and bulk.items() < data_files(lake.silver.location).items()
+    assert_layers_follow_from(lake, stored + batch)
+
+
+@pytest.mark.parametrize("job", [refresh, backfill, merge_dates], ids=lambda job: job.__name__)
+def test_no_job_builds_on_half_published_bronze(spark, lake, stop_while_publishing, job):
+    states = [on_day(0, "a"), on_day(1, "b")]
+    lake.bronze.append(frame(spark, states[:1]))
+    stop_while_publishing("bronze")
+    with pytest.raises(InterruptedError), staged_update(lake.bronze) as update:
+        update.append(lake.bronze, frame(spark, states[1:]))
+    job(lake, *([] if job is refresh else [date(0), date(1)]))
+    assert_layers_follow_from(lake, states)
+
+
+def test_a_backfill_that_would_store_a_position_twice_is_refused(spark, lake):
+    states = [on_day(0, "a"), on_day(2, "a")]
+    lake.bronze.append(frame(spark, states))
+    merge_dates(lake, date(0), date(0))
+    files = data_files(lake.silver.location)
+    with pytest.raises(BackfillClashError, match=str(date(0))):
+        backfill(lake, date(1), date(2))
+    assert data_files(lake.silver.location) == files
+    backfill(lake, date(0), date(2))
+    assert_layers_follow_from(lake, states)
+
+
 @pytest.mark.parametrize("table", ["aircraft_states", TRAFFIC])
 def test_a_merge_that_stopped_midway_is_completed_by_the_rerun(spark, lake, stop_while_publishing, table):
     stored, batch = [on_day(0, "a"), on_day(1, "b")], [on_day(1, "a")]
