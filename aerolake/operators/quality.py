@@ -5,11 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType, TimestampType
 
 from aerolake.functions.geo import COLLECTION_BOX, GLOBE, Box
+from aerolake.functions.numeric import whole
 from aerolake.schemas import GOLD, types_of
 
+# Spark's casts also take bare years, one-digit months and trailing text, which are not ISO 8601 dates.
+_ISO_FORMS = {
+    DateType: r"\A\d{4}-\d\d-\d\d\z",
+    TimestampType: r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z",
+}
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -98,13 +105,50 @@ def schema_faults(found: StructType, declared: StructType) -> list[tuple[str, st
     return faults
 
 
+def check_casts(rows: DataFrame, declared: StructType) -> DataFrame:
+    """Per declared column: both types, the non-null values ``checked``, and those that are ``uncastable``.
+
+    Values are judged as stored, in one scan. A column that is absent has no stored type and no values.
+    """
+    stored = types_of(rows.schema)
+
+    def outcome(name: str, wanted: DataType) -> Column:
+        value, found = F.col(name) if name in stored else F.lit(None), stored.get(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(found and found.simpleString()).cast("string").alias("stored_type"),
+            F.lit(wanted.simpleString()).alias("declared_type"),
+            F.count(value).alias("checked"),
+            F.count_if(value.isNotNull() & _converted(value, found or wanted, wanted).isNull()).alias("uncastable"),
+        )
+
+    totals = rows.agg(F.array(*(outcome(*column) for column in types_of(declared).items())).alias("outcomes"))
+    return totals.select(F.inline_outer("outcomes")).withColumn("passed", F.col("uncastable") == 0)
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """Force rows into a schema so that rules can run: what is absent or does not cast becomes null."""
-    values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in declared.names}
-    return rows.select(*(values[field.name].try_cast(field.dataType).alias(field.name) for field in declared))
+    stored = types_of(rows.schema)
+
+    def conformed(name: str, wanted: DataType) -> Column:
+        return _converted(F.col(name), stored[name], wanted) if name in stored else F.lit(None).cast(wanted)
+
+    return rows.select(*(conformed(name, wanted).alias(name) for name, wanted in types_of(declared).items()))
 
 
 def split_by_rules(rows: DataFrame, rules: Sequence[Rule] = STATE_RULES) -> tuple[DataFrame, DataFrame]:
     """The rows that break no rule, and the others with ``reasons``: the failing columns, comma-separated."""
     judged = rows.withColumn("reasons", F.concat_ws(",", *(F.when(rule.broken(), rule.column) for rule in rules)))
     return judged.where("reasons = ''").drop("reasons"), judged.where("reasons != ''")
+
+
+def _converted(value: Column, found: DataType, wanted: DataType) -> Column:
+    """A value in the wanted type, or null if that cannot hold it. Going through text suits every pair of types."""
+    if found == wanted:
+        return value
+    text = value.cast(StringType())
+    if isinstance(wanted, IntegralType):
+        return F.coalesce(text.try_cast(wanted), whole(text.try_cast("double"), wanted))
+    if type(wanted) in _ISO_FORMS:
+        return F.when(text.rlike(_ISO_FORMS[type(wanted)]), text.try_cast(wanted))
+    return text.try_cast(wanted)

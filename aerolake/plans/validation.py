@@ -1,6 +1,7 @@
 """Validating the stored layers, and quarantining the bronze rows that fail."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerolake.concurrency import map_concurrently, run_concurrently
 from aerolake.operators import quality
@@ -20,21 +22,37 @@ from aerolake.sources.table import Table, literal_rows
 log = logging.getLogger(__name__)
 
 RULE_REPORT = schema_of(table_name=STRING, rule=STRING, column_name=STRING, checked=LONG, failed=LONG, passed=BOOLEAN)
-SCHEMA_REPORT = schema_of(table_name=STRING, column_name=STRING, fault=STRING, declared=STRING, found=STRING)
+SCHEMA_REPORT = schema_of(
+    table_name=STRING, column_name=STRING, fault=STRING, declared=STRING, found=STRING, uncastable=LONG
+)
+
+# How Spark and Parquet say that the files are at fault, rather than the cluster.
+_DATA_FAULT = re.compile(
+    "CANNOT_READ_FILE_FOOTER|CONFLICTING_(DIRECTORY|PARTITION)|UNABLE_TO_INFER_SCHEMA|PARQUET_(TYPE|COLUMN)"
+    "|not a Parquet file|ParquetDecodingException|ArrowInvalid|ChecksumException|can not read class|FAILED_TO_UNCOMPRESS"
+)
 
 
 @dataclass(frozen=True)
 class ValidationReport:
-    """One row per rule, and one per column that departs from its declared schema."""
+    """One row per rule, and one per column that departs from its declared schema.
+
+    For a mistyped column, ``uncastable`` counts the values that the declared type cannot hold.
+    """
 
     rules: DataFrame
     schema_faults: DataFrame
 
+    def unchecked_tables(self) -> list[str]:
+        """The tables that are absent or unreadable."""
+        return sorted(row.table_name for row in self.schema_faults.where("column_name IS NULL").collect())
+
 
 def validate_layers(lake: Lake, rules: Mapping[str, Sequence[quality.Rule]] = quality.LAYER_RULES) -> ValidationReport:
     """Check the schema and the rules of each table named in ``rules``, and store both reports.
 
-    Each table is scanned once. One that is absent or unreadable is a fault, and the rest are still checked.
+    A table in its declared types is scanned once. One that is absent or unreadable fails all its rules, without
+    counts, and the rest are still checked. Errors that do not come from the files are raised.
     """
     tables = {"bronze": lake.bronze, "silver": lake.silver, **lake.gold}
     outcomes, faults = [], []
@@ -52,6 +70,18 @@ def validate_layers(lake: Lake, rules: Mapping[str, Sequence[quality.Rule]] = qu
     return ValidationReport(*stored)
 
 
+def validate_casts(lake: Lake, path: str, declared: StructType) -> DataFrame:
+    """Count the values of any stored table that its declared types cannot hold, and store the report.
+
+    A column gets one row for each type that it is stored in.
+    """
+    outcomes = union_all(quality.check_casts(part, declared) for part in read_by_schema(lake.spark, path))
+    totals = outcomes.groupBy("column_name", "stored_type", "declared_type").agg(
+        F.sum("checked").alias("checked"), F.sum("uncastable").alias("uncastable"), F.every("passed").alias("passed")
+    )
+    return lake.save("quality/casts", totals)
+
+
 def quarantine_states(lake: Lake, rules: Sequence[quality.Rule] = quality.STATE_RULES) -> tuple[DataFrame, DataFrame]:
     """Replace the tables of accepted and of quarantined bronze rows, and return both. Bronze is only read."""
     accepted = lake.table("accepted/states", BRONZE, DAILY, sort_by=["ingestion_ts"])
@@ -63,16 +93,31 @@ def quarantine_states(lake: Lake, rules: Sequence[quality.Rule] = quality.STATE_
 
 def _validate(table: Table, rules: Sequence[quality.Rule]) -> tuple[list[tuple], list[tuple]]:
     """A table's rule outcomes and schema faults, judged by the types its files really have."""
+    unchecked = [(rule.kind, rule.column, None, None, False) for rule in rules]
     if not table.exists():
-        return [], [(None, "absent", None, None)]
+        return unchecked, [(None, "absent")]
     try:
         parts = read_by_schema(table.spark, str(table.location)) if table.has_data_files() else [table.read()]
         # Folder names have no type, so what Spark guesses for partition columns is no fault of the table.
-        retyped = {name: F.col(name).try_cast(table.schema[name].dataType) for name in table.partition_by}
-        parts = [part.withColumns({name: retyped[name] for name in retyped if name in part.columns}) for part in parts]
-        faults = dict.fromkeys(fault for part in parts for fault in quality.schema_faults(part.schema, table.schema))
-        rows = union_all(quality.conform(part, table.schema) if faults else part for part in parts)
-        return quality.check_rules(rows, rules).collect() if rules else [], list(faults)
+        levels = [name for name in table.partition_by if name not in table.derived]
+        retyped = {name: F.col(name).try_cast(table.schema[name].dataType) for name in levels}
+        parts = [part.withColumns({name: retyped[name] for name in levels if name in part.columns}) for part in parts]
+        rows = union_all(quality.conform(part, table.schema) for part in parts)
+        return quality.check_rules(rows, rules).collect() if rules else [], _schema_faults(table, parts)
     except (PySparkException, Py4JJavaError) as error:
+        if not _DATA_FAULT.search(str(error)):
+            raise
         log.error("Cannot read %s: %s", table.location, error)
-        return [], [(None, "unreadable", None, None)]
+        return unchecked, [(None, "unreadable")]
+
+
+def _schema_faults(table: Table, parts: Sequence[DataFrame]) -> list[tuple]:
+    """Each fault once, with the uncastable values of a mistyped column summed over the parts."""
+    uncastable = {}
+    for part in parts:
+        faults = quality.schema_faults(part.drop(*table.derived).schema, table.schema)
+        mistyped = StructType([table.schema[name] for name, fault, *_ in faults if fault == "mistyped"])
+        counts = dict(quality.check_casts(part, mistyped).select("column_name", "uncastable").collect() if mistyped else [])
+        for fault in faults:
+            uncastable[fault] = uncastable.get(fault, 0) + counts[fault[0]] if fault[0] in counts else None
+    return [(*fault, count) for fault, count in uncastable.items()]

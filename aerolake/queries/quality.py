@@ -74,6 +74,12 @@ RULE_OUTCOMES_SQL = f"""
 """
 
 
+def count_uncastable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, the values of the legacy files that bronze's declared types cannot hold."""
+    extracts = Extracts(spark, data_dir)
+    return validation.validate_casts(extracts.empty_lake(), extracts.path("legacy_states"), BRONZE)
+
+
 def quarantine_bad_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: the bronze rows that break a rule, with the reasons."""
     _accepted, rejected = validation.quarantine_states(Extracts(spark, data_dir).lake_over_bronze())

@@ -1,44 +1,63 @@
 """Reading Parquet folders whose files do not agree on their column types."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.concurrency import map_concurrently
+from aerolake.sources.files import exact_paths
+from aerolake.sources.scratch import materialize
+
 
 def read_by_schema(spark: SparkSession, path: str) -> list[DataFrame]:
     """One DataFrame for each set of files that can be read together, with the types they were written in.
 
     A writer that infers types stores a column as an integer in one file and as a double in the next,
-    and no single schema reads both.
+    and no single schema reads both. Only footers are read to tell the files apart.
     """
     try:
         return [spark.read.option("mergeSchema", True).parquet(path)]
     except Exception as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    files = defaultdict(list)
-    for row in _file_layouts(spark, path).toLocalIterator():
-        files[row.layout].append(row.path)
-    return [spark.read.option("basePath", path).parquet(*files[layout]) for layout in sorted(files)]
-
-
-def _file_layouts(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, with a digest of the schema in its footer."""
-
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            schemas = (pq.read_schema(pa.BufferReader(footer.as_buffer())) for footer in batch["footer"])
-            layouts = pa.array([schema.to_string(show_schema_metadata=False) for schema in schemas], pa.string())
-            yield pa.record_batch({"path": batch["path"], "layout": layouts})
-
-    # A file ends with its footer, the footer's length as four little-endian bytes, and a four-byte magic.
-    length_bytes = F.concat(*(F.substring("content", -place, 1) for place in (5, 6, 7, 8)))
-    tail = F.conv(F.hex(length_bytes), 16, 10).cast("int") + 8
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-    footers = files.select("path", F.substring("content", -tail, tail).alias("footer"))
-    layouts = footers.mapInArrow(read_footers, "path string, layout string")
-    return layouts.withColumn("layout", F.md5("layout"))
+    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.parquet")
+    files = listing.select("path", F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("uri"))
+    classify = _layouts_on_executors if _arrow_reaches(files.first().uri) else _layouts_file_by_file
+    by_layout = defaultdict(list)
+    for layout, file_or_folder in sorted(classify(files)):
+        by_layout[layout].append(file_or_folder)
+    return [spark.read.option("basePath", path).parquet(*exact_paths(paths)) for paths in by_layout.values()]
+
+
+def _arrow_reaches(uri: str) -> bool:
+    try:
+        filesystem, path = FileSystem.from_uri(uri)
+        return filesystem.get_file_info(path).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _layouts_on_executors(files: DataFrame) -> Iterable[tuple[str, str]]:
+    """A digest of each file's schema, and its path. A folder whose files all agree is named in their place."""
+
+    @F.arrow_udf("string")
+    def footer_schemas(uris: pa.Array) -> pa.Array:
+        places = map(FileSystem.from_uri, uris.to_pylist())
+        schemas = (pq.read_schema(path, filesystem=filesystem) for filesystem, path in places)
+        return pa.array([schema.to_string(show_schema_metadata=False) for schema in schemas], pa.string())
+
+    folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+    layouts = materialize(files.select("path", folder, F.md5(footer_schemas("uri")).alias("layout")))
+    folders = layouts.groupBy("folder").agg((F.min("layout") == F.max("layout")).alias("uniform"))
+    return layouts.join(folders, "folder").selectExpr("layout", "IF(uniform, folder, path)").distinct().collect()
+
+
+def _layouts_file_by_file(files: DataFrame) -> Iterable[tuple[str, str]]:
+    """For storage that only Spark can open: one small job reads each footer."""
+    spark, paths = files.sparkSession, [row.path for row in files.collect()]
+    return zip(map_concurrently(spark, lambda path: spark.read.parquet(path).schema.json(), exact_paths(paths)), paths)

@@ -6,12 +6,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from aerolake.operators import quality
 from aerolake.plans import compaction, legacy, validation
 from aerolake.plans.refresh import refresh
 from aerolake.schemas import BRONZE, DATES, GOLD
-from aerolake.sources.staging import StagedUpdate
+from aerolake.sources import drifted, staging
+from aerolake.sources.staging import StagedUpdate, TableBusyError, staged_update
 from tests.builders import DAY, MIDNIGHT, arrow_table, awkward_states, data_files, date, frame, instant, state
 from tests.compare import assert_same_rows, rows_of
 
@@ -62,18 +64,56 @@ def test_compaction_recovers_an_hour_that_a_stop_left_without_files(fragmented,
 
 
 def test_compaction_replaces_nothing_if_the_counts_differ(fragmented, monkeypatch):
-    stage, files = StagedUpdate.overwrite_partitions, data_files(fragmented.location)
+    stage, files = StagedUpdate.compact_partitions, data_files(fragmented.location)
 
-    def lose_rows(update, table, rows):
-        return stage(update, table, rows.limit(9))
+    def lose_rows(update, table, partitions, rows):
+        return stage(update, table, partitions, rows.limit(9))
 
-    monkeypatch.setattr(StagedUpdate, "overwrite_partitions", lose_rows)
+    monkeypatch.setattr(StagedUpdate, "compact_partitions", lose_rows)
     with pytest.raises(compaction.CompactionError):
         compaction.compact(fragmented)
     assert data_files(fragmented.location) == files
 
 
-def test_files_that_disagree_on_types_are_imported_once(spark, lake, tmp_path):
+def test_rows_appended_during_compaction_survive(spark, fragmented, monkeypatch):
+    late = frame(spark, [state(ingested=MIDNIGHT), state("late")])
+    expected, publish = rows_of(fragmented.read().union(late)), staging._publish
+
+    def append_first(folder):
+        monkeypatch.undo()
+        fragmented.append(late)
+        publish(folder)
+
+    monkeypatch.setattr(staging, "_publish", append_first)
+    compaction.compact(fragmented)
+    assert rows_of(fragmented.read()) == expected
+
+
+def test_nothing_else_touches_bronze_while_a_compaction_publishes(spark, lake, fragmented, stop_while_publishing):
+    rows = rows_of(fragmented.read())
+    with pytest.raises(TableBusyError), staged_update(fragmented) as update:
+        update.append(fragmented, frame(spark, [state("late")]))
+        stop_while_publishing("bronze")
+        with pytest.raises(InterruptedError):
+            compaction.compact(fragmented)
+    with pytest.raises(TableBusyError):
+        refresh(lake)
+    compaction.compact(fragmented)
+    assert rows_of(fragmented.read()) == rows
+
+
+@pytest.fixture
+def no_whole_files(spark):
+    """Makes loading a whole file into a row fail, as it does for very large files."""
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    yield
+    spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
+@pytest.mark.parametrize("only_spark_reads", [False, True])
+def test_files_that_disagree_on_types_are_imported_once(spark, lake, tmp_path, monkeypatch, no_whole_files, only_spark_reads):
+    if only_spark_reads:
+        monkeypatch.setattr(drifted, "_arrow_reaches", lambda uri: False)
     old, held = tmp_path / "old", state("held", ingested=MIDNIGHT + 1.5)
     sparse = state("double", ingested=MIDNIGHT + 3 * 3_600, velocity=None, squawk=None)
     rows = [state("int", ingested=MIDNIGHT + 1.500001), sparse, held]
@@ -89,29 +129,64 @@ def test_files_that_disagree_on_types_are_imported_once(spark, lake, tmp_path):
     assert_same_rows(lake.bronze.read(), frame(spark, rows))
 
 
-def test_validation_reports_drift_and_carries_on_past_broken_tables(spark, lake):
+def test_validation_reports_drift_and_carries_on_past_broken_tables(spark, lake, no_whole_files):
     lake.bronze.append(frame(spark, [state()]))
     refresh(lake, "silver")
     write_drifted(Path(str(lake.bronze.location)), "odd", state(), velocity=["-3"], category=[1])
+    write_drifted(Path(str(lake.bronze.location)), "worse", state(), velocity=["fast"])
     lake.save(f"gold/{DATES}", spark.sql("SELECT date'2024-01-07' AS ingest_date, 7L AS dia_semana_num"))
     # A deliberately corrupt file, made up for the test.
-    Path(str(lake.silver.partition_folder(date(0))), "broken.parquet").write_text("not a table")
+    Path(str(lake.silver.partition_folder((date(0), "q1"))), "broken.parquet").write_text("not a table")
 
     report = validation.validate_layers(lake)
     assert_same_rows(
         report.schema_faults,
         [
-            ("bronze", "category", "extra", None, "bigint"),
-            ("bronze", "velocity", "mistyped", "double", "string"),
-            ("silver", None, "unreadable", None, None),
-            (DATES, "data", "missing", "date", None),
-            *((name, None, "absent", None, None) for name in GOLD if name != DATES),
+            ("bronze", "category", "extra", None, "bigint", None),
+            ("bronze", "velocity", "mistyped", "double", "string", 1),
+            ("silver", None, "unreadable", None, None, None),
+            (DATES, "data", "missing", "date", None, None),
+            *((name, None, "absent", None, None, None) for name in GOLD if name != DATES),
         ],
     )
-    assert rows_of(report.rules.where("NOT passed")) == [
+    assert rows_of(report.rules.where("failed > 0")) == [
         ("bronze", "range", "velocity", 2, 1, False),
         (DATES, "range", "dia_semana_num", 1, 1, False),
     ]
+    unchecked = report.rules.where(report.rules.table_name.isin(report.unchecked_tables()))
+    assert report.rules.count() == 47
+    assert unchecked.groupBy("checked", "failed", "passed").count().collect() == [(None, None, False, 37)]
+
+
+def test_validation_raises_errors_that_are_not_in_the_files(spark, lake, monkeypatch):
+    lake.bronze.append(frame(spark, [state()]))
+    monkeypatch.setattr(quality, "check_rules", lambda rows, rules: rows.selectExpr("raise_error('executor lost')"))
+    with pytest.raises(PySparkException, match="executor lost"):
+        validation.validate_layers(lake)
+
+
+def test_values_that_the_declared_type_cannot_hold_are_counted(lake, tmp_path):
+    stored = {
+        "time_position": [5.0, 5.5, math.nan, math.inf, 2.0**63, -(2.0**63), None],
+        "position_source": [0, 2**31 - 1, 2**31, -(2**31), 1, 1, 1],
+        "velocity": [math.nan] * 7,
+        "hour": [3] * 7,
+        "ingest_date": ["2024-02-29", "2023-02-29", "2024-2-9", "2024", "", "2024-02-29 x", None],
+        "ingestion_ts": ["2024-02-14T16:00:05.929800+00:00", "2024-02-14T16:00:05Z", "16:00", "2024-02-14T25:00", *[None] * 3],
+    }
+    pq.write_table(pa.table(stored), tmp_path / "stored.parquet")
+    report = validation.validate_casts(lake, str(tmp_path / "stored.parquet"), BRONZE)
+    assert report.count() == 20
+    assert rows_of(report.where("checked > 0")) == [
+        ("hour", "bigint", "string", 7, 0, True),
+        ("ingest_date", "string", "date", 6, 5, False),
+        ("ingestion_ts", "string", "timestamp", 4, 2, False),
+        ("position_source", "bigint", "int", 7, 1, False),
+        ("time_position", "double", "bigint", 6, 4, False),
+        ("velocity", "double", "double", 7, 0, True),
+    ]
+    empty = quality.check_casts(frame(lake.spark, []), BRONZE).select("checked", "uncastable", "passed")
+    assert empty.collect() == [(0, 0, True)] * 20
 
 
 def test_rules_pass_on_an_empty_table(spark):
