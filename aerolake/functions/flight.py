@@ -1,7 +1,5 @@
 """Units and rules of thumb for aircraft measures."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +12,9 @@ EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
 FASTEST_KMH = 1_500.0
 
 
-def speed_kmh(metres_per_second: Column, rounding: Callable[[Column], Column] = round_half_away) -> Column:
+def speed_kmh(metres_per_second: Column) -> Column:
     """Convert m/s to km/h at one decimal. Working in tenths avoids 3.6, which no double holds exactly."""
-    return rounding(metres_per_second * 36) / 10
+    return round_half_away(metres_per_second * 36) / 10
 
 
 def looks_grounded(velocity: Column, altitude: Column) -> Column:

@@ -21,6 +21,18 @@ def round_half_even(value: Column) -> Column:
     return F.rint(value) + 0.0
 
 
+def round_tenths_half_even(value: Column) -> Column:
+    """Round a double's exact binary value to one decimal. Only true halves go to the even digit.
+
+    Multiplying by ten can itself round onto a half. Eight times and twice the value are exact, though,
+    and so is the error of adding them, which tells on what side of the half the value really lies.
+    """
+    tenths = value * 10
+    error = (value * 8 - tenths) + value * 2
+    nudge = F.when(F.abs(tenths - F.rint(tenths)) == 0.5, F.signum(error) / 4).otherwise(0)
+    return F.when(F.abs(value) < 2.0**48, round_half_even(tenths + nudge) / 10).otherwise(value)
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact and free of overflow for every bigint."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")

@@ -6,10 +6,10 @@ from pyspark.sql import types as T
 
 from aerolake.functions import json_values
 from aerolake.functions.clock import epoch_to_iso
-from aerolake.functions.flight import speed_kmh
-from aerolake.functions.numeric import round_half_even
+from aerolake.functions.numeric import round_half_even, round_tenths_half_even
 from aerolake.functions.text import short_label
 from aerolake.operators.decode import count_states, decode_states, explode_states, state_field
+from aerolake.operators.frames import stack
 from aerolake.schemas import STATE
 
 _JSON_TYPES = {T.StringType: "string", T.BooleanType: "boolean", T.ArrayType: "array"}
@@ -63,7 +63,7 @@ def first_airborne(snapshots: DataFrame, k: int = 5) -> DataFrame:
         short_label(F.col("callsign"), 8, if_null="").alias("callsign"),
         short_label(F.col("origin_country"), 13, if_null="None").alias("origin_country"),
         round_half_even(F.col("baro_altitude")).alias("alt_m"),
-        speed_kmh(F.col("velocity"), round_half_even).alias("vel_kmh"),
+        round_tenths_half_even(F.col("velocity") * 3.6).alias("vel_kmh"),
     )
 
 
@@ -73,6 +73,22 @@ def to_json_events(states: DataFrame) -> DataFrame:
     return states.select("snapshot_id", "state_no", "icao24", event.alias("event"))
 
 
+def probe_sections(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot, the sections ``summary``, ``country``, ``sample`` and ``event``, each numbered by ``row_no``.
+
+    The event is the payload's first state. Columns that a section lacks are null.
+    """
+    first_states = decode_states(snapshots.withColumn("states", F.slice("states", 1, 1)))
+    sections = {
+        "summary": summarize_snapshots(snapshots).select(F.lit(1).alias("place"), "*"),
+        "country": top_countries(decode_states(snapshots)),
+        "sample": first_airborne(snapshots),
+        "event": to_json_events(first_states).withColumnRenamed("state_no", "place"),
+    }
+    report, key = stack(sections, "section").withColumnRenamed("place", "row_no"), ["snapshot_id", "section", "row_no"]
+    return report.select(*key, *report.drop(*key).columns)
+
+
 def payload_digests(landed: DataFrame) -> DataFrame:
     """The size and SHA-256 of each payload's UTF-8 bytes, for comparing a copy with its original."""
     return landed.select(

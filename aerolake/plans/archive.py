@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators.decode import parse_snapshots
-from aerolake.operators.snapshots import schema_drift, summarize_snapshots
+from aerolake.operators.snapshots import probe_sections, schema_drift, summarize_snapshots
 from aerolake.plans.collect import not_yet_stored
 from aerolake.schemas import LANDED_SNAPSHOT
 from aerolake.sources.files import Location
@@ -31,9 +31,12 @@ def replay_archive(spark: SparkSession, archive_path: str) -> DataFrame:
 
 def probe_feed(spark: SparkSession, landing_path: str, archive_path: str, layout: str = "json") -> DataFrame:
     """Summarize every landed snapshot, and archive the payloads so that odd ones can be looked at later."""
-    landed = read_landing(spark, landing_path, layout)
-    archive_snapshots(landed, archive_path)
-    return summarize_snapshots(parse_snapshots(landed))
+    return summarize_snapshots(_archive_and_parse(spark, landing_path, archive_path, layout))
+
+
+def report_on_feed(spark: SparkSession, landing_path: str, archive_path: str, layout: str = "json") -> DataFrame:
+    """Like ``probe_feed``, with each snapshot's countries, sample and example event. Payloads are parsed once."""
+    return probe_sections(materialize(_archive_and_parse(spark, landing_path, archive_path, layout).drop("payload")))
 
 
 def check_feed_schema(landed: DataFrame) -> tuple[DataFrame, int]:
@@ -42,3 +45,9 @@ def check_feed_schema(landed: DataFrame) -> tuple[DataFrame, int]:
     malformed = drift.first().malformed_payloads
     log.info("%d malformed payloads", malformed)
     return drift.drop("malformed_payloads"), malformed
+
+
+def _archive_and_parse(spark: SparkSession, landing_path: str, archive_path: str, layout: str) -> DataFrame:
+    landed = read_landing(spark, landing_path, layout)
+    archive_snapshots(landed, archive_path)
+    return parse_snapshots(landed)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake.functions.geo import COLLECTION_BOX
 from aerolake.operators import snapshots
 from aerolake.operators.decode import decode_states, parse_snapshots, stamp_partitions
-from aerolake.plans.archive import archive_snapshots, check_feed_schema, probe_feed, replay_archive
-from aerolake.plans.collect import collect_snapshots
+from aerolake.plans.archive import archive_snapshots, check_feed_schema, probe_feed, replay_archive, report_on_feed
+from aerolake.plans.collect import collect_snapshots, ledger_table
 from aerolake.queries.extracts import Extracts
 from aerolake.schemas import STATE
 from aerolake.sources.landing import read_landing
@@ -118,6 +119,27 @@ def collect_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 COLLECTED_BRONZE_SQL = f"SELECT * EXCLUDE (snapshot_id, state_no) FROM ({DECODED_STATES_SQL})"
 
 
+def collect_within_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a collection that stores only the states inside the collection box."""
+    extracts = Extracts(spark, data_dir)
+    bronze = extracts.empty_lake().bronze
+    collect_snapshots(spark, extracts.landing_folder(), str(bronze.location), box=COLLECTION_BOX)
+    return ledger_table(bronze).read_or_empty()
+
+
+BOXED_COLLECTION_LOG_SQL = f"""
+    SELECT snapshot_id, ingestion_ts, well_formed, count(state_no) AS states, count(state_no) - count(inside) AS no_position,
+           count(*) FILTER (NOT inside) AS outside, count(*) FILTER (inside) AS stored,
+           count(*) FILTER (inside AND NOT on_ground) AS airborne
+    FROM ({PARSED_SNAPSHOTS_SQL}) LEFT JOIN (
+        SELECT snapshot_id, state_no, on_ground, CASE WHEN latitude + longitude IS NOT NULL
+               THEN latitude BETWEEN -34 AND 6 AND longitude BETWEEN -74 AND -34 END AS inside
+        FROM ({DECODED_STATES_SQL})
+    ) USING (snapshot_id)
+    GROUP BY snapshot_id, ingestion_ts, well_formed
+"""
+
+
 def raw_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and digest of every payload after a trip through the raw archive."""
     archive = str(scratch_folder(spark) / "archive")
@@ -176,7 +198,7 @@ SNAPSHOT_SAMPLE_SQL = f"""
     SELECT snapshot_id, CAST(row_number() OVER (PARTITION BY snapshot_id ORDER BY state_no) AS INTEGER) AS place,
            icao24, left(coalesce(callsign, ''), 8) AS callsign,
            left(coalesce(origin_country, 'None'), 13) AS origin_country,
-           round_even(baro_altitude, 0) AS alt_m, round_even(velocity * 36, 0) / 10 AS vel_kmh
+           round_even(baro_altitude, 0) AS alt_m, CAST(printf('%.1f', velocity * 3.6) AS DOUBLE) AS vel_kmh
     FROM ({AIRBORNE_POSITIONED_SQL}) QUALIFY place <= 5
 """
 
@@ -186,6 +208,11 @@ def state_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.to_json_events(_states(spark, data_dir))
 
 
+def probe_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole feed check: each snapshot's summary, commonest countries, airborne sample and an example event."""
+    return report_on_feed(spark, Extracts(spark, data_dir).landing_folder(), str(scratch_folder(spark) / "archive"))
+
+
 def check_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, null, mistyped and extra elements per state field."""
     drift, _malformed = check_feed_schema(Extracts(spark, data_dir).landed())

@@ -127,7 +127,29 @@ def test_a_tie_between_countries_goes_to_the_first_counted(spark):
 def test_the_snapshot_sample_rounds_half_to_even(spark):
     odd = state(callsign=None, origin_country=None, on_ground=None, longitude=None, baro_altitude=10.5, velocity=0.125)
     sample = snapshots.first_airborne(parse(spark, [[state(on_ground=True), odd]]))
-    assert sample.collect() == [(0, 1, "e40001", "", "None", 10.0, 0.4)]
+    assert sample.collect() == [(0, 1, "e40001", "", "None", 10.0, 0.5)]
+
+
+def test_the_sampled_speed_is_rounded_on_its_exact_binary_value(spark):
+    speeds = [eighths / 8 for eighths in range(-40, 2_400)] + [1e300, 2.0**46 + 0.125]
+    sample = snapshots.first_airborne(parse(spark, [[state(velocity=speed) for speed in speeds]]), k=len(speeds))
+    assert [row.vel_kmh for row in sorted(sample.collect())] == [round(speed * 3.6, 1) for speed in speeds]
+
+
+def test_the_probe_report_has_four_sections_for_a_snapshot_with_states_and_one_for_others(spark):
+    parked = state("first", on_ground=True, latitude=None, origin_country="Norrvik")
+    report = snapshots.probe_sections(parse(spark, [[parked, state(), state()], [], "{"])).collect()
+    filled = {tuple(row[:3]): [value for value in row[3:] if value is not None] for row in report}
+    assert json.loads(filled[0, "event", 1].pop())["origin_country"] == "Norrvik"
+    assert filled == {
+        (0, "summary", 1): [True, "2024-01-07T00:00:05+00:00", 3, 2, 2],
+        (0, "country", 1): [2, "Valdoria"],
+        (0, "sample", 1): ["Valdoria", "e40001", "AAA100", 10_000.0, 900.0],
+        (0, "sample", 2): ["Valdoria", "e40001", "AAA100", 10_000.0, 900.0],
+        (0, "event", 1): ["first"],
+        (1, "summary", 1): [True, "2024-01-07T00:00:05+00:00", 0, 0, 0],
+        (2, "summary", 1): [False],
+    }
 
 
 def test_json_events_equal_a_decoding_by_the_standard_library(spark, data_dir):
