@@ -20,6 +20,11 @@ def epoch_date(seconds: Column) -> Column:
     return F.date_from_unix_date(floor_div(seconds, DAY).cast("int"))
 
 
+def in_calendar(seconds: Column) -> Column:
+    """Whether epoch seconds fall in the years 1 to 9999."""
+    return seconds.between(_FIRST_ISO_SECOND, _LAST_ISO_SECOND)
+
+
 def utc_date(instant: Column) -> Column:
     """The UTC date of a timestamp."""
     return epoch_date(F.unix_seconds(instant))
@@ -52,7 +57,7 @@ def epoch_to_iso(seconds: Column) -> Column:
         F.floor(F.pmod(seconds, HOUR) / 60),
         F.pmod(seconds, 60),
     )
-    return F.when((seconds != 0) & seconds.between(_FIRST_ISO_SECOND, _LAST_ISO_SECOND), text).otherwise("?")
+    return F.when((seconds != 0) & in_calendar(seconds), text).otherwise("?")
 
 
 def period_number(seconds: Column, length: int) -> Column:

@@ -8,6 +8,8 @@ Mode Seeking"), and each summit is a corridor. The number of corridors need not
 Shapes are compared in the longitude-latitude plane, and opposite directions are different corridors.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +19,17 @@ from aerolake.operators.graph import connected_components
 from aerolake.operators.tracks import leg_pieces
 from aerolake.sources.scratch import materialize
 
-WAYPOINTS = 7
-
-# A shape is a row of the columns x0, y0, x1, y1 and so on: the longitude and latitude of each waypoint.
-_POINTS = [(f"x{number}", f"y{number}") for number in range(WAYPOINTS)]
-_SHAPE = [axis for point in _POINTS for axis in point]
-_ENDS = [*_POINTS[0], *_POINTS[-1]]
 
+def track_shapes(silver: DataFrame, waypoints: int = 7) -> DataFrame:
+    """The shape of every leg that covers some distance, interpolated along all of its fixes.
 
-def track_shapes(silver: DataFrame) -> DataFrame:
-    """The shape of every leg that covers some distance, interpolated along all of its fixes."""
+    A shape is a row of the columns x0, y0, x1, y1 and so on: the longitude and latitude of each of its
+    ``waypoints``. More of them tell apart tracks that differ over shorter stretches.
+    """
+    if waypoints < 2:
+        raise ValueError("a shape needs at least its two ends as waypoints")
     pieces = leg_pieces(silver, "latitude", "longitude", "previous", "step_km", "odometer_km")
-    spacing = F.col("distance_km") / (WAYPOINTS - 1)
+    spacing = F.col("distance_km") / (waypoints - 1)
     reached, number = F.col("reached"), F.col("number")
     left = reached - F.col("step_km") / spacing
     # The slack lets a waypoint on the joint of two steps be found by both, rather than by neither.
@@ -49,8 +50,8 @@ def track_shapes(silver: DataFrame) -> DataFrame:
             F.max("distance_km").alias("distance_km"),
             *(
                 waypoint(place, coordinate, name)
-                for place, point in enumerate(_POINTS)
-                for coordinate, name in zip(("longitude", "latitude"), point)
+                for place in range(waypoints)
+                for coordinate, name in (("longitude", f"x{place}"), ("latitude", f"y{place}"))
             ),
         )
     )
@@ -63,12 +64,13 @@ def assign_corridors(shapes: DataFrame, radius: float = 0.75) -> DataFrame:
     tracks get a smaller tolerance, or all movements around a hub would merge whatever their direction.
     """
     side = F.when(_tolerance(F.col("distance_km"), radius) < radius, radius / 2).otherwise(radius)
-    start_x, start_y, end_x, end_y = map(F.col, _ENDS)
+    points, ends = _layout(shapes)
+    start_x, start_y, end_x, end_y = map(F.col, ends)
     octant = F.floor(F.degrees(F.atan2(end_y - start_y, end_x - start_x)) / 45)
-    outline = [*_ENDS, *_POINTS[WAYPOINTS // 3], *_POINTS[2 * WAYPOINTS // 3]]
+    outline = [*ends, *points[len(points) // 3], *points[2 * len(points) // 3]]
     bundle = F.xxhash64(side, octant, *(F.floor(F.col(axis) / side) for axis in outline))
     shapes = materialize(shapes.withColumn("node", bundle))
-    means = [F.avg(name).alias(name) for name in ("distance_km", *_SHAPE)]
+    means = [F.avg(name).alias(name) for name in ("distance_km", *itertools.chain(*points))]
     bundles = materialize(shapes.groupBy("node").agg(F.count("*").alias("legs"), *means))
     neighbours = materialize(_neighbours(bundles, radius))
     density = neighbours.groupBy(F.col("a").alias("b")).agg(F.sum("legs").alias("density"))
@@ -78,12 +80,14 @@ def assign_corridors(shapes: DataFrame, radius: float = 0.75) -> DataFrame:
 
 
 def describe_corridors(assigned: DataFrame, min_flights: int = 5) -> DataFrame:
-    """One row per corridor that at least ``min_flights`` used, with its traffic and a GeoJSON centre line.
+    """One row per corridor, with its traffic and a GeoJSON centre line. Every flight is in one.
 
-    ``spread_km`` is the root mean square distance of the flights' waypoints from the centre line's.
+    A corridor is ``established`` if at least ``min_flights`` used it. ``spread_km`` is the root mean square
+    distance of the flights' waypoints from the centre line's.
     """
-    line = F.array(*(F.array(F.round(F.avg(x), 4), F.round(F.avg(y), 4)) for x, y in _POINTS))
-    variance = sum(F.var_pop(x) * F.pow(F.cos(F.radians(F.avg(y))), 2) + F.var_pop(y) for x, y in _POINTS)
+    points, ends = _layout(assigned)
+    line = F.array(*(F.array(F.round(F.avg(x), 4), F.round(F.avg(y), 4)) for x, y in points))
+    variance = sum(F.var_pop(x) * F.pow(F.cos(F.radians(F.avg(y))), 2) + F.var_pop(y) for x, y in points)
     names = ("start_longitude", "start_latitude", "end_longitude", "end_latitude")
     return (
         assigned.groupBy("corridor_id")
@@ -91,14 +95,20 @@ def describe_corridors(assigned: DataFrame, min_flights: int = 5) -> DataFrame:
             F.count("*").alias("flights"),
             F.count_distinct("icao24").alias("aircraft"),
             F.avg("distance_km").alias("mean_distance_km"),
-            (F.radians(F.sqrt(variance / WAYPOINTS)) * EARTH_RADIUS_KM).alias("spread_km"),
-            *(F.avg(axis).alias(name) for axis, name in zip(_ENDS, names)),
+            (F.radians(F.sqrt(variance / len(points))) * EARTH_RADIUS_KM).alias("spread_km"),
+            *(F.avg(axis).alias(name) for axis, name in zip(ends, names)),
             F.to_json(F.struct(F.lit("LineString").alias("type"), line.alias("coordinates"))).alias("centre_line"),
         )
-        .where(F.col("flights") >= min_flights)
+        .withColumn("established", F.col("flights") >= min_flights)
     )
 
 
+def _layout(shapes: DataFrame) -> tuple[list[tuple[str, str]], list[str]]:
+    """The column names of each waypoint, and those of the first and the last one together."""
+    points = [(f"x{place}", f"y{place}") for place in range(len(shapes.columns)) if f"x{place}" in shapes.columns]
+    return points, [*points[0], *points[-1]]
+
+
 def _tolerance(length_km: Column, radius: float) -> Column:
     """A third of a track's length in degrees, but no more than ``radius`` and no less than a quarter of it."""
     return clamp(F.degrees(length_km / EARTH_RADIUS_KM) / 3, radius / 4, radius)
@@ -110,13 +120,14 @@ def _neighbours(bundles: DataFrame, radius: float) -> DataFrame:
     Only bundles whose starts and ends lie in adjacent grid cells are compared. A cell is two radii
     wide, so on each axis the neighbours are in its own cell or the nearer one beside it.
     """
-    cells = [f"cell_{axis}" for axis in _ENDS]
-    homes = bundles.withColumns({cell: F.floor(F.col(axis) / (2 * radius)) for cell, axis in zip(cells, _ENDS)})
+    points, ends = _layout(bundles)
+    cells = [f"cell_{axis}" for axis in ends]
+    homes = bundles.withColumns({cell: F.floor(F.col(axis) / (2 * radius)) for cell, axis in zip(cells, ends)})
     probes = bundles
-    for cell, axis in zip(cells, _ENDS):
+    for cell, axis in zip(cells, ends):
         lower = F.floor((F.col(axis) - radius) / (2 * radius))
         probes = probes.withColumn(cell, F.explode(F.array(lower, lower + 1)))
-    widest = ", ".join(f"hypot(a.{x} - b.{x}, a.{y} - b.{y})" for x, y in _POINTS)
+    widest = ", ".join(f"hypot(a.{x} - b.{x}, a.{y} - b.{y})" for x, y in points)
     return (
         probes.alias("a")
         .join(homes.alias("b").hint("merge"), cells)

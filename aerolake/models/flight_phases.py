@@ -43,15 +43,17 @@ def train(rows: DataFrame, clusters: int = 5, restarts: int = 4) -> PhaseModel:
     """Cluster all of ``rows`` in two passes over them.
 
     The second pass condenses the rows into small cells, each weighted by its count. The iterations and
-    restarts of k-means then run on some thousands of cells, whatever the size of the input.
+    restarts of k-means then run on some thousands of cells, whatever the size of the input. Cells are cut
+    on a regular grid and at each measure's quantiles, so no outlier can squeeze all other rows into one.
     """
-    spreads = rows.agg(*(_deviation(F.col(name)) for name in MEASURES)).first()
+    shares = [number / clusters for number in range(1, clusters)]
+    summaries = [F.struct(_deviation(F.col(name)), F.percentile_approx(name, shares)) for name in MEASURES]
+    spreads, quantiles = zip(*rows.agg(*summaries).first())
     deviations = [spread or 1.0 for spread in spreads]
     scaled = [F.col(name) / deviation for name, deviation in zip(MEASURES, deviations)]
-    cells = condense(rows, [F.floor(value * _CELLS_PER_DEVIATION) for value in scaled], scaled)
-    if len(cells.head(clusters)) < clusters:
-        # Huge outliers have squeezed everything else into too few cells to give each cluster one.
-        cells = condense(rows, scaled, scaled)
+    grid = [F.floor(value * _CELLS_PER_DEVIATION) for value in scaled]
+    sides = [F.signum(F.col(name) - cut) for name, cuts in zip(MEASURES, quantiles) for cut in cuts or []]
+    cells = condense(rows, grid + sides, scaled)
 
     def fit(seed: int) -> KMeansModel:
         # One step of seeding can find as little as a single far outlier, hence as many steps as clusters.

@@ -1,5 +1,6 @@
 """The two NumPy routines that run inside Spark tasks, each on a bounded batch of rows."""
 
+import math
 import sys
 
 import numpy as np
@@ -8,26 +9,25 @@ from pyspark import cloudpickle
 # Sent along with the tasks that call them, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SHORT_SPAN = 256
+
 
 def douglas_peucker(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance: float) -> np.ndarray:
     """Which points to keep of many polylines laid end to end, with ``sizes`` points each.
 
-    Instead of recursing, every pass splits all open spans of all lines at once.
+    Long lines are first cut into short spans. Then, instead of recursing, every pass splits all open spans
+    of all lines at once.
     """
     keep = np.zeros(len(x), dtype=bool)
     last = np.cumsum(sizes) - 1
-    first = last - sizes + 1
-    keep[first] = keep[last] = True
-    point = np.flatnonzero(~keep)
-    head, tail = np.repeat(first, sizes)[point], np.repeat(last, sizes)[point]
+    lines, long = np.stack([last - sizes + 1, last], axis=1), sizes > _SHORT_SPAN
+    keep[lines] = True
+    spans = np.concatenate([lines[~long], *(_short_spans(x, y, *line, tolerance, keep) for line in lines[long])])
+    inner = (spans[:, 1] - spans[:, 0] - 1).clip(0)
+    head, tail = np.repeat(spans, inner, axis=0).T
+    point = head + 1 + np.arange(len(head)) - np.repeat(np.cumsum(inner) - inner, inner)
     while len(point):
-        dx, dy = x[tail] - x[head], y[tail] - y[head]
-        length = dx * dx + dy * dy
-        projection = (x[point] - x[head]) * dx + (y[point] - y[head]) * dy
-        along = np.divide(projection, length, out=np.zeros(len(point)), where=length > 0).clip(0, 1)
-        off_x, off_y = x[point] - (x[head] + along * dx), y[point] - (y[head] + along * dy)
-        distance = np.sqrt(off_x * off_x + off_y * off_y)
-
+        distance = _distance(x[point], y[point], x[head], y[head], x[tail], y[tail])
         opens_span = np.diff(head, prepend=-1) != 0
         starts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
         greatest = np.maximum.reduceat(distance, starts)[span]
@@ -40,6 +40,71 @@ def douglas_peucker(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, tolerance:
     return keep
 
 
+def _short_spans(x: np.ndarray, y: np.ndarray, first: int, last: int, tolerance: float, keep: np.ndarray) -> np.ndarray:
+    """Split one long line where the algorithm would, marking those points, and return the short spans left open.
+
+    An address that several aircraft share zigzags between them, and then each split takes off only a point
+    or two. To avoid measuring the whole rest every time, the line is cut into blocks. Distance to a segment
+    is convex, so no point is farther than the farthest corner of its block's convex hull, and most blocks
+    need no closer look. Within a block, only the first visit to each place can win.
+    """
+    width = math.isqrt(last - first)
+    starts = np.arange(first, last + 1, width)
+    blocks = (np.arange(start, min(start + width, last + 1)) for start in starts)
+    visits = [block[np.unique(x[block] + 1j * y[block], return_index=True)[1]] for block in blocks]
+    hulls = [_convex_hull(list(zip(x[places].tolist(), y[places].tolist()))) for places in visits]
+    corners, hull_starts = np.concatenate(hulls).T.copy(), np.cumsum([0, *map(len, hulls)])
+
+    short, waiting = [], [(first, last)]
+    while waiting:
+        head, tail = waiting.pop()
+        if tail - head <= _SHORT_SPAN:
+            short.append((head, tail))
+            continue
+        segment = x[head], y[head], x[tail], y[tail]
+        low, high = (head - first) // width + 1, (tail - first) // width
+        if low < high:
+            reach = _distance(*corners[:, hull_starts[low] : hull_starts[high]], *segment)
+            bounds = np.maximum.reduceat(reach, hull_starts[low:high] - hull_starts[low])
+            fringe = np.arange(head + 1, starts[low]), np.arange(starts[high], tail)
+            tried = np.concatenate([*fringe, visits[low + bounds.argmax()]])
+            rivals = np.flatnonzero(bounds + 1e-9 >= _distance(x[tried], y[tried], *segment).max())
+            candidates = np.concatenate([*fringe, *(visits[block] for block in (low + rivals).tolist())])
+        else:
+            candidates = np.arange(head + 1, tail)
+        distance = _distance(x[candidates], y[candidates], *segment)
+        if (greatest := distance.max()) > tolerance:
+            cut = int(candidates[distance == greatest].min())
+            keep[cut] = True
+            waiting += [(head, cut), (cut, tail)]
+    return np.array(short, np.int64).reshape(-1, 2)
+
+
+def _convex_hull(places: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """The corners of sorted, distinct places, by Andrew's monotone chain."""
+    corners = []
+    for sweep in (places, reversed(places)):
+        chain = []
+        for x, y in sweep:
+            while len(chain) > 1:
+                (x0, y0), (x1, y1) = chain[-2:]
+                if (x1 - x0) * (y - y0) > (y1 - y0) * (x - x0):
+                    break
+                chain.pop()
+            chain.append((x, y))
+        corners += chain
+    return corners
+
+
+def _distance(x, y, head_x, head_y, tail_x, tail_y) -> np.ndarray:
+    """From points to the segments between heads and tails."""
+    dx, dy = tail_x - head_x, tail_y - head_y
+    length = dx * dx + dy * dy
+    along = np.minimum(np.maximum(((x - head_x) * dx + (y - head_y) * dy) / (length + (length == 0)), 0), 1)
+    off_x, off_y = x - (head_x + along * dx), y - (head_y + along * dy)
+    return np.sqrt(off_x * off_x + off_y * off_y)
+
+
 def smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes 0 to ``nodes`` - 1, the smallest node that the given edges connect each one to."""
     root = np.arange(nodes)

@@ -5,25 +5,21 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.silver import KEY
 
-# There are as many strata as calendar dates times region labels, so their sizes can be broadcast.
 STRATUM = ["ingest_date", "regiao_aprox"]
 
 
 def stratified_sample(silver: DataFrame, per_stratum: int = 100, seed: int = 0) -> DataFrame:
     """Draw ``per_stratum`` rows from every stratum, or all it has, with a ``weight`` that restores its size.
 
-    The draw takes the rows with the smallest hash of their key, so it ignores input order. Before
-    ranking, rows whose hash is far too large to win are discarded where they lie. Some hundreds per
-    stratum remain, and the chance that they are too few is below 1e-80.
+    The draw takes the rows with the smallest hash of their key, so it ignores input order. Each task
+    sends on only its own first rows of a stratum, as long as ``per_stratum`` is within Spark's
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1,000.
     """
     sizes = silver.groupBy(*STRATUM).agg(F.count("*").alias("size"))
-    lot = F.xxhash64(F.lit(seed), *KEY)
-    may_win = (lot / 2.0**64 + 0.5) * F.col("size") <= 4 * per_stratum + 300
-    draw_order = Window.partitionBy(*STRATUM).orderBy(lot, *KEY)
+    draw_order = Window.partitionBy(*STRATUM).orderBy(F.xxhash64(F.lit(seed), *KEY), *KEY)
     return (
-        silver.join(F.broadcast(sizes), STRATUM)
-        .where(may_win)
-        .withColumn("draw", F.row_number().over(draw_order))
+        silver.withColumn("draw", F.row_number().over(draw_order))
         .where(F.col("draw") <= per_stratum)
+        .join(sizes, STRATUM)
         .select(*silver.columns, (F.col("size") / F.least("size", F.lit(per_stratum))).alias("weight"))
     )

@@ -84,8 +84,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, min_
     Neither pass holds or shuffles a column's distinct values.
     """
     texts = rows.select(*columns)
-    # One summary per shuffle partition rather than per file split keeps their final merge small.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A few summaries per core rather than one per file split keep all cores busy and the final merge small.
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
     candidates = dict(zip(columns, texts.coalesce(tasks).freqItems(list(columns), 0.8 * min_share).first()))
     cells = [
         F.struct(

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.functions.clock import DAY, HOUR, MICROS, PLAUSIBLE_UNTIL, epoch_date
+from aerolake.functions.clock import DAY, HOUR, MICROS, epoch_date, in_calendar
 from aerolake.functions.flight import FASTEST_KMH, is_emergency
 from aerolake.functions.geo import EARTH_RADIUS_KM, GLOBE, great_circle_km
 from aerolake.functions.numeric import floor_div
@@ -18,6 +18,7 @@ from aerolake.sources.scratch import materialize
 
 # Seconds of silence after which two fixes are no longer taken as one movement.
 MAX_GAP_S = 1_800
+MIN_JUMP_KM = 10.0
 
 
 def fixes(silver: DataFrame) -> DataFrame:
@@ -30,7 +31,12 @@ def steps(positions: DataFrame, *columns: str, max_gap: int = MAX_GAP_S) -> Data
     return with_previous(positions, ["icao24"], "time_position", columns, max_gap)
 
 
-def position_jumps(silver: DataFrame, min_km: float = 10.0, max_kmh: float = FASTEST_KMH) -> DataFrame:
+def is_jump(km: Column, seconds: Column, min_km: float = MIN_JUMP_KM, max_kmh: float = FASTEST_KMH) -> Column:
+    """Whether a move is both too long to be an imprecise position and too fast to have been flown."""
+    return (km > min_km) & (km * HOUR > seconds * max_kmh)
+
+
+def position_jumps(silver: DataFrame, min_km: float = MIN_JUMP_KM, max_kmh: float = FASTEST_KMH) -> DataFrame:
     """Fixes that are too far from the one before to have been flown, as decoding faults and shared addresses are."""
     # After this long even the far side of the Earth is within reach, so older fixes cannot give a jump.
     longest_jump_s = math.ceil(math.pi * EARTH_RADIUS_KM / max_kmh * HOUR)
@@ -43,7 +49,7 @@ def position_jumps(silver: DataFrame, min_km: float = 10.0, max_kmh: float = FAS
             _step_km().alias("distance_km"),
         )
         .withColumn("implied_kmh", F.col("distance_km") * HOUR / F.expr("time_position - previous_time"))
-        .where((F.col("implied_kmh") > max_kmh) & (F.col("distance_km") > min_km))
+        .where(is_jump(F.col("distance_km"), F.expr("time_position - previous_time"), min_km, max_kmh))
     )
 
 
@@ -120,19 +126,22 @@ def leg_pieces(silver: DataFrame, *columns: str, max_gap: int = MAX_GAP_S) -> Da
 def daily_utilization(legs: DataFrame) -> DataFrame:
     """Per aircraft and UTC day of position time: the legs begun, and the seconds and distance flown.
 
-    A leg that crosses midnight is shared between its days in proportion to time. Legs of a single fix,
-    and those timed by a clock that is before 1970 or after 2100, do not count.
+    Every leg counts. One that crosses midnight is shared between its days in proportion to time, and one of
+    a single fix adds no seconds. The date is null where a broken clock lies outside the years 1 to 9999.
     """
-    start, end, day = F.col("start_time"), F.col("end_time"), F.col("day")
+    # Times count from the midnight before the leg, so that no clock can overflow them.
+    duration, day = F.expr("end_time - start_time"), F.col("day")
+    start = F.pmod("start_time", F.lit(DAY))
+    end = start + duration
     seconds = F.least(end, (day + 1) * DAY) - F.greatest(start, day * DAY)
+    same_time_that_day = F.try_add("start_time", day * DAY)
     return (
-        legs.where((start >= 0) & (start < end) & (end <= PLAUSIBLE_UNTIL))
-        .withColumn("day", F.explode(F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))))
-        .groupBy("icao24", epoch_date(day * DAY).alias("flight_date"))
+        legs.withColumn("day", F.explode(F.sequence(F.lit(0), floor_div(F.greatest(end - 1, start), DAY))))
+        .groupBy("icao24", F.when(in_calendar(same_time_that_day), epoch_date(same_time_that_day)).alias("flight_date"))
         .agg(
-            F.count_if(day == floor_div(start, DAY)).alias("legs"),
+            F.count_if(day == 0).alias("legs"),
             F.sum(seconds).alias("airborne_s"),
-            F.sum(F.col("distance_km") * seconds / (end - start)).alias("distance_km"),
+            F.sum(F.col("distance_km") * seconds / F.greatest(duration, F.lit(1))).alias("distance_km"),
         )
     )
 

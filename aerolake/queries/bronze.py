@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.functions.geo import MACRO_REGIONS
 from aerolake.operators import bronze
 from aerolake.plans import inspection
 from aerolake.plans.legacy import import_legacy, imported_rows
 from aerolake.queries.extracts import Extracts
 
-_MATCHING_BOXES_SQL = ", ".join(
-    f"CASE WHEN latitude BETWEEN {box.south} AND {box.north}"
-    f" AND longitude BETWEEN {box.west} AND {box.east} THEN '{name}' END"
-    for name, box in MACRO_REGIONS.boxes.items()
-)
-REGION_SQL = f"coalesce({_MATCHING_BOXES_SQL}, '{MACRO_REGIONS.fallback}')"
+# The region boxes are spelled out again, so that a slip in ``MACRO_REGIONS`` shows as a difference.
+_MATCHING_BOXES_SQL = """
+    IF(latitude BETWEEN -5.5 AND 6 AND longitude BETWEEN -74 AND -46, 'Norte', NULL),
+    IF(latitude BETWEEN -18 AND -1 AND longitude BETWEEN -48 AND -34, 'Nordeste', NULL),
+    IF(latitude BETWEEN -25 AND -14 AND longitude BETWEEN -61 AND -50, 'Centro-Oeste', NULL),
+    IF(latitude BETWEEN -25.5 AND -14 AND longitude BETWEEN -50 AND -39, 'Sudeste', NULL),
+    IF(latitude BETWEEN -34 AND -22 AND longitude BETWEEN -58 AND -48, 'Sul', NULL)
+"""
+REGION_SQL = f"coalesce({_MATCHING_BOXES_SQL}, 'Fora/Indefinido')"
 HAS_POSITION_SQL = "(latitude IS NOT NULL AND longitude IS NOT NULL)"
 ON_GLOBE_SQL = "(abs(latitude) <= 90 AND abs(longitude) <= 180)"
 GROUND_RULE_SQL = "((velocity >= 1 OR baro_altitude > 0) IS NOT TRUE)"

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.models import unusual_flights
 from aerolake.operators import star, tracks
 from aerolake.operators.decode import parse_snapshots, to_bronze
 from aerolake.operators.frames import look_up
+from aerolake.operators.sampling import stratified_sample
 from aerolake.queries import areas, bronze, estimates, feed, quality, traffic
 from aerolake.queries import tracks as track_queries
 from aerolake.queries.extracts import Extracts
 from aerolake.schemas import TRAFFIC
+from aerolake.sources.scratch import materialize
 
 # The JVM leaves methods longer than this many bytes to its interpreter.
 LONGEST_COMPILED_METHOD = 8_000
@@ -109,3 +112,22 @@ def test_joining_aggregates_back_onto_a_hot_key_is_split(spark):
 @pytest.mark.parametrize("query", [feed.probe_snapshots, feed.snapshot_sample], ids=lambda query: query.__name__)
 def test_figures_per_snapshot_need_no_shuffle(spark, extracts, query):
     assert "Exchange" not in plan_of(query(spark, extracts.data_dir))
+
+
+@pytest.fixture
+def silver_without_auto_broadcast(spark, extracts) -> DataFrame:
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return materialize(Extracts(session, extracts.data_dir).silver())
+
+
+def test_flights_are_never_shuffled_by_their_few_ranges(silver_without_auto_broadcast):
+    traits = materialize(unusual_flights.flight_traits(tracks.flight_legs(silver_without_auto_broadcast)))
+    plan = plan_of(unusual_flights.score_flights(traits, materialize(unusual_flights.learn_norms(traits))))
+    assert "hashpartitioning(range" not in plan
+    assert re.search(r"BroadcastExchange.*\n.*\n.*level#\d+ = range", plan) and plan.count("BroadcastExchange") == 1
+
+
+def test_the_sample_is_cut_before_its_shuffle_and_forces_no_broadcast(silver_without_auto_broadcast):
+    plan = plan_of(stratified_sample(silver_without_auto_broadcast))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan) and "Broadcast" not in plan
