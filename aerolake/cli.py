@@ -4,10 +4,12 @@ import argparse
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.functions.geo import Box
 from aerolake.operators import star
 from aerolake.plans import aircraft, archive, compaction, end_to_end, incremental, inspection, legacy, validation
 from aerolake.plans.analyses import ANALYSES, Inputs
@@ -16,7 +18,8 @@ from aerolake.plans.export import export_gold
 from aerolake.plans.refresh import STAGES, refresh
 from aerolake.session import create_session
 from aerolake.sources.lake import Lake
-from aerolake.sources.landing import LAYOUTS, read_landing, stream_landing
+from aerolake.sources.landing import LAYOUTS, empty_answers, read_landing, stream_landing
+from aerolake.sources.staging import TableBusyError, complete_pending
 from aerolake.sources.table import MissingTableError
 from aerolake.streaming import (
     collect,
@@ -24,6 +27,7 @@ from aerolake.streaming import (
     emergency_alerts,
     events,
     feed_health,
+    feed_matches,
     latest_state,
     layers,
     region_crossings,
@@ -50,7 +54,12 @@ _LANDING = [
     ("landing", {"help": "folder of landed snapshots"}),
     ("--layout", {"choices": LAYOUTS, "default": "json", "help": "how that folder is laid out"}),
 ]
+_BOX = (
+    "--box",
+    {"nargs": 4, "type": float, "metavar": ("SOUTH", "NORTH", "WEST", "EAST"), "help": "store only states in this box"},
+)
 _DATES = [(name, {"type": dt.date.fromisoformat, "help": f"{name} ingestion date"}) for name in ("first", "last")]
+_INBOX = ("inbox", {"help": "folder where Parquet files of state events arrive"})
 _SHAPES = ("--shapes", {"help": "Parquet table of area outlines"})
 _SCHEDULE = [
     ("--every", {"help": "keep running at this interval, such as '1 hour', instead of draining and stopping"}),
@@ -68,10 +77,10 @@ def _command(name: str, *options: Option):
     return register
 
 
-@_command("collect", *_LANDING)
+@_command("collect", *_LANDING, _BOX)
 def _collect(lake: Lake, args: Arguments) -> None:
     """append newly landed snapshots to bronze"""
-    print(collect_snapshots(lake.spark, args.landing, str(lake.bronze.location), layout=args.layout))
+    print(collect_snapshots(lake.spark, args.landing, str(lake.bronze.location), layout=args.layout, box=_box(args)))
 
 
 @_command("refresh", ("stage", {"nargs": "?", "choices": STAGES, "default": "all"}))
@@ -80,18 +89,19 @@ def _refresh(lake: Lake, args: Arguments) -> None:
     _show(args, refresh(lake, args.stage))
 
 
-@_command("run", *_LANDING)
-def _run(lake: Lake, args: Arguments) -> None:
-    """collect, rebuild silver and gold, and validate"""
-    report = end_to_end.landing_to_gold(lake, args.landing, args.layout)
+@_command("run", *_LANDING, _BOX)
+def _run(lake: Lake, args: Arguments) -> int:
+    """collect, rebuild silver and gold, and validate; fails if a layer cannot be checked"""
+    report = end_to_end.landing_to_gold(lake, args.landing, args.layout, _box(args))
     print(report.collection)
-    _show(args, report.tables, report.validation.rules.where("NOT passed"))
+    _show(args, report.tables, report.validation.rules.where("NOT passed"), report.validation.schema_faults)
+    return int(bool(report.validation.unchecked_tables()))
 
 
 @_command("merge", *_DATES)
 def _merge(lake: Lake, args: Arguments) -> None:
     """upsert the bronze rows of some dates into silver and gold"""
-    print("Changed dates:", *incremental.merge_batch(lake, _bronze_between(lake, args)))
+    print("Changed dates:", *incremental.merge_dates(lake, args.first, args.last))
 
 
 @_command("backfill", *_DATES)
@@ -103,7 +113,8 @@ def _backfill(lake: Lake, args: Arguments) -> None:
 @_command("load-aircraft", *_DATES)
 def _load_aircraft(lake: Lake, args: Arguments) -> None:
     """upsert the aircraft of some dates into the aircraft dimension"""
-    aircraft.load_aircraft(lake, _bronze_between(lake, args))
+    complete_pending(lake.bronze)
+    aircraft.load_aircraft(lake, lake.bronze.read().where(F.col("ingest_date").between(args.first, args.last)))
 
 
 @_command("compact", ("--target-mb", {"type": int, "default": 256, "help": "file size to aim for"}))
@@ -120,10 +131,15 @@ def _import_legacy(lake: Lake, args: Arguments) -> None:
 
 @_command("probe", *_LANDING)
 def _probe(lake: Lake, args: Arguments) -> None:
-    """summarize landed snapshots, check them for schema drift, and archive them"""
-    summary = archive.probe_feed(lake.spark, args.landing, str(lake.root / "archive"), args.layout)
-    drift, _malformed = archive.check_feed_schema(read_landing(lake.spark, args.landing, args.layout))
-    _show(args, summary.orderBy(F.desc("snapshot_id")), drift)
+    """archive landed snapshots, summarize them, check them for schema drift, and show the last one in detail"""
+    report = archive.report_on_feed(lake.spark, args.landing, str(lake.root / "archive"), args.layout)
+    landed = read_landing(lake.spark, args.landing, args.layout)
+    drift, _malformed = archive.check_feed_schema(landed)
+    summaries = report.where("section = 'summary'").join(landed, "snapshot_id")
+    summaries = summaries.orderBy(F.desc("ingestion_ts"), F.desc("snapshot_id"))
+    _show(args, summaries.select("snapshot_id", "well_formed", "api_time_iso", "states", "with_position", "airborne"), drift)
+    if last := summaries.where("states > 0").select("snapshot_id").first():
+        _show_sections(args, report.where(F.col("snapshot_id") == last.snapshot_id))
 
 
 @_command("inspect", ("layer", {"choices": ["bronze", "gold"]}))
@@ -146,6 +162,14 @@ def _validate(lake: Lake, args: Arguments) -> int:
     return int(not (broken.isEmpty() and report.schema_faults.isEmpty()))
 
 
+@_command("check-casts", ("path", {"help": "Parquet files that are to become bronze"}))
+def _check_casts(lake: Lake, args: Arguments) -> int:
+    """count the values that bronze's types cannot hold; fails if there are any"""
+    report = validation.validate_casts(lake, args.path, lake.bronze.schema)
+    _show(args, report.orderBy("passed", "column_name"))
+    return int(not report.where("NOT passed").isEmpty())
+
+
 @_command("quarantine")
 def _quarantine(lake: Lake, args: Arguments) -> None:
     """split bronze into accepted and quarantined rows"""
@@ -184,7 +208,8 @@ def _analyze(lake: Lake, args: Arguments) -> None:
 def _stream_landing(lake: Lake, args: Arguments) -> None:
     """run a streaming job on a landing folder"""
     landed = stream_landing(lake.spark, args.landing, args.layout, args.files_per_batch)
-    LANDING_STREAMS[args.job].start(landed, lake, args.every).awaitTermination()
+    extra_rows = partial(empty_answers, lake.spark, args.landing) if args.layout == "raw" else None
+    LANDING_STREAMS[args.job].start(landed, lake, args.every, extra_rows).awaitTermination()
 
 
 @_command("stream-layers", *_SCHEDULE)
@@ -196,7 +221,7 @@ def _stream_layers(lake: Lake, args: Arguments) -> None:
 @_command(
     "stream-events",
     ("job", {"choices": EVENT_STREAMS}),
-    ("inbox", {"help": "folder where Parquet files of state events arrive"}),
+    _INBOX,
     _SHAPES,
     *_SCHEDULE,
 )
@@ -207,6 +232,14 @@ def _stream_events(lake: Lake, args: Arguments) -> None:
     job.start(arriving, lake, args.every, **options).awaitTermination()
 
 
+@_command("stream-matches", *_LANDING, _INBOX, *_SCHEDULE)
+def _stream_matches(lake: Lake, args: Arguments) -> None:
+    """check polled positions against state events as both arrive"""
+    landed = stream_landing(lake.spark, args.landing, args.layout, args.files_per_batch)
+    arriving = stream_events(lake.spark, args.inbox, args.files_per_batch)
+    feed_matches.start(landed, arriving, lake, args.every).awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands, each described by the docstring of its function."""
     parser = argparse.ArgumentParser(prog="aerolake", description=__doc__)
@@ -229,13 +262,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return args.run(Lake(spark or create_session(), args.root, args.bronze), args) or 0
-    except MissingTableError as error:
+    except (MissingTableError, TableBusyError, incremental.BackfillClashError) as error:
         log.error("%s", error)
         return 1
 
 
-def _bronze_between(lake: Lake, args: Arguments) -> DataFrame:
-    return lake.bronze.read().where(F.col("ingest_date").between(args.first, args.last))
+def _box(args: Arguments) -> Box | None:
+    return Box(*args.box) if args.box else None
 
 
 def _show(args: Arguments, *results: DataFrame) -> None:

@@ -57,7 +57,7 @@ def surfaces(shapes: DataFrame) -> DataFrame:
     """Each area's ``area_km2``: the shoelace formula on a cylindrical equal-area projection."""
     mean_height = (F.sin(F.radians("y1")) + F.sin(F.radians("y2"))) / 2
     trapezoid = F.radians(F.expr("x2 - x1")) * mean_height * EARTH_RADIUS_KM**2
-    rings = _edges(shapes).groupBy("area_id", "polygon", "ring").agg(F.abs(F.sum(trapezoid)).alias("km2"))
+    rings = border_edges(shapes).groupBy("area_id", "polygon", "ring").agg(F.abs(F.sum(trapezoid)).alias("km2"))
     areas = rings.groupBy("area_id").agg(F.expr("sum(IF(ring = 0, km2, -km2)) AS area_km2"))
     return shapes.select("area_id", "area_name").join(areas, "area_id", "left").fillna(0.0, ["area_km2"])
 
@@ -105,7 +105,7 @@ def flow_matrix(legs: DataFrame, areas: AreaIndex) -> DataFrame:
     )
 
 
-def _edges(shapes: DataFrame) -> DataFrame:
+def border_edges(shapes: DataFrame) -> DataFrame:
     """One row per edge, from (x1, y1) to (x2, y2). Ring 0 of a polygon is its outside, the rest are holes."""
 
     def coordinates(depth: int) -> Column:
@@ -145,7 +145,7 @@ def _index_cells(shapes: DataFrame) -> DataFrame:
     ends_inside = (F.col("crossed") + F.col("cuts")) % 2 == 1
     zone = F.struct(F.struct(*AREA_COLUMNS).alias("area"), "west", "east", "reach", "crossed", "edges")
     return (
-        _edges(shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism, "area_id"))
+        border_edges(shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism, "area_id"))
         .withColumns({"west": F.least("x1", "x2"), "east": F.greatest("x1", "x2")})
         .withColumn("cell_row", F.explode(F.sequence(_cell_row(F.col("y1")), _cell_row(F.col("y2")))))
         .withColumn("opening", F.when(opens_zone, F.col("west")))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from aerolake.operators import areas, audits, bronze, networks, seasonality, sketches, tracks, traffic
 from aerolake.operators.areas import AreaIndex
 from aerolake.operators.encounters import close_encounters
+from aerolake.operators.overflights import area_overflights
 from aerolake.operators.sampling import stratified_sample
 from aerolake.operators.simplify import simplify_tracks
 from aerolake.plans import learning
@@ -84,6 +85,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "area_density": lambda data: areas.area_density(data.silver, data.shapes),
     "box_region_audit": lambda data: areas.audit_region_boxes(data.silver, AreaIndex(data.shapes)),
     "area_flow_matrix": lambda data: areas.flow_matrix(tracks.flight_legs(data.silver), AreaIndex(data.shapes)),
+    "area_overflights": lambda data: area_overflights(data.silver, data.shapes),
     "ground_site_clusters": lambda data: networks.ground_sites(data.silver),
     "airfield_movements": lambda data: networks.airfield_movements(data.silver),
     "aircraft_callsign_groups": lambda data: networks.callsign_groups(data.silver),
@@ -97,6 +99,8 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "impute_altitude": lambda data: learning.impute_altitudes(data.lake, data.bronze).predictions,
     "forecast_hourly_traffic": lambda data: learning.forecast_traffic(data.lake, data.traffic).predictions,
     "forecast_next_day": lambda data: learning.forecast_next_day(data.lake, data.traffic),
+    "predict_time_to_landing": lambda data: learning.predict_landings(data.lake, data.silver, data.bronze).predictions,
+    "link_tracks_without_address": lambda data: learning.link_event_tracks(data.lake, data.events).predictions,
     "flight_phase_clusters": lambda data: learning.cluster_flight_phases(data.lake, data.silver),
     "unusual_flight_scores": lambda data: learning.score_unusual_flights(data.lake, data.silver),
     "route_corridors": lambda data: learning.discover_corridors(data.lake, data.silver),

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.operators import areas
+from aerolake.operators import areas, overflights
 from aerolake.operators.areas import AreaIndex
 from aerolake.operators.tracks import flight_legs
 from aerolake.queries.extracts import Extracts
 from aerolake.queries.silver import SILVER_SQL
-from aerolake.queries.tracks import FLIGHT_LEGS_SQL
+from aerolake.queries.tracks import FLIGHT_LEGS_SQL, LEG_FIXES_SQL
 
 AREA_EDGES_SQL = """
     WITH shapes AS (
@@ -112,3 +112,34 @@ AREA_FLOW_MATRIX_SQL = f"""
     JOIN located AS destination ON destination.icao24 = leg.icao24 AND destination.time_position = end_time
     WHERE fixes >= 2 GROUP BY ALL
 """
+
+
+def area_overflights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs, aircraft, seconds and kilometres over each area on each date."""
+    extracts = Extracts(spark, data_dir)
+    return overflights.area_overflights(extracts.silver(), extracts.shapes())
+
+
+_STEP_PARTS_SQL = f"""
+    WITH steps AS (
+        SELECT icao24, start_time, time_position, ingest_date, gap, step_km,
+               previous.longitude AS x, previous.latitude AS y, longitude - x AS dx, latitude - y AS dy
+        FROM ({LEG_FIXES_SQL}) WHERE time_position > start_time AND NOT (step_km > 10 AND step_km * 3600 / gap > 1500)
+    ), cuts AS (
+        SELECT *, unnest([0.0, 1.0]) AS cut FROM steps
+        UNION
+        SELECT steps.*, ((x1 - x) * (y2 - y1) - (y1 - y) * (x2 - x1)) / (dx * (y2 - y1) - dy * (x2 - x1)) AS cut
+        FROM steps JOIN ({AREA_EDGES_SQL})
+            ON least(x1, x2) <= greatest(x, x + dx) AND greatest(x1, x2) >= least(x, x + dx)
+        WHERE (dx * (y1 - y) - dy * (x1 - x)) * (dx * (y2 - y) - dy * (x2 - x)) <= 0 AND cut BETWEEN 0 AND 1
+    )
+    SELECT *, cut - lag(cut) OVER (PARTITION BY icao24, time_position ORDER BY cut) AS fraction,
+           x + dx * (cut - fraction / 2) AS longitude, y + dy * (cut - fraction / 2) AS latitude
+    FROM cuts QUALIFY fraction >= 1e-9
+"""
+
+AREA_OVERFLIGHTS_SQL = f"""
+    SELECT ingest_date, area_id, count(DISTINCT (icao24, start_time)) AS legs, count(DISTINCT icao24) AS aircraft,
+           sum(gap * fraction) AS flown_seconds, sum(step_km * fraction) AS distance_km
+    FROM ({holding_areas_sql(_STEP_PARTS_SQL)}) GROUP BY ALL
+"""

@@ -5,17 +5,20 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators.star import stack_tables
+from aerolake.plans.compaction import file_inventory
 from aerolake.queries.areas import holding_areas_sql
-from aerolake.queries.bronze import HAS_POSITION_SQL, REGION_SQL
+from aerolake.queries.bronze import HAS_POSITION_SQL, ON_GLOBE_SQL, REGION_SQL
 from aerolake.queries.extracts import Extracts
 from aerolake.queries.feed import DECODED_STATES_SQL, INGESTION_HOUR_SQL, PARSED_SNAPSHOTS_SQL
 from aerolake.queries.gold import ORDERED_GOLD_SQL
+from aerolake.queries.tracks import great_circle_sql
 from aerolake.streaming import (
     collect,
     contact_sessions,
     emergency_alerts,
     events,
     feed_health,
+    feed_matches,
     latest_state,
     layers,
     region_crossings,
@@ -38,8 +41,8 @@ def stream_collect_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five gold tables, kept current batch by batch from a stream over bronze's folders."""
     lake = Extracts(spark, data_dir).lake_with_bronze()
-    files_per_batch = math.ceil(len(lake.bronze.read().inputFiles()) / BATCHES)
-    layers.start(stream_table(lake.bronze, files_per_batch), lake).awaitTermination()
+    files = file_inventory(lake.bronze).selectExpr("coalesce(sum(files), 0)").first()[0]
+    layers.start(stream_table(lake.bronze, math.ceil(files / BATCHES)), lake).awaitTermination()
     return stack_tables({name: table.read_or_empty() for name, table in lake.gold.items()})
 
 
@@ -67,6 +70,25 @@ FEED_HEALTH_SQL = f"""
 """
 
 
+def stream_match_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every polled position with the streamed event of its aircraft that is nearest in time."""
+    extracts = Extracts(spark, data_dir)
+    lake = extracts.empty_lake()
+    feed_matches.start(replay_snapshots(extracts.landed()), replay_rows(extracts.events()), lake).awaitTermination()
+    return feed_matches.table(lake).read().drop("latitude", "longitude", "period")
+
+
+FEED_MATCHES_SQL = f"""
+    SELECT DISTINCT ON (snapshot_id, state_no) snapshot_id, state_no, s.icao24, s.time_position, event_id,
+           e.time_position - s.time_position AS offset_s,
+           CASE WHEN event_id IS NOT NULL THEN {great_circle_sql("s", "e")} END AS distance_km
+    FROM (FROM ({DECODED_STATES_SQL}) WHERE icao24 IS NOT NULL AND time_position IS NOT NULL AND {ON_GLOBE_SQL}) AS s
+    LEFT JOIN (FROM state_events WHERE {ON_GLOBE_SQL}) AS e
+        ON s.icao24 = e.icao24 AND e.time_position BETWEEN s.time_position - 300 AND s.time_position + 300
+    ORDER BY abs(offset_s), event_id
+"""
+
+
 def _play_events(spark: SparkSession, data_dir: str, job, **options) -> DataFrame:
     """Drain all events through the streaming module ``job``, and read its table without the partition number."""
     extracts = Extracts(spark, data_dir)

@@ -5,10 +5,11 @@ import pytest
 from aerolake import Lake
 from aerolake.cli import main
 from aerolake.concurrency import map_concurrently
+from aerolake.plans import end_to_end
 from aerolake.plans.analyses import ANALYSES
 from aerolake.queries.extracts import Extracts
 from aerolake.schemas import STATE_EVENT, TRAFFIC
-from aerolake.streaming import emergency_alerts
+from aerolake.streaming import emergency_alerts, feed_matches
 from tests.builders import state, write_table
 
 
@@ -32,6 +33,8 @@ def test_a_day_in_the_life_of_a_lake(lake, extracts, capsys):
     assert run(lake, "inspect", "gold") == 1
     for *arguments, printed in [
         ("probe", landing, "position_source"),
+        ("probe", landing, '{"icao24":'),
+        ("check-casts", str(lake.root / "archive"), "uncastable"),
         ("collect", landing, "snapshots=20"),
         ("run", landing, "snapshots=0"),
         ("import-legacy", extracts.path("legacy_states"), "ingestion_ts"),
@@ -56,6 +59,19 @@ def test_validation_fails_the_command_when_a_rule_is_broken(stocked, capsys):
     assert "range" in capsys.readouterr().out
 
 
+def test_a_run_fails_if_a_layer_cannot_be_read(lake, extracts, monkeypatch, capsys):
+    validate = end_to_end.validate_layers
+
+    def corrupt_then_validate(lake: Lake):
+        # A deliberately corrupt file, made up for the test.
+        (lake.bronze.location.glob("ingest_date=*/hour=*")[0] / "broken.parquet").write_text("not a table")
+        return validate(lake)
+
+    monkeypatch.setattr(end_to_end, "validate_layers", corrupt_then_validate)
+    assert run(lake, "run", extracts.landing_folder(), "--box", "-34", "6", "-74", "-34") == 1
+    assert "unreadable" in capsys.readouterr().out
+
+
 def test_streams_drain_and_stop(lake, extracts, tmp_path):
     assert run(lake, "stream-landing", "collect", extracts.landing_folder()) == 0
     assert run(lake, "stream-layers") == 0
@@ -64,6 +80,8 @@ def test_streams_drain_and_stop(lake, extracts, tmp_path):
     shapes = extracts.path("area_shapes")
     assert run(lake, "stream-events", "emergency_alerts", str(tmp_path / "inbox"), "--shapes", shapes) == 0
     assert emergency_alerts.table(lake).read().count() == 1
+    assert run(lake, "stream-matches", extracts.landing_folder(), str(tmp_path / "inbox")) == 0
+    assert not feed_matches.table(lake).read().isEmpty()
 
 
 def test_every_analysis_runs_on_stored_layers(spark, stocked, extracts):

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from aerolake.cli import main
+from aerolake.functions.geo import Box
 from aerolake.plans import archive
-from aerolake.plans.collect import CollectionReport, collect_snapshots, quarantine_table
+from aerolake.plans.collect import CollectionReport, collect_snapshots, ledger_table, quarantine_table
 from aerolake.plans.end_to_end import landing_to_gold
 from aerolake.schemas import TRAFFIC
 from aerolake.sources.landing import land, read_landing
@@ -48,7 +50,7 @@ def test_input_without_states_writes_no_data(lake, landing):
     assert not lake.bronze.has_data_files()
 
 
-@pytest.mark.parametrize("table", ["/bronze", "_ledger/snapshots", "quarantine/snapshots"])
+@pytest.mark.parametrize("table", ["/bronze", "_ledger/snapshots", "_ledger/files", "quarantine/snapshots"])
 def test_a_rerun_after_a_stop_stores_each_snapshot_once(lake, landing, stop_while_publishing, table):
     stop_while_publishing(table)
     with pytest.raises(InterruptedError):
@@ -66,6 +68,63 @@ def test_raw_files_take_their_id_from_the_name_and_their_time_from_the_file(spar
     assert sorted(row[0] == 41 for row in landed) == [False, True]
 
 
+@pytest.fixture
+def raw_folder(tmp_path):
+    """Equal names with equal times in three folders, one of them oddly named, and a file of zero bytes."""
+    folder = tmp_path / "raw files+%"
+    payloads = {"13.json": "a", "04/13.json": "b", "[0]5 é+%20/13.json": "c", "04/14.json": None}
+    for name, icao24 in payloads.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(snapshot(0, [state(icao24)])["payload"] if icao24 else "")
+        os.utime(folder / name, (MIDNIGHT, MIDNIGHT))
+    return folder
+
+
+def test_raw_files_of_equal_name_and_empty_ones_are_collected_and_archived(spark, lake, raw_folder, tmp_path):
+    assert collect(lake, str(raw_folder), layout="raw") == CollectionReport(snapshots=4, malformed=1, rows=3, airborne=3)
+    assert rows_of(quarantine_table(lake.bronze).read().drop("snapshot_id")) == [(instant(MIDNIGHT), "")]
+    archive.probe_feed(spark, str(raw_folder), str(tmp_path / "archive"), layout="raw")
+    archived = archive.replay_archive(spark, str(tmp_path / "archive"))
+    assert_same_rows(archived.select("snapshot_id"), ledger_table(lake.bronze).read().select("snapshot_id"))
+
+
+def test_the_raw_stream_takes_the_same_snapshots_as_the_batch(lake, raw_folder):
+    assert main(["--root", str(lake.root), "stream-landing", "collect", str(raw_folder), "--layout", "raw"], lake.spark) == 0
+    assert (lake.bronze.read().count(), quarantine_table(lake.bronze).read().count()) == (3, 1)
+    assert collect(lake, str(raw_folder), layout="raw") == CollectionReport()
+
+
+def test_a_second_run_opens_only_new_files(lake, tmp_path):
+    old = tmp_path / "landing" / "old.json"
+    old.parent.mkdir()
+    old.write_text('{"snapshot_id": 1, "ingestion_ts": "2024-01-07T00:00:00Z", "payload": "{}"}')
+    os.utime(old, (MIDNIGHT, MIDNIGHT))
+    assert collect(lake, str(old.parent)).snapshots == 1
+    # Deliberately corrupted without a trace in its size or time. Opening it would fail the run.
+    old.write_text("?" * old.stat().st_size)
+    os.utime(old, (MIDNIGHT, MIDNIGHT))
+    assert collect(lake, str(old.parent), snapshot(2, STATES)).snapshots == 1
+
+
+def test_one_id_with_two_payloads_is_refused(lake, landing):
+    with pytest.raises(ValueError, match="different payloads"):
+        collect(lake, landing, snapshot(1, STATES), snapshot(1, STATES[:1]))
+    assert not lake.bronze.has_data_files()
+
+
+def test_a_box_keeps_its_edges_and_accounts_for_the_rest(spark, lake, landing):
+    box, inside = Box(south=-23.5, north=0.0, west=-50.0, east=-46.5), [state(), state(on_ground=None)]
+    assert collect(lake, landing, snapshot(1, [state(latitude=97.0)]), box=box) == CollectionReport(snapshots=1)
+    assert not lake.bronze.has_data_files()
+    collect(lake, landing, BROKEN, snapshot(3, [*inside, state(longitude=-46.49), state(longitude=None)]), box=box)
+    assert_same_rows(lake.bronze.read(), frame(spark, inside))
+    assert rows_of(ledger_table(lake.bronze).read().drop("ingestion_ts")) == [
+        (1, True, 1, 0, 1, 0, 0),
+        (2, False, 0, 0, 0, 0, 0),
+        (3, True, 4, 1, 1, 2, 1),
+    ]
+
+
 def test_raw_files_read_in_the_wrong_layout_are_refused(lake, tmp_path):
     (tmp_path / "1.json").write_text(snapshot(1, STATES)["payload"])
     with pytest.raises(ValueError, match="layout"):

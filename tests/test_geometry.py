@@ -6,10 +6,13 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
+from aerolake.operators import kernels
 from aerolake.operators.areas import AreaIndex, surfaces
 from aerolake.operators.encounters import close_encounters
+from aerolake.operators.overflights import area_overflights
 from aerolake.operators.simplify import simplify_tracks
 from aerolake.queries import tracks
 from aerolake.schemas import AREA_SHAPE, DOUBLE, schema_of
@@ -125,6 +128,46 @@ def test_simplification_of_odd_legs_whole_and_split_across_tasks(spark, max_task
     assert_same_rows(simplify_tracks(silver_frame(spark, states), max_task_fixes=max_task_fixes), expected)
 
 
+def cycling(fixes: int, drift: float) -> tuple[np.ndarray, np.ndarray]:
+    """An address that three aircraft share, which stand still or creep apart."""
+    step = np.arange(fixes)
+    return np.array([0.0, 5, 2])[step % 3] - drift * step * (step % 3), np.array([0.0, 1, 7])[step % 3]
+
+
+@pytest.mark.parametrize("drift", [0, 2**-12])
+def test_a_leg_that_cycles_among_places_is_simplified_exactly_and_not_in_quadratic_time(monkeypatch, drift):
+    x, y = cycling(900, drift)
+    x[300:700], y[300:700] = np.linspace(0, 1, 400), 3.0
+    fixes = [("a", 0, step, *place) for step, place in enumerate(zip(y.tolist(), x.tolist()))]
+    kept = kernels.douglas_peucker(x, y, np.array([900]), 0.02)
+    assert np.flatnonzero(kept).tolist() == [fix[2] for fix in textbook_simplification(fixes)]
+
+    distance, measured = kernels._distance, []
+
+    def counting(points, *rest):
+        measured.append(points.size)
+        return distance(points, *rest)
+
+    monkeypatch.setattr(kernels, "_distance", counting)
+    work = []
+    for size in (6_000, 24_000):
+        assert kernels.douglas_peucker(*cycling(size, drift), np.array([size]), 0.02).all()
+        work.append(sum(measured) - sum(work))
+    assert work[1] < 4**1.6 * work[0]
+
+
+def test_a_step_is_shared_with_areas_between_its_fixes(spark):
+    outlines = [area(2, [square(1, -1, 2), square(2, -0.25, 0.5)]), area(1, [square(0.5, -0.5, 1)]), area(3, [square(6, 0, 1)])]
+    path = [(0, 0.0), (1_600, 4.0), (1_700, 4.0), (3_300, 8.0), (3_301, 0.0)]
+    states = [state(time=time, latitude=0.0, longitude=longitude) for time, longitude in path]
+    found = area_overflights(silver_frame(spark, states), frame(spark, outlines, AREA_SHAPE)).drop("ingest_date")
+    degree = math.radians(6_371)
+    assert_same_rows(
+        found,
+        [(1, 1, 1, 400.0, degree), (2, 1, 1, 400.0, degree), (3, 1, 1, 400.0, degree), (None, 1, 1, 2_100.0, 5 * degree)],
+    )
+
+
 def test_simplification_of_the_sample_extracts(spark, data_dir):
     legs = defaultdict(list)
     sql = f"SELECT icao24, start_time, time_position, latitude, longitude FROM ({tracks.LEG_FIXES_SQL}) ORDER BY ALL"

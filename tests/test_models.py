@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from aerolake.models import altitude, corridors, flight_phases
 from aerolake.operators.gold import hourly_traffic
+from aerolake.operators.silver import to_silver
 from aerolake.plans import learning
 from aerolake.queries import learning as queries
 from aerolake.queries.extracts import Extracts
 from aerolake.queries.silver import SILVER_SQL
-from aerolake.queries.tracks import FLIGHT_LEGS_SQL
+from aerolake.queries.tracks import FLIGHT_LEGS_SQL, LEG_FIXES_SQL, STEPS_SQL
 from aerolake.queries.traffic import COLLECTED_HOURS_SQL
 from tests.builders import DAY, MIDNIGHT, frame, silver_frame, state
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -152,6 +153,21 @@ def test_five_flight_phases_explain_most_of_the_variance(spark, data_root, scale
     assert (within**2).to_numpy().sum() <= 0.35 * (scaled**2).to_numpy().sum()
 
 
+def test_a_huge_outlier_changes_neither_the_method_nor_the_number_of_phases(spark, lake, monkeypatch):
+    draw, condense, cells = random.Random(2).uniform, flight_phases.condense, []
+    measures = [(draw(0, 12_000), draw(50, 260), draw(-15, 15)) for _ in range(3_000)] + [(1e12, 1e12, 1e12)]
+    states = [state(time=n, baro_altitude=a, velocity=v, vertical_rate=r) for n, (a, v, r) in enumerate(measures)]
+
+    def recording(*arguments):
+        cells.append(condense(*arguments))
+        return cells[-1]
+
+    monkeypatch.setattr(flight_phases, "condense", recording)
+    sizes = learning.cluster_flight_phases(lake, silver_frame(spark, states)).groupBy("cluster").count()
+    assert sorted(size > 1 for _, size in sizes.collect()) == [False, True, True, True, True]
+    assert len(cells) == 1 and cells[0].count() < 200
+
+
 def test_the_stored_phase_model_has_sizes_and_centres_in_original_units(spark, lake):
     states = [state(time=number, baro_altitude=1_000.0 if number < 3 else 9_000.0) for number in range(8)]
     clustered = learning.cluster_flight_phases(lake, silver_frame(spark, states))
@@ -176,7 +192,9 @@ def test_waypoints_are_evenly_spaced_along_a_leg_that_crosses_midnight(spark):
     path = [(-9_000, 50.0), (-8_000, 51.0), (-1_000, 0.0), (-900, 0.5), (-800, 0.5), (100, 4.7), (200, 6.0)]
     states = [state(time=MIDNIGHT + offset, latitude=0.0, longitude=x) for offset, x in path]
     shape = corridors.track_shapes(silver_frame(spark, states)).where(f"start_time = {MIDNIGHT - 1_000}").first()
-    assert [shape[f"x{number}"] for number in range(corridors.WAYPOINTS)] == pytest.approx(range(7), abs=1e-6)
+    assert [shape[f"x{number}"] for number in range(7)] == pytest.approx(range(7), abs=1e-6)
+    coarse = corridors.track_shapes(silver_frame(spark, states), waypoints=3).where("x0 = 0").first()
+    assert [coarse.x1, coarse.x2] == pytest.approx([3, 6], abs=1e-6)
 
 
 def test_corridors_are_told_apart_by_shape_and_direction(spark, lake):
@@ -194,8 +212,11 @@ def test_corridors_are_told_apart_by_shape_and_direction(spark, lake):
         for fix in flight(f"{name}{number}", start, end, bend, fixes=9 + number % 7)
     ]
     found = learning.discover_corridors(lake, silver_frame(spark, states)).orderBy("flights").collect()
-    assert [(row.flights, round(row.start_longitude)) for row in found] == [(7, -42), (12, -51), (30, -51)]
-    assert json.loads(found[1].centre_line)["coordinates"][3] == pytest.approx([-46.5, -18], abs=0.1)
+    traffic = [(row.flights, round(row.start_longitude), row.established) for row in found]
+    assert traffic == [(2, -51, False), (7, -42, True), (12, -51, True), (30, -51, True)]
+    flights = spark.read.parquet(lake.model_path("corridor_flights")).groupBy("corridor_id").count()
+    assert_same_rows(flights, [(row.corridor_id, row.flights) for row in found])
+    assert json.loads(found[2].centre_line)["coordinates"][3] == pytest.approx([-46.5, -18], abs=0.1)
     assert all(row.spread_km < 10 for row in found)
 
 
@@ -206,5 +227,40 @@ def test_scores_and_corridors_on_the_sample_extracts(spark, large_dir):
     judged = scores.where("score IS NOT NULL").groupBy(F.col("icao24") == "000000")
     flagged = dict(judged.agg(F.count("reason") / F.count("*")).collect())
     assert flagged[False] < 0.15 < 0.8 < flagged[True]
-    flights, spread = queries.route_corridors(spark, large_dir).agg(F.sum("flights"), F.median("spread_km")).first()
-    assert flights > legs.num_rows / 3 and spread < 75
+    found = queries.route_corridors(spark, large_dir)
+    flights, spread = found.selectExpr("sum(flights)", "median(spread_km) FILTER (WHERE established)").first()
+    assert flights == np.count_nonzero(legs["distance_km"]) and spread < 75
+
+
+def test_time_to_landing_beats_the_flat_baseline(spark, large_dir):
+    predictions = queries.predict_time_to_landing(spark, large_dir).toArrow()
+    expected = f"""
+        WITH flying AS (
+            SELECT icao24, time_position, max(time_position) OVER (PARTITION BY icao24, start_time) AS last_time
+            FROM ({LEG_FIXES_SQL}) WHERE icao24 != '000000'
+        ), timed AS (
+            SELECT icao24, time_position, landing_time, landing_time - time_position AS actual_s,
+                   (SELECT epoch(max(ingest_date)) FROM bronze_states) AS cut
+            FROM flying LEFT JOIN (
+                SELECT icao24, previous.time_position AS last_time, time_position AS landing_time
+                FROM ({STEPS_SQL}) WHERE on_ground AND gap <= 1800
+            ) USING (icao24, last_time)
+        )
+        SELECT icao24, time_position, actual_s, (SELECT median(actual_s) FROM timed WHERE landing_time < cut)
+        FROM timed WHERE time_position >= cut
+    """
+    assert_same_rows(predictions.drop_columns("predicted_s"), run_sql(expected, large_dir))
+    rows = predictions.to_pandas()
+    assert (rows.predicted_s >= 0).all()
+    assert (rows.predicted_s - rows.actual_s).abs().mean() <= 0.7 * (rows.baseline_s - rows.actual_s).abs().mean()
+
+
+def test_time_to_landing_sees_neither_the_latest_date_nor_later_fixes(spark, lake):
+    def predictions(later: list[dict]) -> list[tuple]:
+        earlier = [state("a", MIDNIGHT - 900), state("a", MIDNIGHT - 600), state("a", MIDNIGHT - 1, on_ground=True)]
+        blind = state("b", MIDNIGHT, baro_altitude=None, true_track=None, vertical_rate=None)
+        bronze = frame(spark, [*earlier, state("b", MIDNIGHT - 5), blind, *later])
+        return rows_of(learning.predict_landings(lake, to_silver(bronze), bronze).predictions)
+
+    assert predictions([]) == [("b", MIDNIGHT, None, 749.0, 749.0)]
+    assert predictions([state("b", MIDNIGHT + 1_800, on_ground=True)]) == [("b", MIDNIGHT, 1_800, 749.0, 749.0)]

@@ -13,6 +13,7 @@ STATED_IN_SQL = {
     feed.state_decode: feed.STATE_DECODE_SQL,
     feed.airborne_positioned: feed.AIRBORNE_POSITIONED_SQL,
     feed.collect_to_bronze: feed.COLLECTED_BRONZE_SQL,
+    feed.collect_within_box: feed.BOXED_COLLECTION_LOG_SQL,
     feed.raw_archive_replay: feed.PAYLOAD_DIGESTS_SQL,
     feed.probe_snapshots: feed.SNAPSHOT_SUMMARY_SQL,
     feed.top_countries_snapshot: feed.TOP_COUNTRIES_SNAPSHOT_SQL,
@@ -75,10 +76,12 @@ STATED_IN_SQL = {
     areas.assign_areas: areas.ASSIGNED_AREAS_SQL,
     areas.area_density: areas.AREA_DENSITY_SQL,
     areas.box_region_audit: areas.BOX_REGION_AUDIT_SQL,
+    areas.area_overflights: areas.AREA_OVERFLIGHTS_SQL,
     areas.area_flow_matrix: areas.AREA_FLOW_MATRIX_SQL,
     streams.stream_collect_to_bronze: feed.COLLECTED_BRONZE_SQL,
     streams.stream_refresh_layers: streams.GOLD_ROWS_SQL,
     streams.stream_feed_health: streams.FEED_HEALTH_SQL,
+    streams.stream_match_feeds: streams.FEED_MATCHES_SQL,
     streams.stream_events_to_bronze: streams.STORED_EVENTS_SQL,
     streams.stream_region_windows: streams.REGION_WINDOWS_SQL,
     streams.stream_latest_state: streams.LATEST_STATE_SQL,
