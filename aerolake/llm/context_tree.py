@@ -83,7 +83,7 @@ def fit_context_tree(docs: DataFrame, training: Column, depth: int = 5) -> Keyed
 
 
 def _weigh_subtrees(grams: pa.Table, depth: int) -> tuple[_Level, np.ndarray, np.ndarray, np.ndarray]:
-    """The roots of some subtrees; and for each decision of each n-gram, its root, its bit and the chance of it there."""
+    """The roots of some subtrees; and for each decision of each n-gram, its root, its bit and that bit's chance."""
     symbols, contexts = np.divmod(grams["key"].to_numpy(), 256**depth)
     decided = (symbols + 256) >> np.arange(8)[:, None]
     bit = (decided & 1).ravel()

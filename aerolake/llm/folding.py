@@ -39,6 +39,7 @@ INNER_SYMBOLS = {"!": "i", "@": "a"}
 
 _INNER_SYMBOL = re.compile(rf"[{''.join(INNER_SYMBOLS)}](?<=\w.)(?=\w)")
 _DELETED, _SPACE = 0, ord(" ")
+_LOOSE_ACCENTS = range(0x300, 0x370)
 _TABLE_SIZE = 0x20000
 
 
@@ -50,7 +51,7 @@ def folding_table() -> np.ndarray:
         if character in plain:
             return ord(plain[character])
         category = unicodedata.category(character)
-        if category == "Cf" or "̀" <= character <= "ͯ":
+        if category == "Cf" or ord(character) in _LOOSE_ACCENTS:
             return _DELETED
         compatible = unicodedata.normalize("NFKC", character)
         character = compatible if len(compatible) == 1 else character

@@ -132,7 +132,8 @@ def _hashed(rows: DataFrame, hasher: CrossPolytopeHash, probes: int) -> DataFram
 
 def _search(indexed: DataFrame, probing: DataFrame, k: int, entries: int, work: Workspace) -> DataFrame:
     """Bring queries and rows together by their ``buckets``, of which both have ``entries`` in all."""
-    sides = [side.select("row_no", "vec_id", "vector", F.explode("buckets").alias("bucket")) for side in (probing, indexed)]
+    columns = ["row_no", "vec_id", "vector", F.explode("buckets").alias("bucket")]
+    sides = [probing.select(*columns), indexed.select(*columns)]
     counted = sides[0].selectExpr("bucket", "0 AS side").union(sides[1].selectExpr("bucket", "1"))
     slices = [F.expr(f"ceil(count_if(side = {side}) / {_TILE_SIDE}) AS slices_{side}") for side in (0, 1)]
     crowded = work.store(counted.groupBy("bucket").agg(*slices).where("slices_0 > 1 OR slices_1 > 1"))

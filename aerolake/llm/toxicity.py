@@ -79,7 +79,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: flo
 
     # The mark keeps the optimizer from copying the call into a later filter, which would match twice.
     judged = wrap(docs, verdict=judge.asNondeterministic()("text")).select("row", "verdict.*")
-    return unwrap(judged.withColumn("predicted", (F.col("score") >= threshold).cast("int")), "score", "predicted", "terms")
+    judged = judged.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return unwrap(judged, "score", "predicted", "terms")
 
 
 def learn_lexicon(
@@ -107,7 +108,8 @@ def learn_lexicon(
         typical = _typical_terms(examples, toxic / (toxic + clean), table, max_terms)
         learned = [term for term in typical if _pattern(term, table) not in seeded]
         candidates = replace(seed, weights=dict.fromkeys(learned, 0.0) | dict(seed.weights))
-        return replace(seed, weights=_fit_weights(work.store(_matches(examples, candidates, table)), candidates.weights))
+        matches = work.store(_matches(examples, candidates, table))
+        return replace(seed, weights=_fit_weights(matches, candidates.weights))
 
 
 class _Matcher:

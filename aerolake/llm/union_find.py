@@ -13,8 +13,8 @@ def union_find(links: DataFrame) -> DataFrame:
 
     Roots themselves are left out. Links point from the larger node to the smaller, and a node's parent is
     the smallest it points to. Every pass moves a node's other links to its parent (union) and points the
-    node at its grandparent (path halving). That is one aggregation and one join, the links never get
-    more, and no task gathers the neighbours of a hub.
+    node at its grandparent (path halving). That takes only aggregations and joins, the links never
+    multiply, and no task gathers the neighbours of a hub.
     """
     state = LoopState()
     forest = state.advance(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
@@ -22,7 +22,8 @@ def union_find(links: DataFrame) -> DataFrame:
     while moved:
         parents = broadcast_if_small(forest.groupBy("node").agg(F.min("root").alias("parent")), size)
         grandparents = parents.selectExpr("node AS root", "parent AS grandparent")
-        both = look_up(look_up(forest.select("node", "root").distinct(), parents, "node"), grandparents, "root", how="left")
+        with_parent = look_up(forest.select("node", "root").distinct(), parents, "node")
+        both = look_up(with_parent, grandparents, "root", how="left")
         forest = state.advance(
             both.selectExpr(
                 "IF(root = parent, node, root) AS node",

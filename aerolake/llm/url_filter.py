@@ -158,9 +158,9 @@ def _with_suffix_statistics(rows: DataFrame) -> DataFrame:
         return _share_bin((tally.blocked + _SMOOTHING * (mean or 0.0)) / (tally.labelled + _SMOOTHING))
 
     rarity = F.floor(F.log2((urls or 0) / len(_SUFFIXES) / F.col("urls"))).cast("int")
+    shares = F.transform("by_fold", blocked_share).alias("shares")
     for kind in _SUFFIXES:
-        own = counts.where(F.col("kind") == kind)
-        own = own.select("suffix", rarity.alias(f"{kind}_rarity"), F.transform("by_fold", blocked_share).alias("shares"))
+        own = counts.where(F.col("kind") == kind).select("suffix", rarity.alias(f"{kind}_rarity"), shares)
         rows = rows.withColumn("suffix", F.xxhash64(kind)).join(broadcast_if_small(own, size), "suffix")
         rows = rows.withColumn(f"{kind}_blocked", F.expr("shares[fold]")).drop("shares")
     return rows

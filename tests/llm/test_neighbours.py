@@ -21,7 +21,8 @@ def vectors(spark, rows):
 def recall_of(found, matrix: np.ndarray, step: int) -> float:
     """The share of true neighbours found, after checking every query's ranks and distances."""
     found, hits = sorted(found.collect()), []
-    assert [row[:2] for row in found] == [(query, rank + 1) for query in range(0, len(matrix), step) for rank in range(10)]
+    asked = range(0, len(matrix), step)
+    assert [row[:2] for row in found] == [(query, rank + 1) for query in asked for rank in range(10)]
     for start in range(0, len(found), 10):
         query, rows = found[start].query_id, found[start : start + 10]
         distances = np.linalg.norm(matrix - matrix[query], axis=1)
@@ -57,7 +58,8 @@ def test_recall_holds_beyond_the_sample_with_uneven_lengths_and_a_hot_vector(spa
     rng = np.random.default_rng(13)
     matrix = 50 + rng.normal(size=(4_500, 16)) * rng.lognormal(size=(4_500, 1))
     matrix[::3] = matrix[0]
-    found = nearest_neighbours(vectors(spark, enumerate(matrix)), F.col("vec_id") % 5 == 0, bucket_size=16, sample_size=100)
+    rows = vectors(spark, enumerate(matrix))
+    found = nearest_neighbours(rows, F.col("vec_id") % 5 == 0, bucket_size=16, sample_size=100)
     assert recall_of(found, matrix, 5) >= 0.9
 
 

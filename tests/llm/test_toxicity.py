@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, records
 from tests.llm.builders import assert_carries_clashing_columns, documents, prose, table, with_clashing_columns
 
 TABLE = folding_table()
+DISGUISES = ["IDIOT!", "1d10t", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "@id!ot", "i̶d̶iot"]
 
 
 def scores(spark, texts, lexicon=Lexicon()) -> list[float]:
@@ -25,14 +26,15 @@ def labels(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
 
 
-@pytest.mark.parametrize("disguise", ["IDIOT!", "1d10t", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "@id!ot", "i̶d̶iot"])
+@pytest.mark.parametrize("disguise", DISGUISES)
 def test_disguises_fold_to_the_plain_word(disguise):
     assert fold(f"you\n {disguise}", TABLE) == " you idiot "
 
 
 def test_terms_match_whole_words_phrases_and_stems_outside_exceptions(spark):
     lexicon = Lexicon({"ass": 1.0, "shut up": 2.0, "moron*": 4.0, "trash": 8.0}, ["trash can"])
-    texts = ["a class pass", "A$$, a55", "shut\n\nup", "moronic", "oxymoron", "trash can", "trash, can, tr4sh", "trash candy"]
+    texts = ["a class pass", "A$$, a55", "shut\n\nup", "moronic", "oxymoron"]
+    texts += ["trash can", "trash, can, tr4sh", "trash candy"]
     assert scores(spark, texts, lexicon) == pytest.approx([1 - math.exp(-x) for x in (0, 2, 2, 4, 0, 0, 8, 8)])
 
 
