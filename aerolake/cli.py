@@ -137,7 +137,8 @@ def _probe(lake: Lake, args: Arguments) -> None:
     drift, _malformed = archive.check_feed_schema(landed)
     summaries = report.where("section = 'summary'").join(landed, "snapshot_id")
     summaries = summaries.orderBy(F.desc("ingestion_ts"), F.desc("snapshot_id"))
-    _show(args, summaries.select("snapshot_id", "well_formed", "api_time_iso", "states", "with_position", "airborne"), drift)
+    figures = summaries.select("snapshot_id", "well_formed", "api_time_iso", "states", "with_position", "airborne")
+    _show(args, figures, drift)
     if last := summaries.where("states > 0").select("snapshot_id").first():
         _show_sections(args, report.where(F.col("snapshot_id") == last.snapshot_id))
 

@@ -60,7 +60,8 @@ def merge_batch(
         survivors = join_on_key(silver.read_partitions(losing), displaced.select(*KEY), "left_anti")
         steps = []
         if losing:
-            steps.append(lambda: update.replace_partitions(silver, losing, survivors.unionByName(new_rows.where(rewritten))))
+            replacement = survivors.unionByName(new_rows.where(rewritten))
+            steps.append(lambda: update.replace_partitions(silver, losing, replacement))
         if set(gaining) - set(losing):
             steps.append(lambda: update.append(silver, new_rows.where(~rewritten)))
         if dates and update_gold:
@@ -91,7 +92,7 @@ def backfill(lake: Lake, first: dt.date, last: dt.date) -> None:
 
         elsewhere = silver.read_or_empty().where(~date.between(first, last) & same_times)
         if clash := join_on_key(elsewhere.select(*KEY, date), rows.select(*KEY), "left_semi").first():
-            raise BackfillClashError(f"{first} to {last} repeats a position stored on {clash.ingest_date}; merge it first")
+            raise BackfillClashError(f"the range repeats a position stored on {clash.ingest_date}; merge it first")
         emptied = set(silver.partitions_of(silver.read_partitions(dates))) - set(silver.partitions_of(rows))
         update.empty_partitions(silver, emptied)
         _stage_gold(update, lake, rows, dates)

@@ -29,7 +29,8 @@ SCHEMA_REPORT = schema_of(
 # How Spark and Parquet say that the files are at fault, rather than the cluster.
 _DATA_FAULT = re.compile(
     "CANNOT_READ_FILE_FOOTER|CONFLICTING_(DIRECTORY|PARTITION)|UNABLE_TO_INFER_SCHEMA|PARQUET_(TYPE|COLUMN)"
-    "|not a Parquet file|ParquetDecodingException|ArrowInvalid|ChecksumException|can not read class|FAILED_TO_UNCOMPRESS"
+    "|not a Parquet file|ParquetDecodingException|ArrowInvalid|ChecksumException|can not read class"
+    "|FAILED_TO_UNCOMPRESS"
 )
 
 
@@ -117,7 +118,8 @@ def _schema_faults(table: Table, parts: Sequence[DataFrame]) -> list[tuple]:
     for part in parts:
         faults = quality.schema_faults(part.drop(*table.derived).schema, table.schema)
         mistyped = StructType([table.schema[name] for name, fault, *_ in faults if fault == "mistyped"])
-        counts = dict(quality.check_casts(part, mistyped).select("column_name", "uncastable").collect() if mistyped else [])
+        outcomes = quality.check_casts(part, mistyped).collect() if mistyped else []
+        counts = {outcome.column_name: outcome.uncastable for outcome in outcomes}
         for fault in faults:
             uncastable[fault] = uncastable.get(fault, 0) + counts[fault[0]] if fault[0] in counts else None
     return [(*fault, count) for fault, count in uncastable.items()]

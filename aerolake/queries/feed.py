@@ -128,7 +128,8 @@ def collect_within_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOXED_COLLECTION_LOG_SQL = f"""
-    SELECT snapshot_id, ingestion_ts, well_formed, count(state_no) AS states, count(state_no) - count(inside) AS no_position,
+    SELECT snapshot_id, ingestion_ts, well_formed, count(state_no) AS states,
+           count(state_no) - count(inside) AS no_position,
            count(*) FILTER (NOT inside) AS outside, count(*) FILTER (inside) AS stored,
            count(*) FILTER (inside AND NOT on_ground) AS airborne
     FROM ({PARSED_SNAPSHOTS_SQL}) LEFT JOIN (

@@ -91,4 +91,5 @@ def _within_reach(events: DataFrame) -> DataFrame:
     """The aircraft and periods of the states that these events could match."""
     time = F.col("time_position")
     edges = (F.coalesce(F.try_add(time, F.lit(shift)), time) for shift in (-MAX_OFFSET_S, MAX_OFFSET_S))
-    return events.select("icao24", F.explode(F.array(*(period_number(edge, PERIOD_S) for edge in edges))).alias("period"))
+    periods = F.array(*(period_number(edge, PERIOD_S) for edge in edges))
+    return events.select("icao24", F.explode(periods).alias("period"))

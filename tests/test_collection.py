@@ -81,7 +81,8 @@ def raw_folder(tmp_path):
 
 
 def test_raw_files_of_equal_name_and_empty_ones_are_collected_and_archived(spark, lake, raw_folder, tmp_path):
-    assert collect(lake, str(raw_folder), layout="raw") == CollectionReport(snapshots=4, malformed=1, rows=3, airborne=3)
+    report = collect(lake, str(raw_folder), layout="raw")
+    assert report == CollectionReport(snapshots=4, malformed=1, rows=3, airborne=3)
     assert rows_of(quarantine_table(lake.bronze).read().drop("snapshot_id")) == [(instant(MIDNIGHT), "")]
     archive.probe_feed(spark, str(raw_folder), str(tmp_path / "archive"), layout="raw")
     archived = archive.replay_archive(spark, str(tmp_path / "archive"))
@@ -89,7 +90,8 @@ def test_raw_files_of_equal_name_and_empty_ones_are_collected_and_archived(spark
 
 
 def test_the_raw_stream_takes_the_same_snapshots_as_the_batch(lake, raw_folder):
-    assert main(["--root", str(lake.root), "stream-landing", "collect", str(raw_folder), "--layout", "raw"], lake.spark) == 0
+    command = ["--root", str(lake.root), "stream-landing", "collect", str(raw_folder), "--layout", "raw"]
+    assert main(command, lake.spark) == 0
     assert (lake.bronze.read().count(), quarantine_table(lake.bronze).read().count()) == (3, 1)
     assert collect(lake, str(raw_folder), layout="raw") == CollectionReport()
 

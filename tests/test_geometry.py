@@ -157,15 +157,14 @@ def test_a_leg_that_cycles_among_places_is_simplified_exactly_and_not_in_quadrat
 
 
 def test_a_step_is_shared_with_areas_between_its_fixes(spark):
-    outlines = [area(2, [square(1, -1, 2), square(2, -0.25, 0.5)]), area(1, [square(0.5, -0.5, 1)]), area(3, [square(6, 0, 1)])]
+    with_hole, overlapping = [square(1, -1, 2), square(2, -0.25, 0.5)], [square(0.5, -0.5, 1)]
+    outlines = [area(2, with_hole), area(1, overlapping), area(3, [square(6, 0, 1)])]
     path = [(0, 0.0), (1_600, 4.0), (1_700, 4.0), (3_300, 8.0), (3_301, 0.0)]
     states = [state(time=time, latitude=0.0, longitude=longitude) for time, longitude in path]
     found = area_overflights(silver_frame(spark, states), frame(spark, outlines, AREA_SHAPE)).drop("ingest_date")
     degree = math.radians(6_371)
-    assert_same_rows(
-        found,
-        [(1, 1, 1, 400.0, degree), (2, 1, 1, 400.0, degree), (3, 1, 1, 400.0, degree), (None, 1, 1, 2_100.0, 5 * degree)],
-    )
+    inside = [(number, 1, 1, 400.0, degree) for number in (1, 2, 3)]
+    assert_same_rows(found, [*inside, (None, 1, 1, 2_100.0, 5 * degree)])
 
 
 def test_simplification_of_the_sample_extracts(spark, data_dir):

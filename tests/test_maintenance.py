@@ -110,8 +110,9 @@ def no_whole_files(spark):
     spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
 
 
+@pytest.mark.usefixtures("no_whole_files")
 @pytest.mark.parametrize("only_spark_reads", [False, True])
-def test_files_that_disagree_on_types_are_imported_once(spark, lake, tmp_path, monkeypatch, no_whole_files, only_spark_reads):
+def test_files_that_disagree_on_types_are_imported_once(spark, lake, tmp_path, monkeypatch, only_spark_reads):
     if only_spark_reads:
         monkeypatch.setattr(drifted, "_arrow_reaches", lambda uri: False)
     old, held = tmp_path / "old", state("held", ingested=MIDNIGHT + 1.5)
@@ -166,13 +167,14 @@ def test_validation_raises_errors_that_are_not_in_the_files(spark, lake, monkeyp
 
 
 def test_values_that_the_declared_type_cannot_hold_are_counted(lake, tmp_path):
+    times = ["2024-02-14T16:00:05.929800+00:00", "2024-02-14T16:00:05Z", "16:00", "2024-02-14T25:00"]
     stored = {
         "time_position": [5.0, 5.5, math.nan, math.inf, 2.0**63, -(2.0**63), None],
         "position_source": [0, 2**31 - 1, 2**31, -(2**31), 1, 1, 1],
         "velocity": [math.nan] * 7,
         "hour": [3] * 7,
         "ingest_date": ["2024-02-29", "2023-02-29", "2024-2-9", "2024", "", "2024-02-29 x", None],
-        "ingestion_ts": ["2024-02-14T16:00:05.929800+00:00", "2024-02-14T16:00:05Z", "16:00", "2024-02-14T25:00", *[None] * 3],
+        "ingestion_ts": [*times, None, None, None],
     }
     pq.write_table(pa.table(stored), tmp_path / "stored.parquet")
     report = validation.validate_casts(lake, str(tmp_path / "stored.parquet"), BRONZE)

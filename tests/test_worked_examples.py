@@ -63,7 +63,8 @@ def test_the_typical_week_counts_an_absent_region_as_zero_and_an_outage_not_at_a
 
 
 def test_an_anomaly_is_more_than_three_deviations_away(spark):
-    states = [seen(str(number), day) for day, aircraft in enumerate([5, 5, 5, 5, 8, 9, 1]) for number in range(aircraft)]
+    per_day = [5, 5, 5, 5, 8, 9, 1]
+    states = [seen(str(number), day) for day, aircraft in enumerate(per_day) for number in range(aircraft)]
     assert_same_rows(
         seasonality.traffic_anomalies(hourly_traffic(silver_frame(spark, states))),
         [(date(5), "00", "Sudeste", 9, 5.0, 0.0, "high"), (date(6), "00", "Sudeste", 1, 5.0, 0.0, "low")],
@@ -87,7 +88,8 @@ def test_tied_countries_share_a_place_and_the_previous_place_skips_a_missing_dat
     assert_same_rows(
         traffic.country_share_trend(silver_frame(spark, [*states, seen("0", 3, origin_country="X")])),
         [
-            *[(date(0), "X", 2, 2, 0.4, 1, None), (date(0), "Y", 2, 2, 0.4, 1, None), (date(0), "Z", 1, 1, 0.2, 3, None)],
+            *[(date(0), "X", 2, 2, 0.4, 1, None), (date(0), "Y", 2, 2, 0.4, 1, None)],
+            (date(0), "Z", 1, 1, 0.2, 3, None),
             *[(date(2), "Z", 1, 1, 0.5, 1, 3), (date(2), "W", 1, 1, 0.5, 1, None), (date(3), "X", 1, 1, 1.0, 1, None)],
         ],
     )
@@ -178,7 +180,8 @@ def test_a_move_between_regions_takes_at_most_1800_seconds_and_the_later_date(sp
 
 def test_a_callsign_that_returns_starts_a_new_interval_but_a_gap_does_not(spark):
     calls = {1: "A", 2: None, 9 * DAY: "A", 9 * DAY + 1: "a", 9 * DAY + 2: "A"}
-    history = tracks.callsign_history(silver_frame(spark, [state(time=at, callsign=name) for at, name in calls.items()]))
+    states = [state(time=at, callsign=name) for at, name in calls.items()]
+    history = tracks.callsign_history(silver_frame(spark, states))
     assert_same_rows(
         history.drop("icao24"),
         [
