@@ -37,10 +37,11 @@ _SCREEN_MARGIN = 1.5
 # Shuffling one row costs about as much as scanning this many entries of a list.
 _ROW_COST = 50
 _MAX_LIGHT_SIZE = 256
+_SAMPLED_SUBSETS = 32
 
 
 class SimilarSets(NamedTuple):
-    """``members`` (``doc_id``, ``n_shingles``, ``set_id``) and the ``links`` (``a``, ``b``, ``jaccard``) between sets."""
+    """``members`` (``doc_id``, ``n_shingles``, ``set_id``) and ``links`` of sets (``a``, ``b``, ``jaccard``)."""
 
     members: DataFrame
     links: DataFrame
@@ -61,7 +62,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, bounda
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``component_size``."""
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest linked id) and ``component_size``."""
     rows = _labelled(docs, width, threshold, boundary)
     linkable = rows.where("n_shingles > 0")
     components = linkable.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
@@ -87,20 +88,31 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def cheapest_boundary(prefixes: DataFrame) -> int:
     """The prefix size up to which sets should be light, for a ``prefix`` of ``frequency`` and ``shingle`` per set.
 
-    A heavy set scans the lists of its shingles. A light one sends a row for each subset, and meets the
-    sets that share it; their number is estimated from the subset of its two rarest shingles.
+    A heavy set sends a row for each shingle and scans its list. A light one sends a row for each subset and
+    meets the sets that share it, which are some part of the list of the subset's rarer shingle.
     """
-    twins = prefixes.groupBy(F.size("prefix").alias("size"), F.xxhash64(F.slice("prefix", 1, 2))).agg(
-        F.count("*").alias("sets"),
-        F.expr("sum(aggregate(prefix, 0D, (total, entry) -> total + entry.frequency)) AS listed"),
-    )
-    light = F.col("size") * (F.col("size") - 1) / 2 * F.col("sets") * (F.col("sets") + _ROW_COST)
-    heavy = F.col("size") * F.col("sets") * _ROW_COST + F.col("listed")
-    by_size = sorted(twins.where(F.col("size") <= _MAX_LIGHT_SIZE).groupBy("size").agg(F.sum(light - heavy)).collect())
+    small = prefixes.withColumn("size", F.size("prefix")).where(F.col("size") <= _MAX_LIGHT_SIZE)
+    entries = small.select("size", F.posexplode("prefix.frequency").alias("place", "frequency"))
+    light = (F.col("size") - F.col("place") - 1) * (_ROW_COST + F.col("frequency") * _subset_share(small))
+    heavy = _ROW_COST + F.col("frequency")
+    by_size = sorted(entries.groupBy("size").agg(F.sum(light - heavy)).collect())
     extra_costs = itertools.accumulate(extra for _, extra in by_size)
     return min([(0.0, 0), *zip(extra_costs, (size for size, _ in by_size))])[1]
 
 
+def _subset_share(prefixes: DataFrame) -> float:
+    """Of the other sets that have the rarer shingle of a subset, the share that have both, from a few subsets."""
+    shingles = prefixes.selectExpr("prefix.shingle AS prefix", "size")
+    sample = shingles.orderBy(F.xxhash64("prefix")).limit(_SAMPLED_SUBSETS)
+    subsets = dict(sample.selectExpr("prefix[size DIV 2 - 1]", "prefix[size - 1]").collect())
+    if not subsets:
+        return 1.0
+    listed = " + ".join(f"int(array_contains(prefix, {rarer}L))" for rarer in subsets)
+    met = " + ".join(f"int(array_contains(prefix, {a}L) AND array_contains(prefix, {b}L))" for a, b in subsets.items())
+    in_lists, in_subsets = shingles.selectExpr(f"sum({listed})", f"sum({met})").first()
+    return (in_subsets - len(subsets)) / max(in_lists - len(subsets), 1)
+
+
 def _labelled(docs: DataFrame, width: int, threshold: float, boundary: int | None) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles`` and the ``root`` that names the component, stored."""
     with Workspace(docs.sparkSession) as work:
@@ -128,7 +140,8 @@ def _candidates(
                 columns = {"node": nodes, "n_shingles": sizes, "content": content}
                 yield pa.record_batch({name: batch[name][rows] for name in ("doc_id", "text_key")} | columns)
 
-    rows = work.store(docs.mapInArrow(describe, "doc_id long, text_key long, node long, n_shingles long, content array<long>"))
+    schema = "doc_id long, text_key long, node long, n_shingles long, content array<long>"
+    rows = work.store(docs.mapInArrow(describe, schema))
     sets = work.store(rows.where("size(content) > 0").select("node", "content").dropDuplicates(["node"]))
     prefixes = work.store(_prefixes(sets, threshold))
     entries = _block_entries(prefixes, cheapest_boundary(prefixes) if boundary is None else boundary)
