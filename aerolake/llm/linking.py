@@ -19,21 +19,23 @@ from aerolake.operators.frames import look_up
 from aerolake.sources.scratch import materialize
 
 _ANCHORS_PER_NODE = 3
-_OUTLINED_BLOCK_SIZE = 32
+_OUTLINED_BLOCK_SIZE = 6
 _TILE_SIZE = 512
-_PARITY_WORDS = 32
+_PARITY_WORDS = [f"parity_{word}" for word in range(32)]
 
 
 @dataclass(frozen=True)
 class Sets:
     """A stored ``table`` of ``node`` and ``content``, and the ``threshold`` from which two of them link.
 
-    ``elements`` turns a content into an array. Two contents that are not ``plausible`` are no candidates.
+    ``elements`` turns a content into an array, in which ``separator`` never occurs. Two contents that are
+    not ``plausible`` are no candidates.
     """
 
     table: DataFrame
     threshold: Fraction
     elements: Callable[[Column], Column] = lambda content: content
+    separator: str | None = None
     plausible: Callable[[Column, Column], Column] = lambda one, other: F.lit(True)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
@@ -41,14 +43,24 @@ class Sets:
         for side in "ab":
             pairs = pairs.join(self.table.selectExpr(f"node AS {side}", f"content AS content_{side}"), side)
         one, other = F.col("content_a"), F.col("content_b")
-        arrays = pairs.where(self.plausible(one, other)).withColumns({"x": self.elements(one), "y": self.elements(other)})
-        # As the output of a generator, the sizes are computed once instead of again inside the filter.
-        sizes = "inline(array(struct(size(array_intersect(x, y)) AS shared, size(array_union(x, y)) AS combined)))"
-        return (
-            arrays.selectExpr("a", "b", sizes)
-            .where(f"shared * {self.threshold.denominator}L >= combined * {self.threshold.numerator}L")
-            .selectExpr("a", "b", "shared / combined AS jaccard")
-        )
+        pairs = pairs.where(self.plausible(one, other))
+        arrays = pairs.withColumns({"x": self.elements(one), "y": self.elements(other)})
+        # As the output of a generator, the similarity is computed once instead of again inside the filter.
+        measured = arrays.withColumn("jaccard", self._jaccard_if_linked(F.col("x"), F.col("y")))
+        return measured.selectExpr("a", "b", "explode(array(jaccard)) AS jaccard").where("jaccard IS NOT NULL")
+
+    def _jaccard_if_linked(self, x: Column, y: Column) -> Column:
+        def reaches(shared: Column, combined: Column) -> Column:
+            return shared.cast("long") * self.threshold.denominator >= combined.cast("long") * self.threshold.numerator
+
+        if self.separator is None:
+            shared, combined = F.size(F.array_intersect(x, y)), F.size(F.array_union(x, y))
+            return F.when(reaches(shared, combined), shared / combined)
+        # One pass gives the size of the union and of the first set. The second is counted only if it matters.
+        merged = F.array_distinct(F.concat(x, F.lit([self.separator]), y))
+        combined, only_y = F.size(merged) - 1, F.size(merged) - F.array_position(merged, self.separator)
+        shared = F.when(reaches(F.size(y) - only_y, combined), F.size(F.array_distinct(y))).otherwise(0) - only_y
+        return F.when(reaches(shared, combined), shared / combined)
 
 
 def as_ratio(threshold: float) -> Fraction:
@@ -118,12 +130,13 @@ def _pairs_across_components(members: DataFrame, sets: Sets, work: Workspace) ->
     """
     crowded = members.where(F.col("block_size") >= _OUTLINED_BLOCK_SIZE)
     outlines = work.store(_outlines(sets.table.join(crowded, "node", "left_semi"), sets.elements(F.col("content"))))
-    members = members.join(broadcast_if_small(outlines), "node", "left")
+    # Without nulls to check, the generated comparison is short enough for the JVM to compile.
+    members = members.join(broadcast_if_small(outlines), "node", "left").fillna(0, _PARITY_WORDS)
     tiles = F.ceil(F.col("block_size") / _TILE_SIZE)
     scanners = members.where("NOT in_main").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     scanned = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
     top, bottom = sets.threshold.numerator, sets.threshold.denominator
-    differing = " + ".join(f"bit_count(x.parity_{word} ^ y.parity_{word})" for word in range(_PARITY_WORDS))
+    differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _PARITY_WORDS)
     too_far = f"greatest(abs(x.size - y.size), {differing}) * {bottom + top}L > (x.size + y.size) * {bottom - top}L"
     meet = "x.block = y.block AND x.tile = y.tile AND (y.in_main OR x.root < y.root) AND x.vote + y.vote > 0"
     return (
@@ -138,9 +151,9 @@ def _pairs_across_components(members: DataFrame, sets: Sets, work: Workspace) ->
 def _outlines(table: DataFrame, elements: Column) -> DataFrame:
     """Each set's size and parity bitmap. Two sets differ in at least as many elements as their bitmaps in bits."""
     spread = table.select("node", F.explode(F.array_distinct(elements)).alias("element"))
-    bits = spread.selectExpr("node", f"int(pmod(xxhash64(element), {64 * _PARITY_WORDS})) AS bit")
-    words = [
-        F.expr(f"bit_xor(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L)) AS parity_{word}")
-        for word in range(_PARITY_WORDS)
-    ]
-    return bits.groupBy("node").agg(F.count("*").alias("size"), *words)
+    bits = spread.selectExpr("node", f"int(pmod(xxhash64(element), {64 * len(_PARITY_WORDS)})) AS bit")
+    words = bits.groupBy("node", F.expr("bit DIV 64 AS word")).agg(
+        F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, bit % 64)) AS parity")
+    )
+    columns = [F.expr(f"bit_or(IF(word = {word}, parity, 0L)) AS {name}") for word, name in enumerate(_PARITY_WORDS)]
+    return words.groupBy("node").agg(F.sum("size").alias("size"), *columns)
