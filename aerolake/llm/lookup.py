@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aerolake.llm.arrays import chunk_slices, list_array, run_starts, run_sums
 from aerolake.sources.scratch import materialize
 
-MAX_HEAD_ENTRIES = 2_000_000
+MAX_HEAD_ENTRIES = 1_000_000
 
 _COUNTED_BYTES = 16 << 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
