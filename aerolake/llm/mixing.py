@@ -73,7 +73,9 @@ def mix_sources(
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     key = _log_key(F.xxhash64(F.lit(seed), "doc_id", size, quality), quality)
-    rows = wrap(docs, source=F.col("source"), size=size, key=key, bin=F.floor(key * bins_per_unit))
+    # A bin is never null. Unless Spark knows that, it computes size and quality once more just to check.
+    bin_number = F.coalesce(F.floor(key * bins_per_unit), F.lit(0))
+    rows = wrap(docs, source=F.col("source"), size=size, key=key, bin=bin_number)
     with Workspace(docs.sparkSession) as work:
         bins = work.store(rows.groupBy("source", "bin").agg(F.sum("size").alias("size")))
         sizes = bins.groupBy("source").agg(F.sum("size").alias("source_size"))
