@@ -21,7 +21,7 @@ from aerolake.llm.frames import Workspace, broadcast_if_small, unwrap, wrap
 from aerolake.llm.tokenizing import MAX_REMEMBERED_WORDS, TextEncoder
 from aerolake.sources.scratch import materialize
 
-_ENCODED_BYTES = 4 << 20
+_CHUNK_BYTES_PER_WORD = 4
 _PIECES_PER_LANE = 1_000
 _MAX_LANES = 100_000
 
@@ -33,17 +33,19 @@ def cut_documents(
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` for each piece. The tokenizer file is
     read where the application runs and sent to the executors, whose workers each remember the ids of up to
-    ``max_words`` words. A null or empty text is just its end id. Repeated rows and null ids are documents
-    like any other. Other columns are ignored, and no rows give no rows.
+    ``max_words`` words, and encode chunks of text in proportion; that sets their memory. A null or empty text
+    is just its end id. Repeated rows and null ids are documents like any other. Other columns are ignored,
+    and no rows give no rows.
     """
     # A Python worker keeps a broadcast value from task to task, and with it the words its encoder knows.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
+            pa.default_memory_pool().release_unused()
             shared.value["encoder"] = TextEncoder(shared.value["definition"], max_words)
         for batch in batches:
-            for rows in chunk_slices(batch["text"], _ENCODED_BYTES):
+            for rows in chunk_slices(batch["text"], _CHUNK_BYTES_PER_WORD * max_words):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][rows])
                 ids, tokens = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
                 pieces = -(-tokens // capacity)
