@@ -55,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of every copy, with its token ids and its place; see ``packing.assemble_sequences``."""
     # The stages before have grown the executors' heaps, which leaves their Python workers less memory.
-    pieces = cut_documents(docs, default_tokenizer(), END_OF_DOCUMENT, SEQUENCE_LENGTH, max_words=500_000)
+    pieces = cut_documents(docs, default_tokenizer(), END_OF_DOCUMENT, SEQUENCE_LENGTH, max_words=150_000)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
 
