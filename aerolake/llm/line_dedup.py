@@ -35,6 +35,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, banding: Banding = Band
             work.store(contents.select("node", F.struct("text", "signature").alias("content"))),
             ratio,
             elements=lambda line: banding.shingles(line.text),
+            separator="",
             plausible=lambda one, other: banding.may_reach(one.signature, other.signature, threshold),
         )
         removals = materialize(_removals(occurrences, block_components(members, sets), work))

@@ -84,7 +84,7 @@ def signatures(texts: DataFrame, banding: Banding, work: Workspace) -> DataFrame
     sparse = F.col("filled") < 0.75 * banding.entries
     first = _sketch(with_shingles(_with_laps(encoded, last_start, banding)), F.col("start") == 1, banding)
     first = work.store(encoded.join(first, "node").withColumn("bytes", F.when(sparse, F.col("bytes"))))
-    distinct = with_shingles(first.where(sparse)).select("node", "shingle").distinct()
+    distinct = with_shingles(first.where(sparse).repartition("node")).select("node", "shingle").distinct()
     counted = distinct.withColumn("shingles", F.count("*").over(Window.partitionBy("node")))
     second = work.store(_sketch(_with_laps(counted, F.col("shingles"), banding), F.lit(False), banding))
     return first.where(~sparse).select("node", "signature").union(second.select("node", "signature"))
@@ -92,13 +92,16 @@ def signatures(texts: DataFrame, banding: Banding, work: Workspace) -> DataFrame
 
 def _with_laps(rows: DataFrame, shingles: Column, banding: Banding) -> DataFrame:
     deadline = F.ceil(float(_LAP * banding.entries * banding.arrivals_per_entry) / shingles)
-    return rows.withColumn("deadline", deadline).withColumn("lap", F.expr(f"explode(sequence(0L, deadline - 1, {_LAP}))"))
+    laps = F.expr(f"explode(sequence(0L, deadline - 1, {_LAP}))")
+    return rows.withColumn("deadline", deadline).withColumn("lap", laps)
 
 
 def _sketch(shingles: DataFrame, placeholder: Column, banding: Banding) -> DataFrame:
     """Per ``node``: the number of ``filled`` entries and the ``signature``, even if only a ``placeholder`` is left."""
+    # The last term is 0. It keeps the optimizer from copying the hash into the filter, and so computing it twice.
+    arrival = F.expr("lap | shiftrightunsigned(xxhash64(lap, shingle), 32) | least(spark_partition_id(), 0)")
     arrivals = (
-        shingles.withColumn("arrival", F.expr("lap | shiftrightunsigned(xxhash64(lap, shingle), 32)"))
+        shingles.withColumn("arrival", arrival)
         .where(placeholder | F.expr("arrival < deadline"))
         .selectExpr(
             "node",
