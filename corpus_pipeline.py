@@ -24,6 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     A third of the labels is not learned from, so the filter can be measured on them.
     """
+    _shrink_heaps(spark)
     lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~in_fold("doc_id", 1, 3)))
     return unwrap(score_toxicity(_with_row(docs), lexicon).where("predicted = 0"))
 
@@ -43,6 +44,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles. Null and blank texts stay."""
+    _shrink_heaps(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -54,7 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of every copy, with its token ids and its place; see ``packing.assemble_sequences``."""
-    # The stages before have grown the executors' heaps, which leaves their Python workers less memory.
+    _shrink_heaps(spark)
     pieces = cut_documents(docs, default_tokenizer(), END_OF_DOCUMENT, SEQUENCE_LENGTH, max_words=150_000)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
@@ -79,3 +81,14 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_row(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole row, which thus keeps any column named like their results."""
     return wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
+
+
+def _shrink_heaps(spark: SparkSession) -> None:
+    """Ask the executors to collect garbage before a stage that needs memory for Python workers.
+
+    A JVM holds on to the heap that earlier shuffles grew until a full collection, and the workers share its
+    container. This is a request only, and no result depends on it.
+    """
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    collections = spark.range(tasks, numPartitions=tasks).selectExpr("java_method('java.lang.System', 'gc')")
+    collections.write.format("noop").mode("overwrite").save()
