@@ -54,6 +54,13 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(values)])
 
 
+def binary_runs(packed: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``binary_array``: the values of all runs laid end to end, and their offsets."""
+    runs = packed.to_pylist()
+    values = np.frombuffer(b"".join(runs), dtype)
+    return values, offsets_of(np.fromiter(map(len, runs), np.int64, len(runs))) // values.itemsize
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one map of unsigned 64-bit integers that looks random."""
     values = values + _GOLDEN_RATIO

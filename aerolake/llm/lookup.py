@@ -1,8 +1,9 @@
 """Counting the keys of texts across a corpus, and summing a model's values over them.
 
 Keys such as words and n-grams follow Zipf's law. So the frequent head of a model is broadcast, up to a
-fixed size, and looked up where the texts lie. Only the occurrences that it lacks are shuffled to meet the
-tail, which has no hot keys. The sums are the same wherever the line between the two falls.
+fixed size, and looked up where the texts lie. The share of occurrences that it lacks rises with the
+corpus, so these never become rows: a block of texts asks the tail once for each distinct key, in one
+message per shard. The sums are the same wherever the line between head and tail falls.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.arrays import chunk_slices, list_array, run_starts, run_sums
+from aerolake.llm.arrays import binary_array, binary_runs, chunk_slices, run_starts, run_sums
 from aerolake.sources.scratch import materialize
 
 MAX_HEAD_ENTRIES = 1_000_000
 
 _COUNTED_BYTES = 16 << 20
+_KEYS_PER_GROUP = 1 << 20
+# The remainder by a prime depends on every byte of a key, so shards are even when keys are no hashes.
+_PRIME = 1_000_000_007
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 # Turns texts into their unsigned 64-bit keys, laid end to end, and the offsets of each text's keys.
@@ -69,8 +73,7 @@ def sum_over_keys(docs: DataFrame, max_head_entries: int = MAX_HEAD_ENTRIES, **m
 
     rows = partial.withColumns({name: F.col(name).dropFields("missing") for name in models})
     for name, tail in tails.items():
-        met = partial.select("row_no", F.explode(f"{name}.missing").alias("key")).join(tail, "key")
-        rest = met.groupBy("row_no").agg(F.count("*").alias("found"), F.sum("value").alias("total"))
+        rest = _look_up_tail(partial.select("row_no", f"{name}.*"), tail)
         sums = [F.expr(f"{name}.{part} + coalesce({part}, 0) AS {part}") for part in ("found", "total")]
         rows = rows.join(rest, "row_no", "left").withColumn(name, F.struct(f"{name}.keys", *sums))
         rows = rows.drop("found", "total")
@@ -91,10 +94,7 @@ def _head(table: DataFrame, max_entries: int) -> tuple[Column, bool]:
 
 def _look_up_head(head: DataFrame, keys_of: KeyFunction) -> Column:
     entries = head.select("key", "value", "count").toArrow().sort_by([("count", "descending")])
-    keys, values = entries["key"].to_numpy().view(np.uint64), entries["value"].to_numpy()
-    # Both arrays end with an entry for empty slots to point at.
-    index = _hash_slots(keys), np.append(keys, np.uint64(0)), np.append(values, 0.0)
-    shared = head.sparkSession.sparkContext.broadcast(index)
+    shared = head.sparkSession.sparkContext.broadcast(_index(entries, absent=0.0))
 
     def sums(texts: pa.Array) -> pa.Array:
         slots, known, values = shared.value
@@ -106,11 +106,11 @@ def _look_up_head(head: DataFrame, keys_of: KeyFunction) -> Column:
             "keys": np.diff(offsets),
             "found": np.diff(offsets) - np.diff(missing_offsets),
             "total": run_sums(values[entry], offsets),
-            "missing": list_array(wanted[missing].view(np.int64), missing_offsets),
+            "missing": binary_array(wanted[missing], missing_offsets),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    @F.arrow_udf("keys long, found long, total double, missing array<long>")
+    @F.arrow_udf("keys long, found long, total double, missing binary")
     def look_up(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([sums(texts[rows]) for rows in chunk_slices(texts)])
 
@@ -118,6 +118,57 @@ def _look_up_head(head: DataFrame, keys_of: KeyFunction) -> Column:
     return look_up.asNondeterministic()("text")
 
 
+def _look_up_tail(texts: DataFrame, tail: DataFrame) -> DataFrame:
+    """For each ``row_no`` with ``missing`` keys: how many of them are ``found`` in the tail, and their ``total``.
+
+    Blocks of texts and shards of the tail each hold about ``_KEYS_PER_GROUP`` keys, however large the corpus.
+    """
+    missing = texts.selectExpr("coalesce(sum(keys - found), 0)").first()[0]
+    n_blocks, n_shards = missing // _KEYS_PER_GROUP + 1, (missing + tail.count()) // _KEYS_PER_GROUP + 1
+    block_no = F.expr(f"pmod(xxhash64(row_no), {n_blocks}) AS block")
+    blocks = texts.where("keys > found").select(block_no, "row_no", "missing").groupBy("block")
+    shards = tail.selectExpr(f"pmod(key, {_PRIME}) % {n_shards} AS shard", "key", "value").groupBy("shard")
+
+    def by_shard(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shard = keys % _PRIME % n_shards
+        order = np.argsort(shard, kind="stable")
+        return order, shard[order]
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.sort(binary_runs(block["missing"], np.int64)[0])
+        keys = keys[run_starts(keys)]
+        order, shard = by_shard(keys)
+        starts = run_starts(shard)
+        wanted = binary_array(keys[order], np.append(starts, len(keys)))
+        return pa.table({"block": pa.repeat(block["block"][0], len(starts)), "shard": shard[starts], "wanted": wanted})
+
+    def answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
+        slots, known, values = _index(entries, absent=np.nan)
+        wanted, offsets = binary_runs(questions["wanted"], np.uint64)
+        answers = binary_array(values[_find(slots, known, wanted)], offsets)
+        return pa.table({"block": questions["block"], "shard": questions["shard"], "values": answers})
+
+    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        occurrences, offsets = binary_runs(block["missing"], np.int64)
+        keys, entry = np.unique(occurrences, return_inverse=True)
+        # The answers hold no keys. They come in the order of the questions.
+        values = np.empty(len(keys))
+        values[by_shard(keys)[0]] = binary_runs(answers.sort_by("shard")["values"], np.float64)[0]
+        found = run_sums(~np.isnan(values)[entry], offsets, np.int64)
+        total = run_sums(np.where(np.isnan(values), 0.0, values)[entry], offsets)
+        return pa.table({"row_no": block["row_no"], "found": found, "total": total})
+
+    asked = blocks.applyInArrow(ask, "block long, shard long, wanted binary")
+    answered = asked.groupBy("shard").cogroup(shards).applyInArrow(answer, "block long, shard long, values binary")
+    return blocks.cogroup(answered.groupBy("block")).applyInArrow(add_up, "row_no long, found long, total double")
+
+
+def _index(entries: pa.Table, absent: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots, keys and values for ``_find``. The last two end with an entry for empty slots to point at."""
+    keys, values = entries["key"].to_numpy().view(np.uint64), entries["value"].to_numpy()
+    return _hash_slots(keys), np.append(keys, np.uint64(0)), np.append(values, absent)
+
+
 def _home_slots(keys: np.ndarray, size: int) -> np.ndarray:
     return (keys * _SPREAD >> np.uint64(65 - size.bit_length())).view(np.int64)
 
