@@ -35,7 +35,7 @@ class Sets:
     table: DataFrame
     threshold: Fraction
     elements: Callable[[Column], Column] = lambda content: content
-    separator: str | None = None
+    separator: str | int | None = None
     plausible: Callable[[Column, Column], Column] = lambda one, other: F.lit(True)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
@@ -44,23 +44,29 @@ class Sets:
             pairs = pairs.join(self.table.selectExpr(f"node AS {side}", f"content AS content_{side}"), side)
         one, other = F.col("content_a"), F.col("content_b")
         pairs = pairs.where(self.plausible(one, other))
-        arrays = pairs.withColumns({"x": self.elements(one), "y": self.elements(other)})
-        # As the output of a generator, the similarity is computed once instead of again inside the filter.
-        measured = arrays.withColumn("jaccard", self._jaccard_if_linked(F.col("x"), F.col("y")))
-        return measured.selectExpr("a", "b", "explode(array(jaccard)) AS jaccard").where("jaccard IS NOT NULL")
+        arrays = _computed_once(pairs, x=self.elements(one), y=self.elements(other))
+        shared, combined = self._overlap(F.col("x"), F.col("y"))
+        sizes = _computed_once(arrays, shared=shared, combined=combined)
+        linked = sizes.where(self._reaches(F.col("shared"), F.col("combined")))
+        return linked.selectExpr("a", "b", "shared / combined AS jaccard")
 
-    def _jaccard_if_linked(self, x: Column, y: Column) -> Column:
-        def reaches(shared: Column, combined: Column) -> Column:
-            return shared.cast("long") * self.threshold.denominator >= combined.cast("long") * self.threshold.numerator
+    def _reaches(self, shared: Column, combined: Column) -> Column:
+        return shared.cast("long") * self.threshold.denominator >= combined.cast("long") * self.threshold.numerator
 
+    def _overlap(self, x: Column, y: Column) -> tuple[Column, Column]:
+        """The sizes of the intersection and of the union. The first may be null for sets that cannot link."""
         if self.separator is None:
-            shared, combined = F.size(F.array_intersect(x, y)), F.size(F.array_union(x, y))
-            return F.when(reaches(shared, combined), shared / combined)
+            return F.size(F.array_intersect(x, y)), F.size(F.array_union(x, y))
         # One pass gives the size of the union and of the first set. The second is counted only if it matters.
         merged = F.array_distinct(F.concat(x, F.lit([self.separator]), y))
         combined, only_y = F.size(merged) - 1, F.size(merged) - F.array_position(merged, self.separator)
-        shared = F.when(reaches(F.size(y) - only_y, combined), F.size(F.array_distinct(y))).otherwise(0) - only_y
-        return F.when(reaches(shared, combined), shared / combined)
+        return F.when(self._reaches(F.size(y) - only_y, combined), F.size(F.array_distinct(y)) - only_y), combined
+
+
+def _computed_once(pairs: DataFrame, **values: Column) -> DataFrame:
+    """``a``, ``b`` and ``values``. As a generator's output, they are not computed again wherever they are used."""
+    packed = F.struct(*(value.alias(name) for name, value in values.items()))
+    return pairs.withColumn("packed", packed).selectExpr("a", "b", "inline(array(packed))")
 
 
 def as_ratio(threshold: float) -> Fraction:
@@ -150,7 +156,9 @@ def _pairs_across_components(members: DataFrame, sets: Sets, work: Workspace) ->
 
 def _outlines(table: DataFrame, elements: Column) -> DataFrame:
     """Each set's size and parity bitmap. Two sets differ in at least as many elements as their bitmaps in bits."""
-    spread = table.select("node", F.explode(F.array_distinct(elements)).alias("element"))
+    # Spark compiles no generator over a lambda. A plain explode of a column would compute it again, in a filter.
+    distinct = table.select("node", F.array_distinct(elements).alias("elements"))
+    spread = distinct.select("node", F.explode_outer("elements").alias("element")).where("element IS NOT NULL")
     bits = spread.selectExpr("node", f"int(pmod(xxhash64(element), {64 * len(_PARITY_WORDS)})) AS bit")
     words = bits.groupBy("node", F.expr("bit DIV 64 AS word")).agg(
         F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, bit % 64)) AS parity")

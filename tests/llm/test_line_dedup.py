@@ -6,9 +6,12 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from aerolake.llm import line_dedup
 from aerolake.llm.frames import Workspace
 from aerolake.llm.line_dedup import dedup_lines
+from aerolake.llm.linking import Sets, as_ratio
 from aerolake.llm.minhash import Banding, signatures
+from aerolake.session import default_settings
 from tests.compare import assert_same_rows, records
 from tests.llm.builders import (
     assert_carries_clashing_columns,
@@ -57,6 +60,47 @@ def test_pairs_on_the_threshold_become_candidates_at_every_length(spark):
     assert len(recalls) == 4 and all(recall > 0.95 for _, recall in recalls)
 
 
+def test_shingles_are_compared_as_numbers_with_the_similarity_of_their_characters(spark):
+    rng = random.Random(10)
+    base = prose(rng, 60) + "\U0001f600\u4e00\r\0 end"
+    # Made up for the test: short and repetitive lines, characters of every width, and a pair on the threshold.
+    lines = ["ab", "ab\0", "abcdefg", "abcdefghij", "abcdefghijk", "ha " * 9, "ha " * 90, "\ufeff" + base]
+    lines += [edited(rng, base, edits) for edits in range(8)]
+    pairs = list(itertools.product(range(len(lines)), repeat=2))
+    texts = table(spark, enumerate(lines), node=pa.int64(), content=pa.string())
+    assert texts.select(Banding().shingles(F.col("content"))).dtypes[0][1] == "array<bigint>"
+
+    sets = Sets(texts, as_ratio(0.8), Banding().shingles, separator=0)
+    exact = list(map(shingles, lines))
+    measured = [(a, b, len(exact[a] & exact[b]) / len(exact[a] | exact[b])) for a, b in pairs]
+    linked = sets.verify(table(spark, pairs, a=pa.int64(), b=pa.int64()))
+    assert_same_rows(linked, [pair for pair in measured if pair[2] >= 0.8])
+
+
+def test_only_repeated_and_similar_lines_are_ranked(spark, monkeypatch):
+    rng, removals, ranked = random.Random(11), line_dedup._removals, []
+    own, footer, notice = [prose(rng, 30) for _ in range(100)], prose(rng, 10), prose(rng, 60)
+
+    def counting(occurrences, *rest):
+        ranked.append(occurrences.count())
+        return removals(occurrences, *rest)
+
+    monkeypatch.setattr(line_dedup, "_removals", counting)
+    texts = ["\n".join([*own[:50], footer, notice]), "\n".join([footer, *own[50:], notice + "!"])]
+    cleaned = records(dedup_lines(documents(spark, enumerate(texts))))
+    assert {row["doc_id"]: row["removed_lines"] for row in cleaned} == {0: [], 1: [0, 51]}
+    assert ranked == [4]
+
+
+def test_sketching_leaves_the_settings_of_the_session_alone(spark):
+    texts = table(spark, [(1, "one line")], node=pa.int64(), text=pa.string())
+    chosen = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+    with default_settings(spark, {chosen: "17"}), Workspace(spark) as work:
+        before = spark.conf.getAll
+        assert signatures(texts, Banding(), work).count() == 1
+        assert spark.conf.getAll == before and before[chosen] == "17"
+
+
 def test_odd_rows(spark):
     long, wide = prose(random.Random(9), 30_000), "".join(map(chr, range(0x4E00, 0x4E50)))
     rows = {
