@@ -76,14 +76,16 @@ def as_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def block_components(members: DataFrame, sets: Sets) -> DataFrame:
+def block_components(members: DataFrame, sets: Sets, pairs: DataFrame | None = None) -> DataFrame:
     """Connect the candidates that link. Returns ``node`` and ``root`` like ``union_find``.
 
     ``members`` is a stored table of ``block``, ``block_size``, ``node`` and ``vote``. In each block that it
     shares, a pair earns the higher of its two votes, and it must be decided if it earns 1 in total.
+    Any further ``pairs`` of a smaller node ``a`` and a larger one ``b`` are decided too.
     """
     with Workspace(members.sparkSession) as work:
-        tried = work.store(_anchor_pairs(members))
+        anchored = _anchor_pairs(members)
+        tried = work.store((anchored if pairs is None else anchored.unionByName(pairs)).distinct())
         roots = union_find(sets.verify(tried))
         unsettled = work.store(_unsettled(members, roots))
         if unsettled.isEmpty():
@@ -113,7 +115,7 @@ def _anchor_pairs(members: DataFrame) -> DataFrame:
     offers = look_up(members, anchors, "block").where("node != anchor")
     place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("centrality"), "anchor"))
     chosen = offers.withColumn("place", place).where(F.col("place") <= _ANCHORS_PER_NODE)
-    return chosen.selectExpr("least(node, anchor) AS a", "greatest(node, anchor) AS b").distinct()
+    return chosen.selectExpr("least(node, anchor) AS a", "greatest(node, anchor) AS b")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -142,7 +144,9 @@ def _pairs_across_components(members: DataFrame, sets: Sets, work: Workspace) ->
     scanners = members.where("NOT in_main").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     scanned = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
     top, bottom = sets.threshold.numerator, sets.threshold.denominator
-    differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _PARITY_WORDS)
+    # Doubles add these counts exactly, and without the overflow checks that make integer sums slow to compile.
+    counts = " + ".join(f"double(bit_count(x.{word} ^ y.{word}))" for word in _PARITY_WORDS)
+    differing = f"floor({counts})"
     too_far = f"greatest(abs(x.size - y.size), {differing}) * {bottom + top}L > (x.size + y.size) * {bottom - top}L"
     meet = "x.block = y.block AND x.tile = y.tile AND (y.in_main OR x.root < y.root) AND x.vote + y.vote > 0"
     return (
@@ -155,13 +159,14 @@ def _pairs_across_components(members: DataFrame, sets: Sets, work: Workspace) ->
 
 
 def _outlines(table: DataFrame, elements: Column) -> DataFrame:
-    """Each set's size and parity bitmap. Two sets differ in at least as many elements as their bitmaps in bits."""
+    """Each set's size and parity bitmap, in which a word without elements is null.
+
+    Two sets differ in at least as many elements as their bitmaps in bits.
+    """
     # Spark compiles no generator over a lambda. A plain explode of a column would compute it again, in a filter.
     distinct = table.select("node", F.array_distinct(elements).alias("elements"))
     spread = distinct.select("node", F.explode_outer("elements").alias("element")).where("element IS NOT NULL")
-    bits = spread.selectExpr("node", f"int(pmod(xxhash64(element), {64 * len(_PARITY_WORDS)})) AS bit")
-    words = bits.groupBy("node", F.expr("bit DIV 64 AS word")).agg(
-        F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, bit % 64)) AS parity")
-    )
-    columns = [F.expr(f"bit_or(IF(word = {word}, parity, 0L)) AS {name}") for word, name in enumerate(_PARITY_WORDS)]
-    return words.groupBy("node").agg(F.sum("size").alias("size"), *columns)
+    bits = spread.selectExpr("node", f"int(xxhash64(element) & {64 * len(_PARITY_WORDS) - 1}) AS bit")
+    flips = bits.selectExpr("node", "shiftright(bit, 6) AS word", "shiftleft(1L, bit & 63) AS flip")
+    words = [F.expr(f"bit_xor(flip) FILTER (WHERE word = {word}) AS {name}") for word, name in enumerate(_PARITY_WORDS)]
+    return flips.groupBy("node").agg(F.count("*").alias("size"), *words)

@@ -92,6 +92,22 @@ def test_only_repeated_and_similar_lines_are_ranked(spark, monkeypatch):
     assert ranked == [4]
 
 
+def test_only_blocks_of_more_than_two_lines_get_anchors(spark, monkeypatch):
+    rng, components, anchored = random.Random(13), line_dedup.block_components, set()
+    couple, crowd = prose(rng, 80), prose(rng, 80)
+
+    def recording(members, *rest):
+        anchored.update(row["block_size"] for row in records(members))
+        return components(members, *rest)
+
+    monkeypatch.setattr(line_dedup, "block_components", recording)
+    texts, settings = [couple, couple + "!", crowd, crowd + "!", crowd + "?"], spark.conf.getAll
+    cleaned = dedup_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(cleaned.select("doc_id", "text"), list(enumerate([couple, "", crowd, "", ""])))
+    assert anchored == {3}
+    assert spark.conf.getAll == settings
+
+
 def test_sketching_leaves_the_settings_of_the_session_alone(spark):
     texts = table(spark, [(1, "one line")], node=pa.int64(), text=pa.string())
     chosen = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
